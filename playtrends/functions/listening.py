@@ -38,13 +38,9 @@ def chart_source_postal() -> Column:
     return F.when(source == OTHERS_PLAYLIST, "undeveloped_playlist").otherwise(source)
 
 
-def sums_by_source(sources: Sequence[str]) -> list[Column]:
-    """Aggregates over (``source``, ``streams``) rows: the total and ``streams_<source>`` of each.
-
-    A source that is not listed counts only towards the total.
-    """
-    parts = [f"sum(if(source = '{name}', streams, 0)) AS streams_{name}" for name in sources]
-    return [F.sum("streams").alias("streams"), *map(F.expr, parts)]
+def streams_by_source(sources: Sequence[str]) -> dict[str, Column]:
+    """Columns ``streams_<source>``: a row's ``streams`` for its own ``source``, otherwise 0."""
+    return {f"streams_{name}": F.expr(f"if(source = '{name}', streams, 0)") for name in sources}
 
 
 def is_lean_forward() -> Column:

@@ -11,24 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrends.functions.dates import as_utc, days_between
-from playtrends.jobs.progress import rebuild_in_steps
+from playtrends.jobs.progress import progress_table, rebuild_in_steps
 from playtrends.operators.ages import AGE, FIRST_YEAR, MAX_ARCHIVED_AGE, keep_ages
 from playtrends.operators.partitions import partition_values, scan_partitions
 from playtrends.plans import archive
-from playtrends.session import checkpointed
+from playtrends.session import checkpointed, side_by_side
 from playtrends.sources.inputs import Inputs
 from playtrends.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
+DAYS_PER_STEP = 30
+
 
 @dataclass(frozen=True)
 class ArchiveTables:
-    """Each track's first date, and the same archive rows laid out by day and by track age."""
+    """First dates, the same rows laid out by day and by track age, and the days caught up on."""
 
     first_dates: Table
     by_date: Table
     by_age: Table
+    progress: Table
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str) -> ArchiveTables:
@@ -38,6 +41,7 @@ class ArchiveTables:
             first_dates=Table(spark, f"{folder}/first_stream_dates", archive.FIRST_DATES),
             by_date=Table(spark, f"{folder}/archive_by_date", rows, "stream_date"),
             by_age=Table(spark, f"{folder}/archive_by_age", rows, AGE),
+            progress=progress_table(spark, f"{folder}/archive_progress"),
         )
 
 
@@ -108,21 +112,16 @@ def archive_daily_refresh(
 
 
 def backlog_catch_up(
-    inputs: Inputs,
-    tables: ArchiveTables,
-    progress: Table,
-    run_time: datetime,
-    *,
-    days_per_step: int = 30,
+    inputs: Inputs, tables: ArchiveTables, run_time: datetime, *, days_per_step: int = DAYS_PER_STEP
 ) -> None:
     """Rebuild all stale days of the by-date archive, newest first and a limited number at a time.
 
     A day without first-year plays leaves no trace in the archive and would stay stale for ever, so
-    a day recorded in ``progress`` counts as built at the recorded time.
+    a day in the progress table counts as built at the recorded time.
     """
     tables.first_dates.replace(archive.first_dates(inputs))
-    first_dates = tables.first_dates.read()
-    recorded = progress.ensure().read().select(F.col("day").alias("stream_date"), "load_datetime")
+    first_dates, progress = tables.first_dates.read(), tables.progress.ensure()
+    recorded = progress.read().select(F.col("day").alias("stream_date"), "load_datetime")
     built = tables.by_date.ensure().read().select(*recorded.columns).union(recorded)
     stale = archive.stale_partitions(inputs.plays, built, limit=None)
     rebuild_in_steps(
@@ -152,8 +151,11 @@ def archive_age_repair(inputs: Inputs, tables: ArchiveTables, run_time: datetime
     merged = checkpointed(archive.merge_first_dates(tables.first_dates.ensure().read(), seen))
     moved = merged.where(F.col("merge_action") != "unchanged").select(*archive.FIRST_DATES.names)
     fresh = checkpointed(archive.archive_listeners(inputs.plays, moved, run_time))
-    _swap_tracks(tables.by_date, moved, fresh)
-    _swap_tracks(tables.by_age, moved, keep_ages(fresh, FIRST_YEAR))
+    side_by_side(
+        inputs.spark,
+        lambda: _swap_tracks(tables.by_date, moved, fresh),
+        lambda: _swap_tracks(tables.by_age, moved, keep_ages(fresh, FIRST_YEAR)),
+    )
     tables.first_dates.rewrite(lambda stored: merged.select(*stored.columns))
     return moved
 

@@ -47,7 +47,8 @@ def incremental_append(
     watermark = stored_watermark(target, load_column)
     if confirmed is not None and watermark > as_utc(confirmed):
         unconfirmed = partitions.loaded_after(target.read(), confirmed, load_column)
-        raise PartialLoadError(target, partitions.partition_values(unconfirmed, target.partition_by))
+        days = partitions.partition_values(unconfirmed, target.partition_by)
+        raise PartialLoadError(target, days)
     logger.info("Appending rows loaded after %s to %s", watermark, target.path)
     target.append(partitions.loaded_after(source, watermark, load_column))
 

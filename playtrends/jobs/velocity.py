@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from itertools import batched
@@ -18,6 +18,7 @@ from playtrends.operators.periods import WEEKS
 from playtrends.operators.ranking import FULL_CHART, ChartSize
 from playtrends.plans import velocity
 from playtrends.plans.feeds import Feed
+from playtrends.session import side_by_side
 from playtrends.sources.inputs import Inputs
 from playtrends.sources.tables import Table
 
@@ -78,10 +79,14 @@ def refresh_report_dates(
     else:
         logger.info("Feed %s has base rows for all %d dates", feed.name, len(report_dates))
 
-    countries = velocity.trending_countries(feed, base, tables.size)
-    tables.countries.replace_partitions(countries, report_dates)
-    regions = velocity.trending_regions(feed, base, tables.size)
-    tables.regions.replace_partitions(regions, report_dates)
+    def store(chart: Callable[[Feed, DataFrame, ChartSize], DataFrame], table: Table) -> None:
+        table.replace_partitions(chart(feed, base, tables.size), report_dates)
+
+    side_by_side(
+        inputs.spark,
+        lambda: store(velocity.trending_countries, tables.countries),
+        lambda: store(velocity.trending_regions, tables.regions),
+    )
     return empty
 
 

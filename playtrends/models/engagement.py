@@ -62,10 +62,11 @@ class EngagementModel:
         return cls(sources, evidence.select("user_id", bounded.alias("leaning")))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``forward_probability``. An unseen source has even odds, a new listener no leaning."""
-        known = _with_source_rate(_keyed(rows), self.sources).join(self.listeners, "user_id", "left")
+        """Add ``forward_probability``. A new source has even odds, a new listener no leaning."""
+        rated = _with_source_rate(_keyed(rows), self.sources)
         log_odds = F.zeroifnull(_logit(F.col("source_rate"))) + F.zeroifnull("leaning")
-        return known.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("forward_probability"))
+        probability = (1 / (1 + F.exp(-log_odds))).alias("forward_probability")
+        return rated.join(self.listeners, "user_id", "left").select(*rows.columns, probability)
 
 
 def _keyed(rows: DataFrame) -> DataFrame:

@@ -82,13 +82,15 @@ def typical_curve(weeks: DataFrame) -> list[float]:
     # Dividing by the root of its plays keeps a single hit from setting the curve for all.
     pooled = [F.sum(F.col(name) / F.sqrt(both)) + 1 for name in ("following", "streams")]
     pairs = weeks.withColumn("following", following).where(both > 0)
-    steps = dict(pairs.groupBy("life_week").agg(pooled[0] / pooled[1]).collect())
-    return list(accumulate((steps.get(w, 1.0) for w in range(FIRST_YEAR[-1] // 7)), mul, initial=1.0))
+    seen = dict(pairs.groupBy("life_week").agg(pooled[0] / pooled[1]).collect())
+    steps = (seen.get(week, 1.0) for week in range(FIRST_YEAR[-1] // 7))
+    return list(accumulate(steps, mul, initial=1.0))
 
 
 def _observed_weeks(plays: DataFrame, first_dates: DataFrame, first: date, last: date) -> DataFrame:
     """Every life week that lies wholly in the observed days, for tracks played in those days."""
-    known = scan_partition_range(scan_partition_range(plays, None, last), first, last, "stream_date")
+    filed = scan_partition_range(plays, None, last)
+    known = scan_partition_range(filed, first, last, "stream_date")
     weekly = (
         streams_by_age(known, first_dates)
         .repartition("isrc")

@@ -29,8 +29,8 @@ def launch_curves(
     Those with fewer than ``min_streams`` plays by then have no shape to speak of and are left out.
     """
     released = scan_partition_range(first_dates, first, last, "first_stream_date")
-    end = last + timedelta(days=LAUNCH[-1])
-    daily = streams_by_age(scan_partition_range(plays, first, end, "stream_date"), released, ages=LAUNCH)
+    played = scan_partition_range(plays, first, last + timedelta(days=LAUNCH[-1]), "stream_date")
+    daily = streams_by_age(played, released, ages=LAUNCH)
     to_date = (F.expr(f"sum(if({AGE} <= {age}, streams, 0))") for age in LAUNCH)
     curves = daily.groupBy("isrc").agg(
         F.sum("streams").alias("streams"), F.array(*to_date).alias("streams_to_date")
@@ -60,7 +60,8 @@ def release_curve_clusters(curves: DataFrame, k: int = 4) -> DataFrame:
         assigned = _fit_clusters(points, k).transform(points)
     else:
         assigned = points.withColumn("cluster_id", F.lit(0))
-    centres = assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, WEEKLY_SHARES)).alias("centre"))
+    mean = F.array(*map(F.avg, WEEKLY_SHARES))
+    centres = assigned.groupBy("cluster_id").agg(mean.alias("centre"))
     squared = sum((F.col(name) - F.col("centre")[i]) ** 2 for i, name in enumerate(WEEKLY_SHARES))
     return assigned.join(F.broadcast(centres), "cluster_id").select(
         "isrc", *WEEKLY_SHARES, F.col("cluster_id").cast("long"), F.sqrt(squared).alias("distance")

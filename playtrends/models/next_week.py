@@ -44,11 +44,11 @@ def track_weeks(
             for name, span in around.items()
         }
     )
-    first_dates = first_stream_dates(scan_partition_range(history, None, report_date, "stream_date"))
+    known_history = scan_partition_range(history, None, report_date, "stream_date")
     age = F.datediff(F.lit(report_date), "first_stream_date") - 7 * F.col("weeks_back")
     rows = (
         weekly.where(F.col("weeks_back") <= training_weeks)
-        .join(first_dates, "isrc", "left")
+        .join(first_stream_dates(known_history), "isrc", "left")
         .withColumn("age", F.when(age >= 0, age))
         .withColumn("features", array_to_vector(F.array(*_features())))
     )
@@ -75,8 +75,8 @@ def breakout_classifier(weeks: DataFrame, min_streams: int = 5) -> DataFrame:
     Tracks under ``min_streams`` plays are left out, as they grow by half through chance alone. If
     the past shows only one outcome, every track gets the smoothed rate of breakouts.
     """
-    label = is_breakout("streams_next").cast("double")
-    past, current = _split(weeks.where(F.col("streams_tw") >= min_streams).withColumn("label", label))
+    eligible = weeks.where(F.col("streams_tw") >= min_streams)
+    past, current = _split(eligible.withColumn("label", is_breakout("streams_next").cast("double")))
     examples, breakouts = past.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     probability = F.lit((breakouts + 1) / (examples + 2))
     if 0 < breakouts < examples:

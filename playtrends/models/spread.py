@@ -69,7 +69,8 @@ def leading_markets(
     """
     tracks = checkpointed(_track_profiles(weekly))
     reached = weekly.groupBy("isrc", *_PLACE).agg(F.max("weeks_back").alias("arrived"))
-    rates = checkpointed(_arrival_rates(tracks, reached).join(_lead_times(weekly), [*_PLACE], "left"))
+    leads = _lead_times(weekly).drop("tracks")
+    rates = checkpointed(_arrival_rates(tracks, reached).join(leads, list(_PLACE), "left"))
 
     this_week, last_week = F.col("streams_tw"), F.col("streams_lw")
     rising = tracks.where((this_week >= min_streams) & (this_week >= min_growth * last_week))
@@ -77,7 +78,8 @@ def leading_markets(
     scored = options.join(reached, ["isrc", *_PLACE], "left_anti").withColumn(
         "arrival_probability", -F.expm1(-F.col("rate") * this_week)
     )
-    best = first_per_key(scored, ["isrc", "place_level"], [F.desc("rate"), *_PLACE], top_n, "next_rank")
+    likeliest_first = [F.desc("rate"), *_PLACE]
+    best = first_per_key(scored, ["isrc", "place_level"], likeliest_first, top_n, "next_rank")
     return best.select(
         "isrc",
         "home_country",
@@ -137,9 +139,8 @@ def _arrival_rates(tracks: DataFrame, reached: DataFrame) -> DataFrame:
     Those plays are counted as all plays less the ones ``spent`` after arriving, so that no row is
     needed for the many pairs of a track and a place that never meet.
     """
-    spent = F.expr(
-        "aggregate(weeks, 0L, (total, w) -> total + if(w.weeks_back BETWEEN 1 AND arrived, w.streams, 0))"
-    )
+    since_arrival = F.filter("weeks", lambda week: week["weeks_back"].between(1, F.col("arrived")))
+    spent = F.aggregate(since_arrival["streams"], F.lit(0).cast("long"), lambda a, b: a + b)
     followed_plays = F.array_contains("weeks.weeks_back", F.col("arrived") + 1)
     pairs = reached.join(tracks, "isrc").groupBy("home_country", *_PLACE).agg(
         F.count_if(followed_plays).alias("arrivals"), F.sum(spent).alias("spent")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.playtrends.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
 # A key outside the most frequent thousand holds under a thousandth of the rows.
 _HOT_KEYS = 1000
@@ -28,8 +28,11 @@ def join_null_safe(
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure a lookup of flat columns, in one job, against the session's broadcast limit."""
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    """Measure a lookup of flat columns against the broadcast limit, unless broadcasts are off."""
+    settings = lookup.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+        return False
+    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     texts = [name for name, kind in lookup.dtypes if kind == "string"]
     fixed_bytes = F.lit(16 * (len(lookup.columns) + 1))
     row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed_bytes)

@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrends.functions.scores import ratio
@@ -71,11 +71,34 @@ def per_report_date(
     return wanted.withColumn("week", label_period(F.col("report_date"), periods)).drop("_offset")
 
 
-def per_trailing_week(daily: DataFrame) -> DataFrame:
-    """Repeat daily counts for the seven values of ``report_date`` whose week includes them."""
-    offsets = daily.withColumn("_offset", F.explode(F.lit(list(range(WEEKS.length)))))
-    dated = offsets.withColumn("report_date", F.date_add("partition_date", "_offset"))
-    return dated.drop("_offset")
+def trailing_week_spans(
+    daily: DataFrame, keys: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Seven-day sums of daily counts, as spans from ``first_date`` to ``last_date`` of equal sums.
+
+    A day's counts join the sum on that day and leave it a week later, so a running total over
+    these two events does the work of repeating every count for seven dates. Spans in which the
+    first measure is 0 are left out.
+    """
+    events = daily.withColumn("_sign", F.explode(F.lit([1, -1]))).withColumn(
+        "first_date", F.date_add("partition_date", F.expr(f"if(_sign > 0, 0, {WEEKS.length})"))
+    )
+    in_order = Window.partitionBy(*keys).orderBy("first_date")
+    spans = events.select(
+        *keys,
+        "first_date",
+        F.date_sub(F.lead("first_date").over(in_order), 1).alias("last_date"),
+        *(F.sum(F.expr(f"_sign * {name}")).over(in_order).alias(name) for name in measures),
+    )
+    return spans.where(f"first_date <= last_date AND {measures[0]} > 0")
+
+
+def per_date_of_span(spans: DataFrame) -> DataFrame:
+    """One row for each ``report_date`` of ``trailing_week_spans``."""
+    days = F.sequence(F.lit(0), F.datediff("last_date", "first_date"))
+    offsets = spans.withColumn("_offset", F.explode(days))
+    dated = offsets.withColumn("report_date", F.date_add("first_date", "_offset"))
+    return dated.drop("first_date", "last_date", "_offset")
 
 
 def period_pivot(

@@ -12,11 +12,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrends.functions.scores import clamp_score, damped_rank_move
 from playtrends.operators.joins import join_null_safe
+from playtrends.session import checkpointed
 
 WEEKLY_STREAMS = ("streams_tw", "streams_lw")
 RANK_COLUMNS = ("rank_tw", "rank_lw", "rank_change", "rank_adj_score")
@@ -40,7 +41,7 @@ def rank_tiers(rows: DataFrame, market: Sequence[str], ranks: Mapping[str, str])
     """
     tiers = rows.groupBy(*market, *ranks.values()).agg(F.count("*").alias("entries"))
 
-    def rank(count: str):
+    def rank(count: str) -> Column:
         descending = Window.partitionBy(*market).orderBy(F.desc_nulls_last(count))
         ahead_or_level = F.sum("entries").over(descending)
         level = F.sum("entries").over(descending.rangeBetween(Window.currentRow, Window.currentRow))
@@ -95,8 +96,9 @@ def rank_chart(wide: DataFrame, market: Sequence[str], size: ChartSize = FULL_CH
     """Turn rows with ``streams_tw`` and ``streams_lw`` into each market's chart.
 
     Scores are taken before the cut and before new entries lose last week's rank, so they depend
-    on neither.
+    on neither. The rows are needed twice, so they are computed here, once.
     """
+    wide = checkpointed(wide)
     scored = velocity_score(period_ranks(wide, market), market, size.rank_cap)
     charted = rank_movement(top_per_market(scored, size.top_n))
     return join_tiers(wide, charted, market, WEEKLY_STREAMS)

@@ -18,6 +18,11 @@ def count_plays(plays: DataFrame, *keys: str | Column) -> DataFrame:
     return plays.groupBy(*keys).agg(F.count("*").alias("streams"))
 
 
+def sum_by(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The sum of each measure per key, under the measure's own name."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
+
+
 def streams_where(conditions: Mapping[str, Column]) -> list[Column]:
     """For each named condition, an aggregate of the ``streams`` that meet it; 0 if none do."""
     return [

@@ -101,14 +101,14 @@ def playlist_impact(plays: DataFrame) -> DataFrame:
         .agg(F.sum("streams").alias("playlist_streams"))
     )
     days = Window.partitionBy("isrc").orderBy(F.unix_date("partition_date"))
-    around_each_day = count_plays(identified, "isrc", "partition_date").select(
+    around_day = count_plays(identified, "isrc", "partition_date").select(
         "isrc",
         F.col("partition_date").alias("first_seen"),
         F.zeroifnull(F.sum("streams").over(days.rangeBetween(-7, -1))).alias("streams_before"),
         F.sum("streams").over(days.rangeBetween(0, 6)).alias("streams_after"),
     )
     # A hit can enter a great many playlists on its release day.
-    both = join_lookup(placements, around_each_day, ["isrc", "first_seen"], spread_by=["source_uri"])
+    both = join_lookup(placements, around_day, ["isrc", "first_seen"], spread_by=["source_uri"])
     return both.select(
         *placement,
         "first_seen",

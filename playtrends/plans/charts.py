@@ -12,6 +12,7 @@ from playtrends.functions.listening import chart_source
 from playtrends.functions.places import has_region, is_country, region_key
 from playtrends.functions.scores import ratio
 from playtrends.operators.catalog import join_catalog_ids
+from playtrends.operators.joins import join_lookup
 from playtrends.operators.markets import per_market
 from playtrends.operators.periods import (
     LAST_WEEK,
@@ -19,8 +20,9 @@ from playtrends.operators.periods import (
     WEEKS,
     Periods,
     in_periods,
-    per_trailing_week,
+    per_date_of_span,
     period_pivot,
+    trailing_week_spans,
 )
 from playtrends.operators.ranking import (
     FULL_CHART,
@@ -39,6 +41,7 @@ from playtrends.operators.rows import (
     union_labelled,
 )
 from playtrends.plans.feeds import FEED_A, FEED_B
+from playtrends.session import checkpointed
 
 _COUNTRY_TRACK = ("user_country_code", "isrc")
 
@@ -60,9 +63,10 @@ def trending_artists(
 ) -> DataFrame:
     """A chart of named artists; a play counts once for each artist credited on its track."""
     credited = join_catalog_ids(_market_counts(plays, report_date), track_resource, "artist_id")
-    names = one_per_key(artist_name, ["artist_id"], "default_name").toDF("artist_id", "track_artist")
+    names = one_per_key(artist_name, ["artist_id"], "default_name")
     wide = period_pivot(credited, ["country_code", "artist_id"]).join(names, "artist_id")
-    return _chart(wide, ["artist_id", "track_artist"], size)
+    named = wide.withColumnRenamed("default_name", "track_artist")
+    return _chart(named, ["artist_id", "track_artist"], size)
 
 
 def trending_songs(
@@ -96,9 +100,9 @@ def track_top_markets(countries: DataFrame, regions: DataFrame, n: int = 5) -> D
 
     Scores are compared to six decimals, so that rounding noise decides neither sign nor order.
     """
-    charts = union_labelled({"countries": countries.where(is_country()), "regions": regions}, "chart")
+    charts = {"countries": countries.where(is_country()), "regions": regions}
     market = ["country_code", "region_dma_code"]
-    best = charts.groupBy("chart", "isrc", *market).agg(
+    best = union_labelled(charts, "chart").groupBy("chart", "isrc", *market).agg(
         F.max("rank_adj_score").alias("rank_adj_score")
     )
     score = F.round("rank_adj_score", 6)
@@ -181,17 +185,14 @@ def chart_runs(plays: DataFrame, top_n: int = FULL_CHART.top_n) -> DataFrame:
     """Each track's history on the daily seven-day chart of each country, over all of ``plays``."""
     daily = count_plays(require_values(plays, *_COUNTRY_TRACK), *_COUNTRY_TRACK, "partition_date")
     last_day = plays.select(F.max("partition_date")).scalar()
-    weekly = (
-        per_trailing_week(daily.repartition(*_COUNTRY_TRACK))
-        .where(F.col("report_date") <= last_day)
-        .groupBy(*_COUNTRY_TRACK, "report_date")
-        .agg(F.sum("streams").alias("streams"))
-    )
+    spans = checkpointed(trailing_week_spans(daily, _COUNTRY_TRACK, ["streams"]))
+    weekly = per_date_of_span(spans).where(F.col("report_date") <= last_day)
     market = ["user_country_code", "report_date"]
     tiers = rank_tiers(weekly, market, {"rank": "streams"}).where(F.col("rank") <= top_n)
+    ranked = join_lookup(weekly, checkpointed(tiers), [*market, "streams"], spread_by=["isrc"])
     # Within an unbroken run, the date less its position in the track's history is constant.
     position = F.row_number().over(Window.partitionBy(*_COUNTRY_TRACK).orderBy("report_date"))
-    charted = join_tiers(weekly, tiers, market, ["streams"]).withColumns(
+    charted = ranked.withColumns(
         {
             "run": F.date_sub("report_date", position),
             "peak_rank": F.min("rank").over(Window.partitionBy(*_COUNTRY_TRACK)),

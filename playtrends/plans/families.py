@@ -22,12 +22,9 @@ def recording_families(track_resource: DataFrame, plays: DataFrame) -> DataFrame
     links = songs.distinct().join(tracks, "isrc").select("node", "resource_rollup_id")
     roots = connected_components(links)
 
-    played = tracks.join(count_plays(plays, "isrc"), "isrc", "left")
-    members = checkpointed(
-        join_lookup(played, roots, ["node"], spread_by=["isrc"], how="left").select(
-            "isrc", F.coalesce("root", "node").alias("root"), F.zeroifnull("streams").alias("streams")
-        )
-    )
+    played = tracks.join(count_plays(plays, "isrc"), "isrc", "left").fillna(0, ["streams"])
+    rooted = join_lookup(played, roots, ["node"], spread_by=["isrc"], how="left")
+    members = checkpointed(rooted.withColumn("root", F.coalesce("root", "node")).drop("node"))
     totals = require_values(members, "root").groupBy("root").agg(
         F.min("isrc").alias("family_isrc"),
         F.count("*").alias("family_tracks"),

@@ -17,6 +17,7 @@ from playtrends.operators.partitions import scan_partition_range, scan_partition
 from playtrends.operators.rows import count_plays, repeated_groups, streams_where, union_labelled
 from playtrends.plans.feeds import Feed
 from playtrends.plans.velocity import trending_countries, trending_regions
+from playtrends.session import checkpointed
 
 TIE = ("rank_lw", "streams_lw")
 
@@ -50,8 +51,9 @@ def market_ties(feed: Feed, base: DataFrame, country: str, region: str) -> DataF
 
     Markets are ranked independently, so only these two are charted.
     """
-    countries = trending_countries(feed, filter_market(base, country))
-    regions = trending_regions(feed, filter_market(base, country, region))
+    national = checkpointed(filter_market(base, country))
+    countries = trending_countries(feed, national)
+    regions = trending_regions(feed, filter_market(national, country, region))
     ties = {
         "countries": rank_tie_audit(countries, country),
         "regions": rank_tie_audit(regions, country, region),

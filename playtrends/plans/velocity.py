@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtrends.functions.listening import sums_by_source
+from playtrends.functions.listening import streams_by_source
 from playtrends.operators import periods
 from playtrends.operators.catalog import IDENTITY, join_catalog
 from playtrends.operators.markets import COUNTRY, PLACE, market_rollup
 from playtrends.operators.ranking import FULL_CHART, ChartSize, rank_chart
+from playtrends.operators.rows import sum_by
 from playtrends.plans.feeds import Feed
 from playtrends.sources.inputs import Inputs
 from playtrends.sources.schemas import DATE, DOUBLE, LONG, STRING, columns
 
+# Chart rows show the names of their place, but compete in a market that only codes define.
+COUNTRY_MARKET = ("report_date", "country_code")
+REGION_MARKET = (*COUNTRY_MARKET, "region_dma_code")
 # Sources whose share of this week's plays the charts show.
 SHARE_SOURCES = ("collection", "playlist")
 
@@ -62,9 +66,7 @@ def chart_schema(feed: Feed, place: Sequence[str]) -> StructType:
 
 def source_counts(located: DataFrame, period: str) -> DataFrame:
     """Sum a feed's located plays per track, place, source and ``period`` column."""
-    return located.groupBy(period, "isrc", *PLACE, "source").agg(
-        F.sum("streams").alias("streams"), F.sum("global_streams").alias("global_streams")
-    )
+    return sum_by(located, [period, "isrc", *PLACE, "source"], ["streams", "global_streams"])
 
 
 def without_regions(located: DataFrame) -> DataFrame:
@@ -72,75 +74,105 @@ def without_regions(located: DataFrame) -> DataFrame:
     return located.withColumns({"region_dma_code": F.lit(""), "dma_name": F.lit("")})
 
 
+def report_counts(located: DataFrame, report_dates: Collection[date]) -> DataFrame:
+    """``source_counts`` for each ``report_date`` and ``week``; a key may have several rows.
+
+    Plays are counted once, however many dates are asked for. The counts are then partitioned by
+    track, where even a hit has no more rows than there are places and sources. The sums and the
+    catalogue join that follow all reuse this partitioning.
+    """
+    if len(report_dates) == 1:
+        (report_date,) = report_dates
+        weekly = source_counts(periods.in_periods(located, report_date), "week")
+        return weekly.repartition("isrc").withColumn("report_date", F.lit(report_date))
+    daily = source_counts(located, "partition_date")
+    return periods.per_report_date(daily.repartition("isrc"), report_dates)
+
+
 def velocity_base(
     feed: Feed, inputs: Inputs, report_dates: Collection[date], *, regions: bool = True
 ) -> DataFrame:
     """Plays by source for each report date, week, track identity and place or global market.
 
-    Plays are scanned and counted once, however many dates are asked for. The counts are then
-    partitioned by track, where even a hit has no more rows than there are places and sources.
-    Everything after that, the charts' pivot included, reuses this partitioning.
-
-    Without ``regions`` the base serves only the country chart, at a fraction of the cost.
+    Without ``regions``, every place is a whole country.
     """
     located = feed.located_plays(inputs, periods.WEEKS.days(report_dates))
-    if not regions:
-        located = without_regions(located)
-    if len(report_dates) == 1:
-        (report_date,) = report_dates
-        weekly = source_counts(periods.in_periods(located, report_date), "week")
-        counts = weekly.repartition("isrc").withColumn("report_date", F.lit(report_date))
-    else:
-        daily = source_counts(located, "partition_date")
-        counts = periods.per_report_date(daily.repartition("isrc"), report_dates)
-    return base_from_counts(feed, inputs, counts)
+    counts = report_counts(located if regions else without_regions(located), report_dates)
+    totals = sum_by(
+        _by_source(feed, market_rollup(counts)),
+        ["report_date", "week", "isrc", *PLACE],
+        measure_names(feed.base_sources),
+    )
+    return _credited(totals, inputs).to(base_schema(feed))
 
 
-def base_from_counts(feed: Feed, inputs: Inputs, counts: DataFrame) -> DataFrame:
-    """The base table from ``source_counts`` that carry ``report_date`` and ``week``."""
-    by_place = market_rollup(counts).groupBy("report_date", "week", "isrc", *PLACE)
-    totals = by_place.agg(*sums_by_source(feed.base_sources))
-    credited = join_catalog(totals, inputs.track_resource, inputs.artist_name)
-    return credited.select(*base_schema(feed).names)
+def filter_regions(feed: Feed, rows: DataFrame) -> DataFrame:
+    """The rows whose place is good enough for the feed's region chart."""
+    return rows.where(feed.charted_region())
 
 
 def trending_countries(feed: Feed, base: DataFrame, size: ChartSize = FULL_CHART) -> DataFrame:
     """The chart of every country and of both global markets, for each report date of ``base``."""
-    chart = _chart(feed, base, COUNTRY, ["country_code"], size)
-    return chart.withColumn("rank_change", F.col("rank_change") * feed.country_climb_sign)
+    return _rank_countries(feed, _weeks_side_by_side(feed, base, [*IDENTITY, *COUNTRY]), size)
 
 
 def trending_regions(feed: Feed, base: DataFrame, size: ChartSize = FULL_CHART) -> DataFrame:
     """The chart of every region and US market area that the feed charts."""
     regional = filter_regions(feed, base)
-    return _chart(feed, regional, PLACE, ["country_code", "region_dma_code"], size)
+    return _rank_regions(feed, _weeks_side_by_side(feed, regional, [*IDENTITY, *PLACE]), size)
 
 
-def filter_regions(feed: Feed, rows: DataFrame) -> DataFrame:
-    """The rows whose place is good enough for the feed's region chart."""
-    return rows.where(feed.charted_region())
+def country_chart(
+    feed: Feed, inputs: Inputs, report_date: date, size: ChartSize = FULL_CHART
+) -> DataFrame:
+    """``trending_countries`` straight from plays, without the cost of a base table."""
+    located = without_regions(feed.located_plays(inputs, periods.WEEKS.days([report_date])))
+    return country_chart_from_counts(feed, inputs, report_counts(located, [report_date]), size)
+
+
+def country_chart_from_counts(
+    feed: Feed, inputs: Inputs, counts: DataFrame, size: ChartSize = FULL_CHART
+) -> DataFrame:
+    """``trending_countries`` from ``report_counts``."""
+    wide = _weeks_side_by_side(feed, _by_source(feed, market_rollup(counts)), ["isrc", *COUNTRY])
+    return _rank_countries(feed, _credited(wide, inputs), size)
 
 
-def country_chart(feed: Feed, inputs: Inputs, report_date: date) -> DataFrame:
-    """``trending_countries`` straight from plays, when no base table is stored."""
-    return trending_countries(feed, velocity_base(feed, inputs, [report_date], regions=False))
+def region_chart(
+    feed: Feed, inputs: Inputs, report_date: date, size: ChartSize = FULL_CHART
+) -> DataFrame:
+    """``trending_regions`` straight from plays, without the cost of a base table."""
+    located = filter_regions(feed, feed.located_plays(inputs, periods.WEEKS.days([report_date])))
+    plays = periods.in_periods(located, report_date).withColumn("report_date", F.lit(report_date))
+    wide = _weeks_side_by_side(feed, _by_source(feed, plays), ["isrc", *PLACE])
+    return _rank_regions(feed, _credited(wide, inputs), size)
 
 
-def region_chart(feed: Feed, inputs: Inputs, report_date: date) -> DataFrame:
-    """``trending_regions`` straight from plays, when no base table is stored."""
-    return trending_regions(feed, velocity_base(feed, inputs, [report_date]))
+def _by_source(feed: Feed, rows: DataFrame) -> DataFrame:
+    return rows.withColumns(streams_by_source(feed.base_sources))
 
 
-def _chart(
-    feed: Feed, base: DataFrame, place: Sequence[str], market: Sequence[str], size: ChartSize
-) -> DataFrame:
-    """Rows keep the names of their ``place``, but compete in a ``market`` defined by codes only."""
-    measures = measure_names(feed.chart_sources)
+def _credited(counts: DataFrame, inputs: Inputs) -> DataFrame:
+    return join_catalog(counts, inputs.track_resource, inputs.artist_name)
+
+
+def _weeks_side_by_side(feed: Feed, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return periods.period_pivot(rows, ["report_date", *keys], measure_names(feed.chart_sources))
+
+
+def _rank_countries(feed: Feed, wide: DataFrame, size: ChartSize) -> DataFrame:
+    ranked = rank_chart(wide, COUNTRY_MARKET, size)
+    signed = ranked.withColumn("rank_change", F.col("rank_change") * feed.country_climb_sign)
+    return _with_changes(feed, signed).to(chart_schema(feed, COUNTRY))
+
+
+def _rank_regions(feed: Feed, wide: DataFrame, size: ChartSize) -> DataFrame:
+    return _with_changes(feed, rank_chart(wide, REGION_MARKET, size)).to(chart_schema(feed, PLACE))
+
+
+def _with_changes(feed: Feed, wide: DataFrame) -> DataFrame:
     return (
-        periods.period_pivot(base, ["report_date", *IDENTITY, *place], measures)
-        .transform(rank_chart, ["report_date", *market], size)
-        .transform(periods.period_change, measures)
+        wide.transform(periods.period_change, measure_names(feed.chart_sources))
         .transform(periods.change_contribution, feed.chart_sources)
         .transform(periods.source_share, SHARE_SOURCES)
-        .select(*chart_schema(feed, place).names)
     )

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrends.jobs import archive as jobs
-from playtrends.jobs.progress import progress_table
 from playtrends.operators.partitions import partition_values, scan_partitions
 from playtrends.operators.rows import require_values
 from playtrends.plans import archive as plans
@@ -136,16 +135,16 @@ def backlog_catch_up(
     spark: SparkSession,
     folder: str,
     *,
-    days_per_step: int = 30,
+    days_per_step: int = jobs.DAYS_PER_STEP,
     run_time: datetime = RUN_TIME,
     target: str | None = None,
 ) -> DataFrame:
     """Work off all stale days, newest first, and return what each got and in which step."""
-    target = target or new_run_folder(spark, "archive")
-    tables, progress = _tables(spark, target), progress_table(spark, f"{target}/archive_progress")
-    inputs = Inputs(spark, folder)
-    jobs.backlog_catch_up(inputs, tables, progress, run_time, days_per_step=days_per_step)
-    rebuilt = progress.read().groupBy("day").agg(F.max("step")).toDF("stream_date", "round_number")
+    tables = _tables(spark, target)
+    jobs.backlog_catch_up(Inputs(spark, folder), tables, run_time, days_per_step=days_per_step)
+    rebuilt = tables.progress.read().groupBy(F.col("day").alias("stream_date")).agg(
+        F.max("step").alias("round_number")
+    )
     stored = tables.by_date.read().groupBy("stream_date").agg(
         F.count("*").alias("row_count"), F.sum("stream_count").alias("stream_count")
     )

@@ -45,29 +45,34 @@ def classified(plays: str) -> str:
     return f"SELECT * REPLACE ({CLASSIFIED_SOURCE} AS stream_source) FROM ({plays})"
 
 
-def listeners(first_dates: str = FIRST_STREAM_DATES, run_time: str = "2017-12-22 16:00:00") -> str:
-    """The listener archive, from distinct counts over windows of single plays."""
+def reach(plays: str, carried: str = "") -> str:
+    """Plays and listeners at four grains, from distinct counts over windows of single plays."""
     return f"""
-        SELECT DISTINCT isrc, first_stream_date, stream_date, day_since_first_stream,
-            user_country_code, min(user_country_name) OVER cell AS user_country_name, stream_source,
+        SELECT DISTINCT isrc, stream_date, user_country_code, stream_source, {carried}
+            min(user_country_name) OVER cell AS user_country_name,
             count(*) OVER cell AS stream_count,
             count(*) FILTER (chosen) OVER cell AS lean_forward_stream_count,
-            count(*) FILTER (NOT chosen) OVER cell AS lean_back_stream_count,
             count(DISTINCT user_id) OVER cell AS users,
             count(DISTINCT user_id) OVER source AS users_isrc_day_sos,
             count(DISTINCT user_id) FILTER (chosen) OVER track_day AS users_isrc_day_lf,
-            count(DISTINCT user_id) OVER track_day AS users_isrc_day,
-            TIMESTAMPTZ '{run_time}+00' AS load_datetime
-        FROM (
-            SELECT *, engagement_style IS NOT DISTINCT FROM 'Lean Forward' AS chosen
-            FROM ({classified(aged_plays(first_dates))}) WHERE day_since_first_stream <= 365
-        )
+            count(DISTINCT user_id) OVER track_day AS users_isrc_day
+        FROM (SELECT *, engagement_style = 'Lean Forward' AS chosen FROM ({plays}))
         WINDOW track_day AS (PARTITION BY isrc, stream_date),
                source AS (PARTITION BY isrc, stream_date, stream_source),
                cell AS (PARTITION BY isrc, stream_date, stream_source, user_country_code)
     """
 
 
+def listeners(first_dates: str = FIRST_STREAM_DATES, run_time: str = "2017-12-22 16:00:00") -> str:
+    """The listener archive under the given ``first_dates``."""
+    young = f"{classified(aged_plays(first_dates))} WHERE day_since_first_stream <= 365"
+    return f"""
+        SELECT *, stream_count - lean_forward_stream_count AS lean_back_stream_count,
+               TIMESTAMPTZ '{run_time}+00' AS load_datetime
+        FROM ({reach(young, "first_stream_date, day_since_first_stream,")})
+    """
+
+
 def engagement(plays: str, credits: str = "") -> str:
     """The engagement archive of aged ``plays``, also grouped by the columns in ``credits``."""
     return f"""
@@ -119,7 +124,8 @@ REPORTED_DAY = "make_timestamp(epoch_us(partner_report_datetime))::DATE"
 
 BACKLOG_CATCH_UP = f"""
     WITH backlog AS (
-        SELECT day AS stream_date, (row_number() OVER (ORDER BY day DESC) + 29) // 30 AS round_number
+        SELECT day AS stream_date,
+               (row_number() OVER (ORDER BY day DESC) + 29) // 30 AS round_number
         FROM (SELECT DISTINCT {REPORTED_DAY} AS day FROM plays) WHERE day >= DATE '2013-09-01'
     )
     SELECT stream_date, round_number, count(isrc) AS row_count,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,9 +12,9 @@ from playtrends.jobs.velocity import VelocityTables, velocity_backfill, velocity
 from playtrends.operators.partitions import loaded_by
 from playtrends.operators.rows import union_labelled
 from playtrends.plans import archive, input_audits, output_audits, velocity
-from playtrends.plans.feeds import FEED_A, FEED_B, FEEDS
+from playtrends.plans.feeds import FEED_A, FEED_B, FEEDS, Feed
 from playtrends.queries.defaults import PUBLISHED_AT, REPORT_DATE, RUN_TIME
-from playtrends.session import new_run_folder
+from playtrends.session import new_run_folder, side_by_side
 from playtrends.sources.inputs import Inputs
 
 
@@ -25,8 +27,10 @@ def partition_readiness(
 ) -> DataFrame:
     """Whether each feed has data on every day of a half-open range."""
     inputs = Inputs(spark, folder)
-    feeds = {FEED_A.name: inputs.plays, FEED_B.name: inputs.plays_postal}
-    days = {name: input_audits.partition_readiness(rows, start, end) for name, rows in feeds.items()}
+    days = {
+        FEED_A.name: input_audits.partition_readiness(inputs.plays, start, end),
+        FEED_B.name: input_audits.partition_readiness(inputs.plays_postal, start, end),
+    }
     return union_labelled(days, "feed")
 
 
@@ -55,12 +59,13 @@ def stage_row_counts(
 ) -> DataFrame:
     """Run both daily jobs and count the rows that landed in each of their tables."""
     inputs, target = Inputs(spark, folder), target or new_run_folder(spark, "velocity")
-    counts = {}
-    for name, feed in FEEDS.items():
+
+    def run_and_count(feed: Feed) -> DataFrame:
         tables = VelocityTables.under(spark, target, feed)
         velocity_daily(inputs, tables, day)
-        counts[name] = output_audits.stage_row_counts(tables.read_stages(), day)
-    return union_labelled(counts, "feed").select("report_date", "feed", "stage", "row_count")
+        return output_audits.stage_row_counts(tables.read_stages(), day)
+
+    return _per_feed(spark, run_and_count).select("report_date", "feed", "stage", "row_count")
 
 
 def daily_row_counts(
@@ -74,12 +79,14 @@ def daily_row_counts(
 ) -> DataFrame:
     """Store both feeds' charts for a half-open range, and count their rows per date since a day."""
     inputs, target = Inputs(spark, folder), target or new_run_folder(spark, "velocity")
-    charts = {}
-    for feed, suffix in ((FEED_A, ""), (FEED_B, "_postal")):
-        tables = VelocityTables.under(spark, target, feed)
-        velocity_backfill(inputs, tables, start, end)
-        charts[f"trending_countries{suffix}"] = tables.countries.read()
-        charts[f"trending_regions{suffix}"] = tables.regions.read()
+    a, b = (VelocityTables.under(spark, target, feed) for feed in (FEED_A, FEED_B))
+    side_by_side(spark, *(partial(velocity_backfill, inputs, t, start, end) for t in (a, b)))
+    charts = {
+        "trending_countries": a.countries.read(),
+        "trending_regions": a.regions.read(),
+        "trending_countries_postal": b.countries.read(),
+        "trending_regions_postal": b.regions.read(),
+    }
     return output_audits.daily_row_counts(charts, since)
 
 
@@ -93,13 +100,12 @@ def rank_tie_audit(
 ) -> DataFrame:
     """Shared last-week ranks in one country and in one of its regions, for both feeds."""
     inputs = Inputs(spark, folder)
-    ties = {
-        name: output_audits.market_ties(
-            feed, velocity.velocity_base(feed, inputs, [day]), country, region
-        )
-        for name, feed in FEEDS.items()
-    }
-    return output_audits.sorted_report(union_labelled(ties, "feed"), "feed", "chart")
+
+    def ties(feed: Feed) -> DataFrame:
+        base = velocity.velocity_base(feed, inputs, [day])
+        return output_audits.market_ties(feed, base, country, region)
+
+    return output_audits.sorted_report(_per_feed(spark, ties), "feed", "chart")
 
 
 def chart_restatement(
@@ -122,16 +128,20 @@ def market_total_reconciliation(
 ) -> DataFrame:
     """Tracks whose local plays do not add up to their global plays, in either feed's base."""
     inputs = Inputs(spark, folder)
-    differences = {
-        name: output_audits.market_total_reconciliation(
-            velocity.velocity_base(feed, inputs, [day], regions=False)
-        )
-        for name, feed in FEEDS.items()
-    }
-    return union_labelled(differences, "feed")
+
+    def differences(feed: Feed) -> DataFrame:
+        base = velocity.velocity_base(feed, inputs, [day], regions=False)
+        return output_audits.market_total_reconciliation(base)
+
+    return _per_feed(spark, differences)
 
 
 def archive_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each day's plays are archived, too old or of unknown age."""
     inputs = Inputs(spark, folder)
     return output_audits.archive_reconciliation(inputs.plays, archive.first_dates(inputs))
+
+
+def _per_feed(spark: SparkSession, audit: Callable[[Feed], DataFrame]) -> DataFrame:
+    results = side_by_side(spark, *(partial(audit, feed) for feed in FEEDS.values()))
+    return union_labelled(dict(zip(FEEDS, results)), "feed")

@@ -11,6 +11,7 @@ from playtrends.operators.ranking import ChartSize
 from playtrends.plans import charts, velocity
 from playtrends.plans.feeds import FEED_A
 from playtrends.queries.defaults import REPORT_DATE
+from playtrends.session import side_by_side
 from playtrends.sources.inputs import Inputs
 
 
@@ -52,9 +53,13 @@ def track_top_markets(
     spark: SparkSession, folder: str, *, day: date = REPORT_DATE, top_n: int = 5
 ) -> DataFrame:
     """The countries and the regions in which each track is rising fastest."""
-    base = velocity.velocity_base(FEED_A, Inputs(spark, folder), [day])
-    countries = velocity.trending_countries(FEED_A, base)
-    return charts.track_top_markets(countries, velocity.trending_regions(FEED_A, base), top_n)
+    inputs = Inputs(spark, folder)
+    countries, regions = side_by_side(
+        spark,
+        lambda: velocity.country_chart(FEED_A, inputs, day),
+        lambda: velocity.region_chart(FEED_A, inputs, day),
+    )
+    return charts.track_top_markets(countries, regions, top_n)
 
 
 def market_growth(spark: SparkSession, folder: str, *, day: date = REPORT_DATE) -> DataFrame:

@@ -74,7 +74,8 @@ TRENDING_SHORT_PERIOD = ranked(
 
 TRACK_TOP_MARKETS = f"""
     SELECT *, row_number() OVER (
-        PARTITION BY chart, isrc ORDER BY round(rank_adj_score, 6) DESC, country_code, region_dma_code
+        PARTITION BY chart, isrc
+        ORDER BY round(rank_adj_score, 6) DESC, country_code, region_dma_code
     ) AS market_position
     FROM (
         SELECT chart, isrc, country_code, region_dma_code, max(rank_adj_score) AS rank_adj_score

@@ -41,11 +41,8 @@ def history_delivery_load(
     spark: SparkSession, folder: str, *, target: str | None = None
 ) -> DataFrame:
     """Load ready deliveries into a stored copy of the track history; return each line's fate."""
-    inputs = Inputs(spark, folder)
     tables = ingest.IngestTables.for_history(spark, target or new_run_folder(spark, "ingest"))
-    if tables.accepted.ensure().read().isEmpty():
-        tables.accepted.replace(inputs.track_history)
-    return ingest.load_history_deliveries(inputs, tables)
+    return ingest.load_history_deliveries(Inputs(spark, folder), tables)
 
 
 def play_validation(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:

@@ -52,7 +52,7 @@ MARKET_SPREAD = f"""
 DECAY_CURVE_FIT = f"""
     SELECT isrc, count(*) AS points, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
            if(min(y) = max(y), NULL, corr(y, x) ^ 2) AS r_squared
-    FROM (SELECT isrc, ln(1 + day_since_first_stream) AS x, ln(streams) AS y FROM ({STREAMS_BY_AGE}))
+    FROM (SELECT *, ln(1 + day_since_first_stream) AS x, ln(streams) AS y FROM ({STREAMS_BY_AGE}))
     GROUP BY ALL HAVING points >= 7
 """
 

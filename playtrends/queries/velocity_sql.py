@@ -32,7 +32,8 @@ TRUSTED_REGION = """
     CASE
         WHEN country_code = 'US' THEN regexp_matches(region_dma_code, '^[0-9]')
         WHEN country_code IN ('AR', 'AU', 'BE', 'BR', 'DE', 'DK', 'ES', 'FI', 'FR', 'GB', 'IT',
-                              'MX', 'NL', 'NO', 'SE') THEN starts_with(region_dma_code, country_code)
+                              'MX', 'NL', 'NO', 'SE')
+            THEN starts_with(region_dma_code, country_code)
     END
 """
 
@@ -96,32 +97,37 @@ def base(placed: str, sources: Mapping[str, str], first: str = "2017-12-14", day
     """
 
 
-def ranked(wide: str, market: str, top_n: int = 2000, rank_cap: int = 5000) -> str:
+def scored(wide: str, market: str, rank_cap: int = 5000) -> str:
     """Ranks and score for rows with ``streams_tw`` and ``streams_lw``, by windows over all rows."""
     return f"""
         WITH positions AS (
             SELECT *,
                    rank() OVER (market ORDER BY streams_tw DESC NULLS LAST) AS rank_tw,
-                   rank() OVER (market ORDER BY streams_lw DESC NULLS LAST) AS previous
+                   rank() OVER (market ORDER BY streams_lw DESC NULLS LAST) AS rank_lw,
+                   asinh(least(rank_lw, {rank_cap}) - least(rank_tw, {rank_cap})) AS move
             FROM ({wide}) WINDOW market AS (PARTITION BY {market})
         ),
-        moves AS (
-            SELECT *, asinh(least(previous, {rank_cap}) - least(rank_tw, {rank_cap})) AS move
-            FROM positions
-        ),
         scores AS (
             SELECT *,
                    if(min(move) OVER market = max(move) OVER market, NULL,
                       (move - avg(move) OVER market) / stddev_samp(move) OVER market
-                      / asinh(least(rank_tw, previous))) AS score
-            FROM moves WINDOW market AS (PARTITION BY {market})
+                      / asinh(least(rank_tw, rank_lw))) AS score
+            FROM positions WINDOW market AS (PARTITION BY {market})
         )
-        SELECT * EXCLUDE (previous, move, score),
-               if(streams_lw IS NULL, NULL, previous) AS rank_lw,
-               rank_lw - rank_tw AS rank_change,
-               if(score > 0 AND (streams_tw < streams_lw OR rank_tw > previous), 0, score)
+        SELECT * EXCLUDE (move, score),
+               if(score > 0 AND (streams_tw < streams_lw OR rank_tw > rank_lw), 0, score)
                    AS rank_adj_score
-        FROM scores WHERE rank_tw <= {top_n}
+        FROM scores
+    """
+
+
+def ranked(wide: str, market: str, top_n: int = 2000, rank_cap: int = 5000) -> str:
+    """The top of ``scored``, with new entries shown as such."""
+    return f"""
+        SELECT *, rank_lw - rank_tw AS rank_change FROM (
+            SELECT * REPLACE (if(streams_lw IS NULL, NULL, rank_lw) AS rank_lw)
+            FROM ({scored(wide, market, rank_cap)}) WHERE rank_tw <= {top_n}
+        )
     """
 
 
@@ -182,7 +188,9 @@ TRENDING_COUNTRIES_POSTAL = f"""
     SELECT * REPLACE (rank_tw - rank_lw AS rank_change)
     FROM ({country_chart(VELOCITY_BASE_POSTAL, POSTAL_SOURCES)})
 """
-TRENDING_REGIONS_POSTAL = region_chart(VELOCITY_BASE_POSTAL, POSTAL_SOURCES, "region_dma_code <> ''")
+TRENDING_REGIONS_POSTAL = region_chart(
+    VELOCITY_BASE_POSTAL, POSTAL_SOURCES, "region_dma_code <> ''"
+)
 
 VELOCITY_DAILY = labelled("chart", countries=TRENDING_COUNTRIES, regions=TRENDING_REGIONS)
 VELOCITY_DAILY_POSTAL = labelled(

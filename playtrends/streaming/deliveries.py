@@ -42,7 +42,8 @@ class DeliveryTables:
 
     def ready_folders(self) -> DataFrame:
         """Each ready folder with its objects so far, and the time at which it had enough."""
-        return require_values(self.folders.read(), "ready_at").select("folder", "objects", "ready_at")
+        ready = require_values(self.folders.read(), "ready_at")
+        return ready.select("folder", "objects", "ready_at")
 
 
 def stream_delivery_ready(
@@ -62,7 +63,8 @@ def stream_delivery_ready(
         tables.folders.rewrite(lambda stored: _merge(stored, arrivals, needed))
         tables.signals.replace_partitions(tables.folders.read().select(*_SIGNALS.names), [batch_id])
 
-    return in_delivery_folders(notices).select("folder", "updated_at").writeStream.foreachBatch(update)
+    needed_columns = in_delivery_folders(notices).select("folder", "updated_at")
+    return needed_columns.writeStream.foreachBatch(update)
 
 
 def _summarise(notices: DataFrame, needed: int) -> DataFrame:
