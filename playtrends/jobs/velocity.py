@@ -48,8 +48,9 @@ class VelocityTables:
             "countries": velocity.chart_schema(feed, COUNTRY),
             "regions": velocity.chart_schema(feed, PLACE),
         }
+        prefix = f"{folder}/feed_{feed.name.lower()}"
         tables = {
-            stage: Table(spark, f"{folder}/feed_{feed.name.lower()}_{stage}", schema, "report_date")
+            stage: Table(spark, f"{prefix}_{stage}", schema, "report_date", regroup=False)
             for stage, schema in schemas.items()
         }
         return cls(feed=feed, size=size, **tables)

@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,9 +79,10 @@ def breakout_classifier(weeks: DataFrame, min_streams: int = 5) -> DataFrame:
     examples, breakouts = past.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     probability = F.lit((breakouts + 1) / (examples + 2))
     if 0 < breakouts < examples:
-        model = LogisticRegression(regParam=_RIDGE_PENALTY, tol=1e-5).fit(past)
-        current = model.transform(current)
-        probability = vector_to_array(F.col("probability"))[1]
+        # With so few features, Newton steps need a tenth of the passes that gradient steps do.
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE_PENALTY, tol=1e-3)
+        current = logistic.fit(past).transform(current)
+        probability = F.col("prediction")
     return current.select("isrc", "streams_tw", probability.alias("probability"))
 
 

@@ -7,10 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrends.functions.places import has_region, region_key
+from playtrends.functions.places import region_key
 from playtrends.operators.joins import join_lookup
+from playtrends.operators.markets import per_place_level
 from playtrends.operators.partitions import scan_partition_range
-from playtrends.operators.rows import first_per_key, require_values, streams_where, union_labelled
+from playtrends.operators.rows import first_per_key, require_values, streams_where, sum_by
 from playtrends.session import checkpointed
 
 HISTORY_WEEKS = 8
@@ -30,7 +31,7 @@ def place_weeks(plays: DataFrame, report_date: date, weeks: int = HISTORY_WEEKS)
     first = report_date - timedelta(days=7 * weeks - 1)
     recent = scan_partition_range(require_values(plays, "isrc"), first, report_date)
     days_back = F.datediff(F.lit(report_date), "partition_date")
-    regions = (
+    return (
         recent.where(F.col("user_country_code") != "")
         .groupBy(
             "isrc",
@@ -40,12 +41,6 @@ def place_weeks(plays: DataFrame, report_date: date, weeks: int = HISTORY_WEEKS)
         )
         .agg(F.count("*").alias("streams"), F.sum(days_back).alias("days_back"))
     )
-    levels = {
-        "country": regions.withColumn("region_dma_code", F.lit("")),
-        "region": regions.where(has_region()),
-    }
-    by_place = union_labelled(levels, "place_level").groupBy("isrc", *_PLACE, "weeks_back")
-    return checkpointed(by_place.agg(*(F.sum(n).alias(n) for n in ("streams", "days_back"))))
 
 
 def market_lead_times(weekly: DataFrame) -> DataFrame:
@@ -54,7 +49,8 @@ def market_lead_times(weekly: DataFrame) -> DataFrame:
     Comparing mean play dates rather than first plays keeps large markets, which get to nearly
     every track first by their size alone, from looking like leaders.
     """
-    return _lead_times(weekly).withColumn("region_dma_code", F.nullif("region_dma_code", F.lit("")))
+    leads = _lead_times(_places_reached(weekly))
+    return leads.withColumn("region_dma_code", F.nullif("region_dma_code", F.lit("")))
 
 
 def leading_markets(
@@ -67,9 +63,9 @@ def leading_markets(
     it is played most. ``arrival_probability`` is for the coming week, and ``lead_days`` is the
     place's figure from ``market_lead_times``.
     """
-    tracks = checkpointed(_track_profiles(weekly))
-    reached = weekly.groupBy("isrc", *_PLACE).agg(F.max("weeks_back").alias("arrived"))
-    leads = _lead_times(weekly).drop("tracks")
+    weekly = checkpointed(weekly)
+    tracks, reached = checkpointed(_track_profiles(weekly)), checkpointed(_places_reached(weekly))
+    leads = _lead_times(reached).drop("tracks")
     rates = checkpointed(_arrival_rates(tracks, reached).join(leads, list(_PLACE), "left"))
 
     this_week, last_week = F.col("streams_tw"), F.col("streams_lw")
@@ -94,14 +90,21 @@ def leading_markets(
     )
 
 
-def _lead_times(weekly: DataFrame) -> DataFrame:
-    own = weekly.groupBy("isrc", *_PLACE).agg(
-        F.sum("streams").alias("streams"), F.sum("days_back").alias("days_back")
+def _places_reached(weekly: DataFrame) -> DataFrame:
+    """Each track's totals in each country and region, and how many weeks back it ``arrived``."""
+    places = per_place_level(weekly.repartition("isrc")).fillna("", ["region_dma_code"])
+    return places.groupBy("isrc", *_PLACE).agg(
+        F.sum("streams").alias("streams"),
+        F.sum("days_back").alias("days_back"),
+        F.max("weeks_back").alias("arrived"),
     )
+
+
+def _lead_times(reached: DataFrame) -> DataFrame:
     level = Window.partitionBy("isrc", "place_level")
     here, days_here = F.col("streams"), F.col("days_back")
     elsewhere, days_elsewhere = F.col("elsewhere"), F.col("days_elsewhere")
-    compared = own.withColumns(
+    compared = reached.withColumns(
         {
             "elsewhere": F.sum(here).over(level) - here,
             "days_elsewhere": F.sum(days_here).over(level) - days_here,
@@ -117,7 +120,8 @@ def _lead_times(weekly: DataFrame) -> DataFrame:
 
 def _track_profiles(weekly: DataFrame) -> DataFrame:
     """Each track's home country and its plays in each week."""
-    countries = weekly.where(F.col("place_level") == "country").repartition("isrc")
+    by_track = weekly.repartition("isrc")
+    countries = sum_by(by_track, ["isrc", "country_code", "weeks_back"], ["streams"])
     in_country = F.sum("streams").over(Window.partitionBy("isrc", "country_code"))
     by_plays = Window.partitionBy("isrc").orderBy(F.desc("in_country"), "country_code")
     per_week = (

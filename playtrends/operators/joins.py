@@ -51,7 +51,7 @@ def join_lookup(
 
     A lookup that is measured to be small enough is broadcast, and the facts are not shuffled at
     all. Otherwise the most frequent keys are salted with a hash of ``spread_by``, and only their
-    lookup rows are copied to every salt.
+    lookup rows are copied to every salt. Filter the facts beforehand, as no filter passes a salt.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
@@ -59,8 +59,10 @@ def join_lookup(
     frequent = facts.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(_HOT_KEYS)
     hot = F.broadcast(frequent.select(*keys, F.least("count", F.lit(_SALTS)).alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
+    # The partition id parts identical rows, and unlike a random number is the same on a retry.
+    spread = F.xxhash64(*spread_by, F.spark_partition_id())
     salted = join_null_safe(facts, hot, keys, "left").select(
-        *facts.columns, F.pmod(F.xxhash64(*spread_by), salts).alias("_salt")
+        *facts.columns, F.pmod(spread, salts).alias("_salt")
     )
     copied = lookup.join(hot, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")

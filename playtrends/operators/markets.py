@@ -39,6 +39,13 @@ def per_market(rows: DataFrame) -> DataFrame:
     return rows.withColumn("country_code", markets).drop("user_country_code")
 
 
+def per_place_level(rows: DataFrame) -> DataFrame:
+    """Repeat rows for their ``country``, with a null region, and for their ``region`` if any."""
+    levels = F.when(places.has_region(), F.lit(["country", "region"])).otherwise(F.lit(["country"]))
+    region = F.when(F.col("place_level") == "region", F.col("region_dma_code"))
+    return rows.withColumn("place_level", F.explode(levels)).withColumn("region_dma_code", region)
+
+
 def filter_market(
     rows: DataFrame, country: str, region: str | None = None, *, exclude: bool = False
 ) -> DataFrame:

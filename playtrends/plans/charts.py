@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrends.functions.listening import chart_source
-from playtrends.functions.places import has_region, is_country, region_key
+from playtrends.functions.places import is_country, region_key
 from playtrends.functions.scores import ratio
 from playtrends.operators.catalog import join_catalog_ids
 from playtrends.operators.joins import join_lookup
-from playtrends.operators.markets import per_market
+from playtrends.operators.markets import per_market, per_place_level
 from playtrends.operators.periods import (
     LAST_WEEK,
     THIS_WEEK,
@@ -120,9 +120,8 @@ def market_growth(plays: DataFrame, report_date: date) -> DataFrame:
         F.col("user_country_code").alias("country_code"),
         region_key("user_dma_number", "user_region_code").alias("region_dma_code"),
     )
-    levels = {"country": counts.drop("region_dma_code"), "region": counts.where(has_region())}
     place = ["place_level", "country_code", "region_dma_code"]
-    wide = period_pivot(union_labelled(levels, "place_level"), place).fillna(0, WEEKLY_STREAMS)
+    wide = period_pivot(per_place_level(counts), place).fillna(0, WEEKLY_STREAMS)
     gains = wide.withColumn("gain", F.col("streams_tw") - F.col("streams_lw"))
     tiers = rank_tiers(gains, ["place_level"], {"gain_rank": "gain"})
     return join_tiers(gains, tiers, ["place_level"], ["gain"]).select(
@@ -184,7 +183,7 @@ def feed_rank_comparison(
 def chart_runs(plays: DataFrame, top_n: int = FULL_CHART.top_n) -> DataFrame:
     """Each track's history on the daily seven-day chart of each country, over all of ``plays``."""
     daily = count_plays(require_values(plays, *_COUNTRY_TRACK), *_COUNTRY_TRACK, "partition_date")
-    last_day = plays.select(F.max("partition_date")).scalar()
+    last_day = plays.agg(F.max("partition_date")).first()[0]
     spans = checkpointed(trailing_week_spans(daily, _COUNTRY_TRACK, ["streams"]))
     weekly = per_date_of_span(spans).where(F.col("report_date") <= last_day)
     market = ["user_country_code", "report_date"]

@@ -143,8 +143,8 @@ def region_chart(
 ) -> DataFrame:
     """``trending_regions`` straight from plays, without the cost of a base table."""
     located = filter_regions(feed, feed.located_plays(inputs, periods.WEEKS.days([report_date])))
-    plays = periods.in_periods(located, report_date).withColumn("report_date", F.lit(report_date))
-    wide = _weeks_side_by_side(feed, _by_source(feed, plays), ["isrc", *PLACE])
+    counts = report_counts(located, [report_date])
+    wide = _weeks_side_by_side(feed, _by_source(feed, counts), ["isrc", *PLACE])
     return _rank_regions(feed, _credited(wide, inputs), size)
 
 

@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression dominates the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs that repeat a plan for each step or batch outgrow the default of 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

@@ -24,10 +24,9 @@ def export_ndjson(
 
     Null fields are left out, so read the files back with the table's schema.
     """
-    writer = rows.write
+    writer = rows.write.options(partitionOverwriteMode="static", **_JSON_OPTIONS)
     if partition_by:
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    writer = writer.options(partitionOverwriteMode="static", **_JSON_OPTIONS)
+        writer = writer.partitionBy(partition_by)
     writer.json(folder, mode="overwrite", compression=compression)
 
 

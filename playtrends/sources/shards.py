@@ -19,16 +19,12 @@ def write_date_shards(
     """Write each day of ``rows`` to its shard ``<name>_yyyyMMdd``, all in one job.
 
     Shards keep every column, the day included, so each can be handed on alone. Those of the days
-    in ``rows`` are replaced and all others stay.
+    in ``rows`` are replaced and all others stay. Rows are not shuffled: each task writes one file
+    for every day that it holds.
     """
     named = rows.withColumn("shard_name", F.concat(F.lit(f"{name}_"), day_key(day_column)))
-    (
-        named.hint("rebalance", "shard_name")
-        .write.partitionBy("shard_name")
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .parquet(root)
-    )
+    writer = named.write.partitionBy("shard_name").option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(root)
 
 
 def shard_path(root: str, name: str, day: date) -> str:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
 import secrets
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -20,22 +20,29 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STAGED, _APPLIED = "_STAGED", "_APPLIED"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Table:
     """A Parquet folder, optionally partitioned by a date or integer column.
 
     Written rows are matched to the schema by column name. One job at a time may write a table.
+
+    With ``regroup``, rows are shuffled by partition before a write, so that each partition gets
+    few and large files. That shuffle is wasted on rows that arrive grouped by day already, or of
+    which every task has plenty for each partition.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str | None = None
+    regroup: bool = True
 
     @classmethod
-    def like(cls, rows: DataFrame, path: str, partition_by: str | None = None) -> Table:
+    def like(
+        cls, rows: DataFrame, path: str, partition_by: str | None = None, *, regroup: bool = True
+    ) -> Table:
         """A table that takes its schema from a query."""
-        return cls(rows.sparkSession, path, rows.schema.toNullable(), partition_by)
+        return cls(rows.sparkSession, path, rows.schema.toNullable(), partition_by, regroup)
 
     def ensure(self) -> Table:
         """Create the table if it is absent, and finish a ``rewrite`` that was interrupted."""
@@ -93,6 +100,15 @@ class Table:
             return
         Folder(self.spark, self._staged.path).mark(_APPLIED)
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` as they are written: checked against the schema, in its order, and regrouped."""
+        if sorted(rows.columns) != sorted(self.schema.names):
+            raise SchemaError(f"{self.path} has columns {self.schema.names}, not {rows.columns}")
+        if self.partition_by and self.regroup:
+            # Unlike repartition, this merges small partitions and splits large ones over tasks.
+            return rows.to(self.schema).hint("rebalance", self.partition_by)
+        return rows.to(self.schema)
+
     @property
     def _staged(self) -> Table:
         return Table(self.spark, f"{self.path.rstrip('/')}.staged", self.schema)
@@ -106,27 +122,18 @@ class Table:
         root = Folder(self.spark, self.path)
         listed = {f"{self.partition_by}={_NULL_PARTITION if v is None else v}" for v in values}
         old_files = {name: root.any_data_file(name) for name in listed.intersection(root.names())}
-        self._overwrite(rows, "dynamic", regroup=len(listed) > 1)
+        target = self if len(listed) > 1 else dataclasses.replace(self, regroup=False)
+        target._overwrite(rows, "dynamic")
         # Dynamic overwrite passes over partitions without new rows, so their old files remain.
         for name, old_file in old_files.items():
             if old_file and root.holds(old_file):
-                nothing = self._conformed(rows).drop(self.partition_by).limit(0)
+                nothing = rows.to(self.schema).drop(self.partition_by).limit(0)
                 nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
 
-    def _overwrite(self, rows: DataFrame, scope: str, *, regroup: bool = True) -> None:
-        writer = self._writer(rows, regroup=regroup).option("partitionOverwriteMode", scope)
+    def _overwrite(self, rows: DataFrame, scope: str) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", scope)
         writer.mode("overwrite").parquet(self.path)
 
-    def _writer(self, rows: DataFrame, *, regroup: bool = True) -> DataFrameWriter:
-        rows = self._conformed(rows)
-        if self.partition_by is None:
-            return rows.write
-        if regroup:
-            # Unlike repartition, this merges small partitions and splits large ones over tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        return rows.write.partitionBy(self.partition_by)
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        if sorted(rows.columns) != sorted(self.schema.names):
-            raise SchemaError(f"{self.path} has columns {self.schema.names}, not {rows.columns}")
-        return rows.to(self.schema)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = self.arranged(rows).write
+        return writer.partitionBy(self.partition_by) if self.partition_by else writer

@@ -38,7 +38,7 @@ def stream_archive_refresh(
     ``state_folder``. Each batch reads ``first_dates`` anew.
     """
     needed = require_values(plays, "isrc", "stream_date").select(*_ARCHIVED_COLUMNS)
-    received = Table.like(needed, state_folder, "stream_date")
+    received = Table.like(needed, state_folder, "stream_date", regroup=False)
     by_date.ensure()
 
     def refresh(batch: DataFrame, batch_id: int) -> None:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playtrends.operators.joins import join_null_safe
 from playtrends.operators.partitions import partition_values
+from playtrends.operators.rows import union_labelled
 from playtrends.sources.tables import Table
 
 
@@ -17,8 +17,7 @@ def stream_incremental_append(plays: DataFrame, target: Table) -> DataStreamWrit
     Spark's file sink lists the files of finished batches in the table, and readers see only those.
     The table must therefore have no other writer.
     """
-    rows = plays.to(target.schema).hint("rebalance", target.partition_by)
-    writer = rows.writeStream.format("parquet").partitionBy(target.partition_by)
+    writer = target.arranged(plays).writeStream.format("parquet").partitionBy(target.partition_by)
     return writer.option("path", target.ensure().path)
 
 
@@ -34,7 +33,11 @@ def stream_drop_redeliveries(plays: DataFrame, target: Table) -> DataStreamWrite
 
     def store_unseen(batch: DataFrame, batch_id: int) -> None:
         stored = target.read_partitions(partition_values(batch, target.partition_by))
-        distinct = batch.groupBy(*play).agg(F.min("load_datetime").alias("load_datetime"))
-        target.append(join_null_safe(distinct, stored.select(*play), play, "left_anti"))
+        copies = union_labelled({"batch": batch, "stored": stored}, "side").groupBy(*play)
+        distinct = copies.agg(
+            F.min("load_datetime").alias("load_datetime"),
+            F.bool_and(F.col("side") == "batch").alias("unseen"),
+        )
+        target.append(distinct.where("unseen").drop("unseen"))
 
     return plays.writeStream.foreachBatch(store_unseen)

@@ -19,7 +19,6 @@ def spark() -> SparkSession:
         # Far from UTC, so that any result that depends on the session's zone comes out wrong.
         "spark.sql.session.timeZone": "Pacific/Honolulu",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playtrends.operators import joins, periods
 from playtrends.operators.components import connected_components
@@ -104,6 +105,16 @@ def test_lookup_join_equals_a_plain_join_at_any_size(spark, setting, how, limit,
     assert_same_rows(joined, facts.join(lookup, "key", how))
 
 
+def test_salting_spreads_even_identical_rows(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    # Nine in ten rows are copies of one row.
+    facts = spark.range(64_000, numPartitions=64).selectExpr("if(id % 10 > 0, -1, id) AS key")
+    joined = joins.join_lookup(facts, facts.distinct(), ["key"], spread_by=["key"])
+    per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 64_000 and max(per_task) < 20_000
+
+
 def test_null_safe_join_tells_null_from_empty(spark):
     left = frame(spark, "key string, a long", [(None, 1), ("", 2)])
     right = frame(spark, "key string, b long", [(None, 3), ("x", 4)])
