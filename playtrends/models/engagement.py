@@ -75,7 +75,7 @@ def _keyed(rows: DataFrame) -> DataFrame:
 
 
 def _with_source_rate(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    return join_lookup(rows, sources, ["source_key"], spread_by=["user_id"], how="left")
+    return join_lookup(rows, sources, ["source_key"], "left")
 
 
 def _variance_between_listeners(evidence: DataFrame) -> float:

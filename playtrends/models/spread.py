@@ -70,7 +70,7 @@ def leading_markets(
 
     this_week, last_week = F.col("streams_tw"), F.col("streams_lw")
     rising = tracks.where((this_week >= min_streams) & (this_week >= min_growth * last_week))
-    options = join_lookup(rising.drop("weeks"), rates, ["home_country"], spread_by=["isrc"])
+    options = join_lookup(rising.drop("weeks"), rates, ["home_country"])
     scored = options.join(reached, ["isrc", *_PLACE], "left_anti").withColumn(
         "arrival_probability", -F.expm1(-F.col("rate") * this_week)
     )

@@ -47,5 +47,5 @@ def join_first_year_plays(
     Counting listeners needs a shuffle about as large as its input, so plays of older tracks are
     dropped ahead of it.
     """
-    dated = join_lookup(plays, first_dates, ["isrc"], spread_by=["user_id", "stream_date"])
+    dated = join_lookup(plays, first_dates, ["isrc"])
     return keep_ages(track_age(dated), ages)

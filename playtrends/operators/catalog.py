@@ -1,7 +1,7 @@
 """Joins to the catalogue, none of whose tables has unique keys.
 
 The catalogue grows with the data, so nothing here forces a broadcast. Callers join counts rather
-than plays, which leaves no hot track, and Spark picks the join by the sizes it observes.
+than plays, which leaves no hot track.
 """
 
 from __future__ import annotations
@@ -30,8 +30,12 @@ def track_identities(track_resource: DataFrame, artist_name: DataFrame) -> DataF
 
 
 def join_catalog(counts: DataFrame, track_resource: DataFrame, artist_name: DataFrame) -> DataFrame:
-    """Repeat a track's full counts for each of its identities; a track without any drops out."""
-    return counts.join(track_identities(track_resource, artist_name), "isrc")
+    """Repeat a track's full counts for each of its identities; a track without any drops out.
+
+    A merge join can spill, and leaves counts that are partitioned by track where they are. Without
+    the hint, Spark underestimates counts repeated for many dates and markets, and broadcasts them.
+    """
+    return counts.join(track_identities(track_resource, artist_name).hint("merge"), "isrc")
 
 
 def join_catalog_ids(counts: DataFrame, track_resource: DataFrame, *ids: str) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Joins on nullable keys, and joins of raw rows whose keys may be very hot."""
+"""Joins on nullable keys, and joins of rows whose keys may be very hot."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.playtrends.broadcastLimitBytes"
@@ -12,7 +12,8 @@ DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
 # A key outside the most frequent thousand holds under a thousandth of the rows.
 _HOT_KEYS = 1000
-_SALTS = 256
+_ROWS_PER_SALT = 1000
+_MAX_SALTS = 4096
 
 
 def join_null_safe(
@@ -43,28 +44,41 @@ def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    *,
-    spread_by: Sequence[str],
     how: str = "inner",
+    *,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Inner- or left-join rows that cannot be aggregated first, without a hot key in one task.
 
     A lookup that is measured to be small enough is broadcast, and the facts are not shuffled at
-    all. Otherwise the most frequent keys are salted with a hash of ``spread_by``, and only their
-    lookup rows are copied to every salt. Filter the facts beforehand, as no filter passes a salt.
+    all. A larger one is joined by a shuffle in which the most frequent keys are salted. Filter the
+    facts beforehand, as Spark pushes no filter past a salt.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
-    frequent = facts.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(_HOT_KEYS)
-    hot = F.broadcast(frequent.select(*keys, F.least("count", F.lit(_SALTS)).alias("_salts")))
+        lookup = F.broadcast(lookup)
+    else:
+        facts, lookup = _salt_hot_keys(facts, lookup, keys)
+        keys.append("_salt")
+    if null_safe:
+        return join_null_safe(facts, lookup, keys, how).drop("_salt")
+    return facts.join(lookup, keys, how).drop("_salt")
+
+
+def _salt_hot_keys(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the facts of each hot key out over several salts, and copy its lookup rows to each."""
+    frequent = facts.groupBy(*keys).count().where(F.col("count") > _ROWS_PER_SALT)
+    needed = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(_MAX_SALTS))
+    hottest = frequent.orderBy(F.desc("count"), *keys).limit(_HOT_KEYS)
+    hot = F.broadcast(hottest.select(*keys, needed.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
-    # The partition id parts identical rows, and unlike a random number is the same on a retry.
-    spread = F.xxhash64(*spread_by, F.spark_partition_id())
-    salted = join_null_safe(facts, hot, keys, "left").select(
-        *facts.columns, F.pmod(spread, salts).alias("_salt")
-    )
-    copied = lookup.join(hot, keys, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        return join_null_safe(rows, hot, keys, "left").select(*rows.columns, salt.alias("_salt"))
+
+    # Unlike a hash of the row, the partition id parts identical rows. Unlike a random number, it
+    # is the same when a lost task is run again.
+    dealt = with_salt(facts, F.spark_partition_id() % salts)
+    return dealt, with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))

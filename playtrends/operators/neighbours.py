@@ -46,7 +46,7 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
 
     by_distance = ["distance", "neighbour"]
     nearest = checkpointed(first_per_key(found, ["spot"], by_distance, k + 1, "position"))
-    pairs = join_lookup(points.select("id", "spot"), nearest, ["spot"], spread_by=["id"])
+    pairs = join_lookup(points.select("id", "spot"), nearest, ["spot"])
     others = pairs.where(F.col("id") != F.col("neighbour"))
     ranked = first_per_key(others, ["id"], by_distance, k, "neighbour_rank")
     return ranked.select("id", "neighbour_rank", "neighbour", "distance")

@@ -47,5 +47,5 @@ def postcode_places(country_subdivision: DataFrame, zip_to_dma: DataFrame) -> Da
 
 def join_postcode_places(plays: DataFrame, places: DataFrame) -> DataFrame:
     """Add the columns of ``postcode_places``; an unknown postcode counts once, in no region."""
-    placed = join_lookup(plays, places, POSTCODE, spread_by=["isrc", "partition_date"], how="left")
+    placed = join_lookup(plays, places, POSTCODE, "left")
     return placed.fillna({"region_dma_code": "", "dma_name": "", "streams": 1, "global_streams": 1})

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrends.functions.scores import clamp_score, damped_rank_move
-from playtrends.operators.joins import join_null_safe
+from playtrends.operators.joins import join_lookup
 from playtrends.session import checkpointed
 
 WEEKLY_STREAMS = ("streams_tw", "streams_lw")
@@ -53,8 +53,12 @@ def rank_tiers(rows: DataFrame, market: Sequence[str], ranks: Mapping[str, str])
 def join_tiers(
     rows: DataFrame, tiers: DataFrame, market: Sequence[str], counts: Sequence[str]
 ) -> DataFrame:
-    """Give rows the columns of their tier; those whose tier was filtered out drop out."""
-    return join_null_safe(rows, tiers.drop("entries"), [*market, *counts])
+    """Give rows the columns of their tier; those whose tier was filtered out drop out.
+
+    The rows are read a second time here, so callers checkpoint them first.
+    """
+    lookup = checkpointed(tiers.drop("entries"))
+    return join_lookup(rows, lookup, [*market, *counts], null_safe=True)
 
 
 def period_ranks(wide: DataFrame, market: Sequence[str]) -> DataFrame:
@@ -96,7 +100,7 @@ def rank_chart(wide: DataFrame, market: Sequence[str], size: ChartSize = FULL_CH
     """Turn rows with ``streams_tw`` and ``streams_lw`` into each market's chart.
 
     Scores are taken before the cut and before new entries lose last week's rank, so they depend
-    on neither. The rows are needed twice, so they are computed here, once.
+    on neither.
     """
     wide = checkpointed(wide)
     scored = velocity_score(period_ranks(wide, market), market, size.rank_cap)

@@ -108,7 +108,7 @@ def playlist_impact(plays: DataFrame) -> DataFrame:
         F.sum("streams").over(days.rangeBetween(0, 6)).alias("streams_after"),
     )
     # A hit can enter a great many playlists on its release day.
-    both = join_lookup(placements, around_day, ["isrc", "first_seen"], spread_by=["source_uri"])
+    both = join_lookup(placements, around_day, ["isrc", "first_seen"])
     return both.select(
         *placement,
         "first_seen",

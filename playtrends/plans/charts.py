@@ -12,7 +12,6 @@ from playtrends.functions.listening import chart_source
 from playtrends.functions.places import is_country, region_key
 from playtrends.functions.scores import ratio
 from playtrends.operators.catalog import join_catalog_ids
-from playtrends.operators.joins import join_lookup
 from playtrends.operators.markets import per_market, per_place_level
 from playtrends.operators.periods import (
     LAST_WEEK,
@@ -122,7 +121,7 @@ def market_growth(plays: DataFrame, report_date: date) -> DataFrame:
     )
     place = ["place_level", "country_code", "region_dma_code"]
     wide = period_pivot(per_place_level(counts), place).fillna(0, WEEKLY_STREAMS)
-    gains = wide.withColumn("gain", F.col("streams_tw") - F.col("streams_lw"))
+    gains = checkpointed(wide.withColumn("gain", F.col("streams_tw") - F.col("streams_lw")))
     tiers = rank_tiers(gains, ["place_level"], {"gain_rank": "gain"})
     return join_tiers(gains, tiers, ["place_level"], ["gain"]).select(
         *place, *WEEKLY_STREAMS, ratio("gain", "streams_lw").alias("growth"), "gain_rank"
@@ -167,10 +166,10 @@ def feed_rank_comparison(
     pooled = require_values(_pooled(plays, plays_postal), *_COUNTRY_TRACK)
     week = pooled.where(F.col("partition_date").between(WEEKS.start(report_date), report_date))
     per_feed = [
-        F.sum(F.when(F.col("feed") == feed.name, F.col("streams"))).alias(column)
+        F.sum(F.when(F.col("feed") == feed.name, 1)).alias(column)
         for feed, column in ((FEED_A, "streams_a"), (FEED_B, "streams_b"))
     ]
-    wide = count_plays(week, *_COUNTRY_TRACK, "feed").groupBy(*_COUNTRY_TRACK).agg(*per_feed)
+    wide = checkpointed(week.groupBy(*_COUNTRY_TRACK).agg(*per_feed))
     ranks = {"rank_a": "streams_a", "rank_b": "streams_b"}
     tiers = rank_tiers(wide, ["user_country_code"], ranks).withColumns(
         {rank: F.when(F.col(count).isNotNull(), F.col(rank)) for rank, count in ranks.items()}
@@ -188,7 +187,7 @@ def chart_runs(plays: DataFrame, top_n: int = FULL_CHART.top_n) -> DataFrame:
     weekly = per_date_of_span(spans).where(F.col("report_date") <= last_day)
     market = ["user_country_code", "report_date"]
     tiers = rank_tiers(weekly, market, {"rank": "streams"}).where(F.col("rank") <= top_n)
-    ranked = join_lookup(weekly, checkpointed(tiers), [*market, "streams"], spread_by=["isrc"])
+    ranked = join_tiers(weekly, tiers, market, ["streams"])
     # Within an unbroken run, the date less its position in the track's history is constant.
     position = F.row_number().over(Window.partitionBy(*_COUNTRY_TRACK).orderBy("report_date"))
     charted = ranked.withColumns(

@@ -23,7 +23,7 @@ def recording_families(track_resource: DataFrame, plays: DataFrame) -> DataFrame
     roots = connected_components(links)
 
     played = tracks.join(count_plays(plays, "isrc"), "isrc", "left").fillna(0, ["streams"])
-    rooted = join_lookup(played, roots, ["node"], spread_by=["isrc"], how="left")
+    rooted = join_lookup(played, roots, ["node"], "left")
     members = checkpointed(rooted.withColumn("root", F.coalesce("root", "node")).drop("node"))
     totals = require_values(members, "root").groupBy("root").agg(
         F.min("isrc").alias("family_isrc"),
@@ -35,7 +35,7 @@ def recording_families(track_resource: DataFrame, plays: DataFrame) -> DataFrame
         "family_songs", F.zeroifnull("count") + 1
     )
     # A track without any song id matches no family and is one by itself.
-    return join_lookup(members, families, ["root"], spread_by=["isrc"], how="left").select(
+    return join_lookup(members, families, ["root"], "left").select(
         "isrc",
         F.coalesce("family_isrc", "isrc").alias("family_isrc"),
         F.coalesce("family_tracks", F.lit(1)).alias("family_tracks"),

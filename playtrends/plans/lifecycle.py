@@ -14,6 +14,7 @@ from playtrends.functions.listening import classify_source, is_lean_forward
 from playtrends.operators.ages import AGE, FIRST_YEAR, join_first_year
 from playtrends.operators.ranking import join_tiers, rank_tiers
 from playtrends.operators.rows import count_plays, require_values
+from playtrends.session import checkpointed
 
 
 def streams_by_age(
@@ -39,7 +40,7 @@ def first_year_curves(plays: DataFrame, first_dates: DataFrame) -> DataFrame:
 
 def release_benchmarks(plays: DataFrame, first_dates: DataFrame) -> DataFrame:
     """Each track's plays in a week of its life, against all tracks in the same week of theirs."""
-    weekly = (
+    weekly = checkpointed(
         streams_by_age(plays, first_dates)
         .groupBy("isrc", life_week().alias("life_week"))
         .agg(F.sum("streams").alias("streams"))

@@ -96,11 +96,11 @@ def test_excluding_a_market_also_drops_unknown_countries(spark):
 @pytest.mark.parametrize("limit, salted", [("1000000", False), ("10", True)])
 def test_lookup_join_equals_a_plain_join_at_any_size(spark, setting, how, limit, salted):
     setting(joins.BROADCAST_LIMIT_SETTING, limit)
-    keys = ["hot"] * 900 + [None] * 300 + [f"k{n}" for n in range(1500)]
+    keys = ["hot"] * 5000 + [None] * 3000 + [f"k{n}" for n in range(1500)]
     facts = frame(spark, "id long, key string", enumerate(keys))
     values = [("hot", 1), ("hot", 2), (None, 3), *((f"k{n}", n) for n in range(0, 2000, 2))]
     lookup = frame(spark, "key string, value long", values)
-    joined = joins.join_lookup(facts, lookup, ["key"], spread_by=["id"], how=how)
+    joined = joins.join_lookup(facts, lookup, ["key"], how)
     assert ("_salt" in physical_plan(joined)) == salted
     assert_same_rows(joined, facts.join(lookup, "key", how))
 
@@ -110,7 +110,7 @@ def test_salting_spreads_even_identical_rows(spark, setting):
     setting("spark.sql.adaptive.enabled", "false")
     # Nine in ten rows are copies of one row.
     facts = spark.range(64_000, numPartitions=64).selectExpr("if(id % 10 > 0, -1, id) AS key")
-    joined = joins.join_lookup(facts, facts.distinct(), ["key"], spread_by=["key"])
+    joined = joins.join_lookup(facts, facts.distinct(), ["key"])
     per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 64_000 and max(per_task) < 20_000
 
