@@ -114,7 +114,7 @@ def _parser(now: datetime) -> ArgumentParser:
         "--max-days": dict(type=int, default=MAX_STALE_DAYS),
         "--days-per-step": dict(type=int, default=archive.DAYS_PER_STEP),
         "--chart": dict(choices=("countries", "regions"), default="countries"),
-        "--to": dict(required=True, help="export folder; its earlier content is replaced"),
+        "--to": dict(required=True, help="export folder; an earlier export there is replaced"),
     }
     jobs: dict[Callable[[Inputs, Namespace], None], str] = {
         _velocity_daily: "--inputs --tables --feed --date",

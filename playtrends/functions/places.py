@@ -25,14 +25,21 @@ def has_region() -> Column:
     return F.col("region_dma_code") != ""
 
 
+def region_fits_country() -> Column:
+    """Whether a US region is a numbered market area, or any other begins with its country code."""
+    country, region = F.col("country_code"), F.col("region_dma_code")
+    numbered = F.substring(region, 1, 1).between("0", "9")
+    return F.when(country == HOME_COUNTRY, numbered).otherwise(region.startswith(country))
+
+
 def has_trusted_region() -> Column:
-    """Whether a region reported by feed A fits its country, and that country has region charts.
+    """Whether a region reported by feed A fits its country, and that country has region charts."""
+    return F.col("country_code").isin(HOME_COUNTRY, *REGION_CHART_COUNTRIES) & region_fits_country()
 
-    A US region must be a market area, which is numbered. Any other begins with its country's code.
-    """
-    country, region = F.col("country_code"), F.col("region_dma_code")
-    market_area = (country == HOME_COUNTRY) & F.substring(region, 1, 1).between("0", "9")
-    return market_area | (country.isin(*REGION_CHART_COUNTRIES) & region.startswith(country))
+
+def is_country_code(column: str) -> Column:
+    """Whether a code is well formed, which is to say two capital letters."""
+    return F.col(column).rlike(r"\A[A-Z]{2}\z")
 
 
 def is_country(column: str = "country_code") -> Column:

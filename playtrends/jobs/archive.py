@@ -141,14 +141,16 @@ def upsert_first_dates(first_dates: Table, incoming: DataFrame) -> DataFrame:
 
 
 def archive_age_repair(inputs: Inputs, tables: ArchiveTables, run_time: datetime) -> DataFrame:
-    """Re-age the tracks whose plays reveal an earlier or a first start, and return those tracks.
+    """Re-age the tracks whose first date has moved earlier or become known, and return them.
 
     A first date shifts every row of its track, also on days that got no new plays and so never
-    turn stale. Only those tracks are recomputed, and only their partitions rewritten. The new
-    dates are stored last, so a run after a stop finds the same tracks again.
+    turn stale. The earliest date in the history or the plays is compared with the dates in use.
+    Only the tracks that differ are recomputed, and only their partitions rewritten. The table of
+    first dates is changed last, so a run after a stop finds what is left to do.
     """
-    seen = archive.first_dates_in_plays(inputs.plays)
-    merged = checkpointed(archive.merge_first_dates(tables.first_dates.ensure().read(), seen))
+    archived = tables.by_date.ensure().read().union(tables.by_age.ensure().read())
+    in_use = archive.first_dates_in_use(tables.first_dates.ensure().read(), archived)
+    merged = checkpointed(archive.merge_first_dates(in_use, archive.corrected_first_dates(inputs)))
     moved = merged.where(F.col("merge_action") != "unchanged").select(*archive.FIRST_DATES.names)
     fresh = checkpointed(archive.archive_listeners(inputs.plays, moved, run_time))
     side_by_side(

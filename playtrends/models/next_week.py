@@ -55,16 +55,17 @@ def track_weeks(
 
 
 def next_week_forecast(weeks: DataFrame) -> DataFrame:
-    """``predicted_streams`` for this week's tracks, by ridge regression on the log of plays.
+    """``predicted_streams`` for this week's tracks, by ridge regression on their log growth.
 
     Without any earlier week to learn from, the forecast is this week's count.
     """
-    past, current = _split(weeks.withColumn("label", F.log1p("streams_next")))
+    volume = F.log1p("streams_tw")
+    past, current = _split(weeks.withColumn("label", F.log1p("streams_next") - volume))
     predicted = F.col("streams_tw").cast("double")
     if not past.isEmpty():
         model = LinearRegression(regParam=_RIDGE_PENALTY, solver="normal").fit(past)
         current = model.transform(current)
-        predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
+        predicted = F.greatest(F.expm1(volume + F.col("prediction")), F.lit(0.0))
     return current.select("isrc", "streams_tw", predicted.alias("predicted_streams"))
 
 
@@ -124,7 +125,7 @@ def _weekly_activity(plays: DataFrame, report_date: date, weeks: int) -> DataFra
 
 
 def _features() -> list[Column]:
-    """Volume, momentum, listening mix and age. Momentum tells more the more plays it rests on."""
+    """Size, momentum, listening mix and age. Momentum tells more the more plays it rests on."""
     streams, age = F.col("streams_tw"), F.col("age")
     volume = F.log1p(streams)
     momentum = [
@@ -137,5 +138,7 @@ def _features() -> list[Column]:
     stages = [F.when(age < days, 1.0).otherwise(0.0) for days in (7, 14, 28, 365)]
     # A track that came out midweek has had only part of the week to be played in.
     partial_week = F.when(age < 6, F.log(7 / (age + 1))).otherwise(0.0)
-    scaled = [volume * feature for feature in (volume, *momentum, *stages)]
-    return [volume, 1 / streams, *momentum, *mix, *stages, partial_week, *scaled]
+    # Size enters only in forms that level off, so a hit beyond all examples is not extrapolated.
+    small, medium, large = (streams / (streams + typical) for typical in (2, 15, 100))
+    scaled = [medium * feature for feature in (*momentum, *stages)]
+    return [small, medium, large, *momentum, *mix, *stages, partial_week, *scaled]

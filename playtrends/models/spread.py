@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrends.functions.places import region_key
+from playtrends.functions.places import is_country_code, region_fits_country, region_key
 from playtrends.operators.joins import join_lookup
 from playtrends.operators.markets import per_place_level
 from playtrends.operators.partitions import scan_partition_range
@@ -27,27 +27,30 @@ _PRIOR_ARRIVALS = 5.0
 
 
 def place_weeks(plays: DataFrame, report_date: date, weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """Plays per track, place and week up to ``report_date``, with the sum of their ages in days."""
+    """Plays per track, place and week up to ``report_date``, with the sum of their ages in days.
+
+    Garbled codes would pass for small markets. A play with such a country has no place, and one
+    with such a region counts only for its country.
+    """
     first = report_date - timedelta(days=7 * weeks - 1)
     recent = scan_partition_range(require_values(plays, "isrc"), first, report_date)
     days_back = F.datediff(F.lit(report_date), "partition_date")
-    return (
-        recent.where(F.col("user_country_code") != "")
-        .groupBy(
-            "isrc",
-            F.col("user_country_code").alias("country_code"),
-            region_key("user_dma_number", "user_region_code").alias("region_dma_code"),
-            F.floor(days_back / 7).alias("weeks_back"),
-        )
-        .agg(F.count("*").alias("streams"), F.sum(days_back).alias("days_back"))
-    )
+    counts = recent.groupBy(
+        "isrc",
+        F.col("user_country_code").alias("country_code"),
+        region_key("user_dma_number", "user_region_code").alias("region_dma_code"),
+        F.floor(days_back / 7).alias("weeks_back"),
+    ).agg(F.count("*").alias("streams"), F.sum(days_back).alias("days_back"))
+    region = F.when(region_fits_country(), F.col("region_dma_code"))
+    return counts.where(is_country_code("country_code")).withColumn("region_dma_code", region)
 
 
 def market_lead_times(weekly: DataFrame) -> DataFrame:
     """By how many days each place plays a track earlier than the other places of its level do.
 
     Comparing mean play dates rather than first plays keeps large markets, which get to nearly
-    every track first by their size alone, from looking like leaders.
+    every track first by their size alone, from looking like leaders. A ``lead_days`` within about
+    twice its standard error, ``lead_error``, is no more than chance.
     """
     leads = _lead_times(_places_reached(weekly))
     return leads.withColumn("region_dma_code", F.nullif("region_dma_code", F.lit("")))
@@ -60,12 +63,12 @@ def leading_markets(
 
     A place is new if it has not played the track in the weeks given. Arrivals are taken to come at
     a steady rate per play, which depends on the place and on the track's ``home_country``, where
-    it is played most. ``arrival_probability`` is for the coming week, and ``lead_days`` is the
-    place's figure from ``market_lead_times``.
+    it is played most. ``arrival_probability`` is for the coming week, and the lead is the
+    place's own from ``market_lead_times``.
     """
     weekly = checkpointed(weekly)
     tracks, reached = checkpointed(_track_profiles(weekly)), checkpointed(_places_reached(weekly))
-    leads = _lead_times(reached).drop("tracks")
+    leads = _lead_times(reached)
     rates = checkpointed(_arrival_rates(tracks, reached).join(leads, list(_PLACE), "left"))
 
     this_week, last_week = F.col("streams_tw"), F.col("streams_lw")
@@ -86,7 +89,8 @@ def leading_markets(
         "country_code",
         F.nullif("region_dma_code", F.lit("")).alias("region_dma_code"),
         "arrival_probability",
-        F.zeroifnull("lead_days").alias("lead_days"),
+        "lead_days",
+        "lead_error",
     )
 
 
@@ -112,9 +116,11 @@ def _lead_times(reached: DataFrame) -> DataFrame:
     ).where(elsewhere > 0)
     lead = days_here / here - days_elsewhere / elsewhere
     weight = 1 / (1 / here + 1 / elsewhere + 1 / _PLAYS_PER_TRACK)
+    evidence = F.sum(weight) + _PRIOR_PLAYS
     return compared.groupBy(*_PLACE).agg(
         F.count("*").alias("tracks"),
-        (F.sum(weight * lead) / (F.sum(weight) + _PRIOR_PLAYS)).alias("lead_days"),
+        (F.sum(weight * lead) / evidence).alias("lead_days"),
+        (F.sqrt(F.sum((weight * lead) ** 2)) / evidence).alias("lead_error"),
     )
 
 

@@ -67,10 +67,13 @@ def estimated_listener_reach(plays: DataFrame, carry: Sequence[str] = ()) -> Dat
 
 
 def _wider_grains() -> dict[str, WindowSpec]:
+    """Frames of one and the same window, so that Spark computes them all in a single pass."""
+    by_source = Window.partitionBy(*TRACK_DAY).orderBy("stream_source")
+    whole_day = by_source.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return {
-        "users_isrc_day": Window.partitionBy(*TRACK_DAY),
-        "users_isrc_day_lf": Window.partitionBy(*TRACK_DAY),
-        "users_isrc_day_sos": Window.partitionBy(*TRACK_DAY, "stream_source"),
+        "users_isrc_day_sos": by_source.rangeBetween(Window.currentRow, Window.currentRow),
+        "users_isrc_day_lf": whole_day,
+        "users_isrc_day": whole_day,
     }
 
 

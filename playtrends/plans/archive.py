@@ -16,9 +16,11 @@ from playtrends.operators.ages import (
     first_stream_dates,
     join_first_year,
     join_first_year_plays,
+    track_age,
 )
 from playtrends.operators.catalog import CATALOG_IDS, join_catalog_ids, join_recent_releases
 from playtrends.operators.listeners import CELL, LISTENER_COUNTS, engagement_counts, listener_reach
+from playtrends.operators.rows import require_values
 from playtrends.sources.inputs import Inputs
 from playtrends.sources.schemas import DATE, LONG, STRING, TIMESTAMP, columns
 
@@ -68,6 +70,21 @@ def first_dates_in_plays(plays: DataFrame) -> DataFrame:
     return first_stream_dates(credible.where(F.col("isrc").isNotNull()))
 
 
+def corrected_first_dates(inputs: Inputs) -> DataFrame:
+    """Each track's earliest date in either the history or the plays."""
+    seen = first_dates_in_plays(inputs.plays).toDF("isrc", "stream_date")
+    both = inputs.track_history.select(*seen.columns).union(seen)
+    return first_stream_dates(require_values(both, *seen.columns))
+
+
+def first_dates_in_use(stored: DataFrame, archived: DataFrame) -> DataFrame:
+    """The ``stored`` first dates, each moved up to the latest that an archive row is aged by."""
+    latest = archived.groupBy("isrc").agg(F.max("first_stream_date").alias("aged_by"))
+    known = F.col("first_stream_date").isNotNull()
+    in_use = F.when(known, F.greatest("first_stream_date", "aged_by"))
+    return stored.join(latest, "isrc", "left").select("isrc", in_use.alias("first_stream_date"))
+
+
 def merge_first_dates(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Each track of either side with its earlier date, its ``previous_date`` and what happened."""
     previous = stored.select("isrc", F.col("first_stream_date").alias("previous_date"))
@@ -92,7 +109,7 @@ def archive_listeners(
     both forms fit one table.
     """
     young = join_first_year_plays(plays.withColumn("stream_source", classify_source()), first_dates)
-    rows = listener_reach(young, carry=["first_stream_date", AGE]).withColumn(
+    rows = track_age(listener_reach(young, carry=["first_stream_date"])).withColumn(
         "lean_back_stream_count", lean_back_remainder("stream_count", "lean_forward_stream_count")
     )
     if reduced:

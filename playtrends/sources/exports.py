@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtrends.functions.dates import instant
+from playtrends.sources.folders import Folder
 from playtrends.sources.schemas import LONG, STRING, TIMESTAMP, columns
 
 MANIFEST = columns(path=STRING, size_bytes=LONG, modified_at=TIMESTAMP)
@@ -24,6 +25,7 @@ def export_ndjson(
 
     Null fields are left out, so read the files back with the table's schema.
     """
+    Folder(rows.sparkSession, folder).require_only_output()
     writer = rows.write.options(partitionOverwriteMode="static", **_JSON_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# What Spark leaves in an output folder: data, partitions, markers, checksums and unfinished work.
+_SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
+
 
 class Folder:
     """A folder on the file system that Hadoop resolves for ``path``."""
@@ -19,6 +23,10 @@ class Folder:
     def _at(self, child: str):
         return self._new_path(f"{self._path}/{child}")
 
+    def uri(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def create(self) -> None:
         """Create the folder unless it exists."""
         self._files.mkdirs(self._at(""))
@@ -35,6 +43,12 @@ class Folder:
         """The relative path of one file in ``child`` that is neither hidden nor a marker."""
         return next((f"{child}/{name}" for name in self.names(child) if name[0] not in "._"), None)
 
+    def require_only_output(self) -> None:
+        """Raise ``FileExistsError`` if overwriting the folder would destroy unrelated files."""
+        for name in self.names() if self.holds("") else ():
+            if not _SPARK_OUTPUT.fullmatch(name):
+                raise FileExistsError(f"Not replacing {self._path}: {name} is no output of a job")
+
     def mark(self, name: str) -> None:
         """Leave an empty marker file."""
         self._files.createNewFile(self._at(name))

@@ -61,6 +61,19 @@ class Table:
         """The rows of the listed partitions; no file of any other is opened."""
         return self.read().where(one_of(self.partition_by, values))
 
+    def register(self, name: str) -> None:
+        """Make the table known to SQL as ``name``. Call this again after a write."""
+        layout = f"PARTITIONED BY (`{self.partition_by}`)" if self.partition_by else ""
+        columns = self.schema.toDDL()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) "
+            f"USING parquet {layout} LOCATION :path",
+            args={"name": name, "path": Folder(self.spark, self.ensure().path).uri()},
+        )
+        if self.partition_by:
+            self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to their partitions and leave the stored ones as they are."""
         self.ensure()
@@ -131,6 +144,8 @@ class Table:
                 nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
+        if scope == "static" or self.partition_by is None:
+            Folder(self.spark, self.path).require_only_output()
         writer = self._writer(rows).option("partitionOverwriteMode", scope)
         writer.mode("overwrite").parquet(self.path)
 

@@ -13,12 +13,13 @@ from tests.awkward import write_with_awkward_rows
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, so that any result that depends on the session's zone comes out wrong.
         "spark.sql.session.timeZone": "Pacific/Honolulu",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -148,3 +148,11 @@ def test_age_repair_equals_a_rebuild_even_after_a_stop(spark, tables, tmp_path,
     jobs.rebuild_archive(given.replace(track_history=corrected), rebuilt, noon(400))
     assert_same_rows(tables.by_date.read(), rebuilt.by_date.read())
     assert_same_rows(tables.by_age.read(), rebuilt.by_age.read())
+
+
+def test_age_repair_finds_rows_that_a_refresh_left_under_an_old_first_date(spark, tables):
+    jobs.rebuild_archive(inputs(spark, plays=[play(on=2)], track_history=HISTORY), tables, noon(9))
+    given = inputs(spark, plays=[play(on=2)], track_history=[*HISTORY, ("T1", day(-5))])
+    assert jobs.archive_daily_refresh(given, tables, noon(10)) == []
+    assert jobs.archive_age_repair(given, tables, noon(10)).count() == 1
+    assert bag(tables.by_age.read(), AGE) == Counter([(7,)])

@@ -146,3 +146,26 @@ def test_side_by_side_keeps_order_and_raises_failures(spark):
     assert session.side_by_side(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
         session.side_by_side(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+@pytest.mark.parametrize(
+    "expression, expected",
+    [
+        ("concat('803', NULL)", None),
+        ("substr('GB-R02', 1, 2)", "GB"),
+        ("regexp_like('803x', '^[0-9]')", "true"),
+        ("date(timestamp(:day))", "2020-03-15"),
+        ("date_add(:day, -15)", "2020-02-29"),
+        ("datediff(:day, '2019-03-15')", "366"),
+        ("current_timestamp() > :day", "true"),
+        ("round(asinh(least(7000, 5000)), 6)", "9.21034"),
+        ("7 / 2", "3.5"),
+        ("try_divide(7, 0)", None),
+        ("CASE WHEN NULL != 'US' THEN 1 END", None),
+        ("ifnull(NULL, '')", ""),
+        (":day BETWEEN '2020-03-09' AND :day", "true"),
+        ("CAST('007' AS BIGINT)", "7"),
+    ],
+)
+def test_scalar_functions_in_caller_sql(spark, expression, expected):
+    assert run_sql(spark, f"SELECT string({expression})", day=day(0)).first()[0] == expected

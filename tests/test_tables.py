@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from playtrends.sources.exports import export_ndjson
 from playtrends.sources.schemas import DATE, LONG, STRING, SchemaError, columns
 from playtrends.sources.tables import Table
 from tests.builders import Stop, data_files, day, frame
@@ -92,6 +93,25 @@ def test_rows_with_other_columns_are_refused(table, selected):
     assert bag(table.read()) == Counter(STORED)
 
 
+@pytest.mark.parametrize("name", ["notes.txt", ".profile"])
+def test_folder_with_unrelated_files_is_never_replaced(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep")
+    rows = frame(spark, COUNTS, STORED)
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path), COUNTS).replace(rows)
+    with pytest.raises(FileExistsError):
+        export_ndjson(rows, str(tmp_path))
+    assert (tmp_path / name).read_text() == "keep"
+
+
+def test_registered_table_is_read_by_name(spark, table):
+    table.register("registered_counts")
+    table.replace_partitions(frame(spark, COUNTS, [(day(5), "b", 2)]), [day(0), day(5)])
+    table.register("registered_counts")
+    by_name = spark.table("registered_counts")
+    assert bag(by_name, *COUNTS.names) == Counter([*STORED[1:], (day(5), "b", 2)])
+
+
 def test_rewrite_derives_partitions_from_themselves(table):
     table.rewrite(lambda rows: rows.where("streams > 1").replace(2, 20), [day(0), day(1)])
     assert bag(table.read()) == Counter([(day(1), "a", 20), *STORED[2:]])
