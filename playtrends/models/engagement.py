@@ -46,9 +46,9 @@ class EngagementModel:
         """
         forward = F.col("forward_streams")
         labelled = forward + F.col("back_streams")
-        counts = checkpointed(_keyed(style_counts(plays.where(is_lean_forward() | is_lean_back()))))
+        counts = checkpointed(style_counts(plays.where(is_lean_forward() | is_lean_back())))
         rate = (F.sum(forward) + 1) / (F.sum(labelled) + 2)
-        sources = checkpointed(counts.groupBy("source_key").agg(rate.alias("source_rate")))
+        sources = counts.groupBy("stream_source").agg(rate.alias("source_rate"))
 
         expected = F.col("source_rate")
         rated = _with_source_rate(require_values(counts, "user_id"), sources)
@@ -63,19 +63,14 @@ class EngagementModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``forward_probability``. A new source has even odds, a new listener no leaning."""
-        rated = _with_source_rate(_keyed(rows), self.sources)
+        rated = _with_source_rate(rows, self.sources)
         log_odds = F.zeroifnull(_logit(F.col("source_rate"))) + F.zeroifnull("leaning")
         probability = (1 / (1 + F.exp(-log_odds))).alias("forward_probability")
         return rated.join(self.listeners, "user_id", "left").select(*rows.columns, probability)
 
 
-def _keyed(rows: DataFrame) -> DataFrame:
-    """Add a join key under which a null source is a source of its own, apart from ''."""
-    return rows.withColumn("source_key", F.to_json(F.array("stream_source")))
-
-
 def _with_source_rate(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    return join_lookup(rows, sources, ["source_key"], "left")
+    return join_lookup(rows, sources, ["stream_source"], "left", null_safe=True)
 
 
 def _variance_between_listeners(evidence: DataFrame) -> float:

@@ -68,8 +68,7 @@ def leading_markets(
     """
     weekly = checkpointed(weekly)
     tracks, reached = checkpointed(_track_profiles(weekly)), checkpointed(_places_reached(weekly))
-    leads = _lead_times(reached)
-    rates = checkpointed(_arrival_rates(tracks, reached).join(leads, list(_PLACE), "left"))
+    rates = _arrival_rates(tracks, reached).join(_lead_times(reached), list(_PLACE), "left")
 
     this_week, last_week = F.col("streams_tw"), F.col("streams_lw")
     rising = tracks.where((this_week >= min_streams) & (this_week >= min_growth * last_week))

@@ -33,7 +33,7 @@ def join_catalog(counts: DataFrame, track_resource: DataFrame, artist_name: Data
     """Repeat a track's full counts for each of its identities; a track without any drops out.
 
     A merge join can spill, and leaves counts that are partitioned by track where they are. Without
-    the hint, Spark underestimates counts repeated for many dates and markets, and broadcasts them.
+    the hint, Spark underestimates counts that were repeated per market, and may broadcast them.
     """
     return counts.join(track_identities(track_resource, artist_name).hint("merge"), "isrc")
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtrends.session import checkpointed
+
 BROADCAST_LIMIT_SETTING = "spark.playtrends.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
@@ -50,11 +52,11 @@ def join_lookup(
 ) -> DataFrame:
     """Inner- or left-join rows that cannot be aggregated first, without a hot key in one task.
 
-    A lookup that is measured to be small enough is broadcast, and the facts are not shuffled at
-    all. A larger one is joined by a shuffle in which the most frequent keys are salted. Filter the
-    facts beforehand, as Spark pushes no filter past a salt.
+    The lookup is computed once and measured. If it is small enough it is broadcast, and the facts
+    are not shuffled at all. A larger one is joined by a shuffle in which the most frequent keys are
+    salted. Filter the facts beforehand, as Spark pushes no filter past a salt.
     """
-    keys = list(keys)
+    keys, lookup = list(keys), checkpointed(lookup)
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:

@@ -45,7 +45,7 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     found = _search_cells(_plan_visits(cells, pivots, k + 1), cells, k + 1)
 
     by_distance = ["distance", "neighbour"]
-    nearest = checkpointed(first_per_key(found, ["spot"], by_distance, k + 1, "position"))
+    nearest = first_per_key(found, ["spot"], by_distance, k + 1, "position")
     pairs = join_lookup(points.select("id", "spot"), nearest, ["spot"])
     others = pairs.where(F.col("id") != F.col("neighbour"))
     ranked = first_per_key(others, ["id"], by_distance, k, "neighbour_rank")

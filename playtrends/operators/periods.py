@@ -61,16 +61,6 @@ def in_periods(plays: DataFrame, report_date: date, periods: Periods = WEEKS) ->
     return needed.withColumn("week", label_period(F.lit(report_date), periods))
 
 
-def per_report_date(
-    daily: DataFrame, report_dates: Collection[date], periods: Periods = WEEKS
-) -> DataFrame:
-    """Repeat daily counts for each of the ``report_dates`` they feed, with their ``week`` label."""
-    offsets = daily.withColumn("_offset", F.explode(F.lit(periods.offsets)))
-    dated = offsets.withColumn("report_date", F.date_add("partition_date", "_offset"))
-    wanted = scan_partitions(dated, report_dates, "report_date")
-    return wanted.withColumn("week", label_period(F.col("report_date"), periods)).drop("_offset")
-
-
 def trailing_week_spans(
     daily: DataFrame, keys: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
@@ -101,6 +91,21 @@ def per_date_of_span(spans: DataFrame) -> DataFrame:
     return dated.drop("first_date", "last_date", "_offset")
 
 
+def per_report_week(spans: DataFrame, report_dates: Collection[date]) -> DataFrame:
+    """Repeat ``trailing_week_spans`` for each of ``report_dates`` and each ``week`` that they are.
+
+    One date's last week is this week of the date seven days before, so both share their sums.
+    """
+    labelled = spans.withColumn("week", F.explode(F.lit([THIS_WEEK, LAST_WEEK])))
+    lag = F.when(F.col("week") == THIS_WEEK, 0).otherwise(WEEKS.lag)
+    within_range = {
+        "first_date": F.greatest(F.date_add("first_date", lag), F.lit(min(report_dates))),
+        "last_date": F.least(F.date_add("last_date", lag), F.lit(max(report_dates))),
+    }
+    clipped = labelled.withColumns(within_range).where("first_date <= last_date")
+    return scan_partitions(per_date_of_span(clipped), report_dates, "report_date")
+
+
 def period_pivot(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = ("streams",)
 ) -> DataFrame:

@@ -57,8 +57,7 @@ def join_tiers(
 
     The rows are read a second time here, so callers checkpoint them first.
     """
-    lookup = checkpointed(tiers.drop("entries"))
-    return join_lookup(rows, lookup, [*market, *counts], null_safe=True)
+    return join_lookup(rows, tiers.drop("entries"), [*market, *counts], null_safe=True)
 
 
 def period_ranks(wide: DataFrame, market: Sequence[str]) -> DataFrame:

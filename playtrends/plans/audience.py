@@ -42,9 +42,13 @@ def listener_retention(plays: DataFrame, first_dates: DataFrame) -> DataFrame:
         _first_year_listening(plays, first_dates)
         .withColumn("life_week", life_week())
         .groupBy("isrc", "user_id")
-        .agg(F.min("life_week").alias("cohort_week"), F.bit_or(week_bit).alias("weeks"))
+        .agg(
+            F.min("life_week").alias("cohort_week"),
+            F.max("life_week").alias("last_week"),
+            F.bit_or(week_bit).alias("weeks"),
+        )
     )
-    later = F.explode(F.sequence(F.lit(0), F.lit(FIRST_YEAR[-1] // 7) - F.col("cohort_week")))
+    later = F.explode(F.sequence(F.lit(0), F.col("last_week") - F.col("cohort_week")))
     active = (
         histories.withColumn("weeks_later", later)
         .where(F.expr("bit_get(weeks, int(cohort_week + weeks_later)) = 1"))

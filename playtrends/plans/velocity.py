@@ -74,19 +74,10 @@ def without_regions(located: DataFrame) -> DataFrame:
     return located.withColumns({"region_dma_code": F.lit(""), "dma_name": F.lit("")})
 
 
-def report_counts(located: DataFrame, report_dates: Collection[date]) -> DataFrame:
-    """``source_counts`` for each ``report_date`` and ``week``; a key may have several rows.
-
-    Plays are counted once, however many dates are asked for. The counts are then partitioned by
-    track, where even a hit has no more rows than there are places and sources. The sums and the
-    catalogue join that follow all reuse this partitioning.
-    """
-    if len(report_dates) == 1:
-        (report_date,) = report_dates
-        weekly = source_counts(periods.in_periods(located, report_date), "week")
-        return weekly.repartition("isrc").withColumn("report_date", F.lit(report_date))
-    daily = source_counts(located, "partition_date")
-    return periods.per_report_date(daily.repartition("isrc"), report_dates)
+def weekly_counts(located: DataFrame, report_date: date) -> DataFrame:
+    """``source_counts`` for each ``week`` of a ``report_date``."""
+    counts = source_counts(periods.in_periods(located, report_date), "week")
+    return counts.withColumn("report_date", F.lit(report_date))
 
 
 def velocity_base(
@@ -94,16 +85,26 @@ def velocity_base(
 ) -> DataFrame:
     """Plays by source for each report date, week, track identity and place or global market.
 
-    Without ``regions``, every place is a whole country.
+    Plays are scanned and counted once, whether for one date or for many. Without ``regions``,
+    every place is a whole country.
     """
     located = feed.located_plays(inputs, periods.WEEKS.days(report_dates))
-    counts = report_counts(located if regions else without_regions(located), report_dates)
-    totals = sum_by(
-        _by_source(feed, market_rollup(counts)),
-        ["report_date", "week", "isrc", *PLACE],
-        measure_names(feed.base_sources),
-    )
-    return _credited(totals, inputs).to(base_schema(feed))
+    if not regions:
+        located = without_regions(located)
+    keys, measures = ["isrc", *PLACE], measure_names(feed.base_sources)
+
+    def totals(counts: DataFrame, *period: str) -> DataFrame:
+        in_markets = _by_source(feed, market_rollup(_by_track(counts)))
+        return sum_by(in_markets, [*period, *keys], measures)
+
+    if len(report_dates) == 1:
+        weekly = totals(weekly_counts(located, *report_dates), "report_date", "week")
+        base = _credited(weekly, inputs)
+    else:
+        daily = totals(source_counts(located, "partition_date"), "partition_date")
+        spans = _credited(periods.trailing_week_spans(daily, keys, measures), inputs)
+        base = periods.per_report_week(spans, report_dates)
+    return base.to(base_schema(feed))
 
 
 def filter_regions(feed: Feed, rows: DataFrame) -> DataFrame:
@@ -127,14 +128,15 @@ def country_chart(
 ) -> DataFrame:
     """``trending_countries`` straight from plays, without the cost of a base table."""
     located = without_regions(feed.located_plays(inputs, periods.WEEKS.days([report_date])))
-    return country_chart_from_counts(feed, inputs, report_counts(located, [report_date]), size)
+    return country_chart_from_counts(feed, inputs, weekly_counts(located, report_date), size)
 
 
 def country_chart_from_counts(
     feed: Feed, inputs: Inputs, counts: DataFrame, size: ChartSize = FULL_CHART
 ) -> DataFrame:
-    """``trending_countries`` from ``report_counts``."""
-    wide = _weeks_side_by_side(feed, _by_source(feed, market_rollup(counts)), ["isrc", *COUNTRY])
+    """``trending_countries`` from ``weekly_counts``."""
+    in_markets = _by_source(feed, market_rollup(_by_track(counts)))
+    wide = _weeks_side_by_side(feed, in_markets, ["isrc", *COUNTRY])
     return _rank_countries(feed, _credited(wide, inputs), size)
 
 
@@ -143,11 +145,19 @@ def region_chart(
 ) -> DataFrame:
     """``trending_regions`` straight from plays, without the cost of a base table."""
     located = filter_regions(feed, feed.located_plays(inputs, periods.WEEKS.days([report_date])))
-    counts = report_counts(located, [report_date])
+    counts = _by_track(weekly_counts(located, report_date))
     wide = _weeks_side_by_side(feed, _by_source(feed, counts), ["isrc", *PLACE])
     return _rank_regions(feed, _credited(wide, inputs), size)
 
 
+def _by_track(counts: DataFrame) -> DataFrame:
+    """The one partitioning that all later sums and the catalogue join share.
+
+    Even a hit has no more counts than there are places, sources and days, so it is not skewed.
+    """
+    return counts.repartition("isrc")
+
+
 def _by_source(feed: Feed, rows: DataFrame) -> DataFrame:
     return rows.withColumns(streams_by_source(feed.base_sources))
 

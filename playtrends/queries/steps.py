@@ -115,7 +115,7 @@ def backfill_range(
 
 def _source_counts(feed: Feed, inputs: Inputs, day: date) -> DataFrame:
     located = feed.located_plays(inputs, periods.WEEKS.days([day]))
-    return velocity.source_counts(periods.in_periods(located, day), "week")
+    return velocity.weekly_counts(located, day).drop("report_date")
 
 
 def _weekly_streams(inputs: Inputs, day: date) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +50,11 @@ class Folder:
             if not _SPARK_OUTPUT.fullmatch(name):
                 raise FileExistsError(f"Not replacing {self._path}: {name} is no output of a job")
 
-    def mark(self, name: str) -> None:
-        """Leave an empty marker file."""
-        self._files.createNewFile(self._at(name))
+    def flag(self, name: str) -> bool:
+        """Whether the marker file ``name`` is there and switched on, which is to say not empty."""
+        return self.holds(name) and self._files.getFileStatus(self._at(name)).getLen() > 0
+
+    def set_flag(self, name: str, on: bool) -> None:
+        """Switch a marker file on or off."""
+        with closing(self._files.create(self._at(name), True)) as marker:
+            marker.writeBytes("on" if on else "")

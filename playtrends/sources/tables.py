@@ -17,7 +17,8 @@ from playtrends.sources.schemas import SchemaError
 Change = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_STAGED, _APPLIED = "_STAGED", "_APPLIED"
+_STREAM_LOG = "_spark_metadata"
+_PENDING = "_PENDING"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -48,9 +49,9 @@ class Table:
         """Create the table if it is absent, and finish a ``rewrite`` that was interrupted."""
         Folder(self.spark, self.path).create()
         staging = Folder(self.spark, self._staged.path)
-        if staging.holds(_STAGED) and not staging.holds(_APPLIED):
+        if staging.flag(_PENDING):
             self._overwrite(self._staged.read(), "dynamic")
-            staging.mark(_APPLIED)
+            staging.set_flag(_PENDING, False)
         return self
 
     def read(self) -> DataFrame:
@@ -58,8 +59,14 @@ class Table:
         return scan_table(self.spark, self.path, self.schema)
 
     def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
-        """The rows of the listed partitions; no file of any other is opened."""
-        return self.read().where(one_of(self.partition_by, values))
+        """The rows of the listed partitions, without even listing the files of the others."""
+        names = set(Folder(self.spark, self.path).names())
+        if _STREAM_LOG in names:
+            # Only the log of a table that a stream appends to knows which files count.
+            return self.read().where(one_of(self.partition_by, values))
+        folders = [f"{self.path}/{name}" for name in sorted(names & self._folder_names(values))]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).to(self.schema)
 
     def register(self, name: str) -> None:
         """Make the table known to SQL as ``name``. Call this again after a write."""
@@ -106,12 +113,11 @@ class Table:
         if values is None:
             self._overwrite(self._stage(change(self.read())), "static")
         elif values:
-            listed = one_of(self.partition_by, values)
-            staged = self._stage(change(self.read().where(listed)).where(listed))
-            self._overwrite_listed(staged, values)
+            changed = change(self.read_partitions(values)).where(one_of(self.partition_by, values))
+            self._overwrite_listed(self._stage(changed), values)
         else:
             return
-        Folder(self.spark, self._staged.path).mark(_APPLIED)
+        Folder(self.spark, self._staged.path).set_flag(_PENDING, False)
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """``rows`` as they are written: checked against the schema, in its order, and regrouped."""
@@ -128,12 +134,15 @@ class Table:
 
     def _stage(self, rows: DataFrame) -> DataFrame:
         self._staged._overwrite(rows, "static")
-        Folder(self.spark, self._staged.path).mark(_STAGED)
+        Folder(self.spark, self._staged.path).set_flag(_PENDING, True)
         return self._staged.read()
 
+    def _folder_names(self, values: Collection[PartitionValue]) -> set[str]:
+        return {f"{self.partition_by}={_NULL_PARTITION if v is None else v}" for v in values}
+
     def _overwrite_listed(self, rows: DataFrame, values: Collection[PartitionValue]) -> None:
         root = Folder(self.spark, self.path)
-        listed = {f"{self.partition_by}={_NULL_PARTITION if v is None else v}" for v in values}
+        listed = self._folder_names(values)
         old_files = {name: root.any_data_file(name) for name in listed.intersection(root.names())}
         target = self if len(listed) > 1 else dataclasses.replace(self, regroup=False)
         target._overwrite(rows, "dynamic")

@@ -44,7 +44,8 @@ def stream_archive_refresh(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         record_batch(received, batch, batch_id)
         touched = partition_values(batch, "stream_date")
-        refresh_days(received.read(), first_dates.read(), by_date, touched, datetime.now(UTC))
+        whole_days = received.read_partitions(touched)
+        refresh_days(whole_days, first_dates.read(), by_date, touched, datetime.now(UTC))
 
     return needed.writeStream.foreachBatch(refresh)
 

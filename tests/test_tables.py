@@ -41,6 +41,13 @@ def test_ensure_keeps_stored_rows(table):
     assert bag(table.ensure().read()) == Counter(STORED)
 
 
+@pytest.mark.parametrize("days", [[], [day(9)], [None], [day(0), day(2), day(9), None]])
+def test_listed_partitions_are_read_alone(table, days):
+    rows = table.read_partitions(days)
+    assert rows.schema == COUNTS
+    assert bag(rows) == Counter(row for row in STORED if row[0] in days)
+
+
 def test_replace_drops_old_partitions_whatever_the_session_says(spark, table, setting):
     setting("spark.sql.sources.partitionOverwriteMode", "dynamic")
     table.replace(frame(spark, COUNTS, [(day(9), "z", 9)]))
