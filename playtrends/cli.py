@@ -6,14 +6,17 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
-from playtrends.jobs import archive, ingest, velocity
+from playtrends.jobs import archive, incremental, ingest, velocity
 from playtrends.jobs.progress import progress_table
+from playtrends.jobs.sql import load_sql
 from playtrends.plans.archive import ARCHIVE_START, MAX_STALE_DAYS, RECENT_RELEASES_SINCE
 from playtrends.plans.feeds import FEED_A, FEEDS
 from playtrends.session import build_session
 from playtrends.sources.exports import export_ndjson
 from playtrends.sources.inputs import Inputs
+from playtrends.sources.tables import Table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -90,6 +93,23 @@ def _load_history(inputs: Inputs, options: Namespace) -> None:
     ingest.load_history_deliveries(inputs, tables)
 
 
+def _append_plays(inputs: Inputs, options: Namespace) -> None:
+    """Copy newly loaded plays to a table by play day, and print its new watermark."""
+    path = f"{options.tables}/plays_by_day"
+    target = Table.like(inputs.plays, path, "stream_date", regroup=False)
+    if options.confirmed is None:
+        incremental.incremental_append(inputs.plays, target)
+    else:
+        incremental.recover_interrupted_load(inputs.plays, target, options.confirmed)
+    print(incremental.stored_watermark(target).isoformat())
+
+
+def _load_sql(inputs: Inputs, options: Namespace) -> None:
+    """Store the result of a SQL file, in which :day and the input tables are bound."""
+    layout = dict(day_column=options.day_column, append=options.append)
+    load_sql(inputs, options.sql, options.to, options.date, **layout)
+
+
 def _velocity_tables(inputs: Inputs, options: Namespace) -> velocity.VelocityTables:
     return velocity.VelocityTables.under(inputs.spark, options.tables, FEEDS[options.feed])
 
@@ -114,7 +134,11 @@ def _parser(now: datetime) -> ArgumentParser:
         "--max-days": dict(type=int, default=MAX_STALE_DAYS),
         "--days-per-step": dict(type=int, default=archive.DAYS_PER_STEP),
         "--chart": dict(choices=("countries", "regions"), default="countries"),
-        "--to": dict(required=True, help="export folder; an earlier export there is replaced"),
+        "--to": dict(required=True, help="folder to write to"),
+        "--confirmed": dict(type=moment, help="last printed watermark; later rows are loaded anew"),
+        "--sql": dict(type=Path, required=True, help="file with one Spark SQL statement"),
+        "--day-column": dict(help="partition by this column, and replace only --date"),
+        "--append": dict(action="store_true", help="keep the stored rows"),
     }
     jobs: dict[Callable[[Inputs, Namespace], None], str] = {
         _velocity_daily: "--inputs --tables --feed --date",
@@ -127,6 +151,8 @@ def _parser(now: datetime) -> ArgumentParser:
         _archive_age_repair: "--inputs --tables --run-time",
         _validate_plays: "--inputs --tables",
         _load_history: "--inputs --tables",
+        _append_plays: "--inputs --tables --confirmed",
+        _load_sql: "--inputs --sql --date --to --day-column --append",
     }
     parser = ArgumentParser(prog="playtrends", epilog="Times without a zone are in UTC.")
     commands = parser.add_subparsers(required=True, metavar="job")

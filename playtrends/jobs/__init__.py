@@ -1 +1 @@
-"""Batch jobs that keep stored tables current. Every job is safe to run again after a stop."""
+"""Batch jobs that keep stored tables current."""

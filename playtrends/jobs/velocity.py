@@ -17,7 +17,7 @@ from playtrends.operators.partitions import loaded_after, partition_values, scan
 from playtrends.operators.periods import WEEKS
 from playtrends.operators.ranking import FULL_CHART, ChartSize
 from playtrends.plans import velocity
-from playtrends.plans.feeds import Feed
+from playtrends.plans.feeds import FEED_A, Feed
 from playtrends.session import side_by_side
 from playtrends.sources.inputs import Inputs
 from playtrends.sources.tables import Table
@@ -136,10 +136,11 @@ def velocity_late_repair(
     """Recompute the report dates that plays loaded after ``late_after`` feed, and return them.
 
     Only ``published`` dates are repaired, by default all from the first to the last stored one.
-    This is for feed A, the only feed with load times.
     """
+    if tables.feed is not FEED_A:
+        raise ValueError(f"Feed {tables.feed.name} has no load times to tell late plays by")
     if published is None:
-        stored = partition_values(tables.base.read(), "report_date")
+        stored = partition_values(tables.countries.read(), "report_date")
         published = [*days_between(stored[0], stored[-1]), stored[-1]] if stored else []
     late = loaded_after(scan_partitions(inputs.plays, WEEKS.days(published)), late_after)
     affected = sorted(WEEKS.report_dates(partition_values(late, "partition_date")) & set(published))

@@ -70,14 +70,19 @@ def leading_markets(
     tracks, reached = checkpointed(_track_profiles(weekly)), checkpointed(_places_reached(weekly))
     rates = _arrival_rates(tracks, reached).join(_lead_times(reached), list(_PLACE), "left")
 
+    likeliest_first = Window.partitionBy("home_country", "place_level").orderBy(
+        F.desc("rate"), *_PLACE
+    )
+    ranked = rates.withColumn("position", F.row_number().over(likeliest_first))
+
     this_week, last_week = F.col("streams_tw"), F.col("streams_lw")
     rising = tracks.where((this_week >= min_streams) & (this_week >= min_growth * last_week))
-    options = join_lookup(rising.drop("weeks"), rates, ["home_country"])
-    scored = options.join(reached, ["isrc", *_PLACE], "left_anti").withColumn(
-        "arrival_probability", -F.expm1(-F.col("rate") * this_week)
-    )
-    likeliest_first = [F.desc("rate"), *_PLACE]
-    best = first_per_key(scored, ["isrc", "place_level"], likeliest_first, top_n, "next_rank")
+    # A track that is in n places has its best new ones among the n + top_n best of all.
+    positions = F.explode(F.sequence(F.lit(1), (F.col("count") + top_n).cast("int")))
+    slots = rising.join(reached.groupBy("isrc").count(), "isrc").withColumn("position", positions)
+    options = join_lookup(slots, ranked, ["home_country", "position"])
+    new = options.join(reached, ["isrc", *_PLACE], "left_anti")
+    best = first_per_key(new, ["isrc", "place_level"], ["position"], top_n, "next_rank")
     return best.select(
         "isrc",
         "home_country",
@@ -87,7 +92,7 @@ def leading_markets(
         "next_rank",
         "country_code",
         F.nullif("region_dma_code", F.lit("")).alias("region_dma_code"),
-        "arrival_probability",
+        (-F.expm1(-F.col("rate") * this_week)).alias("arrival_probability"),
         "lead_days",
         "lead_error",
     )

@@ -80,7 +80,8 @@ def _wider_grains() -> dict[str, WindowSpec]:
 def _credit_listeners(listeners: DataFrame) -> DataFrame:
     """Add the four listener counts as 1 on a listener's first row of that grain, else 0."""
     cell = ("stream_source", "user_country_code")
-    own_rows = Window.partitionBy(*TRACK_DAY, "user_id").orderBy(*cell)
+    # The name leaves no ties, so a task that is lost and run again credits the very same rows.
+    own_rows = Window.partitionBy(*TRACK_DAY, "user_id").orderBy(*cell, "user_country_name")
     all_own_rows = own_rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first = F.row_number().over(own_rows) == 1
     new_source, new_country = (~F.lag(name).over(own_rows).eqNullSafe(F.col(name)) for name in cell)

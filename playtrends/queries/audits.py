@@ -118,9 +118,8 @@ def chart_restatement(
     """How plays that came after publication changed feed A's country chart."""
     inputs = Inputs(spark, folder)
     then = inputs.replace(plays=loaded_by(inputs.plays, published_at))
-    return output_audits.chart_restatement(
-        velocity.country_chart(FEED_A, then, day), velocity.country_chart(FEED_A, inputs, day)
-    )
+    versions = (partial(velocity.country_chart, FEED_A, given, day) for given in (then, inputs))
+    return output_audits.chart_restatement(*side_by_side(spark, *versions))
 
 
 def market_total_reconciliation(

@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrends.jobs.sql import query_inputs
 from playtrends.jobs.velocity import VelocityTables
 from playtrends.operators import partitions
 from playtrends.operators.ages import MAX_ARCHIVED_AGE
@@ -19,7 +20,6 @@ from playtrends.queries.defaults import PREVIOUS_RUN_TIME, REPORT_DATE
 from playtrends.session import new_run_folder
 from playtrends.sources import exports, schemas, shards
 from playtrends.sources.inputs import Inputs
-from playtrends.sources.sql import run_sql
 from playtrends.sources.tables import Table
 
 YOUNG_PLAYS_BY_COUNTRY = Path(__file__).with_name("young_plays_by_country.sql")
@@ -67,10 +67,8 @@ def run_sql_template(
     day: date = REPORT_DATE,
     max_age: int = MAX_ARCHIVED_AGE,
 ) -> DataFrame:
-    """Run a statement with ``:plays``, ``:track_history``, ``:day`` and ``:max_age`` bound."""
-    inputs = Inputs(spark, folder)
-    tables = {"plays": inputs.plays, "track_history": inputs.track_history}
-    return run_sql(spark, statement, **tables, day=day, max_age=max_age)
+    """Run a statement with ``:day``, ``:max_age`` and the input tables that it names bound."""
+    return query_inputs(Inputs(spark, folder), statement, day=day, max_age=max_age)
 
 
 def export_ndjson(

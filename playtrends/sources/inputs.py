@@ -14,7 +14,7 @@ def scan_table(
     """Read the columns of ``schema`` from a Parquet file or folder, in their declared order.
 
     Spark fills a column that the files lack with nulls. With ``verify`` the file footers are read
-    first, and a missing or mistyped column raises ``SchemaError``.
+    first, and a column that is mistyped or in none of them raises ``SchemaError``.
     """
     if verify:
         schemas.require_schema(spark.read.parquet(path, mergeSchema=True).schema, schema)
@@ -46,13 +46,18 @@ class Inputs:
     history_lines = _input_table("history_lines", schemas.HISTORY_LINES)
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
-        unknown = [name for name in frames if not isinstance(vars(Inputs).get(name), property)]
+        unknown = [name for name in frames if name not in self.names()]
         if unknown:
             raise TypeError(f"Unknown input tables: {', '.join(unknown)}")
         self.spark = spark
         self.folder = folder
         self._frames = frames
 
+    @staticmethod
+    def names() -> list[str]:
+        """The names of all input tables."""
+        return [name for name, member in vars(Inputs).items() if isinstance(member, property)]
+
     def path(self, name: str) -> str:
         """Where the table ``name`` is read from."""
         if self.folder is None:

@@ -23,13 +23,14 @@ def run_sql(spark: SparkSession, statement: str | Path, /, **bindings: object) -
     for name, view in views.items():
         bindings[name].createTempView(view)
     try:
-        return spark.sql(_statement_text(statement), args={**bindings, **views})
+        return spark.sql(statement_text(statement), args={**bindings, **views})
     finally:
         for view in views.values():
             spark.catalog.dropTempView(view)
 
 
-def _statement_text(statement: str | Path) -> str:
+def statement_text(statement: str | Path) -> str:
+    """The statement itself, or the content of the ``.sql`` file that it is the path of."""
     if isinstance(statement, Path) or (statement.endswith(".sql") and len(statement.split()) == 1):
         return Path(statement).read_text(encoding="utf-8")
     return statement

@@ -58,3 +58,23 @@ def test_partner_data_is_taken_in(run, spark, tmp_path):
     run("load-history")
     assert spark.read.parquet(f"{tmp_path}/out/quarantined_plays").count() == 2
     assert spark.read.parquet(f"{tmp_path}/out/track_history").count() == 1
+
+
+def test_printed_watermark_confirms_the_next_append(run, spark, tmp_path, capsys):
+    run("append-plays")
+    watermark = capsys.readouterr().out.strip()
+    assert watermark == noon(1).isoformat()
+    run("append-plays", "--confirmed", watermark)
+    assert spark.read.parquet(f"{tmp_path}/out/plays_by_day").count() == 2
+
+
+def test_own_sql_replaces_or_appends_a_day(run, spark, tmp_path):
+    statement, table = tmp_path / "tracks.sql", f"{tmp_path}/tracks"
+    statement.write_text("SELECT :day day, isrc FROM IDENTIFIER(:plays) WHERE stream_date = :day")
+    job = ["load-sql", "--inputs", f"{tmp_path}/in", "--sql", str(statement), "--to", table]
+    for on, *mode in ([day(-1)], [DAY], [DAY], [day(-1), "--append"]):
+        cli.main([*job, "--day-column", "day", "--date", str(on), *mode])
+    assert bag(spark.read.parquet(table), "day") == {(day(-1),): 2, (DAY,): 1}
+
+    cli.main([*job, "--date", str(DAY)])
+    assert bag(spark.read.parquet(table)) == Counter([(DAY, "T1")])

@@ -121,3 +121,10 @@ def test_feed_comparison_shows_the_other_rank_beyond_the_cut(spark):
     compared = charts.feed_rank_comparison(given.plays, given.plays_postal, DAY, top_n=1)
     ranks = bag(compared, "isrc", "rank_a", "rank_b", "rank_gap")
     assert ranks == Counter([("T1", 1, None, None), ("T2", 2, 1, 1)])
+
+
+def test_scattered_dates_get_the_same_base_as_one_at_a_time(spark):
+    given = inputs(spark, plays=[play(on=n) for n in range(-20, 40, 3)])
+    dates = [day(0), day(2), day(30)]
+    together = velocity_base(FEED_A, given, dates)
+    assert bag(together) == sum((bag(velocity_base(FEED_A, given, [d])) for d in dates), Counter())
