@@ -29,6 +29,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(as_utc(moment))
 
 
+def day_literal(day: date) -> Column:
+    """A date literal for a day found in the data; ``lit`` fails on placeholders such as year 1."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def utc_date(column: str) -> Column:
     """The UTC calendar day of a timestamp column."""
     micros = F.unix_micros(column)
@@ -44,10 +49,13 @@ def one_of(column: str, values: Collection[PartitionValue]) -> Column:
     """
     listed = sorted({value for value in values if value is not None})
     steps = [value.toordinal() if isinstance(value, date) else value for value in listed]
-    if listed and steps[-1] - steps[0] == len(listed) - 1:
-        test = F.col(column).between(listed[0], listed[-1])
+    literals = [f"DATE '{value}'" if isinstance(value, date) else f"{value:d}" for value in listed]
+    if not listed:
+        test = F.lit(False)
+    elif steps[-1] - steps[0] == len(listed) - 1:
+        test = F.expr(f"`{column}` >= {literals[0]} AND `{column}` <= {literals[-1]}")
     else:
-        test = F.col(column).isin(listed)
+        test = F.expr(f"`{column}` IN ({', '.join(literals)})")
     return test | F.col(column).isNull() if None in values else test
 
 

@@ -10,7 +10,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrends.functions.dates import as_utc, days_between
+from playtrends.functions.dates import as_utc, day_literal, days_between
 from playtrends.jobs.progress import progress_table, rebuild_in_steps
 from playtrends.operators.ages import AGE, FIRST_YEAR, MAX_ARCHIVED_AGE, keep_ages
 from playtrends.operators.partitions import partition_values, scan_partitions
@@ -59,7 +59,8 @@ def refresh_days(
         by_date.ensure()
         return
     # Leaving out tracks that were too old throughout keeps the lookup small enough to broadcast.
-    young = first_dates.where(F.datediff(F.lit(min(days)), "first_stream_date") <= MAX_ARCHIVED_AGE)
+    age_at_start = F.datediff(day_literal(min(days)), "first_stream_date")
+    young = first_dates.where(age_at_start <= MAX_ARCHIVED_AGE)
     played = scan_partitions(plays, days, "stream_date")
     rows = archive.archive_listeners(played, young, run_time, reduced=reduced)
     by_date.replace_partitions(rows, days)

@@ -15,6 +15,7 @@ from playtrends.functions.scores import ratio
 from playtrends.operators.ages import AGE, FIRST_YEAR, join_first_year_plays
 from playtrends.operators.joins import join_lookup
 from playtrends.operators.rows import count_plays, require_values
+from playtrends.session import checkpointed
 
 
 def cumulative_listeners(plays: DataFrame, first_dates: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def playlist_impact(plays: DataFrame) -> DataFrame:
     identified = require_values(plays, "isrc")
     placement = ("source_uri", "isrc")
     first_seen = F.min("partition_date").over(Window.partitionBy(*placement))
-    placements = (
+    placements = checkpointed(
         count_plays(identified.where(on_playlist), *placement, "partition_date")
         .withColumn("first_seen", first_seen)
         .where(F.datediff("partition_date", "first_seen") < 7)

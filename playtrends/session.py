@@ -25,6 +25,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs that repeat a plan for each step or batch outgrow the default of 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Keeps the state of streaming jobs, a few rows for each track, off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

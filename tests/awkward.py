@@ -29,7 +29,11 @@ FILED_DAYS = _days(
     "2013-08-31 2017-11-09 2017-11-27 2017-11-30 2017-12-01 2017-12-05 2017-12-07 2017-12-08 "
     "2017-12-12 2017-12-14 2017-12-14 2017-12-15 2017-12-21 2017-12-22"
 )
-PLAY_DAYS = [None, *_days("1970-01-01 2013-08-31 2017-12-13 2017-12-14 2017-12-15 2017-12-22")]
+PLAY_DAYS = [
+    None,
+    *_days("0001-01-01 1582-10-10 1970-01-01 9999-12-31"),
+    *_days("2013-08-31 2017-12-13 2017-12-14 2017-12-15 2017-12-22"),
+]
 COUNTRIES = [None, "", "US", "US", "US", "us", "GB", "GB", "JP", "XX", "EX-US", "US\n"]
 # By code point the emoji sorts last, but by UTF-16 unit it would come before the full-width letter.
 NAMES = [None, "", "Ａ", "\U0001f3b5", 'tab\t"quote"\\\r\n ']
@@ -53,7 +57,7 @@ _POOLS = {
         engagement_style=[None, "Lean Forward", "Lean Back", "lean forward"],
         partner_report_datetime=[
             None,
-            *_around("1970-01-01", "2013-09-01", "2017-12-14", "2017-12-23"),
+            *_around("1970-01-01", "2013-09-01", "2017-12-14", "2017-12-23", "9999-12-31"),
         ],
         load_datetime=[None, *_around("1970-01-01", "2017-12-15 15:30", "2017-12-15 16:00")],
     ),
