@@ -12,6 +12,7 @@ from playtrends.jobs import archive, incremental, ingest, velocity
 from playtrends.jobs.progress import progress_table
 from playtrends.jobs.sql import load_sql
 from playtrends.plans.archive import ARCHIVE_START, MAX_STALE_DAYS, RECENT_RELEASES_SINCE
+from playtrends.plans.deliveries import READY_ABOVE, delivery_completeness
 from playtrends.plans.feeds import FEED_A, FEEDS
 from playtrends.session import build_session
 from playtrends.sources.exports import export_ndjson
@@ -110,6 +111,15 @@ def _load_sql(inputs: Inputs, options: Namespace) -> None:
     load_sql(inputs, options.sql, options.to, options.date, **layout)
 
 
+def _require_delivery(inputs: Inputs, options: Namespace) -> None:
+    """Fail unless a delivery folder is ready, so that a scheduler can wait for it."""
+    objects = inputs.bucket_objects
+    inside = objects.where(objects["object_name"].startswith(options.folder))
+    ready = delivery_completeness(inside, options.ready_above).where("ready")
+    if ready.where(ready["folder"] == options.folder).isEmpty():
+        raise SystemExit(f"{options.folder} holds no more than {options.ready_above} objects")
+
+
 def _velocity_tables(inputs: Inputs, options: Namespace) -> velocity.VelocityTables:
     return velocity.VelocityTables.under(inputs.spark, options.tables, FEEDS[options.feed])
 
@@ -139,6 +149,8 @@ def _parser(now: datetime) -> ArgumentParser:
         "--sql": dict(type=Path, required=True, help="file with one Spark SQL statement"),
         "--day-column": dict(help="partition by this column, and replace only --date"),
         "--append": dict(action="store_true", help="keep the stored rows"),
+        "--folder": dict(required=True, help="object name up to and including its second slash"),
+        "--ready-above": dict(type=int, default=READY_ABOVE),
     }
     jobs: dict[Callable[[Inputs, Namespace], None], str] = {
         _velocity_daily: "--inputs --tables --feed --date",
@@ -153,6 +165,7 @@ def _parser(now: datetime) -> ArgumentParser:
         _load_history: "--inputs --tables",
         _append_plays: "--inputs --tables --confirmed",
         _load_sql: "--inputs --sql --date --to --day-column --append",
+        _require_delivery: "--inputs --folder --ready-above",
     }
     parser = ArgumentParser(prog="playtrends", epilog="Times without a zone are in UTC.")
     commands = parser.add_subparsers(required=True, metavar="job")

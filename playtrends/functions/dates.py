@@ -20,8 +20,8 @@ def days_between(start: date, end: date) -> list[date]:
 
 
 def as_utc(moment: datetime) -> datetime:
-    """``moment`` with a time zone; one without is taken to be in UTC."""
-    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    """``moment`` in UTC, which is also the zone assumed if it has none."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
 def instant(moment: datetime) -> Column:

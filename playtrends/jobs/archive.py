@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from playtrends.functions.dates import as_utc, day_literal, days_between
 from playtrends.jobs.progress import progress_table, rebuild_in_steps
 from playtrends.operators.ages import AGE, FIRST_YEAR, MAX_ARCHIVED_AGE, keep_ages
+from playtrends.operators.joins import fits_broadcast
 from playtrends.operators.partitions import partition_values, scan_partitions
 from playtrends.plans import archive
 from playtrends.session import checkpointed, side_by_side
@@ -81,7 +82,7 @@ def archive_full_build(
 ) -> None:
     """Build all three tables, for every day from ``start`` to the one before ``run_time``."""
     tables.first_dates.replace(archive.first_dates(inputs, released_since))
-    days = days_between(start, as_utc(run_time).astimezone(UTC).date())
+    days = days_between(start, as_utc(run_time).date())
     refresh_days(inputs.plays, tables.first_dates.read(), tables.by_date, days, run_time)
     repartition_by_age(tables)
 
@@ -154,6 +155,8 @@ def archive_age_repair(inputs: Inputs, tables: ArchiveTables, run_time: datetime
     merged = checkpointed(archive.merge_first_dates(in_use, archive.corrected_first_dates(inputs)))
     moved = merged.where(F.col("merge_action") != "unchanged").select(*archive.FIRST_DATES.names)
     fresh = checkpointed(archive.archive_listeners(inputs.plays, moved, run_time))
+    if fits_broadcast(moved):
+        moved = F.broadcast(moved)
     side_by_side(
         inputs.spark,
         lambda: _swap_tracks(tables.by_date, moved, fresh),

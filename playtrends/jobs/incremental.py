@@ -9,8 +9,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrends.functions.dates import EPOCH, PartitionValue, as_utc, days_between
+from playtrends.functions.dates import EPOCH, PartitionValue, as_utc, days_between, instant
 from playtrends.operators import partitions
+from playtrends.operators.joins import join_null_safe
 from playtrends.session import checkpointed
 from playtrends.sources.tables import Change, Table
 
@@ -59,7 +60,8 @@ def recover_interrupted_load(
     """Take the unconfirmed rows out of the target, then load everything after ``confirmed``.
 
     Plays have no id and real repeats exist, so the missing rows cannot be told from the written
-    ones; the whole load is redone instead. Returns ``partial_load_check`` of what was taken out.
+    ones; the whole load is redone instead. Returns, for each day of the target, the rows that were
+    backed off, those then appended, and those stored in the end.
     """
     stored, day = target.ensure().read(), target.partition_by
     damage = checkpointed(partitions.partial_load_check(stored, confirmed, day, load_column))
@@ -68,7 +70,14 @@ def recover_interrupted_load(
     target.rewrite(lambda rows: partitions.loaded_by(rows, confirmed, load_column), days)
     newer = partitions.loaded_after(source, confirmed, load_column)
     incremental_append(newer, target, confirmed=confirmed, load_column=load_column)
-    return damage
+
+    totals = target.read().groupBy(day).agg(
+        F.count_if(F.col(load_column) > instant(confirmed)).alias("appended_rows"),
+        F.count("*").alias("stored_rows"),
+    )
+    return join_null_safe(totals, damage, [day], "left").select(
+        day, F.zeroifnull("newer_rows").alias("backed_off_rows"), "appended_rows", "stored_rows"
+    )
 
 
 def refresh_partitions(

@@ -48,7 +48,7 @@ def first_year_forecast(
     weeks = checkpointed(_observed_weeks(plays, first_dates, observed_from, report_date))
     curve = typical_curve(weeks)
     weeks = weeks.withColumn("typical", F.lit(curve)[F.col("life_week")])
-    drift = _drift(weeks)
+    low, high = _error_bounds(weeks, coverage)
 
     new = weeks.where(F.col("first_week") == 0).where(F.col("first_stream_date") >= observed_from)
     recent = F.col("life_week") > F.col("last_week") - _BASE_WEEKS
@@ -62,7 +62,6 @@ def first_year_forecast(
         .withColumn("days_observed", days.cast("long"))
         .withColumns({f"later_{name}": F.lit(values)[days] for name, values in remainder.items()})
     )
-    margin = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(_chance() + drift * _reach())
     so_far, expected = F.col("streams_to_date"), _expected()
     return tracks.select(
         "isrc",
@@ -70,8 +69,8 @@ def first_year_forecast(
         "days_observed",
         "streams_to_date",
         (so_far + expected).alias("projected_streams"),
-        F.floor(so_far + expected * F.exp(-margin)).alias("projected_low"),
-        F.ceil(so_far + expected * F.exp(margin)).alias("projected_high"),
+        F.floor(so_far + expected * F.exp(low)).alias("projected_low"),
+        F.ceil(so_far + expected * F.exp(high)).alias("projected_high"),
     )
 
 
@@ -150,12 +149,19 @@ def _reach() -> Column:
     return F.col("later_log_age") - F.col("base_log_age")
 
 
-def _drift(weeks: DataFrame) -> float:
-    """Variance of the log error beyond chance, per unit of reach, when projecting known weeks."""
+def _error_bounds(weeks: DataFrame, coverage: float) -> list[Column]:
+    """The low and high log error to allow for, from projecting weeks that are already known."""
     early = F.col("life_week") < F.col("first_week") + _BASE_WEEKS
-    trials = weeks.groupBy("isrc").agg(*_stretch("base", early), *_stretch("later", ~early))
+    stretches = weeks.groupBy("isrc").agg(*_stretch("base", early), *_stretch("later", ~early))
+    trials = checkpointed(stretches.where("base_streams > 0 AND later_typical > 0"))
     error = F.log((F.col("later_streams") + _HALF_PLAY) / _expected())
-    usable = trials.where(F.col("later_typical").isNotNull())
+
+    # Beyond chance, the error's variance grows in step with the reach.
     weight = 1 / (_chance() + 0.1) ** 2
     drift = F.try_divide(F.sum(weight * (error**2 - _chance())), F.sum(weight * _reach()))
-    return max(usable.agg(drift).first()[0] or 0.0, 0.0)
+    deviation = F.sqrt(_chance() + max(trials.agg(drift).first()[0] or 0.0, 0.0) * _reach())
+
+    levels = [(1 - coverage) / 2, (1 + coverage) / 2]
+    quantiles = trials.agg(F.percentile_approx(error / deviation, levels)).first()[0]
+    low, high = quantiles or map(NormalDist().inv_cdf, levels)
+    return [min(low, 0.0) * deviation, max(high, 0.0) * deviation]

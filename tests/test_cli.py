@@ -22,7 +22,7 @@ def run(spark, tmp_path, monkeypatch):
         "product": [("T1", day(0))],
         "track_resource": [("T1", 1, 1, "Title")],
         "artist_name": [(1, "Artist")],
-        "bucket_objects": [],
+        "bucket_objects": [(name, 1, noon(0)) for name in ("d/a/0", "d/a/1", "d/ab/0")],
         "history_lines": [],
     }
     for name, rows in tables.items():
@@ -78,3 +78,11 @@ def test_own_sql_replaces_or_appends_a_day(run, spark, tmp_path):
 
     cli.main([*job, "--date", str(DAY)])
     assert bag(spark.read.parquet(table)) == Counter([(DAY, "T1")])
+
+
+def test_only_a_ready_delivery_passes(run, tmp_path):
+    gate = ["require-delivery", "--inputs", f"{tmp_path}/in", "--ready-above", "1", "--folder"]
+    cli.main([*gate, "d/a/"])
+    for folder in ("d/ab/", "d/absent/"):
+        with pytest.raises(SystemExit, match="no more than 1"):
+            cli.main([*gate, folder])
