@@ -50,7 +50,7 @@ def first_year_forecast(
     weeks = weeks.withColumn("typical", F.lit(curve)[F.col("life_week")])
     low, high = _error_bounds(weeks, coverage)
 
-    new = weeks.where(F.col("first_week") == 0).where(F.col("first_stream_date") >= observed_from)
+    new = weeks.where(F.col("first_stream_date") >= observed_from)
     recent = F.col("life_week") > F.col("last_week") - _BASE_WEEKS
     tracks = new.where(recent).groupBy("isrc", "first_stream_date", "streams_to_date").agg(
         F.count("*").alias("base_weeks"), *_stretch("base", F.lit(True))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import dataclasses
 import secrets
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -111,13 +112,12 @@ class Table:
         """
         self.ensure()
         if values is None:
-            self._overwrite(self._stage(change(self.read())), "static")
+            with self._staging(change(self.read())) as rows:
+                self._overwrite(rows, "static")
         elif values:
-            changed = change(self.read_partitions(values)).where(one_of(self.partition_by, values))
-            self._overwrite_listed(self._stage(changed), values)
-        else:
-            return
-        Folder(self.spark, self._staged.path).set_flag(_PENDING, False)
+            changed = change(self.read_partitions(values))
+            with self._staging(changed.where(one_of(self.partition_by, values))) as rows:
+                self._overwrite_listed(rows, values)
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """``rows`` as they are written: checked against the schema, in its order, and regrouped."""
@@ -132,10 +132,16 @@ class Table:
     def _staged(self) -> Table:
         return Table(self.spark, f"{self.path.rstrip('/')}.staged", self.schema)
 
-    def _stage(self, rows: DataFrame) -> DataFrame:
+    @contextmanager
+    def _staging(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Keep a stored copy of ``rows`` pending until the block has run without an error."""
+        folder = Folder(self.spark, self._staged.path)
         self._staged._overwrite(rows, "static")
-        Folder(self.spark, self._staged.path).set_flag(_PENDING, True)
-        return self._staged.read()
+        folder.set_flag(_PENDING, True)
+        copy = self._staged.read()
+        yield copy
+        folder.set_flag(_PENDING, False)
+        self._staged._overwrite(copy.limit(0), "static")
 
     def _folder_names(self, values: Collection[PartitionValue]) -> set[str]:
         return {f"{self.partition_by}={_NULL_PARTITION if v is None else v}" for v in values}

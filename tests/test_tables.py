@@ -122,6 +122,7 @@ def test_registered_table_is_read_by_name(spark, table):
 def test_rewrite_derives_partitions_from_themselves(table):
     table.rewrite(lambda rows: rows.where("streams > 1").replace(2, 20), [day(0), day(1)])
     assert bag(table.read()) == Counter([(day(1), "a", 20), *STORED[2:]])
+    assert table.spark.read.parquet(f"{table.path}.staged").isEmpty()
 
 
 def test_rewrite_that_stops_with_the_table_emptied_loses_nothing(spark, tmp_path, monkeypatch):
