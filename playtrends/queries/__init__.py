@@ -3,6 +3,6 @@
 Dates and limits are keyword arguments with the defaults in ``defaults``. A query that stores
 tables puts them in ``target`` or, without one, in a new folder below ``spark.checkpoint.dir``.
 
-Each module has a ``*_sql`` twin that states the same results in plain DuckDB SQL, with none of the
-rewrites that make the Spark plans scale. The tests compare the two.
+A module whose results are exact has a ``*_sql`` twin that states them in plain DuckDB SQL, with
+none of the rewrites that make the Spark plans scale. The tests compare the two.
 """
