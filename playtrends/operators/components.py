@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrends.session import checkpointed
+from playtrends.session import checkpointed, shuffle_partitions
+
+_SMALLEST_HUB = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,36 +17,51 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Neither step adds edges, and the number of passes grows with the
-    logarithm of a chain's length rather than with the length.
+    logarithm of a chain's length rather than with the length. A node with more than one task's
+    share of the edges is a hub, whose edges are dealt out over all tasks.
     """
     one, other = (F.col(name) for name in links.columns)
     ordered = links.where(one != other).select(F.greatest(one, other), F.least(one, other))
     edges = checkpointed(ordered.toDF("node", "root").distinct())
-    while not _only_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
-    return edges
+    share = max(_SMALLEST_HUB, edges.count() // shuffle_partitions(links.sparkSession))
+    while True:
+        only_stars, hubs = _inspect(edges, share)
+        if only_stars:
+            return edges
+        edges = checkpointed(_small_star(_large_star(edges, hubs), hubs))
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+def _with_lowest_neighbour(edges: DataFrame, end: str, hubs: list) -> DataFrame:
+    """Add to each edge the ``lowest`` neighbour below its ``end``, or null if there is none."""
+    tasks = shuffle_partitions(edges.sparkSession)
+    salts = F.when(F.col(end).isin(hubs), tasks).otherwise(1)
+    lowest = edges.groupBy("node").agg(F.min("root")).toDF(end, "lowest")
+    copied = lowest.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = edges.withColumn("salt", F.pmod(F.hash("node", "root"), salts))
+    return dealt.join(copied, [end, "salt"], "left")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: list) -> DataFrame:
     """Move the lower end of each edge on to that end's own lowest neighbour."""
-    onward = edges.join(_lowest_neighbours(edges).toDF("root", "lowest"), "root", "left")
+    onward = _with_lowest_neighbour(edges, "root", hubs)
     return onward.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: list) -> DataFrame:
     """Tie each node, and all of its lower neighbours, to the lowest of them."""
     root, lowest = F.col("root"), F.col("lowest")
     higher = F.when(root == lowest, F.col("node")).otherwise(root)
-    tied = edges.join(_lowest_neighbours(edges), "node").select(higher, lowest)
+    tied = _with_lowest_neighbour(edges, "node", hubs).select(higher, lowest)
     return tied.toDF("node", "root").distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a root has no other edge."""
+def _inspect(edges: DataFrame, share: int) -> tuple[bool, list]:
+    """Whether every node that points to a root has no other edge, and the hubs.
+
+    An edge has two ends, so there are at most twice as many hubs as tasks.
+    """
     ends = edges.select(F.posexplode(F.array("node", "root")).alias("side", "end"))
     per_end = ends.groupBy("end").agg(F.min("side").alias("side"), F.count("*").alias("edges"))
-    return per_end.where((F.col("side") == 0) & (F.col("edges") > 1)).isEmpty()
+    unsettled = F.count_if((F.col("side") == 0) & (F.col("edges") > 1))
+    hubs = F.collect_list(F.when(F.col("edges") > share, F.col("end")))
+    return tuple(per_end.agg(unsettled == 0, hubs).first())

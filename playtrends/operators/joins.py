@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrends.session import checkpointed
+from playtrends.session import checkpointed, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.playtrends.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
@@ -67,6 +67,19 @@ def join_lookup(
     return facts.join(lookup, keys, how).drop("_salt")
 
 
+def join_spread(facts: DataFrame, lookup: DataFrame, key: str, by: str) -> DataFrame:
+    """Left-join a lookup about as large as the facts, spreading every key over many tasks.
+
+    The facts of a key are dealt out by the column ``by``, and its lookup row is copied only to the
+    salts that they got. The facts are read twice, so they should be stored. A struct serves as a
+    key of several columns, in which null matches null.
+    """
+    salts = F.lit(shuffle_partitions(facts.sparkSession))
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(by), salts))
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def _salt_hot_keys(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

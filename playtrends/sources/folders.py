@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,10 +28,25 @@ class Folder:
         """The absolute path, with its scheme."""
         return self._files.makeQualified(self._at("")).toString()
 
+    def encoded_uri(self) -> str:
+        """The same with special characters percent-encoded, as libraries but Spark expect it."""
+        return self._files.makeQualified(self._at("")).toUri().toASCIIString()
+
     def create(self) -> None:
         """Create the folder unless it exists."""
         self._files.mkdirs(self._at(""))
 
+    @contextmanager
+    def temporary(self) -> Iterator[None]:
+        """Create the folder, which must be new, and remove it when the block ends."""
+        if self.holds(""):
+            raise FileExistsError(f"{self._path} exists already")
+        self.create()
+        try:
+            yield
+        finally:
+            self._files.delete(self._at(""), True)
+
     def holds(self, child: str) -> bool:
         """Whether there is a file or folder at the relative path ``child``."""
         return self._files.exists(self._at(child))
