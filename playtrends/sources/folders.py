@@ -47,6 +47,13 @@ class Folder:
         finally:
             self._files.delete(self._at(""), True)
 
+    def move_to(self, path: str) -> None:
+        """Put a folder that was just written in its final place, which must still be free."""
+        target = self._new_path(path)
+        self._files.mkdirs(self._files.makeQualified(target).getParent())
+        if self._files.exists(target) or not self._files.rename(self._at(""), target):
+            raise OSError(f"Could not move {self._path} to {path}")
+
     def holds(self, child: str) -> bool:
         """Whether there is a file or folder at the relative path ``child``."""
         return self._files.exists(self._at(child))
@@ -65,11 +72,14 @@ class Folder:
             if not _SPARK_OUTPUT.fullmatch(name):
                 raise FileExistsError(f"Not replacing {self._path}: {name} is no output of a job")
 
-    def flag(self, name: str) -> bool:
-        """Whether the marker file ``name`` is there and switched on, which is to say not empty."""
-        return self.holds(name) and self._files.getFileStatus(self._at(name)).getLen() > 0
-
-    def set_flag(self, name: str, on: bool) -> None:
-        """Switch a marker file on or off."""
-        with closing(self._files.create(self._at(name), True)) as marker:
-            marker.writeBytes("on" if on else "")
+    def note(self, name: str) -> str:
+        """The ASCII text of a small file, which is empty if the file is absent."""
+        if not self.holds(name) or not self._files.getFileStatus(self._at(name)).getLen():
+            return ""
+        with closing(self._files.open(self._at(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_note(self, name: str, text: str) -> None:
+        """Create or overwrite a small file of ASCII text."""
+        with closing(self._files.create(self._at(name), True)) as stream:
+            stream.writeBytes(text)

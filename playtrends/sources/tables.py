@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import dataclasses
+import json
 import secrets
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection
+from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from playtrends.functions.dates import PartitionValue, one_of
 from playtrends.sources.folders import Folder
 from playtrends.sources.inputs import scan_table
-from playtrends.sources.schemas import SchemaError
+from playtrends.sources.schemas import SchemaError, require_schema
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -22,6 +24,24 @@ _STREAM_LOG = "_spark_metadata"
 _PENDING = "_PENDING"
 
 
+@dataclasses.dataclass(frozen=True)
+class _Switch:
+    """Staged rows are to replace these partitions, or with ``None`` the whole table."""
+
+    values: Collection[PartitionValue] | None
+
+    def note(self) -> str:
+        return json.dumps(None if self.values is None else list(self.values), default=str) + "\n"
+
+    @classmethod
+    def from_note(cls, note: str) -> _Switch | None:
+        """A note that is empty or cut short means that the table has not been touched."""
+        if not note.endswith("\n"):
+            return None
+        values = json.loads(note)
+        return cls(values and [date.fromisoformat(v) if isinstance(v, str) else v for v in values])
+
+
 @dataclasses.dataclass(frozen=True)
 class Table:
     """A Parquet folder, optionally partitioned by a date or integer column.
@@ -46,24 +66,44 @@ class Table:
         """A table that takes its schema from a query."""
         return cls(rows.sparkSession, path, rows.schema.toNullable(), partition_by, regroup)
 
+    @classmethod
+    def stored(cls, spark: SparkSession, path: str) -> Table | None:
+        """The table that the files at ``path`` form, or None if there are no files to tell by."""
+        unknown = cls(spark, path, StructType())
+        source = unknown._staged.path if unknown._pending() else path
+        for candidate in dict.fromkeys([source, path]):
+            if not (folder := Folder(spark, candidate)).holds(""):
+                continue
+            try:
+                schema = spark.read.parquet(candidate).schema
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+            else:
+                keys = (name.partition("=")[0] for name in folder.names() if "=" in name)
+                return cls(spark, path, schema, next(keys, None))
+        return None
+
     def ensure(self) -> Table:
-        """Create the table if it is absent, and finish a ``rewrite`` that was interrupted."""
+        """Create the table if it is absent, and finish a replacement that was interrupted."""
         Folder(self.spark, self.path).create()
-        staging = Folder(self.spark, self._staged.path)
-        if staging.flag(_PENDING):
-            self._overwrite(self._staged.read(), "dynamic")
-            staging.set_flag(_PENDING, False)
+        if switch := self._pending():
+            self._switch(self._staged._scan(), switch)
         return self
 
     def read(self) -> DataFrame:
-        """The rows that the table holds now."""
-        return scan_table(self.spark, self.path, self.schema)
+        """The rows that the table holds now. Halfway through a replacement, those are the new."""
+        if not (switch := self._pending()):
+            return self._scan()
+        if switch.values is None:
+            return self._staged._scan()
+        untouched = self._scan().where(~one_of(self.partition_by, switch.values).eqNullSafe(True))
+        return untouched.union(self._staged._scan())
 
     def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
         """The rows of the listed partitions, without even listing the files of the others."""
-        names = set(Folder(self.spark, self.path).names())
-        if _STREAM_LOG in names:
-            # Only the log of a table that a stream appends to knows which files count.
+        # Only the log of a table that a stream appends to knows which files count.
+        if self._pending() or _STREAM_LOG in (names := set(Folder(self.spark, self.path).names())):
             return self.read().where(one_of(self.partition_by, values))
         folders = [f"{self.path}/{name}" for name in sorted(names & self._folder_names(values))]
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -82,6 +122,15 @@ class Table:
             self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)
 
+    def require_as_stored(self) -> Table:
+        """Raise ``SchemaError`` if stored files have other columns, types or partitions."""
+        if stored := Table.stored(self.spark, self.path):
+            if stored.partition_by != self.partition_by:
+                raise SchemaError(f"{self.path} is partitioned by {stored.partition_by}")
+            stored._require_columns(self.schema.names)
+            require_schema(self.schema, stored.schema)
+        return self
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to their partitions and leave the stored ones as they are."""
         self.ensure()
@@ -91,9 +140,14 @@ class Table:
         self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table. Use ``rewrite`` if ``rows`` are read from it."""
-        self.ensure()
-        self._overwrite(rows, "static")
+        """Replace the whole table. If computing ``rows`` fails, it stays as it was, or absent."""
+        if Folder(self.spark, self.path).holds("") or self._pending():
+            self.ensure()._stage_and_switch(rows, _Switch(None))
+            return
+        first = dataclasses.replace(self, path=f"{self.path.rstrip('/')}.{secrets.token_hex(8)}")
+        with (folder := Folder(self.spark, first.path)).temporary():
+            first._overwrite(rows, "static")
+            folder.move_to(self.path)
 
     def replace_partitions(self, rows: DataFrame, values: Collection[PartitionValue]) -> None:
         """Replace the listed partitions with their part of ``rows`` in one job.
@@ -104,25 +158,28 @@ class Table:
         if values:
             self._overwrite_listed(rows.where(one_of(self.partition_by, values)), values)
 
-    def rewrite(self, change: Change, values: Collection[PartitionValue] | None = None) -> None:
+    def rewrite(
+        self,
+        change: Change,
+        values: Collection[PartitionValue] | None = None,
+        *,
+        approve: Change | None = None,
+    ) -> None:
         """Replace the table, or the listed partitions, with ``change`` of the rows stored there.
 
-        Overwriting in place would lose the only copy if the job stopped halfway. So the new rows
-        are first stored beside the table, from where ``ensure`` can apply them again.
+        ``approve`` gets the new rows once they are staged. It may repartition them, or raise to
+        keep the old ones.
         """
         self.ensure()
         if values is None:
-            with self._staging(change(self.read())) as rows:
-                self._overwrite(rows, "static")
+            self._stage_and_switch(change(self.read()), _Switch(None), approve)
         elif values:
-            changed = change(self.read_partitions(values))
-            with self._staging(changed.where(one_of(self.partition_by, values))) as rows:
-                self._overwrite_listed(rows, values)
+            changed = change(self.read_partitions(values)).where(one_of(self.partition_by, values))
+            self._stage_and_switch(changed, _Switch(values), approve)
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """``rows`` as they are written: checked against the schema, in its order, and regrouped."""
-        if sorted(rows.columns) != sorted(self.schema.names):
-            raise SchemaError(f"{self.path} has columns {self.schema.names}, not {rows.columns}")
+        self._require_columns(rows.columns)
         if self.partition_by and self.regroup:
             # Unlike repartition, this merges small partitions and splits large ones over tasks.
             return rows.to(self.schema).hint("rebalance", self.partition_by)
@@ -130,18 +187,44 @@ class Table:
 
     @property
     def _staged(self) -> Table:
-        return Table(self.spark, f"{self.path.rstrip('/')}.staged", self.schema)
+        return dataclasses.replace(self, path=f"{self.path.rstrip('/')}.staged")
+
+    def _scan(self) -> DataFrame:
+        return scan_table(self.spark, self.path, self.schema)
 
-    @contextmanager
-    def _staging(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Keep a stored copy of ``rows`` pending until the block has run without an error."""
-        folder = Folder(self.spark, self._staged.path)
+    def _require_columns(self, names: list[str]) -> None:
+        if sorted(names) != sorted(self.schema.names):
+            raise SchemaError(f"{self.path} has columns {self.schema.names}, not {names}")
+
+    def _pending(self) -> _Switch | None:
+        return _Switch.from_note(Folder(self.spark, self._staged.path).note(_PENDING))
+
+    def _stage_and_switch(
+        self, rows: DataFrame, switch: _Switch, approve: Change | None = None
+    ) -> None:
+        """Store ``rows`` beside the table, and note what they replace, before touching the table.
+
+        Overwriting in place would lose the only copy if the job stopped halfway.
+        """
+        root = Folder(self.spark, self.path)
+        if root.holds(_STREAM_LOG):
+            raise FileExistsError(f"Not replacing rows of {self.path}: a stream owns its files")
+        if switch.values is None:
+            root.require_only_output()
         self._staged._overwrite(rows, "static")
-        folder.set_flag(_PENDING, True)
-        copy = self._staged.read()
-        yield copy
-        folder.set_flag(_PENDING, False)
-        self._staged._overwrite(copy.limit(0), "static")
+        copy = approve(self._staged._scan()) if approve else self._staged._scan()
+        Folder(self.spark, self._staged.path).write_note(_PENDING, switch.note())
+        self._switch(copy, switch)
+
+    def _switch(self, copy: DataFrame, switch: _Switch) -> None:
+        # The staged files are grouped by partition already.
+        target = dataclasses.replace(self, regroup=False)
+        if switch.values is None:
+            target._overwrite(copy, "static")
+        else:
+            target._overwrite_listed(copy, switch.values)
+        Folder(self.spark, self._staged.path).write_note(_PENDING, "")
+        target._staged._overwrite(copy.limit(0), "static")
 
     def _folder_names(self, values: Collection[PartitionValue]) -> set[str]:
         return {f"{self.partition_by}={_NULL_PARTITION if v is None else v}" for v in values}

@@ -31,7 +31,9 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample() -> Callable[[str], str]:
     """The folder of sample tables at a scale such as ``sf0.01``."""
-    return lambda scale: f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return lambda scale: f"{folder}/{scale}"
 
 
 @pytest.fixture(scope="session")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playtrends.sources.exports import export_ndjson
 from playtrends.sources.schemas import DATE, LONG, STRING, SchemaError, columns
 from playtrends.sources.tables import Table
-from tests.builders import Stop, data_files, day, frame
+from tests.builders import Stop, data_files, day, frame, stop_at
 from tests.compare import bag
 
 COUNTS = columns(day=DATE, isrc=STRING, streams=LONG)
@@ -122,7 +122,7 @@ def test_registered_table_is_read_by_name(spark, table):
 def test_rewrite_derives_partitions_from_themselves(table):
     table.rewrite(lambda rows: rows.where("streams > 1").replace(2, 20), [day(0), day(1)])
     assert bag(table.read()) == Counter([(day(1), "a", 20), *STORED[2:]])
-    assert table.spark.read.parquet(f"{table.path}.staged").isEmpty()
+    assert not list(Path(f"{table.path}.staged").rglob("*.parquet"))
 
 
 def test_rewrite_that_stops_with_the_table_emptied_loses_nothing(spark, tmp_path, monkeypatch):
@@ -131,15 +131,34 @@ def test_rewrite_that_stops_with_the_table_emptied_loses_nothing(spark, tmp_path
     overwrite = Table._overwrite
 
     def empty_then_stop(self, rows, scope):
-        overwrite(self, rows.limit(0) if self == table else rows, scope)
-        if self == table:
+        overwrite(self, rows.limit(0) if self.path == table.path else rows, scope)
+        if self.path == table.path:
             raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Table, "_overwrite", empty_then_stop)
         table.rewrite(lambda rows: rows.where("streams > 1"))
-    assert table.read().isEmpty()
-    assert bag(table.ensure().read()) == Counter(STORED[1:])
+    assert spark.read.parquet(table.path).isEmpty()
+    assert bag(table.read()) == Counter(STORED[1:])
+    assert bag(spark.read.parquet(table.ensure().path)) == Counter(STORED[1:])
+
+
+def test_failed_replace_leaves_a_table_as_it_was_or_absent(spark, table, tmp_path):
+    failing = table.read().withColumn("streams", F.raise_error("lost").cast("long"))
+    for target in (table, Table(spark, str(tmp_path / "new"), COUNTS)):
+        with pytest.raises(Exception, match="lost"):
+            target.replace(failing)
+    assert bag(table.read()) == bag(table.ensure().read()) == Counter(STORED)
+    assert not list(tmp_path.glob("new*"))
+
+
+def test_interrupted_rewrite_also_clears_partitions_that_it_emptied(table, monkeypatch):
+    stop_at(monkeypatch, "_overwrite_listed", table)
+    with pytest.raises(Stop):
+        table.rewrite(lambda rows: rows.where("streams = 2").replace(2, 20), [day(0), day(1), None])
+    expected = Counter([(day(1), "a", 20), STORED[2]])
+    assert bag(table.read()) == bag(table.read_partitions([day(0), day(1), day(2)])) == expected
+    assert bag(table.spark.read.parquet(table.ensure().path), *COUNTS.names) == expected
 
 
 def test_finished_rewrite_is_not_applied_over_later_writes(spark, table):
