@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrends.operators.joins import join_lookup
+from playtrends.operators.joins import Lookup, join_spread
+from playtrends.operators.rows import require_values
+from playtrends.session import checkpointed
 
 AGE = "day_since_first_stream"
 
@@ -39,13 +43,29 @@ def join_first_year(
     return keep_ages(track_age(counts.join(first_dates, "isrc")), ages)
 
 
-def join_first_year_plays(
-    plays: DataFrame, first_dates: DataFrame, ages: range | None = None
+def summarise_first_year(
+    plays: DataFrame,
+    first_dates: DataFrame,
+    summarise: Callable[[DataFrame, Sequence[str]], DataFrame],
 ) -> DataFrame:
-    """``join_first_year`` for single plays, of which one track may hold a large share.
+    """``join_first_year`` of a summary by track and day, in whichever order is cheaper.
 
-    Counting listeners needs a shuffle about as large as its input, so plays of older tracks are
-    dropped ahead of it.
+    First dates that can be broadcast drop the plays of older tracks ahead of any shuffle, and
+    ``summarise`` is told to carry their column. Larger ones are joined to the finished summary, in
+    which no track is hot. Either way plays are scanned once.
     """
-    dated = join_lookup(plays, first_dates, ["isrc"])
-    return keep_ages(track_age(dated), ages)
+    lookup, dated = Lookup.of(first_dates), require_values(plays, "isrc", "stream_date")
+    if lookup.small:
+        young = join_first_year(dated, F.broadcast(lookup.rows))
+        return track_age(summarise(young, ["first_stream_date"]))
+    return join_first_year(summarise(dated, []), lookup.rows.hint("merge"))
+
+
+def first_year_listening(plays: DataFrame, first_dates: DataFrame) -> DataFrame:
+    """The ages in its first year at which each listener played a track; rows may repeat."""
+    lookup, needed = Lookup.of(first_dates), ("isrc", "stream_date", "user_id")
+    listening = require_values(plays, *needed).select(*needed)
+    if lookup.small:
+        return join_first_year(listening, F.broadcast(lookup.rows), FIRST_YEAR)
+    dated = join_spread(checkpointed(listening.distinct()), lookup.rows, "isrc", by="user_id")
+    return keep_ages(track_age(dated), FIRST_YEAR)

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtrends.operators.joins import join_spread
 from playtrends.operators.rows import one_per_key, require_values
 
 CATALOG_IDS = ("artist_id", "resource_rollup_id")
@@ -25,7 +26,9 @@ def track_identities(track_resource: DataFrame, artist_name: DataFrame) -> DataF
     """
     titles = one_per_key(track_resource, ["isrc", *CATALOG_IDS], "formatted_title")
     names = require_values(artist_name, "default_name").select("artist_id", "default_name")
-    credits = titles.join(names.distinct(), "artist_id")
+    # One artist, such as "Various Artists", may be credited on much of the catalogue.
+    named = join_spread(titles, names.distinct(), "artist_id", by="isrc")
+    credits = require_values(named, "default_name")
     return credits.select("isrc", *CATALOG_IDS, "default_name", "formatted_title").toDF(*IDENTITY)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +43,25 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """Stored rows to join to, and whether they are ``small`` enough to broadcast."""
+
+    rows: DataFrame
+    small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame | Lookup) -> Lookup:
+        """Compute and measure ``rows``, unless that has been done."""
+        if isinstance(rows, Lookup):
+            return rows
+        stored = checkpointed(rows)
+        return cls(stored, fits_broadcast(stored))
+
+
 def join_lookup(
     facts: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Lookup,
     keys: Sequence[str],
     how: str = "inner",
     *,
@@ -56,11 +73,11 @@ def join_lookup(
     are not shuffled at all. A larger one is joined by a shuffle in which the most frequent keys are
     salted. Filter the facts beforehand, as Spark pushes no filter past a salt.
     """
-    keys, lookup = list(keys), checkpointed(lookup)
-    if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
+    keys, measured = list(keys), Lookup.of(lookup)
+    if measured.small:
+        lookup = F.broadcast(measured.rows)
     else:
-        facts, lookup = _salt_hot_keys(facts, lookup, keys)
+        facts, lookup = _salt_hot_keys(facts, measured.rows, keys)
         keys.append("_salt")
     if null_safe:
         return join_null_safe(facts, lookup, keys, how).drop("_salt")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrends.functions.places import region_key
-from playtrends.operators.joins import join_lookup
+from playtrends.operators.joins import Lookup, join_lookup
 from playtrends.operators.rows import one_per_key, require_values
 
 POSTCODE = ("user_country_code", "user_postal_code")
@@ -45,7 +45,7 @@ def postcode_places(country_subdivision: DataFrame, zip_to_dma: DataFrame) -> Da
     )
 
 
-def join_postcode_places(plays: DataFrame, places: DataFrame) -> DataFrame:
+def join_postcode_places(plays: DataFrame, places: DataFrame | Lookup) -> DataFrame:
     """Add the columns of ``postcode_places``; an unknown postcode counts once, in no region."""
     placed = join_lookup(plays, places, POSTCODE, "left")
     return placed.fillna({"region_dma_code": "", "dma_name": "", "streams": 1, "global_streams": 1})

@@ -11,13 +11,7 @@ from pyspark.sql.types import StructType
 from playtrends.functions.dates import age_key, utc_date
 from playtrends.functions.listening import classify_source, lean_back_remainder
 from playtrends.operators import partitions
-from playtrends.operators.ages import (
-    AGE,
-    first_stream_dates,
-    join_first_year,
-    join_first_year_plays,
-    track_age,
-)
+from playtrends.operators.ages import AGE, first_stream_dates, join_first_year, summarise_first_year
 from playtrends.operators.catalog import CATALOG_IDS, join_catalog_ids, join_recent_releases
 from playtrends.operators.listeners import CELL, LISTENER_COUNTS, engagement_counts, listener_reach
 from playtrends.operators.rows import require_values
@@ -108,8 +102,8 @@ def archive_listeners(
     The ``reduced`` form does not compute ``users_isrc_day``. It keeps the column, as null, so that
     both forms fit one table.
     """
-    young = join_first_year_plays(plays.withColumn("stream_source", classify_source()), first_dates)
-    rows = track_age(listener_reach(young, carry=["first_stream_date"])).withColumn(
+    classified = plays.withColumn("stream_source", classify_source())
+    rows = summarise_first_year(classified, first_dates, listener_reach).withColumn(
         "lean_back_stream_count", lean_back_remainder("stream_count", "lean_forward_stream_count")
     )
     if reduced:
@@ -133,6 +127,16 @@ def archive_by_catalog(
     return join_catalog_ids(counts, track_resource, *CATALOG_IDS).select(*CATALOG_ARCHIVE.names)
 
 
+def play_calendar(plays: DataFrame) -> DataFrame:
+    """One row for each combination of filing day, play day and reported day, with its last load.
+
+    It stands in for the plays in ``stale_partitions``, and tells under which days a play day is
+    filed, however late.
+    """
+    days = plays.groupBy("partition_date", "stream_date", utc_date("partner_report_datetime"))
+    return days.agg(*(F.max(c).alias(c) for c in ("partner_report_datetime", "load_datetime")))
+
+
 def stale_partitions(
     plays: DataFrame,
     archive: DataFrame,

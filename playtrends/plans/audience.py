@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playtrends.functions.dates import life_week
 from playtrends.functions.listening import OTHERS_PLAYLIST
 from playtrends.functions.scores import ratio
-from playtrends.operators.ages import AGE, FIRST_YEAR, join_first_year_plays
+from playtrends.operators.ages import AGE, first_year_listening
 from playtrends.operators.joins import join_lookup
 from playtrends.operators.rows import count_plays, require_values
 from playtrends.session import checkpointed
@@ -20,7 +20,7 @@ from playtrends.session import checkpointed
 
 def cumulative_listeners(plays: DataFrame, first_dates: DataFrame) -> DataFrame:
     """New, returning and cumulative listeners on each day of a track's first year."""
-    visits = _first_year_listening(plays, first_dates).select("isrc", "user_id", AGE).distinct()
+    visits = first_year_listening(plays, first_dates).select("isrc", "user_id", AGE).distinct()
     first_age = F.min(AGE).over(Window.partitionBy("isrc", "user_id"))
     daily = (
         visits.withColumn("is_new", F.col(AGE) == first_age)
@@ -40,7 +40,7 @@ def listener_retention(plays: DataFrame, first_dates: DataFrame) -> DataFrame:
     # A first year has 53 weeks, so one bit for each fits a listener's history into a single long.
     week_bit = F.expr("shiftleft(1L, int(life_week))")
     histories = (
-        _first_year_listening(plays, first_dates)
+        first_year_listening(plays, first_dates)
         .withColumn("life_week", life_week())
         .groupBy("isrc", "user_id")
         .agg(
@@ -122,7 +122,3 @@ def playlist_impact(plays: DataFrame) -> DataFrame:
         "playlist_streams",
         ratio("streams_after", "streams_before").alias("lift"),
     )
-
-
-def _first_year_listening(plays: DataFrame, first_dates: DataFrame) -> DataFrame:
-    return join_first_year_plays(require_values(plays, "user_id"), first_dates, FIRST_YEAR)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playtrends.functions.listening import classify_source
 from playtrends.functions.sketches import SKETCH_PRECISION, listener_hash, listener_sketch
-from playtrends.operators.ages import AGE, join_first_year_plays
+from playtrends.operators.ages import AGE, summarise_first_year
 from playtrends.operators.listeners import LISTENER_COUNTS, TRACK_DAY, estimated_listener_reach
 from playtrends.operators.rows import count_plays, require_values
 from playtrends.plans.lifecycle import streams_by_age
@@ -24,8 +24,8 @@ MAX_COMPARED_TRACKS = 1000
 
 def approx_archive_listeners(plays: DataFrame, first_dates: DataFrame) -> DataFrame:
     """The rows of the first-year archive with exact plays and estimated listeners."""
-    young = join_first_year_plays(plays.withColumn("stream_source", classify_source()), first_dates)
-    return estimated_listener_reach(young, carry=[AGE]).select(
+    classified = plays.withColumn("stream_source", classify_source())
+    return summarise_first_year(classified, first_dates, estimated_listener_reach).select(
         *TRACK_DAY, "user_country_code", "stream_source", AGE, "stream_count", *LISTENER_COUNTS
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playtrends.functions.dates import utc_date
 from playtrends.functions.places import has_region, has_trusted_region, region_key
 from playtrends.functions.scores import ratio
+from playtrends.operators.joins import join_spread
 from playtrends.operators.partitions import calendar
 from playtrends.operators.postcodes import POSTCODE, postcode_places
 from playtrends.operators.rows import count_plays, require_values, streams_where, union_labelled
@@ -70,7 +71,8 @@ def catalog_coverage_gaps(inputs: Inputs) -> DataFrame:
     credits = inputs.track_resource.select(
         "isrc", "artist_id", F.col("formatted_title").isNotNull().alias("titled")
     )
-    coverage = credits.distinct().join(named.distinct(), "artist_id", "left").groupBy("isrc").agg(
+    credits = join_spread(credits.distinct(), named.distinct(), "artist_id", by="isrc")
+    coverage = credits.groupBy("isrc").agg(
         F.bool_or("titled").alias("titled"),
         F.bool_or(F.col("titled") & F.col("named").isNotNull()).alias("chartable"),
     )
