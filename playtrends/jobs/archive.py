@@ -15,6 +15,7 @@ from playtrends.jobs.progress import progress_table, rebuild_in_steps
 from playtrends.operators.ages import AGE, FIRST_YEAR, MAX_ARCHIVED_AGE, keep_ages
 from playtrends.operators.joins import fits_broadcast
 from playtrends.operators.partitions import partition_values, scan_partitions
+from playtrends.operators.rows import require_values
 from playtrends.plans import archive
 from playtrends.session import checkpointed, side_by_side
 from playtrends.sources.inputs import Inputs
@@ -67,6 +68,12 @@ def refresh_days(
     by_date.replace_partitions(rows, days)
 
 
+def plays_filed_for(plays: DataFrame, calendar: DataFrame, days: Collection[date]) -> DataFrame:
+    """Only those partitions of ``plays`` in which their ``play_calendar`` has plays of ``days``."""
+    filing_days = partition_values(scan_partitions(calendar, days, "stream_date"), "partition_date")
+    return scan_partitions(plays, filing_days)
+
+
 def repartition_by_age(tables: ArchiveTables, ages: Collection[int] = FIRST_YEAR) -> None:
     """Replace the listed ages of the by-age archive, in one pass over the by-date archive."""
     tables.by_age.replace_partitions(tables.by_date.read(), ages)
@@ -102,13 +109,28 @@ def archive_daily_refresh(
     *,
     max_days: int = archive.MAX_STALE_DAYS,
     released_since: date | None = None,
+    merge_first_dates: bool = False,
 ) -> list[date]:
-    """Renew the first dates, the stale days and the layout by age; return the rebuilt days."""
-    tables.first_dates.replace(archive.first_dates(inputs, released_since))
-    stale = archive.stale_partitions(inputs.plays, tables.by_date.ensure().read(), limit=max_days)
-    days = partition_values(stale, "partner_load_date")
+    """Renew the first dates, the stale days and the layout by age; return the rebuilt days.
+
+    Stale days beyond the newest ``max_days`` are left with a warning. First dates come from the
+    history alone, unless ``merge_first_dates`` keeps stored ones that are earlier, such as those
+    that ``archive_age_repair`` found.
+    """
+    if merge_first_dates:
+        known = require_values(archive.first_dates(inputs, released_since), "isrc")
+        upsert_first_dates(tables.first_dates, known)
+    else:
+        tables.first_dates.replace(archive.first_dates(inputs, released_since))
+    calendar = checkpointed(archive.play_calendar(inputs.plays))
+    stale = _stale_days(calendar, tables.by_date.ensure().read())
+    days, left = sorted(stale[:max_days]), stale[max_days:]
     logger.info("Rebuilding %d missing or stale archive days", len(days))
-    refresh_days(inputs.plays, tables.first_dates.read(), tables.by_date, days, run_time)
+    if left:
+        message = "%d stale days up to %s are beyond the limit; run archive-catch-up for them"
+        logger.warning(message, len(left), left[0])
+    plays = plays_filed_for(inputs.plays, calendar, days)
+    refresh_days(plays, tables.first_dates.read(), tables.by_date, days, run_time)
     repartition_by_age(tables)
     return days
 
@@ -125,14 +147,13 @@ def backlog_catch_up(
     first_dates, progress = tables.first_dates.read(), tables.progress.ensure()
     recorded = progress.read().select(F.col("day").alias("stream_date"), "load_datetime")
     built = tables.by_date.ensure().read().select(*recorded.columns).union(recorded)
-    stale = archive.stale_partitions(inputs.plays, built, limit=None)
-    rebuild_in_steps(
-        partition_values(stale, "partner_load_date")[::-1],
-        lambda days: refresh_days(inputs.plays, first_dates, tables.by_date, days, run_time),
-        days_per_step,
-        progress,
-        run_time,
-    )
+    calendar = checkpointed(archive.play_calendar(inputs.plays))
+
+    def rebuild(days: Collection[date]) -> None:
+        plays = plays_filed_for(inputs.plays, calendar, days)
+        refresh_days(plays, first_dates, tables.by_date, days, run_time)
+
+    rebuild_in_steps(_stale_days(calendar, built), rebuild, days_per_step, progress, run_time)
 
 
 def upsert_first_dates(first_dates: Table, incoming: DataFrame) -> DataFrame:
@@ -166,6 +187,12 @@ def archive_age_repair(inputs: Inputs, tables: ArchiveTables, run_time: datetime
     return moved
 
 
+def _stale_days(calendar: DataFrame, built: DataFrame) -> list[date]:
+    """All missing or stale days, newest first."""
+    stale = archive.stale_partitions(calendar, built, limit=None)
+    return partition_values(stale, "partner_load_date")[::-1]
+
+
 def _swap_tracks(table: Table, tracks: DataFrame, fresh: DataFrame) -> None:
     """Exchange all stored rows of ``tracks`` for ``fresh``."""
     outdated = table.ensure().read().join(tracks, "isrc", "left_semi")

@@ -156,3 +156,19 @@ def test_age_repair_finds_rows_that_a_refresh_left_under_an_old_first_date(spark
     assert jobs.archive_daily_refresh(given, tables, noon(10)) == []
     assert jobs.archive_age_repair(given, tables, noon(10)).count() == 1
     assert bag(tables.by_age.read(), AGE) == Counter([(7,)])
+
+
+def test_days_beyond_the_limit_are_reported(spark, tables, caplog):
+    given = inputs(spark, plays=[play(on=n) for n in range(3)], track_history=HISTORY)
+    assert jobs.archive_daily_refresh(given, tables, noon(5), max_days=1) == [day(2)]
+    assert f"2 stale days up to {day(1)}" in caplog.text and "archive-catch-up" in caplog.text
+
+
+def test_merging_refresh_does_not_undo_an_age_repair(spark, tables):
+    given = inputs(spark, plays=[play(on=-2), play(on=3)], track_history=HISTORY)
+    jobs.archive_daily_refresh(given, tables, noon(5), merge_first_dates=True)
+    jobs.archive_age_repair(given, tables, noon(5))
+    later = inputs(spark, plays=[play(on=n) for n in (-2, 3, 6)], track_history=HISTORY)
+    jobs.archive_daily_refresh(later, tables, noon(8), merge_first_dates=True)
+    ages = bag(tables.by_age.read(), "first_stream_date", AGE)
+    assert ages == Counter((day(-2), age) for age in (0, 5, 8))
