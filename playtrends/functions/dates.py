@@ -19,6 +19,12 @@ def days_between(start: date, end: date) -> list[date]:
     return [start + timedelta(days=offset) for offset in range((end - start).days)]
 
 
+def shifted_days(days: Collection[date], offsets: Collection[int]) -> set[date]:
+    """Each day moved by each offset, as far as the calendar goes around placeholder dates."""
+    ordinals = {day.toordinal() + offset for day in days for offset in offsets}
+    return {date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()}
+
+
 def as_utc(moment: datetime) -> datetime:
     """``moment`` in UTC, which is also the zone assumed if it has none."""
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)

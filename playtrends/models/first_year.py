@@ -1,14 +1,13 @@
-"""Projecting a new track's first-year plays from its first weeks.
+"""Projecting a new track's first-year plays from its first days or weeks.
 
-Plays need not reach back a whole year. Every older track shows the step from some week of life to
+Plays need not reach back a whole year. Every older track shows the step from some stage of life to
 the next, and chaining those steps gives the typical curve, as in the chain-ladder method for
 claims. A new track is expected to follow that curve from its present level. The range comes from
-trying the same projection on older tracks and measuring how far they strayed.
+trying the same projection on every track's own past and measuring how far they strayed.
 """
 
 from __future__ import annotations
 
-import math
 from datetime import date
 from itertools import accumulate
 from operator import mul
@@ -17,22 +16,23 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrends.functions.dates import life_week
-from playtrends.operators.ages import FIRST_YEAR
+from playtrends.operators.ages import AGE, FIRST_YEAR
+from playtrends.operators.joins import join_lookup
 from playtrends.operators.partitions import scan_partition_range
 from playtrends.plans.lifecycle import streams_by_age
 from playtrends.session import checkpointed
 
-# A track's level is taken from this many of its weeks.
-_BASE_WEEKS = 2
-# Added to counts before their logarithm, so that a week without plays is not infinitely bad.
+# A track's level is taken from the later half of its life, but from at least this many days.
+_BASE_DAYS = 14
+# Added to counts before their logarithm, so that a stretch without plays is not infinitely bad.
 _HALF_PLAY = 0.5
+# Sums over days of the typical plays, times the log age to the power of 0, 1 and 2.
+_MOMENTS = ("typical", "log_age", "log_age_squared")
 
 
 def first_year_forecast(
     plays: DataFrame,
     first_dates: DataFrame,
-    observed_from: date,
     report_date: date,
     *,
     horizon_days: int = len(FIRST_YEAR),
@@ -40,27 +40,23 @@ def first_year_forecast(
 ) -> DataFrame:
     """Project the plays of each new track's first ``horizon_days``, with a low and a high bound.
 
-    ``plays`` must be complete from ``observed_from`` to ``report_date``; later ones are ignored.
-    New tracks are those that started in that time and have two full weeks behind them. The bounds
-    aim to hold the outcome of a share ``coverage`` of them, and grow less certain the further the
-    horizon lies beyond the observed time.
+    New tracks are all that are younger than the horizon and have been played, if only for a day.
+    All plays up to ``report_date`` are used. A day under which none is filed counts as unobserved
+    rather than silent, and is projected like the future. The bounds aim to hold the outcome for a
+    share ``coverage`` of the tracks, and are wider the less of a track's life has been seen.
     """
-    weeks = checkpointed(_observed_weeks(plays, first_dates, observed_from, report_date))
-    curve = typical_curve(weeks)
-    weeks = weeks.withColumn("typical", F.lit(curve)[F.col("life_week")])
-    low, high = _error_bounds(weeks, coverage)
-
-    new = weeks.where(F.col("first_stream_date") >= observed_from)
-    recent = F.col("life_week") > F.col("last_week") - _BASE_WEEKS
-    tracks = new.where(recent).groupBy("isrc", "first_stream_date", "streams_to_date").agg(
-        F.count("*").alias("base_weeks"), *_stretch("base", F.lit(True))
-    )
-    days = F.datediff(F.lit(report_date), "first_stream_date") + 1
-    remainder = _remainders(curve, horizon_days)
-    tracks = (
-        tracks.where((F.col("base_weeks") == _BASE_WEEKS) & (days < horizon_days))
-        .withColumn("days_observed", days.cast("long"))
-        .withColumns({f"later_{name}": F.lit(values)[days] for name, values in remainder.items()})
+    stages = checkpointed(_observed_stages(plays, first_dates, report_date))
+    curve = typical_curve(stages)
+    stages = stages.withColumns(_moments(F.col("stage"), F.col("days"), curve))
+    low, high = _error_bounds(stages, coverage)
+
+    ages = plays.sparkSession.range(horizon_days, numPartitions=1)
+    whole = ages.agg(*map(F.sum, _moments(_stage(F.col("id")), F.lit(1), curve).values())).first()
+    new = stages.where(F.datediff(F.lit(report_date), "first_stream_date") + 1 < horizon_days)
+    tracks = new.groupBy("isrc", "first_stream_date", "streams_to_date").agg(
+        F.sum("days").alias("days_observed"),
+        *_stretch("base", _in_base(F.col("last_stage"))),
+        *((total - F.sum(name)).alias(f"later_{name}") for name, total in zip(_MOMENTS, whole)),
     )
     so_far, expected = F.col("streams_to_date"), _expected()
     return tracks.select(
@@ -74,64 +70,72 @@ def first_year_forecast(
     )
 
 
-def typical_curve(weeks: DataFrame) -> list[float]:
-    """Plays in each week of life relative to the first; flat where no track shows the step."""
-    following = F.lead("streams").over(Window.partitionBy("isrc").orderBy("life_week"))
-    both = F.col("streams") + F.col("following")
+def typical_curve(stages: DataFrame) -> list[float]:
+    """Daily plays at each stage relative to the first day; flat where no track shows the step."""
+    following = Window.partitionBy("isrc").orderBy("stage").rangeBetween(1, 1)
+    pairs = stages.withColumns({f"next_{c}": F.sum(c).over(following) for c in ("streams", "days")})
+    both = F.col("streams") + F.col("next_streams")
     # Dividing by the root of its plays keeps a single hit from setting the curve for all.
-    pooled = [F.sum(F.col(name) / F.sqrt(both)) + 1 for name in ("following", "streams")]
-    pairs = weeks.withColumn("following", following).where(both > 0)
-    seen = dict(pairs.groupBy("life_week").agg(pooled[0] / pooled[1]).collect())
-    steps = (seen.get(week, 1.0) for week in range(FIRST_YEAR[-1] // 7))
+    weight = 1 / F.sqrt(both) / (F.col("days") + F.col("next_days"))
+    after, before = (
+        F.sum(weight * F.col(other_days) * F.col(streams))
+        + F.avg(weight * F.col(other_days)) * _HALF_PLAY
+        for streams, other_days in (("next_streams", "days"), ("streams", "next_days"))
+    )
+    seen = dict(pairs.where(both > 0).groupBy("stage").agg(after / before).collect())
+    steps = (seen.get(stage, 1.0) for stage in range(6 + FIRST_YEAR[-1] // 7))
     return list(accumulate(steps, mul, initial=1.0))
 
 
-def _observed_weeks(plays: DataFrame, first_dates: DataFrame, first: date, last: date) -> DataFrame:
-    """Every life week that lies wholly in the observed days, for tracks played in those days."""
+def _stage(age: Column) -> Column:
+    """Each of the first seven days of life is a stage, and after them each week."""
+    return F.least(age, 6 + F.floor(age / 7))
+
+
+def _middle_age(stage: Column) -> Column:
+    return F.greatest(stage, 7 * (stage - 6) + 3)
+
+
+def _observed_stages(plays: DataFrame, first_dates: DataFrame, last: date) -> DataFrame:
+    """Each stage of a played track with the ``days`` of it that were observed and their plays."""
     filed = scan_partition_range(plays, None, last)
-    known = scan_partition_range(filed, first, last, "stream_date")
-    weekly = (
-        streams_by_age(known, first_dates)
-        .repartition("isrc")
-        .groupBy("isrc", "first_stream_date", life_week().alias("life_week"))
-        .agg(F.sum("streams").alias("streams"))
+    observed = checkpointed(filed.select(F.col("partition_date").alias("stream_date")).distinct())
+    daily = streams_by_age(scan_partition_range(filed, None, last, "stream_date"), first_dates)
+    daily = join_lookup(daily, observed.withColumn("seen", F.lit(True)), ["stream_date"], "left")
+    track, stage = ("isrc", "first_stream_date"), _stage(F.col(AGE)).alias("stage")
+    per_stage = daily.repartition("isrc").groupBy(*track, stage).agg(
+        F.sum("streams").alias("all"), F.sum(F.when(daily.seen, daily.streams)).alias("streams")
     )
-    tracks = weekly.groupBy("isrc", "first_stream_date").agg(
-        F.sum("streams").alias("streams_to_date"),
-        F.map_from_entries(F.collect_list(F.struct("life_week", "streams"))).alias("by_week"),
+    tracks = per_stage.groupBy(*track).agg(
+        F.sum("all").alias("streams_to_date"),
+        F.map_from_entries(F.collect_list(F.struct("stage", "streams"))).alias("by_stage"),
     )
-    first_age, last_age = (F.datediff(F.lit(day), "first_stream_date") for day in (first, last))
-    span = {
-        "first_week": F.ceil(F.greatest(first_age, F.lit(0)) / 7),
-        "last_week": F.floor((F.least(last_age, F.lit(FIRST_YEAR[-1])) - 6) / 7),
-    }
-    return (
-        tracks.withColumns(span)
-        .where(F.col("first_week") <= F.col("last_week"))
-        .withColumn("life_week", F.explode(F.sequence("first_week", "last_week")))
-        .withColumn("streams", F.zeroifnull(F.try_element_at("by_week", "life_week")))
-        .drop("by_week")
+
+    aged = observed.withColumn(AGE, F.explode(F.sequence(F.lit(0), F.lit(FIRST_YEAR[-1]))))
+    started = F.date_sub("stream_date", AGE).alias("first_stream_date")
+    same_start = Window.partitionBy("first_stream_date")
+    calendar = aged.groupBy(started, stage).agg(F.count("*").alias("days")).withColumns(
+        {"first_stage": F.min("stage").over(same_start), "last_stage": F.max("stage").over(same_start)}
     )
+    stages = join_lookup(tracks, calendar, ["first_stream_date"])
+    played = F.zeroifnull(F.try_element_at("by_stage", "stage"))
+    return stages.withColumn("streams", played).drop("by_stage")
 
 
-def _stretch(name: str, member: Column) -> list[Column]:
-    """Aggregates over some of a track's weeks: real plays, typical plays and the mean log age."""
-    typical = F.when(member, F.col("typical"))
-    log_age = F.log(7 * F.col("life_week") + 4)
-    return [
-        F.sum(F.when(member, F.col("streams"))).alias(f"{name}_streams"),
-        F.sum(typical).alias(f"{name}_typical"),
-        (F.sum(typical * log_age) / F.sum(typical)).alias(f"{name}_log_age"),
-    ]
+def _moments(stage: Column, days: Column, curve: list[float]) -> dict[str, Column]:
+    typical, log_age = F.lit(curve)[stage] * days, F.log1p(_middle_age(stage))
+    return {name: typical * log_age**power for power, name in enumerate(_MOMENTS)}
+
 
+def _in_base(last: Column) -> Column:
+    """Whether a stage is among those that tell a track's level as of the stage ``last``."""
+    age, now = _middle_age(F.col("stage")), _middle_age(last)
+    return (age <= now) & ((2 * age >= now) | (now - age < _BASE_DAYS))
 
-def _remainders(curve: list[float], horizon_days: int) -> dict[str, list[float]]:
-    """Typical plays and their mean log age, from each age up to the horizon."""
-    daily = [curve[age // 7] / 7 for age in range(horizon_days)]
-    weighted = [plays * math.log1p(age) for age, plays in enumerate(daily)]
-    typical = [sum(daily[age:]) for age in range(horizon_days)]
-    log_age = [sum(weighted[age:]) / total for age, total in enumerate(typical)]
-    return {"typical": typical, "log_age": log_age}
+
+def _stretch(name: str, member: Column) -> list[Column]:
+    """The real plays and the moments of some of a track's stages."""
+    return [F.sum(F.when(member, F.col(c))).alias(f"{name}_{c}") for c in ("streams", *_MOMENTS)]
 
 
 def _expected() -> Column:
@@ -145,15 +149,22 @@ def _chance() -> Column:
 
 
 def _reach() -> Column:
-    """How far ahead the projection looks, in log age. Tracks settle down as they get older."""
-    return F.col("later_log_age") - F.col("base_log_age")
-
-
-def _error_bounds(weeks: DataFrame, coverage: float) -> list[Column]:
-    """The low and high log error to allow for, from projecting weeks that are already known."""
-    early = F.col("life_week") < F.col("first_week") + _BASE_WEEKS
-    stretches = weeks.groupBy("isrc").agg(*_stretch("base", early), *_stretch("later", ~early))
-    trials = checkpointed(stretches.where("base_streams > 0 AND later_typical > 0"))
+    """How far the projected days lie from the base, in log age, as older tracks change less."""
+    base = F.col("base_log_age") / F.col("base_typical")
+    mean, square = (F.col(f"later_{name}") / F.col("later_typical") for name in _MOMENTS[1:])
+    return F.sqrt(F.abs(square - 2 * base * mean + base**2))
+
+
+def _error_bounds(stages: DataFrame, coverage: float) -> list[Column]:
+    """The low and high log error to allow for, from projecting stages that are already known."""
+    choices = F.greatest(F.col("last_stage") - F.col("first_stage"), F.lit(1))
+    cut, stage = F.col("first_stage") + F.pmod(F.xxhash64("isrc"), choices), F.col("stage")
+    stretches = stages.groupBy("isrc").agg(
+        F.bool_or((stage <= cut) & (F.col("streams") > 0)).alias("played"),
+        *_stretch("base", _in_base(cut)),
+        *_stretch("later", stage > cut),
+    )
+    trials = checkpointed(stretches.where("played AND later_typical > 0"))
     error = F.log((F.col("later_streams") + _HALF_PLAY) / _expected())
 
     # Beyond chance, the error's variance grows in step with the reach.

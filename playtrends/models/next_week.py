@@ -1,7 +1,7 @@
 """What a track will do in the week after a report date: its plays, and its chance of a jump.
 
-Both models learn from the same question asked a few weeks earlier, where the answer is known. No
-play or history row after the report date reaches them.
+Both models learn from the same question asked in every earlier week whose answer is known. No play
+or history row after the report date reaches them.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from playtrends.functions.listening import OTHERS_PLAYLIST, is_lean_forward
 from playtrends.operators.ages import first_stream_dates
 from playtrends.operators.partitions import scan_partition_range
+from playtrends.operators.periods import by_weeks_back, observed_days, weekdays_seen
 from playtrends.operators.rows import count_plays, require_values, streams_where
 from playtrends.session import checkpointed
 
-TRAINING_WEEKS = 5
 # A breakout is a week with at least this many times the plays of the one before.
 BREAKOUT_GROWTH = 1.5
 
@@ -27,31 +27,41 @@ _EARLIER_WEEKS = 3
 _RIDGE_PENALTY = 0.003
 
 
-def track_weeks(
-    plays: DataFrame, history: DataFrame, report_date: date, training_weeks: int = TRAINING_WEEKS
-) -> DataFrame:
-    """A row for each track and week with plays, for the report date's week and those before it.
+def track_weeks(plays: DataFrame, history: DataFrame, report_date: date) -> DataFrame:
+    """A row for each track and week with plays, for the report date's week and all before it.
 
     ``features`` describe the track as of that week's end. Except where ``weeks_back`` is 0,
     ``streams_next`` is what it went on to get in the following week.
+
+    A day without any plays is unobserved. Neighbouring weeks are scaled to as many observed days as
+    the row's own, and its ``weight`` is the observed share of its week times that of the next.
     """
-    weeks = Window.partitionBy("isrc").orderBy("weeks_back")
-    around = {"streams_next": (-1, -1), "streams_lw": (1, 1), "streams_before": (2, _EARLIER_WEEKS)}
-    weekly = _weekly_activity(plays, report_date, 1 + training_weeks + _EARLIER_WEEKS).withColumns(
-        {
-            name: F.zeroifnull(F.sum("streams_tw").over(weeks.rangeBetween(*span)))
-            for name, span in around.items()
-        }
-    )
+    weekly = checkpointed(_weekly_activity(plays, report_date))
+    observed, weeks = observed_days(weekly), Window.partitionBy("isrc").orderBy("weeks_back")
+
+    def days(*offsets: int) -> Column:
+        return sum(F.zeroifnull(F.try_element_at(observed, weekly.weeks_back + n)) for n in offsets)
+
+    def streams(*offsets: int) -> Column:
+        total = F.zeroifnull(F.sum("streams_tw").over(weeks.rangeBetween(offsets[0], offsets[-1])))
+        return len(offsets) * F.coalesce(F.try_divide(total * days(0), days(*offsets)), "streams_tw")
+
+    around = {
+        "streams_next": streams(-1),
+        "streams_lw": streams(1),
+        "streams_before": streams(*range(2, _EARLIER_WEEKS + 1)),
+        "weight": days(0) * days(-1) / 7**2,
+    }
     known_history = scan_partition_range(history, None, report_date, "stream_date")
     age = F.datediff(F.lit(report_date), "first_stream_date") - 7 * F.col("weeks_back")
     rows = (
-        weekly.where(F.col("weeks_back") <= training_weeks)
+        weekly.withColumns(around)
         .join(first_stream_dates(known_history), "isrc", "left")
         .withColumn("age", F.when(age >= 0, age))
         .withColumn("features", array_to_vector(F.array(*_features())))
     )
-    return checkpointed(rows.select("isrc", "weeks_back", "streams_tw", "streams_next", "features"))
+    kept = ("isrc", "weeks_back", "streams_tw", "streams_next", "weight", "features")
+    return checkpointed(rows.select(*kept))
 
 
 def next_week_forecast(weeks: DataFrame) -> DataFrame:
@@ -63,8 +73,8 @@ def next_week_forecast(weeks: DataFrame) -> DataFrame:
     past, current = _split(weeks.withColumn("label", F.log1p("streams_next") - volume))
     predicted = F.col("streams_tw").cast("double")
     if not past.isEmpty():
-        model = LinearRegression(regParam=_RIDGE_PENALTY, solver="normal").fit(past)
-        current = model.transform(current)
+        ridge = LinearRegression(regParam=_RIDGE_PENALTY, solver="normal", weightCol="weight")
+        current = ridge.fit(past).transform(current)
         predicted = F.greatest(F.expm1(volume + F.col("prediction")), F.lit(0.0))
     return current.select("isrc", "streams_tw", predicted.alias("predicted_streams"))
 
@@ -82,7 +92,7 @@ def breakout_classifier(weeks: DataFrame, min_streams: int = 5) -> DataFrame:
     if 0 < breakouts < examples:
         # With so few features, Newton steps need a tenth of the passes that gradient steps do.
         logistic = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE_PENALTY, tol=1e-3)
-        current = logistic.fit(past).transform(current)
+        current = logistic.setWeightCol("weight").fit(past).transform(current)
         probability = F.col("prediction")
     return current.select("isrc", "streams_tw", probability.alias("probability"))
 
@@ -101,15 +111,12 @@ def with_actual_streams(predictions: DataFrame, plays: DataFrame, report_date: d
 
 
 def _split(weeks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return weeks.where(F.col("weeks_back") > 0), weeks.where(F.col("weeks_back") == 0)
+    return weeks.where(F.col("weight") > 0), weeks.where(F.col("weeks_back") == 0)
 
 
-def _weekly_activity(plays: DataFrame, report_date: date, weeks: int) -> DataFrame:
-    first = report_date - timedelta(days=7 * weeks - 1)
-    days_back = F.datediff(F.lit(report_date), "partition_date")
-    recent = scan_partition_range(require_values(plays, "isrc"), first, report_date).withColumns(
-        {"weeks_back": F.floor(days_back / 7), "streams": F.lit(1)}
-    )
+def _weekly_activity(plays: DataFrame, report_date: date) -> DataFrame:
+    known = by_weeks_back(require_values(plays, "isrc"), report_date).withColumn("streams", F.lit(1))
+    days_back = F.col("days_back")
     parts = {
         "last_day": days_back % 7 == 0,
         "last_3_days": days_back % 7 < 3,
@@ -117,9 +124,10 @@ def _weekly_activity(plays: DataFrame, report_date: date, weeks: int) -> DataFra
         "collection": F.col("stream_source") == "collection",
         "chosen": is_lean_forward(),
     }
-    return recent.groupBy("isrc", "weeks_back").agg(
+    return known.groupBy("isrc", "weeks_back").agg(
         F.count("*").alias("streams_tw"),
         F.approx_count_distinct("user_id", 0.1).alias("listeners"),
+        weekdays_seen(),
         *streams_where(parts),
     )
 

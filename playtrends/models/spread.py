@@ -2,45 +2,43 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrends.functions.places import is_country_code, region_fits_country, region_key
 from playtrends.operators.joins import join_lookup
 from playtrends.operators.markets import per_place_level
-from playtrends.operators.partitions import scan_partition_range
+from playtrends.operators.periods import by_weeks_back, observed_days, weekdays_seen
 from playtrends.operators.rows import first_per_key, require_values, streams_where, sum_by
 from playtrends.session import checkpointed
 
-HISTORY_WEEKS = 8
-
 # A country has '' as its region here, which keeps the key free of nulls.
 _PLACE = ("place_level", "country_code", "region_dma_code")
+_SITUATION = ("place_level", "situation")
 # A track weighs as much as this many plays at most, so that hits do not decide a place's lead.
 _PLAYS_PER_TRACK = 20.0
+# One track's lead counts as no more days than this, so that a stray play years ago is no outlier.
+_LONGEST_LEAD = 28.0
 # Evidence, in plays, that a place needs before half of its measured lead is believed.
 _PRIOR_PLAYS = 50.0
-# Evidence, in arrivals, before a home country's own record outweighs that of all tracks.
-_PRIOR_ARRIVALS = 5.0
+# Evidence, in arrivals, before a situation's own record outweighs that of the wider situation.
+_PRIOR_ARRIVALS = 10.0
 
 
-def place_weeks(plays: DataFrame, report_date: date, weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """Plays per track, place and week up to ``report_date``, with the sum of their ages in days.
+def place_weeks(plays: DataFrame, report_date: date) -> DataFrame:
+    """All plays up to ``report_date`` per track, place and week, with the sum of their ages in days.
 
     Garbled codes would pass for small markets. A play with such a country has no place, and one
     with such a region counts only for its country.
     """
-    first = report_date - timedelta(days=7 * weeks - 1)
-    recent = scan_partition_range(require_values(plays, "isrc"), first, report_date)
-    days_back = F.datediff(F.lit(report_date), "partition_date")
-    counts = recent.groupBy(
+    counts = by_weeks_back(require_values(plays, "isrc"), report_date).groupBy(
         "isrc",
         F.col("user_country_code").alias("country_code"),
         region_key("user_dma_number", "user_region_code").alias("region_dma_code"),
-        F.floor(days_back / 7).alias("weeks_back"),
-    ).agg(F.count("*").alias("streams"), F.sum(days_back).alias("days_back"))
+        "weeks_back",
+    ).agg(F.count("*").alias("streams"), F.sum("days_back").alias("days_back"), weekdays_seen())
     region = F.when(region_fits_country(), F.col("region_dma_code"))
     return counts.where(is_country_code("country_code")).withColumn("region_dma_code", region)
 
@@ -52,7 +50,7 @@ def market_lead_times(weekly: DataFrame) -> DataFrame:
     every track first by their size alone, from looking like leaders. A ``lead_days`` within about
     twice its standard error, ``lead_error``, is no more than chance.
     """
-    leads = _lead_times(_places_reached(weekly))
+    leads = _lead_times(_places_reached(_per_level(weekly)))
     return leads.withColumn("region_dma_code", F.nullif("region_dma_code", F.lit("")))
 
 
@@ -61,47 +59,53 @@ def leading_markets(
 ) -> DataFrame:
     """For each rising track, the ``top_n`` new countries and regions it most likely reaches next.
 
-    A place is new if it has not played the track in the weeks given. Arrivals are taken to come at
-    a steady rate per play, which depends on the place and on the track's ``home_country``, where
-    it is played most. ``arrival_probability`` is for the coming week, and the lead is the
-    place's own from ``market_lead_times``.
+    A place is new if it has never played the track. Arrivals are taken to come at a steady rate per
+    play, which depends on the place and on the track's *stronghold*, where it is played most that
+    week. The rate is learned for ever narrower situations, each leaning on the one before: any
+    stronghold, one that is as early or late a market, one in that country, and that very place.
+    ``arrival_probability`` is for the coming week, and the lead is the new place's own.
     """
     weekly = checkpointed(weekly)
-    tracks, reached = checkpointed(_track_profiles(weekly)), checkpointed(_places_reached(weekly))
-    rates = _arrival_rates(tracks, reached).join(_lead_times(reached), list(_PLACE), "left")
-
-    likeliest_first = Window.partitionBy("home_country", "place_level").orderBy(
-        F.desc("rate"), *_PLACE
-    )
-    ranked = rates.withColumn("position", F.row_number().over(likeliest_first))
-
-    this_week, last_week = F.col("streams_tw"), F.col("streams_lw")
-    rising = tracks.where((this_week >= min_streams) & (this_week >= min_growth * last_week))
-    # A track that is in n places has its best new ones among the n + top_n best of all.
-    positions = F.explode(F.sequence(F.lit(1), (F.col("count") + top_n).cast("int")))
-    slots = rising.join(reached.groupBy("isrc").count(), "isrc").withColumn("position", positions)
-    options = join_lookup(slots, ranked, ["home_country", "position"])
-    new = options.join(reached, ["isrc", *_PLACE], "left_anti")
-    best = first_per_key(new, ["isrc", "place_level"], ["position"], top_n, "next_rank")
-    return best.select(
+    placed = checkpointed(_per_level(weekly))
+    reached = checkpointed(_places_reached(placed))
+    leads = checkpointed(_lead_times(reached))
+    weeks = checkpointed(_strongholds(placed, leads))
+    records = checkpointed(_arrival_records(weeks, reached, observed_days(weekly)))
+
+    week, this_week = F.col("weeks_back"), F.col("streams_tw")
+    last_two = streams_where({"streams_tw": week == 0, "streams_lw": week == 1})
+    tracks = weekly.where(week < 2).groupBy("isrc").agg(*last_two)
+    rising = tracks.where(this_week >= F.greatest(F.lit(min_streams), min_growth * tracks.streams_lw))
+    current = checkpointed(weeks.where(week == 0).join(rising, "isrc"))
+
+    options = _likely_places(current, reached, records, top_n)
+    rated = _with_rates(options.join(current, ["isrc", "place_level"]), records)
+    order = [F.desc("rate"), *_PLACE]
+    best = first_per_key(rated, ["isrc", "place_level"], order, top_n, "next_rank")
+    return join_lookup(best, leads, _PLACE, "left").select(
         "isrc",
-        "home_country",
         "streams_tw",
         "streams_lw",
         "place_level",
+        "stronghold",
         "next_rank",
         "country_code",
         F.nullif("region_dma_code", F.lit("")).alias("region_dma_code"),
-        (-F.expm1(-F.col("rate") * this_week)).alias("arrival_probability"),
+        (-F.expm1(-F.col("rate") * F.col("streams"))).alias("arrival_probability"),
         "lead_days",
         "lead_error",
     )
 
 
-def _places_reached(weekly: DataFrame) -> DataFrame:
-    """Each track's totals in each country and region, and how many weeks back it ``arrived``."""
+def _per_level(weekly: DataFrame) -> DataFrame:
+    """Each track's weekly totals in each country and in each region."""
     places = per_place_level(weekly.repartition("isrc")).fillna("", ["region_dma_code"])
-    return places.groupBy("isrc", *_PLACE).agg(
+    return sum_by(places, ["isrc", *_PLACE, "weeks_back"], ["streams", "days_back"])
+
+
+def _places_reached(placed: DataFrame) -> DataFrame:
+    """Each track's totals in each place, and how many weeks back it ``arrived``."""
+    return placed.groupBy("isrc", *_PLACE).agg(
         F.sum("streams").alias("streams"),
         F.sum("days_back").alias("days_back"),
         F.max("weeks_back").alias("arrived"),
@@ -119,6 +123,7 @@ def _lead_times(reached: DataFrame) -> DataFrame:
         }
     ).where(elsewhere > 0)
     lead = days_here / here - days_elsewhere / elsewhere
+    lead = F.greatest(F.least(lead, F.lit(_LONGEST_LEAD)), F.lit(-_LONGEST_LEAD))
     weight = 1 / (1 / here + 1 / elsewhere + 1 / _PLAYS_PER_TRACK)
     evidence = F.sum(weight) + _PRIOR_PLAYS
     return compared.groupBy(*_PLACE).agg(
@@ -128,45 +133,72 @@ def _lead_times(reached: DataFrame) -> DataFrame:
     )
 
 
-def _track_profiles(weekly: DataFrame) -> DataFrame:
-    """Each track's home country and its plays in each week."""
-    by_track = weekly.repartition("isrc")
-    countries = sum_by(by_track, ["isrc", "country_code", "weeks_back"], ["streams"])
-    in_country = F.sum("streams").over(Window.partitionBy("isrc", "country_code"))
-    by_plays = Window.partitionBy("isrc").orderBy(F.desc("in_country"), "country_code")
-    per_week = (
-        countries.withColumn("in_country", in_country)
-        .withColumn("home_country", F.first("country_code").over(by_plays))
-        .groupBy("isrc", "home_country", "weeks_back")
-        .agg(F.sum("streams").alias("streams"))
-    )
-    week = F.col("weeks_back")
-    return per_week.groupBy("isrc", "home_country").agg(
-        *streams_where({"streams_tw": week == 0, "streams_lw": week == 1, "exposure": week > 0}),
-        F.collect_list(F.struct(week, "streams")).alias("weeks"),
+def _strongholds(placed: DataFrame, leads: DataFrame) -> DataFrame:
+    """Per track, level and week: its plays, its ``stronghold`` and the ``situations`` that means."""
+    strongest = F.min(F.struct(-F.col("streams"), *_PLACE[1:])).alias("strongest")
+    by_week = placed.groupBy("isrc", "place_level", "weeks_back")
+    weeks = by_week.agg(F.sum("streams").alias("streams"), strongest).select("*", "strongest.*")
+    lead, margin = F.col("lead_days"), 2 * F.col("lead_error")
+    timing = F.when(lead > margin, "early").when(lead < -margin, "late").otherwise("ordinary")
+    region = F.nullif("region_dma_code", F.lit(""))
+    traits = [timing, F.col("country_code"), region]
+    situations = F.array_distinct(F.array(*(F.concat_ws(" ", *traits[:n]) for n in range(4))))
+    return join_lookup(weeks, leads, _PLACE, "left").select(
+        "isrc",
+        "place_level",
+        "weeks_back",
+        "streams",
+        F.coalesce(region, "country_code").alias("stronghold"),
+        situations.alias("situations"),
     )
 
 
-def _arrival_rates(tracks: DataFrame, reached: DataFrame) -> DataFrame:
-    """Arrivals in a place per play that a home country's tracks had, the week before, without it.
+def _arrival_records(weeks: DataFrame, reached: DataFrame, observed: Column) -> DataFrame:
+    """Per situation and place: ``arrivals``, and the ``plays`` without the place that led to them.
 
     Those plays are counted as all plays less the ones ``spent`` after arriving, so that no row is
-    needed for the many pairs of a track and a place that never meet.
+    needed for the many pairs of a track and a place that never meet. A week's plays count only as
+    far as the week after them was observed.
     """
-    since_arrival = F.filter("weeks", lambda week: week["weeks_back"].between(1, F.col("arrived")))
-    spent = F.aggregate(since_arrival["streams"], F.lit(0).cast("long"), lambda a, b: a + b)
-    followed_plays = F.array_contains("weeks.weeks_back", F.col("arrived") + 1)
-    pairs = reached.join(tracks, "isrc").groupBy("home_country", *_PLACE).agg(
-        F.count_if(followed_plays).alias("arrivals"), F.sum(spent).alias("spent")
-    )
-    homes = tracks.groupBy("home_country").agg(F.sum("exposure").alias("exposure"))
-    all_exposure = tracks.select(F.sum("exposure")).scalar()
-    place = Window.partitionBy(*_PLACE)
-    general = (F.sum("arrivals").over(place) + 1) / (all_exposure - F.sum("spent").over(place) + 1)
-    expected = F.col("general") * (F.col("exposure") - F.col("spent"))
-    affinity = (F.col("arrivals") + _PRIOR_ARRIVALS) / (expected + _PRIOR_ARRIVALS)
-    return (
-        pairs.withColumn("general", general)
-        .join(homes, "home_country")
-        .select("home_country", *_PLACE, (F.col("general") * affinity).alias("rate"))
+    week, situation = F.col("weeks_back"), F.explode("situations").alias("situation")
+    following = F.zeroifnull(F.try_element_at(observed, week - 1))
+    past = weeks.where(week > 0).withColumn("plays", F.col("streams") * following / 7)
+    totals = sum_by(past.select("*", situation), _SITUATION, ["plays"])
+
+    visits = reached.select("isrc", *_PLACE, "arrived").join(past, ["isrc", "place_level"])
+    before = week == F.col("arrived") + 1
+    pairs = visits.where(week <= F.col("arrived") + 1).groupBy("situations", *_PLACE).agg(
+        F.count_if(before).alias("arrivals"),
+        F.sum(F.when(before, 0.0).otherwise(F.col("plays"))).alias("spent"),
     )
+    records = sum_by(pairs.select("*", situation), ["situation", *_PLACE], ["arrivals", "spent"])
+    return join_lookup(records, totals, _SITUATION).withColumn("plays", F.expr("plays - spent"))
+
+
+def _likely_places(
+    current: DataFrame, reached: DataFrame, records: DataFrame, top_n: int
+) -> DataFrame:
+    """For each track, the new places with the best record in any of its situations."""
+    success = F.col("arrivals") / (F.col("plays") + _PRIOR_PLAYS)
+    best_first = Window.partitionBy(*_SITUATION).orderBy(success.desc(), *_PLACE)
+    ranked = records.withColumn("position", F.row_number().over(best_first))
+    # A track that is in n places has its best new ones among the n + top_n best of all.
+    positions = F.explode(F.sequence(F.lit(1), (F.col("count") + top_n).cast("int")))
+    sized = current.join(reached.groupBy("isrc", "place_level").count(), ["isrc", "place_level"])
+    slots = sized.withColumn("situation", F.explode("situations")).withColumn("position", positions)
+    options = join_lookup(slots, ranked, [*_SITUATION, "position"]).select("isrc", *_PLACE)
+    return options.distinct().join(reached, ["isrc", *_PLACE], "left_anti")
+
+
+def _with_rates(options: DataFrame, records: DataFrame) -> DataFrame:
+    """Add the ``rate`` of arrivals per play, narrowing down from the widest situation."""
+    each = options.select("*", F.posexplode("situations").alias("depth", "situation"))
+    known = join_lookup(each, records, ["situation", *_PLACE])
+    evidence = F.sort_array(F.collect_list(F.struct("depth", "arrivals", "plays")))
+
+    def narrow(rate: Column, record: Column) -> Column:
+        leaning = (record["arrivals"] + _PRIOR_ARRIVALS) / (record["plays"] + _PRIOR_ARRIVALS / rate)
+        return F.coalesce(leaning, (record["arrivals"] + 0.5) / (record["plays"] + _PRIOR_PLAYS))
+
+    rate = F.aggregate(evidence, F.lit(None).cast("double"), narrow)
+    return known.groupBy(*options.columns).agg(rate.alias("rate"))

@@ -9,8 +9,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtrends.functions.dates import shifted_days
 from playtrends.functions.scores import ratio
-from playtrends.operators.partitions import scan_partitions
+from playtrends.operators.partitions import scan_partition_range, scan_partitions
 
 THIS_WEEK, LAST_WEEK = "TW", "LW"
 
@@ -37,11 +38,11 @@ class Periods:
 
     def days(self, report_dates: Collection[date]) -> set[date]:
         """The days whose plays ``report_dates`` need."""
-        return {day - timedelta(days=offset) for day in report_dates for offset in self.offsets}
+        return shifted_days(report_dates, [-offset for offset in self.offsets])
 
     def report_dates(self, days: Collection[date]) -> set[date]:
         """The report dates that plays of ``days`` feed."""
-        return {day + timedelta(days=offset) for day in days for offset in self.offsets}
+        return shifted_days(days, self.offsets)
 
 
 WEEKS = Periods()
@@ -61,6 +62,24 @@ def in_periods(plays: DataFrame, report_date: date, periods: Periods = WEEKS) ->
     return needed.withColumn("week", label_period(F.lit(report_date), periods))
 
 
+def by_weeks_back(plays: DataFrame, report_date: date) -> DataFrame:
+    """All plays up to ``report_date``, with how many ``days_back`` and ``weeks_back`` they lie."""
+    days_back = F.datediff(F.lit(report_date), "partition_date")
+    known = scan_partition_range(plays, None, report_date)
+    return known.withColumns({"days_back": days_back, "weeks_back": F.floor(days_back / 7)})
+
+
+def weekdays_seen() -> Column:
+    """An aggregate of ``by_weeks_back`` with one bit for each day of the week that has plays."""
+    return F.expr("bit_or(shiftleft(1, days_back % 7)) AS weekdays")
+
+
+def observed_days(weekly: DataFrame) -> Column:
+    """A map from ``weeks_back`` to the number of days on which anything at all was played."""
+    seen = weekly.groupBy("weeks_back").agg(F.bit_count(F.bit_or("weekdays"))).collect()
+    return F.create_map(*(F.lit(value) for week in seen for value in week)).cast("map<long, int>")
+
+
 def trailing_week_spans(
     daily: DataFrame, keys: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:

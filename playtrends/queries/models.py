@@ -67,16 +67,19 @@ def release_curve_clusters(
 
 
 def first_year_forecast(
-    spark: SparkSession,
-    folder: str,
-    *,
-    observed_from: date = FIRST_OBSERVED_DAY,
-    observed_to: date = LAST_OBSERVED_DAY,
+    spark: SparkSession, folder: str, *, day: date = LAST_OBSERVED_DAY
 ) -> DataFrame:
     """Each new track's projected first-year plays, with an 80% range."""
     inputs = Inputs(spark, folder)
-    dates = first_dates(inputs)
-    return first_year.first_year_forecast(inputs.plays, dates, observed_from, observed_to)
+    return first_year.first_year_forecast(inputs.plays, first_dates(inputs), day)
+
+
+def panel_first_year_forecast(
+    spark: SparkSession, folder: str, *, day: date = LAST_OBSERVED_DAY
+) -> DataFrame:
+    """The same for the listener panel, whose years of history show whole first years."""
+    inputs = Inputs(spark, folder)
+    return first_year.first_year_forecast(_panel(inputs), first_dates(inputs), day)
 
 
 def leading_markets(spark: SparkSession, folder: str, *, day: date = REPORT_DATE) -> DataFrame:
@@ -89,6 +92,16 @@ def market_lead_times(spark: SparkSession, folder: str, *, day: date = REPORT_DA
     return spread.market_lead_times(spread.place_weeks(Inputs(spark, folder).plays, day))
 
 
+def panel_leading_markets(spark: SparkSession, folder: str, *, day: date = REPORT_DATE) -> DataFrame:
+    """``leading_markets`` for the listener panel, which follows every track from its release."""
+    return spread.leading_markets(spread.place_weeks(_panel(Inputs(spark, folder)), day))
+
+
+def _panel(inputs: Inputs) -> DataFrame:
+    """The panel's plays, which are all filed under the day they happened."""
+    return inputs.release_plays.withColumn("partition_date", inputs.release_plays["stream_date"])
+
+
 def _launch_curves(inputs: Inputs, observed_from: date, observed_to: date) -> DataFrame:
     """The releases whose first four weeks lie wholly within the observed days."""
     last_start = observed_to - timedelta(days=launches.LAUNCH[-1])

@@ -36,6 +36,7 @@ class Inputs:
 
     plays = _input_table("plays", schemas.PLAYS)
     plays_postal = _input_table("plays_postal", schemas.PLAYS_POSTAL)
+    release_plays = _input_table("release_plays", schemas.RELEASE_PLAYS)
     track_history = _input_table("track_history", schemas.TRACK_HISTORY)
     product = _input_table("product", schemas.PRODUCT)
     track_resource = _input_table("track_resource", schemas.TRACK_RESOURCE)

@@ -58,6 +58,14 @@ PLAYS_POSTAL = columns(
     user_postal_code=STRING,
     stream_source=STRING,
 )
+RELEASE_PLAYS = columns(
+    stream_date=DATE,
+    isrc=STRING,
+    user_country_code=STRING,
+    user_dma_number=STRING,
+    user_region_code=STRING,
+    stream_source=STRING,
+)
 TRACK_HISTORY = columns(isrc=STRING, stream_date=DATE)
 PRODUCT = columns(isrc=STRING, earliest_resource_release_date=DATE)
 TRACK_RESOURCE = columns(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pytest
@@ -13,8 +13,8 @@ from playtrends.models import first_year, launches, next_week, spread
 from playtrends.models.engagement import EngagementModel
 from playtrends.plans.archive import first_dates
 from playtrends.queries import models
-from playtrends.queries.archive_sql import aged_plays
-from playtrends.queries.defaults import FIRST_OBSERVED_DAY, REPORT_DATE
+from playtrends.queries.archive_sql import FIRST_STREAM_DATES, aged_plays
+from playtrends.queries.defaults import REPORT_DATE
 from playtrends.sources.inputs import Inputs
 from tests.builders import DAY, day, frame, inputs, play
 from tests.compare import assert_same_rows, bag, run_plain_sql
@@ -28,10 +28,18 @@ LAUNCH_CURVES = f"""
         GROUP BY ALL HAVING count(*) >= 20
     ) ORDER BY isrc
 """
+TWO_WEEKS = """
+    SELECT isrc, count(*) FILTER (partition_date <= DATE '2017-12-14') AS streams_tw,
+           count(*) - streams_tw AS actual_streams
+    FROM plays WHERE isrc IS NOT NULL AND partition_date BETWEEN '2017-12-08' AND '2017-12-21'
+    GROUP BY isrc HAVING streams_tw > 0
+"""
 
 
 def test_forecast_beats_repeating_this_week(spark, sample):
-    rows = models.next_week_forecast(spark, sample("sf0.01")).toPandas()
+    found = models.next_week_forecast(spark, sample("sf0.01")).toArrow()
+    assert_same_rows(found.drop("predicted_streams"), run_plain_sql(sample("sf0.01"), TWO_WEEKS))
+    rows = found.to_pandas()
 
     def error(forecast):
         return math.sqrt(((np.log1p(forecast) - np.log1p(rows.actual_streams)) ** 2).mean())
@@ -42,7 +50,13 @@ def test_forecast_beats_repeating_this_week(spark, sample):
 
 
 def test_breakouts_get_higher_probabilities(spark, sample):
-    rows = models.breakout_classifier(spark, sample("sf0.1")).toPandas()
+    found = models.breakout_classifier(spark, sample("sf0.1")).toArrow()
+    outcomes = f"""
+        SELECT isrc, streams_tw, 2 * actual_streams >= 3 * streams_tw AS broke_out
+        FROM ({TWO_WEEKS}) WHERE streams_tw >= 5
+    """
+    assert_same_rows(found.drop("probability"), run_plain_sql(sample("sf0.1"), outcomes))
+    rows = found.to_pandas()
     jumped, others = (rows.probability[rows.broke_out == flag].to_numpy() for flag in (True, False))
     assert min(len(jumped), len(others)) >= 100
     assert rows.probability.between(0, 1).all() and rows.streams_tw.min() == 5
@@ -64,6 +78,15 @@ def test_first_week_of_data_gives_neutral_predictions(spark):
     assert next_week.breakout_classifier(weeks).collect() == [("T1", 6, 0.5)]
 
 
+def test_weeks_long_ago_are_learned_from_unless_their_outcome_is_unobserved(spark):
+    past = [play("old", on=-140)] * 3 + [play("old", on=-133)] * 7 + [play("lone", on=-70)] * 50
+    given = inputs(spark, plays=past + [play("T1")] * 3, track_history=[])
+    (row,) = next_week.next_week_forecast(
+        next_week.track_weeks(given.plays, given.track_history, DAY)
+    ).collect()
+    assert row.predicted_streams == pytest.approx(7)
+
+
 def test_listener_leanings_improve_on_source_rates(spark, sample):
     rates = """
         SELECT stream_source,
@@ -128,11 +151,12 @@ def test_there_are_no_more_clusters_than_shapes(spark, shapes):
 def test_projection_beats_a_straight_line_and_its_range_holds(spark, sample):
     given, cutoff = Inputs(spark, sample("sf0.1")), date(2017, 11, 9)
     projected = first_year.first_year_forecast(
-        given.plays, first_dates(given), FIRST_OBSERVED_DAY, cutoff, horizon_days=56
+        given.plays, first_dates(given), cutoff, horizon_days=56
     )
     outcomes = f"""
         SELECT isrc, count(*) AS actual FROM ({aged_plays()})
-        WHERE day_since_first_stream BETWEEN 0 AND 55 GROUP BY ALL
+        WHERE day_since_first_stream BETWEEN 0 AND 55 AND first_stream_date >= DATE '2017-10-13'
+        GROUP BY ALL
     """
     rows = projected.toPandas().merge(run_plain_sql(sample("sf0.1"), outcomes).to_pandas())
 
@@ -145,18 +169,49 @@ def test_projection_beats_a_straight_line_and_its_range_holds(spark, sample):
     assert 0.7 <= rows.actual.between(rows.projected_low, rows.projected_high).mean() <= 0.95
 
 
-def test_new_track_is_projected_along_the_curve_of_older_ones(spark):
-    def halving(isrc, start, weeks):
-        return [play(isrc, on=start + 7 * w) for w in range(weeks) for _ in range(1600 >> w)]
+def test_range_holds_over_a_whole_year(spark, sample):
+    projected = models.panel_first_year_forecast(spark, sample("sf0.1"), day=date(2016, 12, 1))
+    outcomes = f"""
+        SELECT isrc, count(*) AS actual FROM release_plays JOIN ({FIRST_STREAM_DATES}) USING (isrc)
+        WHERE stream_date - first_stream_date BETWEEN 0 AND 364 GROUP BY ALL
+    """
+    rows = projected.toPandas().merge(run_plain_sql(sample("sf0.1"), outcomes).to_pandas())
+    line = rows.streams_to_date * 365 / rows.days_observed
+    errors = [np.abs(np.log(guess / rows.actual)).mean() for guess in (rows.projected_streams, line)]
+    assert len(rows) > 500 and errors[0] < 0.6 * errors[1]
+    assert 0.7 <= rows.actual.between(rows.projected_low, rows.projected_high).mean() <= 0.95
+    width, young = rows.projected_high / rows.projected_low, rows.days_observed < 14
+    assert width[young].median() > 2 * width[~young].median() and width.median() < 2
 
-    history = [("old", day(-35)), ("new", day(-14)), ("too new", day(-7)), ("undated", None)]
-    plays = halving("old", -35, 5) + halving("new", -14, 2) + halving("too new", -7, 1)
+
+def test_every_played_track_in_its_first_year_is_projected(spark, sample):
+    played = f"""
+        SELECT isrc, count(*) AS streams_to_date FROM ({aged_plays()})
+        WHERE day_since_first_stream >= 0 AND greatest(stream_date, partition_date) <= '2017-12-21'
+          AND DATE '2017-12-21' - first_stream_date < 364
+        GROUP BY ALL
+    """
+    found = models.first_year_forecast(spark, sample("sf0.01")).toArrow()
+    expected = run_plain_sql(sample("sf0.01"), played)
+    assert_same_rows(found.select(expected.column_names), expected)
+    rows = found.to_pandas()
+    assert rows.projected_streams.between(rows.projected_low, rows.projected_high).all()
+
+
+def test_new_tracks_follow_the_curve_of_older_ones_across_a_missing_day(spark):
+    def halving(isrc, start, days):
+        ages = (age for age in range(days) if start + age != -3)
+        return [play(isrc, on=start + age) for age in ages for _ in range(320 >> age // 7)]
+
+    history = [("old", day(-175)), ("new", day(-14)), ("newest", day(-5)), ("undated", None)]
+    plays = halving("old", -175, 35) + halving("new", -14, 14) + halving("newest", -5, 5)
     given = inputs(spark, plays=[*plays, play("undated"), play(None)], track_history=history)
-    (row,) = first_year.first_year_forecast(
-        given.plays, first_dates(given), day(-35), day(-1), horizon_days=35
-    ).collect()
-    assert (row.isrc, row.days_observed, row.streams_to_date) == ("new", 14, 2400)
-    assert row.projected_streams == pytest.approx(2400 + 400 + 200 + 100, rel=0.05)
+    rows = first_year.first_year_forecast(given.plays, first_dates(given), day(-1)).collect()
+    seen = {row.isrc: (row.days_observed, row.streams_to_date) for row in rows}
+    assert seen == {"old": (48, 4340), "new": (13, 3200), "newest": (4, 1280)}
+    for row in rows:
+        if row.isrc != "old":
+            assert row.projected_streams == pytest.approx(4340 + 330 * 20, rel=0.1)
 
 
 def test_small_early_market_leads_a_large_late_one(spark):
@@ -171,11 +226,50 @@ def test_small_early_market_leads_a_large_late_one(spark):
     assert 7 < days["IS"] < 10 and days == {"IS": days["IS"], "US": pytest.approx(-days["IS"])}
 
 
+@pytest.fixture(scope="module")
+def planted_spread(spark):
+    """Tracks that pass through one of two chains of small places before the large ones."""
+    chains = [["IS", "NO", "SE", "GB", "US"], ["NZ", "AU", "IE", "GB", "US"]]
+    rows, coming = [], {}
+    for number in range(120):
+        isrc, chain, start = f"T{number}", chains[number % 2], -(number // 2 % 12)
+        for week, country in enumerate(chain[: 1 - start]):
+            place = {"user_country_code": country}
+            if country != "US":
+                place |= {"user_dma_number": "", "user_region_code": f"{country}-1"}
+            rows += [play(isrc, on=7 * (start + week), **place)] * (6 << week)
+        coming[isrc] = chain[min(1 - start, 4)]
+    rows += [play("T0", on=-140, user_country_code="NO", user_dma_number="", user_region_code="NO-1")]
+    weekly = spread.place_weeks(inputs(spark, plays=rows).plays, DAY)
+    return spread.leading_markets(weekly, top_n=1).toPandas(), coming
+
+
+@pytest.mark.parametrize("level", ["country", "region"])
+def test_planted_leaders_beat_the_largest_market_not_yet_reached(planted_spread, level):
+    rows, coming = planted_spread
+    rows = rows[(rows.place_level == level) & (rows.isrc != "T0")]
+    rows = rows[rows.stronghold.str[:2].isin(["IS", "NO", "SE", "NZ", "AU", "IE", "GB"])]
+    actual = rows.isrc.map(coming)
+    assert len(rows) == 39
+    assert (rows.country_code == actual).mean() == 1 > 0.3 > (actual == "US").mean()
+
+
+def test_place_that_played_a_track_twenty_weeks_ago_is_not_new(planted_spread):
+    rows, _ = planted_spread
+    assert set(rows[rows.isrc == "T24"].country_code) == {"NO"}
+    assert len(others := rows[rows.isrc == "T0"]) == 2 and "NO" not in set(others.country_code)
+
+
+def test_lead_times_cover_every_country_with_a_bounded_lead(spark, sample):
+    leads = models.market_lead_times(spark, sample("sf0.01")).toPandas()
+    assert (leads.place_level == "country").sum() >= 25 and (leads.lead_days.abs() < 28).all()
+    assert not leads.duplicated(["country_code", "region_dma_code"]).any()
+
+
 def test_predicted_markets_are_new_and_often_reached(spark, sample):
-    first = REPORT_DATE - timedelta(weeks=spread.HISTORY_WEEKS, days=-1)
-    arrivals = f"""
+    arrivals = """
         SELECT isrc, user_country_code AS country_code, min(partition_date) AS arrived FROM plays
-        WHERE partition_date BETWEEN DATE '{first}' AND DATE '2017-12-21' GROUP BY ALL
+        WHERE partition_date <= DATE '2017-12-21' GROUP BY ALL
     """
     seen = run_plain_sql(sample("sf0.1"), arrivals).to_pandas()
     predicted = models.leading_markets(spark, sample("sf0.1")).where("place_level = 'country'")
