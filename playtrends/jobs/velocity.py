@@ -19,6 +19,7 @@ from playtrends.operators.ranking import FULL_CHART, ChartSize
 from playtrends.plans import velocity
 from playtrends.plans.feeds import FEED_A, Feed
 from playtrends.session import side_by_side
+from playtrends.sources.folders import Folder
 from playtrends.sources.inputs import Inputs
 from playtrends.sources.tables import Table
 
@@ -30,12 +31,13 @@ DATES_PER_STEP = 28
 
 @dataclass(frozen=True)
 class VelocityTables:
-    """The three stored tables of one feed."""
+    """The three stored tables of one feed, and a folder with a marker for each stored date."""
 
     feed: Feed
     base: Table
     countries: Table
     regions: Table
+    dates: Folder
     size: ChartSize = FULL_CHART
 
     @classmethod
@@ -53,7 +55,13 @@ class VelocityTables:
             stage: Table(spark, f"{prefix}_{stage}", schema, "report_date", regroup=False)
             for stage, schema in schemas.items()
         }
-        return cls(feed=feed, size=size, **tables)
+        return cls(feed=feed, dates=Folder(spark, f"{prefix}_dates"), size=size, **tables)
+
+    def stored_dates(self) -> set[date]:
+        """The report dates that have been stored, including those that had no rows."""
+        marked = self.dates.names() if self.dates.holds("") else ()
+        charted = partition_values(self.countries.read(), "report_date")
+        return {*map(date.fromisoformat, marked), *charted}
 
     def read_stages(self) -> dict[str, DataFrame]:
         """The stored rows of each table, by stage name."""
@@ -88,6 +96,8 @@ def refresh_report_dates(
         lambda: store(velocity.trending_countries, tables.countries),
         lambda: store(velocity.trending_regions, tables.regions),
     )
+    for day in report_dates:
+        tables.dates.write_note(day.isoformat(), "")
     return empty
 
 
@@ -127,23 +137,13 @@ def velocity_backfill(
     )
 
 
-def velocity_late_repair(
-    inputs: Inputs,
-    tables: VelocityTables,
-    late_after: datetime,
-    published: Collection[date] | None = None,
-) -> list[date]:
-    """Recompute the report dates that plays loaded after ``late_after`` feed, and return them.
-
-    Only ``published`` dates are repaired, by default all from the first to the last stored one.
-    """
+def velocity_late_repair(inputs: Inputs, tables: VelocityTables, late_after: datetime) -> list[date]:
+    """Recompute the stored dates that plays loaded after ``late_after`` feed, and return them."""
     if tables.feed is not FEED_A:
         raise ValueError(f"Feed {tables.feed.name} has no load times to tell late plays by")
-    if published is None:
-        stored = partition_values(tables.countries.read(), "report_date")
-        published = [*days_between(stored[0], stored[-1]), stored[-1]] if stored else []
+    published = tables.stored_dates()
     late = loaded_after(scan_partitions(inputs.plays, WEEKS.days(published)), late_after)
-    affected = sorted(WEEKS.report_dates(partition_values(late, "partition_date")) & set(published))
+    affected = sorted(WEEKS.report_dates(partition_values(late, "partition_date")) & published)
     logger.info("Late plays reach %d of %d report dates", len(affected), len(published))
     for group in batched(affected, DATES_PER_STEP):
         refresh_report_dates(inputs, tables, group)

@@ -13,7 +13,13 @@ from playtrends.functions.listening import streams_by_source
 from playtrends.operators import periods
 from playtrends.operators.catalog import IDENTITY, join_catalog
 from playtrends.operators.markets import COUNTRY, PLACE, market_rollup
-from playtrends.operators.ranking import FULL_CHART, ChartSize, rank_chart
+from playtrends.operators.ranking import (
+    FULL_CHART,
+    ChartSize,
+    period_ranks,
+    rank_chart,
+    velocity_score,
+)
 from playtrends.operators.rows import sum_by
 from playtrends.plans.feeds import Feed
 from playtrends.sources.inputs import Inputs
@@ -135,9 +141,16 @@ def country_chart_from_counts(
     feed: Feed, inputs: Inputs, counts: DataFrame, size: ChartSize = FULL_CHART
 ) -> DataFrame:
     """``trending_countries`` from ``weekly_counts``."""
-    in_markets = _by_source(feed, market_rollup(_by_track(counts)))
-    wide = _weeks_side_by_side(feed, in_markets, ["isrc", *COUNTRY])
-    return _rank_countries(feed, _credited(wide, inputs), size)
+    return _rank_countries(feed, _country_entries(feed, inputs, counts), size)
+
+
+def country_tiers(
+    feed: Feed, inputs: Inputs, report_date: date, size: ChartSize = FULL_CHART
+) -> DataFrame:
+    """The ranks and score that ``country_chart`` gives each pair of weekly counts, before its cut."""
+    located = without_regions(feed.located_plays(inputs, periods.WEEKS.days([report_date])))
+    entries = _country_entries(feed, inputs, weekly_counts(located, report_date))
+    return velocity_score(period_ranks(entries, COUNTRY_MARKET), COUNTRY_MARKET, size.rank_cap)
 
 
 def region_chart(
@@ -170,6 +183,11 @@ def _weeks_side_by_side(feed: Feed, rows: DataFrame, keys: Sequence[str]) -> Dat
     return periods.period_pivot(rows, ["report_date", *keys], measure_names(feed.chart_sources))
 
 
+def _country_entries(feed: Feed, inputs: Inputs, counts: DataFrame) -> DataFrame:
+    in_markets = _by_source(feed, market_rollup(_by_track(counts)))
+    return _credited(_weeks_side_by_side(feed, in_markets, ["isrc", *COUNTRY]), inputs)
+
+
 def _rank_countries(feed: Feed, wide: DataFrame, size: ChartSize) -> DataFrame:
     ranked = rank_chart(wide, COUNTRY_MARKET, size)
     signed = ranked.withColumn("rank_change", F.col("rank_change") * feed.country_climb_sign)

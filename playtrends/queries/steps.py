@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playtrends.functions import listening
 from playtrends.functions.dates import utc_date
 from playtrends.jobs import incremental
-from playtrends.operators import ages, catalog, listeners, markets, partitions, periods, ranking
+from playtrends.operators import ages, catalog, listeners, markets, partitions, periods
 from playtrends.operators.postcodes import POSTCODE, join_postcode_places, postcode_places
 from playtrends.operators.rows import count_plays, sum_by
 from playtrends.plans import velocity
@@ -65,14 +65,14 @@ def join_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_pivot(spark: SparkSession, folder: str, *, day: date = REPORT_DATE) -> DataFrame:
     """This week's and last week's plays of every track in every country, and the change."""
-    return periods.period_change(_weekly_streams(Inputs(spark, folder), day), ["streams"])
+    plays = periods.in_periods(Inputs(spark, folder).plays, day).withColumn("streams", F.lit(1))
+    wide = periods.period_pivot(plays, ["user_country_code", "isrc"])
+    return periods.period_change(wide, ["streams"])
 
 
 def velocity_score(spark: SparkSession, folder: str, *, day: date = REPORT_DATE) -> DataFrame:
-    """The ranks and the score that each pair of weekly counts earns in a country, without a cut."""
-    market = ["user_country_code"]
-    tiers = ranking.period_ranks(_weekly_streams(Inputs(spark, folder), day), market)
-    return ranking.velocity_score(tiers, market, ranking.FULL_CHART.rank_cap)
+    """The ranks and score that each pair of weekly counts earns in the country chart, uncut."""
+    return velocity.country_tiers(FEED_A, Inputs(spark, folder), day)
 
 
 def track_age(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,8 +116,3 @@ def backfill_range(
 def _source_counts(feed: Feed, inputs: Inputs, day: date) -> DataFrame:
     located = feed.located_plays(inputs, periods.WEEKS.days([day]))
     return velocity.weekly_counts(located, day).drop("report_date")
-
-
-def _weekly_streams(inputs: Inputs, day: date) -> DataFrame:
-    plays = periods.in_periods(inputs.plays, day).withColumn("streams", F.lit(1))
-    return periods.period_pivot(plays, ["user_country_code", "isrc"])

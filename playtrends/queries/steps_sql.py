@@ -49,9 +49,16 @@ WEEKS_PER_COUNTRY = f"""
 
 PERIOD_PIVOT = f"SELECT *, streams_tw - streams_lw AS streams_change FROM ({WEEKS_PER_COUNTRY})"
 
+CHART_ENTRIES = f"""
+    SELECT report_date, country_code,
+           (sum(streams) FILTER (week = 'TW'))::BIGINT AS streams_tw,
+           (sum(streams) FILTER (week = 'LW'))::BIGINT AS streams_lw
+    FROM ({velocity.VELOCITY_BASE}) GROUP BY report_date, {velocity.IDENTITY}, {velocity.COUNTRY}
+"""
+
 VELOCITY_SCORE = f"""
-    SELECT * EXCLUDE (isrc), count(*) AS entries
-    FROM ({velocity.scored(WEEKS_PER_COUNTRY, "user_country_code")}) GROUP BY ALL
+    SELECT *, count(*) AS entries
+    FROM ({velocity.scored(CHART_ENTRIES, "country_code")}) GROUP BY ALL
 """
 
 TRACK_AGE = f"""

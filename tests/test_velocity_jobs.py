@@ -10,10 +10,14 @@ import pytest
 
 from playtrends.jobs import velocity as jobs
 from playtrends.jobs.progress import progress_table
+from playtrends.operators.joins import join_null_safe
 from playtrends.operators.ranking import ChartSize
 from playtrends.plans import charts, output_audits
 from playtrends.plans.feeds import FEED_A, FEED_B
 from playtrends.plans.velocity import country_chart, velocity_base
+from playtrends.queries import steps
+from playtrends.queries.defaults import REPORT_DATE
+from playtrends.sources.inputs import Inputs
 from tests.builders import DAY, Stop, data_files, day, inputs, noon, play, stop_at
 from tests.compare import assert_same_rows, bag
 
@@ -84,6 +88,21 @@ def test_late_repair_recomputes_only_the_dates_that_late_plays_feed(spark, table
     assert data_files(tables.countries, day(1)) < published
 
 
+def test_late_repair_keeps_gaps_and_fills_dates_that_were_stored_empty(spark, tables):
+    jobs.refresh_report_dates(inputs(spark, plays=[play(on=3)]), tables, [day(0), day(3), day(6)])
+    given = inputs(spark, plays=[play(on=3), play(on=0, load_datetime=noon(9))])
+    assert jobs.velocity_late_repair(given, tables, noon(8)) == [day(0), day(3), day(6)]
+    assert set(bag(tables.countries.read(), "report_date")) == {(day(0),), (day(3),), (day(6),)}
+
+
+def test_every_chart_row_finds_its_rank_and_score_among_the_tiers(spark, awkward_folder):
+    tiers = steps.velocity_score(spark, awkward_folder)
+    chart = country_chart(FEED_A, Inputs(spark, awkward_folder), REPORT_DATE)
+    key, figures = ["country_code", "streams_tw", "streams_lw"], ["rank_tw", "rank_adj_score"]
+    traced = join_null_safe(chart.select("isrc", *key), tiers.select(*key, *figures), key)
+    assert_same_rows(traced, chart.select(*traced.columns))
+
+
 def test_postcode_in_several_areas_counts_once_globally(spark):
     given = inputs(
         spark,
