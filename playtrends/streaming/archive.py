@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playtrends.jobs.archive import refresh_days
-from playtrends.operators.partitions import partition_values
 from playtrends.operators.rows import require_values
 from playtrends.sources.schemas import DATE, LONG, STRING, columns
 from playtrends.sources.tables import Table
-from playtrends.streaming.ledger import record_batch
+from playtrends.streaming.ledger import BUCKET, BUCKETS, Ledger, in_buckets
 
 TRACK_DATES = columns(isrc=STRING, first_stream_date=DATE, last_stream_date=DATE, history_rows=LONG)
 
@@ -38,20 +37,24 @@ def stream_archive_refresh(
     ``state_folder``. Each batch reads ``first_dates`` anew.
     """
     needed = require_values(plays, "isrc", "stream_date").select(*_ARCHIVED_COLUMNS)
-    received = Table.like(needed, state_folder, "stream_date", regroup=False)
+    received = Ledger(by_date.spark, state_folder, needed.schema, "stream_date")
     by_date.ensure()
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        record_batch(received, batch, batch_id)
-        touched = partition_values(batch, "stream_date")
-        whole_days = received.read_partitions(touched)
+        touched = received.record(batch, batch_id)
+        whole_days = received.read(touched)
         refresh_days(whole_days, first_dates.read(), by_date, touched, datetime.now(UTC))
 
     return needed.writeStream.foreachBatch(refresh)
 
 
-def stream_first_dates(history: DataFrame, target: Table) -> DataStreamWriter:
-    """Keep each track's first and latest play date in ``target``, a table of ``TRACK_DATES``."""
+def stream_first_dates(
+    history: DataFrame, target: Table, buckets: int = BUCKETS
+) -> DataStreamWriter:
+    """Keep each track's first and latest play date in a ``bucketed_table`` of ``TRACK_DATES``.
+
+    A batch rewrites only the buckets of its tracks. A table must keep its number of ``buckets``.
+    """
     running = require_values(history, "isrc", "stream_date").groupBy("isrc").agg(
         F.min("stream_date").alias("first_stream_date"),
         F.max("stream_date").alias("last_stream_date"),
@@ -59,14 +62,16 @@ def stream_first_dates(history: DataFrame, target: Table) -> DataStreamWriter:
     )
     target.ensure()
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        changed, touched = in_buckets(batch, "isrc", buckets)
         # Each figure only ever moves one way, so merging the same batch twice changes nothing.
         target.rewrite(
-            lambda stored: stored.unionByName(changed).groupBy("isrc").agg(
+            lambda stored: stored.unionByName(changed).groupBy(BUCKET, "isrc").agg(
                 F.min("first_stream_date").alias("first_stream_date"),
                 F.max("last_stream_date").alias("last_stream_date"),
                 F.max("history_rows").alias("history_rows"),
-            )
+            ),
+            touched,
         )
 
     return running.writeStream.outputMode("update").foreachBatch(upsert)

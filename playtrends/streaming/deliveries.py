@@ -13,6 +13,7 @@ from playtrends.operators.rows import first_per_key, require_values
 from playtrends.plans.deliveries import READY_ABOVE, in_delivery_folders
 from playtrends.sources.schemas import LONG, STRING, TIMESTAMP, columns
 from playtrends.sources.tables import Table
+from playtrends.streaming.ledger import BUCKET, BUCKETS, bucketed_table, in_buckets
 
 _FOLDERS = columns(
     folder=STRING,
@@ -36,7 +37,7 @@ class DeliveryTables:
     def under(cls, spark: SparkSession, folder: str) -> DeliveryTables:
         """The tables in their standard places below ``folder``."""
         return cls(
-            Table(spark, f"{folder}/delivery_folders", _FOLDERS),
+            bucketed_table(spark, f"{folder}/delivery_folders", _FOLDERS),
             Table(spark, f"{folder}/ready_signals", _SIGNALS, "ready_batch"),
         )
 
@@ -52,16 +53,18 @@ def stream_delivery_ready(
     """Count each folder's objects, and signal it once when there are more than ``ready_above``.
 
     Notices come in any order, so a folder keeps its ``ready_above + 1`` earliest update times. The
-    last of those is when it really became ready.
+    last of those is when it really became ready. A batch rewrites only the buckets of its folders.
     """
     needed = ready_above + 1
     tables.folders.ensure()
     tables.signals.ensure()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrivals = _summarise(batch, needed).withColumn("last_batch", F.lit(batch_id))
-        tables.folders.rewrite(lambda stored: _merge(stored, arrivals, needed))
-        tables.signals.replace_partitions(tables.folders.read().select(*_SIGNALS.names), [batch_id])
+        summary = _summarise(batch, needed).withColumn("last_batch", F.lit(batch_id))
+        arrivals, touched = in_buckets(summary, "folder", BUCKETS)
+        tables.folders.rewrite(lambda stored: _merge(stored, arrivals, needed), touched)
+        current = tables.folders.read_partitions(touched)
+        tables.signals.replace_partitions(current.select(*_SIGNALS.names), [batch_id])
 
     needed_columns = in_delivery_folders(notices).select("folder", "updated_at")
     return needed_columns.writeStream.foreachBatch(update)
@@ -78,7 +81,8 @@ def _merge(stored: DataFrame, arrivals: DataFrame, needed: int) -> DataFrame:
     """Add a batch's arrivals to the folders' state, unless an earlier attempt already did."""
     uncounted = arrivals.join(stored, ["folder", "last_batch"], "left_anti")
     times = F.sort_array(F.flatten(F.collect_list("earliest")))
-    merged = stored.unionByName(uncounted, allowMissingColumns=True).groupBy("folder").agg(
+    both = stored.unionByName(uncounted, allowMissingColumns=True)
+    merged = both.groupBy(BUCKET, "folder").agg(
         F.sum("objects").alias("objects"),
         F.slice(times, 1, needed).alias("earliest"),
         F.max("last_batch").alias("last_batch"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from playtrends.operators.joins import Lookup
 from playtrends.operators.partitions import partition_values
 from playtrends.operators.rows import union_labelled
 from playtrends.sources.tables import Table
@@ -33,6 +34,11 @@ def stream_drop_redeliveries(plays: DataFrame, target: Table) -> DataStreamWrite
 
     def store_unseen(batch: DataFrame, batch_id: int) -> None:
         stored = target.read_partitions(partition_values(batch, target.partition_by))
+        # Only stored rows that hash like one of the batch are shuffled, if the hashes are few.
+        hashes = Lookup.of(batch.select(F.xxhash64(*play).alias("hash")).distinct())
+        if hashes.small:
+            alike = F.xxhash64(*play) == F.col("hash")
+            stored = stored.join(F.broadcast(hashes.rows), alike, "left_semi")
         copies = union_labelled({"batch": batch, "stored": stored}, "side").groupBy(*play)
         distinct = copies.agg(
             F.min("load_datetime").alias("load_datetime"),
