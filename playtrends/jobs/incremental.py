@@ -26,20 +26,25 @@ class PartialLoadError(RuntimeError):
         self.days = days
 
 
-def stored_watermark(target: Table, load_column: str = "load_datetime") -> datetime:
-    """The target's latest load time in UTC, to the microsecond; the epoch if it has none."""
-    latest = partitions.high_watermark(target.ensure().read(), load_column=load_column)
+def last_load(rows: DataFrame, load_column: str = "load_datetime") -> datetime:
+    """The latest load time in UTC, to the microsecond; the epoch if there is none."""
+    latest = partitions.high_watermark(rows, load_column=load_column)
     return EPOCH + timedelta(microseconds=latest.select(F.unix_micros("last_load")).first()[0])
 
 
+def stored_watermark(target: Table, load_column: str = "load_datetime") -> datetime:
+    """The ``last_load`` of a table."""
+    return last_load(target.ensure().read(), load_column)
+
+
 def incremental_append(
     source: DataFrame,
     target: Table,
     *,
     confirmed: datetime | None = None,
     load_column: str = "load_datetime",
-) -> None:
-    """Append the source rows that were loaded after everything in the target.
+) -> datetime:
+    """Append the source rows that were loaded after the target's watermark, and return that.
 
     A load that broke off would have raised the target's watermark past rows it never wrote. To
     guard against that, pass as ``confirmed`` the ``stored_watermark`` noted after the last good
@@ -52,6 +57,7 @@ def incremental_append(
         raise PartialLoadError(target, days)
     logger.info("Appending rows loaded after %s to %s", watermark, target.path)
     target.append(partitions.loaded_after(source, watermark, load_column))
+    return watermark
 
 
 def recover_interrupted_load(
@@ -68,8 +74,7 @@ def recover_interrupted_load(
     days = partitions.partition_values(damage, day)
     logger.info("Backing off unconfirmed rows from %d partitions of %s", len(days), target.path)
     target.rewrite(lambda rows: partitions.loaded_by(rows, confirmed, load_column), days)
-    newer = partitions.loaded_after(source, confirmed, load_column)
-    incremental_append(newer, target, confirmed=confirmed, load_column=load_column)
+    target.append(partitions.loaded_after(source, confirmed, load_column))
 
     totals = target.read().groupBy(day).agg(
         F.count_if(F.col(load_column) > instant(confirmed)).alias("appended_rows"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,13 +61,21 @@ def stamp_run(rows: DataFrame, run_time: datetime) -> DataFrame:
 
 def high_watermark(
     rows: DataFrame,
-    since: date | None = None,
+    since_dates: Sequence[date | None] = (None,),
     day_column: str = "partition_date",
     load_column: str = "load_datetime",
 ) -> DataFrame:
-    """One row with the ``last_load`` of the days from ``since`` on; the epoch if there is none."""
-    recent = scan_partition_range(rows, since, day_column=day_column)
-    return recent.agg(F.coalesce(F.max(load_column), instant(EPOCH)).alias("last_load"))
+    """The ``last_load`` of the days from each ``since_date`` on, all from one scan.
+
+    ``None`` stands for all days. Where there is no load, the watermark is the epoch.
+    """
+
+    def watermark(since: date | None) -> Column:
+        counted = F.lit(True) if since is None else F.col(day_column) >= since
+        latest = F.coalesce(F.max(F.when(counted, F.col(load_column))), instant(EPOCH))
+        return F.struct(F.lit(since).cast("date").alias("since_date"), latest.alias("last_load"))
+
+    return rows.agg(F.array(*map(watermark, since_dates)).alias("marks")).select(F.inline("marks"))
 
 
 def partial_load_check(

@@ -21,6 +21,7 @@ class Feed:
 
     Attributes:
         name: Label in audit results.
+        table: The input table with the feed's plays.
         located_plays: The feed's plays of some days as ``partition_date``, ``isrc``, the four
             place columns, ``source``, and what each row adds to its own place (``streams``) and
             to the global markets (``global_streams``).
@@ -31,6 +32,7 @@ class Feed:
     """
 
     name: str
+    table: str
     located_plays: Callable[[Inputs, Collection[date]], DataFrame]
     base_sources: tuple[str, ...]
     chart_sources: tuple[str, ...]
@@ -71,6 +73,7 @@ def _plays_placed_by_postcode(inputs: Inputs, days: Collection[date]) -> DataFra
 
 FEED_A = Feed(
     name="A",
+    table="plays",
     located_plays=_plays_with_reported_place,
     base_sources=(
         "collection", "playlist", "undeveloped_playlist", "other", "artist", "album", "search",
@@ -83,6 +86,7 @@ FEED_A = Feed(
 
 FEED_B = Feed(
     name="B",
+    table="plays_postal",
     located_plays=_plays_placed_by_postcode,
     base_sources=(
         "collection", "playlist", "undeveloped_playlist", "other", "album", "search", "radio",

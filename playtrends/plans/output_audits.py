@@ -16,8 +16,9 @@ from playtrends.operators.markets import COUNTRY, filter_market
 from playtrends.operators.partitions import scan_partition_range, scan_partitions
 from playtrends.operators.rows import count_plays, repeated_groups, streams_where, union_labelled
 from playtrends.plans.feeds import Feed
-from playtrends.plans.velocity import trending_countries, trending_regions
+from playtrends.plans.velocity import trending_countries, trending_regions, velocity_base
 from playtrends.session import checkpointed
+from playtrends.sources.inputs import Inputs
 
 TIE = ("rank_lw", "streams_lw")
 
@@ -46,11 +47,16 @@ def rank_tie_audit(chart: DataFrame, country: str, region: str | None = None) ->
     return repeated_groups(filter_market(chart, country, region), TIE, "tied_rows")
 
 
-def market_ties(feed: Feed, base: DataFrame, country: str, region: str) -> DataFrame:
+def market_ties(feed: Feed, inputs: Inputs, day: date, country: str, region: str) -> DataFrame:
     """``rank_tie_audit`` of a country and of one of its regions, labelled by ``chart``.
 
-    Markets are ranked independently, so only these two are charted.
+    Markets are ranked independently, so only these two are charted, and only the plays that they
+    need are read.
     """
+    if country not in (GLOBAL_CODE, ABROAD_CODE):
+        plays = getattr(inputs, feed.table).where(F.col("user_country_code") == country)
+        inputs = inputs.replace(**{feed.table: plays})
+    base = velocity_base(feed, inputs, [day])
     national = checkpointed(filter_market(base, country))
     countries = trending_countries(feed, national)
     regions = trending_regions(feed, filter_market(national, country, region))

@@ -102,8 +102,7 @@ def rank_tie_audit(
     inputs = Inputs(spark, folder)
 
     def ties(feed: Feed) -> DataFrame:
-        base = velocity.velocity_base(feed, inputs, [day])
-        return output_audits.market_ties(feed, base, country, region)
+        return output_audits.market_ties(feed, inputs, day, country, region)
 
     return output_audits.sorted_report(_per_feed(spark, ties), "feed", "chart")
 

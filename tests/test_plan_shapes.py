@@ -5,17 +5,23 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtrends.functions.dates import days_between
+from playtrends.jobs import archive as archive_jobs
+from playtrends.operators import components
+from playtrends.operators.joins import BROADCAST_LIMIT_SETTING, join_spread
 from playtrends.operators.periods import period_pivot
 from playtrends.operators.ranking import period_ranks
+from playtrends.plans import output_audits
 from playtrends.plans.feeds import FEED_A
 from playtrends.plans.velocity import velocity_base
-from playtrends.queries import archive, charts, estimates, lifecycle, velocity
+from playtrends.queries import archive, charts, estimates, lifecycle, upkeep, velocity
 from playtrends.sources.inputs import Inputs
 from playtrends.sources.schemas import PLAYS
-from tests.builders import day, frame, inputs, play
-from tests.compare import physical_plan
+from playtrends.sources.tables import Table
+from tests.builders import day, frame, inputs, noon, play
+from tests.compare import assert_same_rows, bag, physical_plan
 
 
 def scans_of_plays(rows):
@@ -37,6 +43,61 @@ def test_archive_scans_plays_once_for_all_four_grains(spark, sample):
     assert "user_dma_name" not in scan
 
 
+@pytest.mark.parametrize(
+    "query", [archive.archive_listeners, estimates.approx_archive_listeners, lifecycle.listener_retention]
+)
+def test_large_first_dates_cost_no_further_scan_and_change_no_row(spark, sample, setting, query):
+    expected = query(spark, sample("sf0.001")).toArrow()
+    setting(BROADCAST_LIMIT_SETTING, "0")
+    rows = query(spark, sample("sf0.001"))
+    scans = scans_of_plays(rows)
+    assert len(scans) <= 1 and all("IsNotNull(isrc)" in scan for scan in scans)
+    assert_same_rows(rows, expected)
+
+
+def test_daily_refresh_opens_only_the_partitions_of_its_days(spark, tmp_path, monkeypatch):
+    plays = [play(on=0), play(on=5), play(on=5, partition_date=day(900))]
+    frame(spark, PLAYS, plays).write.partitionBy("partition_date").parquet(f"{tmp_path}/plays.parquet")
+    given = inputs(spark, track_history=[("T1", day(0))])
+    given = given.replace(plays=Inputs(spark, str(tmp_path)).plays)
+    tables = archive_jobs.ArchiveTables.under(spark, str(tmp_path))
+    scans, replace = [], Table.replace_partitions
+
+    def watched(table, rows, values):
+        scans.extend(scans_of_plays(rows))
+        replace(table, rows, values)
+
+    monkeypatch.setattr(Table, "replace_partitions", watched)
+    archive_jobs.archive_daily_refresh(given, tables, noon(901), max_days=1)
+    (scan,) = scans
+    assert re.search(rf"PartitionFilters: .*IN \({day(5)},{day(900)}\)", scan)
+    assert bag(tables.by_date.read(), "stream_date", "stream_count") == {(day(5), 2): 1}
+
+
+def test_tie_audit_reads_only_its_country(spark, sample, monkeypatch):
+    plans = []
+    monkeypatch.setattr(output_audits, "checkpointed", lambda rows: plans.append(rows) or rows)
+    output_audits.market_ties(FEED_A, Inputs(spark, sample("sf0.001")), day(0), "US", "803")
+    (scan,) = scans_of_plays(plans[0])
+    assert "EqualTo(user_country_code,US)" in scan
+
+
+def test_all_watermarks_come_from_one_scan(spark, sample):
+    assert len(scans_of_plays(upkeep.high_watermark(spark, sample("sf0.001")))) == 1
+
+
+def test_hot_keys_are_spread_without_adaptive_execution(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    edges = spark.range(2, 40_002).selectExpr("id AS node", "if(id % 4 = 0, id - 1, 1) AS root")
+    _, hubs = components._inspect(edges, 5000)
+    assert hubs == [1]
+    names = spark.range(5).selectExpr("id AS root", "string(id) AS name")
+    for joined in (components._large_star(edges, hubs), join_spread(edges, names, "root", "node")):
+        tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().task
+        assert tasks.value_counts(normalize=True).max() < 0.4
+
+
 def test_preview_pushes_its_day_into_the_scan(spark, sample):
     (scan,) = scans_of_plays(archive.archive_preview(spark, sample("sf0.001")))
     for bound in ("GreaterThanOrEqual", "LessThanOrEqual"):
