@@ -1,45 +1,129 @@
-"""Storing the result of a caller's own SQL."""
+"""Storing the result of a caller's own SQL, over the inputs or over stored tables."""
 
 from __future__ import annotations
 
+import logging
 import re
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
+from itertools import batched
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from playtrends.functions.dates import day_literal, days_between
+from playtrends.operators.partitions import partition_values
 from playtrends.sources.inputs import Inputs
+from playtrends.sources.schemas import DATE, SchemaError
 from playtrends.sources.sql import run_sql, statement_text
 from playtrends.sources.tables import Table
 
+logger = logging.getLogger(__name__)
 
-def query_inputs(inputs: Inputs, statement: str | Path, **values: object) -> DataFrame:
-    """``run_sql`` with each input table that the statement names, as in ``:plays``, bound too."""
+STORED_DAY = "stored_day"
+# So many days of a backfill run side by side, in one job.
+DAYS_PER_JOB = 16
+
+
+def query_inputs(inputs: Inputs, statement: str | Path, /, **values: object) -> DataFrame:
+    """``run_sql`` with each input table that the statement names, as in ``:plays``, bound too.
+
+    A value that is a stored ``Table`` is bound to its rows.
+    """
     text = statement_text(statement)
     named = [name for name in Inputs.names() if re.search(rf":{name}\b", text)]
-    return run_sql(inputs.spark, text, **{name: getattr(inputs, name) for name in named}, **values)
+    given = {name: getattr(inputs, name) for name in named if name not in values}
+    return run_sql(inputs.spark, text, **given, **_with_tables_read(values))
 
 
 def load_sql(
     inputs: Inputs,
     statement: str | Path,
     path: str,
-    day: date,
+    day: date | None = None,
     *,
-    day_column: str | None = None,
+    values: Mapping[str, object] | None = None,
+    day_column: str = STORED_DAY,
+    shard: bool = False,
     append: bool = False,
 ) -> Table:
-    """Run a statement for ``:day`` and store its rows in the table at ``path``.
+    """Store every row of a statement's result under ``day``, or without one as the whole table.
+
+    A day is a partition by ``day_column`` or, with ``shard``, the table ``<path>_yyyyMMdd``. The
+    statement gets ``values`` bound, and the day as ``:day`` unless they say otherwise.
 
-    Unless they are appended, the rows replace the whole table or, if it is partitioned by
-    ``day_column``, just that day.
+    The rows replace what is there, unless they are appended. Rows that would lie beside stored ones
+    of other columns or types raise ``SchemaError``, and a load that fails keeps the stored rows.
     """
-    rows = query_inputs(inputs, statement, day=day)
-    table = Table.like(rows, path, day_column)
+    if shard and not day:
+        raise ValueError("A shard needs a day")
+    rows = query_inputs(inputs, statement, **({"day": day} if day else {}) | dict(values or {}))
+    if day and not shard:
+        table = Table.like(rows := _under_day(rows, day, day_column), path, day_column)
+    else:
+        table = Table.like(rows, shard_of(path, day) if shard else path)
     if append:
-        table.append(rows)
-    elif day_column:
-        table.replace_partitions(rows, [day])
+        table.require_as_stored().append(rows)
+    elif table.partition_by:
+        table.require_as_stored().replace_partitions(rows, [day])
     else:
         table.replace(rows)
     return table
+
+
+def shard_of(path: str, day: date) -> str:
+    """Where ``load_sql`` keeps one day's shard of the table at ``path``."""
+    return f"{path.rstrip('/')}_{day.isoformat().replace('-', '')}"
+
+
+def backfill_sql(
+    inputs: Inputs,
+    statement: str | Path,
+    path: str,
+    days: tuple[date, date] | str | Path,
+    *,
+    values: Mapping[str, object] | None = None,
+    day_column: str = STORED_DAY,
+    schema: StructType | None = None,
+) -> list[date]:
+    """Replace days of the table at ``path`` with a statement's result for each as ``:day``.
+
+    ``days`` is a first day and the day after the last, or a second statement whose one date column
+    lists them. Both statements get ``values`` bound. The table has ``schema``, or else that of the
+    result. A day without rows is cleared, and one that fails keeps its rows and fails the job,
+    which can simply be run again. Returns the days.
+    """
+    values = _with_tables_read(values or {})
+    if isinstance(days, tuple):
+        covered = days_between(*days)
+    else:
+        listed = query_inputs(inputs, days, **values)
+        if [field.dataType for field in listed.schema] != [DATE]:
+            raise SchemaError(f"Days must be listed in one date column, not {listed.dtypes}")
+        covered = partition_values(listed.toDF("day").dropna(), "day")
+
+    def result(day: date) -> DataFrame:
+        return _under_day(query_inputs(inputs, statement, **values, day=day), day, day_column)
+
+    columns = schema or result(min(covered, default=date.today())).schema.toNullable()
+    table = Table(inputs.spark, path, columns, day_column).require_as_stored().ensure()
+    for group in batched(covered, DAYS_PER_JOB):
+        logger.info("Storing %d days from %s to %s in %s", len(group), group[0], group[-1], path)
+        table.replace_partitions(reduce(DataFrame.union, map(result, group)), group)
+    return covered
+
+
+def _with_tables_read(values: Mapping[str, object]) -> dict[str, object]:
+    return {name: v.read() if isinstance(v, Table) else v for name, v in values.items()}
+
+
+def _under_day(rows: DataFrame, day: date, day_column: str) -> DataFrame:
+    """Give all rows the day. If they have that column already, any other value fails the job."""
+    stamp = day_literal(day)
+    if day_column.lower() in map(str.lower, rows.columns):
+        refusal = f"A row's {day_column} is not {day}; file such rows by a column of another name"
+        stamp = F.when(F.col(day_column) == stamp, stamp).otherwise(F.raise_error(refusal))
+    return rows.withColumn(day_column, stamp)

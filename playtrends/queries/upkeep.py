@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrends.jobs.sql import query_inputs
+from playtrends.jobs.sql import STORED_DAY, load_sql, query_inputs
 from playtrends.jobs.velocity import VelocityTables
 from playtrends.operators import partitions
 from playtrends.operators.ages import MAX_ARCHIVED_AGE
+from playtrends.operators.rows import union_labelled
 from playtrends.plans.feeds import FEED_A
 from playtrends.plans.velocity import country_chart
 from playtrends.queries.defaults import PREVIOUS_RUN_TIME, REPORT_DATE
@@ -23,6 +24,7 @@ from playtrends.sources.inputs import Inputs
 from playtrends.sources.tables import Table
 
 YOUNG_PLAYS_BY_COUNTRY = Path(__file__).with_name("young_plays_by_country.sql")
+PLAYS_BY_PLAY_DAY = Path(__file__).with_name("plays_by_play_day.sql")
 
 
 def high_watermark(
@@ -32,14 +34,7 @@ def high_watermark(
     since_dates: Sequence[date | None] = (None, REPORT_DATE, date(2018, 1, 31)),
 ) -> DataFrame:
     """The latest load time of the plays from each given day on; ``None`` stands for all days."""
-    plays = Inputs(spark, folder).plays
-    marks = (
-        partitions.high_watermark(plays, since).select(
-            F.lit(since).cast("date").alias("since_date"), "last_load"
-        )
-        for since in since_dates
-    )
-    return reduce(DataFrame.union, marks)
+    return partitions.high_watermark(Inputs(spark, folder).plays, since_dates)
 
 
 def partial_load_check(
@@ -71,6 +66,33 @@ def run_sql_template(
     return query_inputs(Inputs(spark, folder), statement, day=day, max_age=max_age)
 
 
+def sql_load_named_day(
+    spark: SparkSession,
+    folder: str,
+    *,
+    statement: str | Path = PLAYS_BY_PLAY_DAY,
+    day: date = REPORT_DATE,
+    target: str | None = None,
+) -> DataFrame:
+    """Load a statement's results into a partitioned table and into shards, and return both.
+
+    The day before ``day`` gets its own result. ``day`` is loaded and reloaded, and then has the
+    next day's result appended.
+    """
+    inputs, path = Inputs(spark, folder), f"{target or new_run_folder(spark, 'sql')}/results"
+    before, after = day - timedelta(days=1), day + timedelta(days=1)
+    loads = [(before, before), (day, day), (day, day), (after, day)]
+    shard_tables = {}
+    for bound, stored in loads:
+        options = dict(values={"day": bound}, append=bound != stored)
+        partitioned = load_sql(inputs, statement, path, stored, **options)
+        shard_tables[stored] = load_sql(inputs, statement, path, stored, shard=True, **options)
+    sharded = (table.read().withColumn(STORED_DAY, F.lit(d)) for d, table in shard_tables.items())
+    layouts = {"partition": partitioned.read(), "shard": reduce(DataFrame.union, sharded)}
+    both = union_labelled(layouts, "layout")
+    return both.select("layout", STORED_DAY, *shard_tables[day].schema.names)
+
+
 def export_ndjson(
     spark: SparkSession, folder: str, *, day: date = REPORT_DATE, target: str | None = None
 ) -> DataFrame:

@@ -32,4 +32,13 @@ RUN_SQL_TEMPLATE = f"""
     WHERE partition_date = DATE '2017-12-14' AND day_since_first_stream <= 365 GROUP BY ALL
 """
 
+SQL_LOAD_NAMED_DAY = """
+    SELECT unnest(['partition', 'shard']) AS layout, * FROM (
+        SELECT least(partition_date, DATE '2017-12-14') AS stored_day, isrc, stream_date,
+               count(*) AS streams
+        FROM plays WHERE partition_date BETWEEN DATE '2017-12-13' AND DATE '2017-12-15'
+        GROUP BY partition_date, isrc, stream_date
+    )
+"""
+
 EXPORT_NDJSON = TRENDING_COUNTRIES
