@@ -8,9 +8,11 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
-from playtrends.jobs import archive, incremental, ingest, velocity
+from playtrends.functions.dates import as_utc
+from playtrends.jobs import archive, compaction, incremental, ingest, publish, velocity
 from playtrends.jobs.progress import progress_table
-from playtrends.jobs.sql import load_sql
+from playtrends.jobs.sql import STORED_DAY, backfill_sql, load_sql
+from playtrends.operators.partitions import loaded_after
 from playtrends.plans.archive import ARCHIVE_START, MAX_STALE_DAYS, RECENT_RELEASES_SINCE
 from playtrends.plans.deliveries import READY_ABOVE, delivery_completeness
 from playtrends.plans.feeds import FEED_A, FEEDS
@@ -47,6 +49,13 @@ def _velocity_late_repair(inputs: Inputs, options: Namespace) -> None:
     velocity.velocity_late_repair(inputs, tables, options.late_after)
 
 
+def _publish_charts(inputs: Inputs, options: Namespace) -> None:
+    """Check a range of report dates, and publish the three tables of each that passes."""
+    charts = publish.PublishedCharts(inputs.spark, options.tables, FEEDS[options.feed])
+    if held := publish.publish_charts(inputs, charts, options.start, options.end):
+        raise SystemExit(f"Held back: {', '.join(map(str, held))}")
+
+
 def _export_chart(inputs: Inputs, options: Namespace) -> None:
     """Export one report date of a stored chart as newline-delimited JSON."""
     chart = getattr(_velocity_tables(inputs, options), options.chart)
@@ -67,7 +76,8 @@ def _archive_full_build(inputs: Inputs, options: Namespace) -> None:
 def _archive_daily_refresh(inputs: Inputs, options: Namespace) -> None:
     """Rebuild the archive's missing and stale days."""
     tables = _archive_tables(inputs, options)
-    archive.archive_daily_refresh(inputs, tables, options.run_time, max_days=options.max_days)
+    choices = dict(max_days=options.max_days, merge_first_dates=options.merge_first_dates)
+    archive.archive_daily_refresh(inputs, tables, options.run_time, **choices)
 
 
 def _archive_catch_up(inputs: Inputs, options: Namespace) -> None:
@@ -99,16 +109,54 @@ def _append_plays(inputs: Inputs, options: Namespace) -> None:
     path = f"{options.tables}/plays_by_day"
     target = Table.like(inputs.plays, path, "stream_date", regroup=False)
     if options.confirmed is None:
-        incremental.incremental_append(inputs.plays, target)
+        before = incremental.incremental_append(inputs.plays, target)
     else:
-        incremental.recover_interrupted_load(inputs.plays, target, options.confirmed)
-    print(incremental.stored_watermark(target).isoformat())
+        before = as_utc(options.confirmed)
+        incremental.recover_interrupted_load(inputs.plays, target, before)
+    print(max(before, incremental.last_load(loaded_after(inputs.plays, before))).isoformat())
+
+
+def _compact(inputs: Inputs, options: Namespace) -> None:
+    """Merge the small files of a table that is partitioned by day."""
+    table = _stored_table(inputs, options.path)
+    if not table.partition_by:
+        raise SystemExit(f"{options.path} is not partitioned")
+    compaction.compact_partitions(table, options.file_bytes)
 
 
 def _load_sql(inputs: Inputs, options: Namespace) -> None:
     """Store the result of a SQL file, in which :day and the input tables are bound."""
-    layout = dict(day_column=options.day_column, append=options.append)
-    load_sql(inputs, options.sql, options.to, options.date, **layout)
+    by_day = options.day_column or options.shard or options.under
+    load_sql(
+        inputs,
+        options.sql,
+        options.to,
+        (options.under or options.date) if by_day else None,
+        values={"day": options.date, **_named_tables(inputs, options)},
+        day_column=options.day_column or STORED_DAY,
+        shard=options.shard,
+        append=options.append,
+    )
+
+
+def _backfill_sql(inputs: Inputs, options: Namespace) -> None:
+    """Store the result of a SQL file for each day of a range, or that another file lists."""
+    backfill_sql(
+        inputs,
+        options.sql,
+        options.to,
+        options.days_sql or (options.start, options.end),
+        values=_named_tables(inputs, options),
+        day_column=options.day_column or STORED_DAY,
+    )
+
+
+def _require_files(inputs: Inputs, options: Namespace) -> None:
+    """Fail unless the real files under a prefix form ready deliveries."""
+    try:
+        ingest.require_delivery(inputs.spark, options.root, options.prefix, options.ready_above)
+    except ingest.DeliveryNotReady as refusal:
+        raise SystemExit(str(refusal)) from refusal
 
 
 def _require_delivery(inputs: Inputs, options: Namespace) -> None:
@@ -120,6 +168,16 @@ def _require_delivery(inputs: Inputs, options: Namespace) -> None:
         raise SystemExit(f"{options.folder} holds no more than {options.ready_above} objects")
 
 
+def _stored_table(inputs: Inputs, path: str) -> Table:
+    if table := Table.stored(inputs.spark, path):
+        return table
+    raise SystemExit(f"There is no table at {path}")
+
+
+def _named_tables(inputs: Inputs, options: Namespace) -> dict[str, Table]:
+    return {name: _stored_table(inputs, path) for name, path in options.table}
+
+
 def _velocity_tables(inputs: Inputs, options: Namespace) -> velocity.VelocityTables:
     return velocity.VelocityTables.under(inputs.spark, options.tables, FEEDS[options.feed])
 
@@ -149,6 +207,17 @@ def _parser(now: datetime) -> ArgumentParser:
         "--sql": dict(type=Path, required=True, help="file with one Spark SQL statement"),
         "--day-column": dict(help="partition by this column, and replace only --date"),
         "--append": dict(action="store_true", help="keep the stored rows"),
+        "--shard": dict(action="store_true", help="store the day as the table <to>_yyyyMMdd"),
+        "--under": dict(type=day, help="day to store the rows under; default: --date"),
+        "--days-sql": dict(type=Path, help="file with a statement that lists the days"),
+        "--table": dict(
+            nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="bind :NAME"
+        ),
+        "--merge-first-dates": dict(action="store_true", help="keep earlier stored first dates"),
+        "--path": dict(required=True, help="folder of the table"),
+        "--file-bytes": dict(type=int, default=compaction.TARGET_FILE_BYTES),
+        "--root": dict(required=True, help="folder or bucket that deliveries arrive in"),
+        "--prefix": dict(default="", help="start of the relative paths to look at"),
         "--folder": dict(required=True, help="object name up to and including its second slash"),
         "--ready-above": dict(type=int, default=READY_ABOVE),
     }
@@ -156,15 +225,19 @@ def _parser(now: datetime) -> ArgumentParser:
         _velocity_daily: "--inputs --tables --feed --date",
         _velocity_backfill: "--inputs --tables --feed --start --end --progress",
         _velocity_late_repair: "--inputs --tables --late-after",
+        _publish_charts: "--inputs --tables --feed --start --end",
         _export_chart: "--tables --feed --date --chart --to",
         _archive_full_build: "--inputs --tables --run-time --start --released-since",
-        _archive_daily_refresh: "--inputs --tables --run-time --max-days",
+        _archive_daily_refresh: "--inputs --tables --run-time --max-days --merge-first-dates",
         _archive_catch_up: "--inputs --tables --run-time --days-per-step",
         _archive_age_repair: "--inputs --tables --run-time",
         _validate_plays: "--inputs --tables",
         _load_history: "--inputs --tables",
         _append_plays: "--inputs --tables --confirmed",
-        _load_sql: "--inputs --sql --date --to --day-column --append",
+        _compact: "--path --file-bytes",
+        _load_sql: "--inputs --sql --table --date --to --day-column --shard --under --append",
+        _backfill_sql: "--inputs --sql --table --start --end --days-sql --to --day-column",
+        _require_files: "--root --prefix --ready-above",
         _require_delivery: "--inputs --folder --ready-above",
     }
     parser = ArgumentParser(prog="playtrends", epilog="Times without a zone are in UTC.")

@@ -199,3 +199,22 @@ VELOCITY_DAILY_POSTAL = labelled(
 VELOCITY_BACKFILL = f"""
     SELECT {CHART_SUMMARY} FROM ({country_chart(base(PLACED_PLAYS, SOURCES, days=7), SOURCES)})
 """
+
+AUDITED_CHART_PUBLISH = f"""
+    WITH staged AS ({base(PLACED_PLAYS, SOURCES, "2017-10-27", 7)}),
+    countries AS ({country_chart("FROM staged", SOURCES)}),
+    regions AS ({region_chart("FROM staged", SOURCES, TRUSTED_REGION)})
+    SELECT *, CASE WHEN missing_days > 0 THEN 'input_gap'
+                   WHEN least(base_rows, country_rows, region_rows) = 0 THEN 'empty_stage'
+                   ELSE 'published' END AS status,
+           if(status = 'published', base_rows + country_rows + region_rows, 0) AS published_rows
+    FROM (
+        SELECT day AS report_date,
+               (SELECT 14 - count(DISTINCT partition_date) FROM plays
+                WHERE day - partition_date BETWEEN 0 AND 13) AS missing_days,
+               (SELECT count(*) FROM staged s WHERE s.report_date = day) AS base_rows,
+               (SELECT count(*) FROM countries c WHERE c.report_date = day) AS country_rows,
+               (SELECT count(*) FROM regions r WHERE r.report_date = day) AS region_rows
+        FROM (SELECT DATE '2017-10-27' + range::INT AS day FROM range(7))
+    )
+"""

@@ -86,3 +86,23 @@ def test_only_a_ready_delivery_passes(run, tmp_path):
     for folder in ("d/ab/", "d/absent/"):
         with pytest.raises(SystemExit, match="no more than 1"):
             cli.main([*gate, folder])
+
+
+def test_own_sql_is_backfilled_over_a_stored_table_and_compacted(run, spark, tmp_path):
+    run("append-plays")
+    statement, table = tmp_path / "tracks.sql", f"{tmp_path}/tracks"
+    statement.write_text("SELECT isrc FROM IDENTIFIER(:kept) WHERE stream_date <= :day")
+    options = ["--inputs", f"{tmp_path}/in", "--sql", str(statement), "--to", table]
+    options += ["--table", "kept", f"{tmp_path}/out/plays_by_day"]
+    cli.main(["backfill-sql", *options, "--start", str(day(-1)), "--end", str(day(1))])
+    cli.main(["load-sql", *options, "--date", str(day(-1)), "--under", str(DAY), "--append"])
+    cli.main(["compact", "--path", table])
+    stored = spark.read.parquet(table)
+    assert bag(stored, "stored_day") == {(day(-1),): 1, (DAY,): 3} and len(stored.inputFiles()) == 2
+
+
+def test_held_charts_and_missing_files_fail_their_jobs(run, tmp_path):
+    with pytest.raises(SystemExit, match=f"Held back: {DAY}"):
+        run("publish-charts", "--start", DAY, "--end", day(1))
+    with pytest.raises(SystemExit, match="no more than 20"):
+        cli.main(["require-files", "--root", str(tmp_path), "--prefix", "in/plays.parquet/"])
