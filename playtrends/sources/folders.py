@@ -73,13 +73,17 @@ class Folder:
                 raise FileExistsError(f"Not replacing {self._path}: {name} is no output of a job")
 
     def note(self, name: str) -> str:
-        """The ASCII text of a small file, which is empty if the file is absent."""
+        """The text of a small file, which is empty if the file is absent."""
         if not self.holds(name) or not self._files.getFileStatus(self._at(name)).getLen():
             return ""
         with closing(self._files.open(self._at(name))) as stream:
             return stream.readAllBytes().decode()
 
     def write_note(self, name: str, text: str) -> None:
-        """Create or overwrite a small file of ASCII text."""
+        """Create or overwrite a small text file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create or overwrite a small file."""
         with closing(self._files.create(self._at(name), True)) as stream:
-            stream.writeBytes(text)
+            stream.write(content, 0, len(content))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from playtrends.session import checkpointed
 from playtrends.sources.folders import Folder
 from playtrends.sources.schemas import BUCKET_OBJECTS
+from playtrends.tasks import Batches, map_batches
 
 # Folders this far below the root are dealt out over the tasks, and then listed to any depth.
 _SPREAD_DEPTH = 2
@@ -40,14 +41,14 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     def descend(entries: DataFrame, recursive: bool) -> DataFrame:
         """Replace each folder, which is an entry without a size, by what it holds."""
 
-        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def expand(batches: Batches) -> Batches:
             for batch in batches:
                 yield batch.filter(batch["size_bytes"].is_valid()).cast(_ENTRY)
                 for folder in batch["object_name"].filter(batch["size_bytes"].is_null()):
                     found = _entries(uri, folder.as_py(), prefix, recursive)
                     yield pa.RecordBatch.from_pylist(list(found), _ENTRY)
 
-        return entries.mapInArrow(expand, "object_name string, size_bytes long, micros long")
+        return map_batches(entries, expand, "object_name string, size_bytes long, micros long")
 
     entries = spark.sql("SELECT '' object_name, bigint(NULL) size_bytes, bigint(NULL) micros")
     for _ in range(_SPREAD_DEPTH):
