@@ -13,8 +13,9 @@ from playtrends.session import checkpointed, shuffle_partitions
 BROADCAST_LIMIT_SETTING = "spark.playtrends.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
-# A key outside the most frequent thousand holds under a thousandth of the rows.
-_HOT_KEYS = 1000
+# With this many of the most frequent keys salted for each task, no other key holds more than a
+# quarter of a task's share of the rows.
+_HOT_KEYS_PER_TASK = 4
 _ROWS_PER_SALT = 1000
 _MAX_SALTS = 4096
 
@@ -103,7 +104,8 @@ def _salt_hot_keys(
     """Deal the facts of each hot key out over several salts, and copy its lookup rows to each."""
     frequent = facts.groupBy(*keys).count().where(F.col("count") > _ROWS_PER_SALT)
     needed = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(_MAX_SALTS))
-    hottest = frequent.orderBy(F.desc("count"), *keys).limit(_HOT_KEYS)
+    most = _HOT_KEYS_PER_TASK * shuffle_partitions(facts.sparkSession)
+    hottest = frequent.orderBy(F.desc("count"), *keys).limit(most)
     hot = F.broadcast(hottest.select(*keys, needed.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
 

@@ -4,26 +4,26 @@ The points are split into Voronoi cells around a sample of pivots, after Lu et a
 Processing of k Nearest Neighbor Joins using MapReduce" (2012). A point's neighbours in its own
 cell give a radius, and it then visits only the cells that reach into that radius. With sqrt(n)
 pivots drawn from the data, cells are small where points are dense and hold about sqrt(n) each.
+A cell that is crowded even so is searched in tiles of its members and of its visitors.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrends.operators.joins import join_lookup
 from playtrends.operators.rows import first_per_key
 from playtrends.session import checkpointed
+from playtrends.tasks import ship_library
 
-# Lets the functions below run on executors on which this package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+TILE_ROWS = 50_000
 
 _MAX_PIVOTS = 50_000
 _DISTANCES_PER_BLOCK = 2_000_000
@@ -31,18 +31,20 @@ _DISTANCES_PER_BLOCK = 2_000_000
 _TOLERANCE = 1e-6
 
 
-def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """For rows of a text ``id`` and a ``vector``, the ``k`` nearest others by Euclidean distance.
 
     Returns ``id``, ``neighbour_rank``, ``neighbour`` and ``distance``. Points on the same ``spot``
     are searched for once, and only ``k + 1`` of them can be needed as anyone's neighbours, so a
     large group of copies costs no more than a small one.
     """
+    ship_library(points.sparkSession)
     points = checkpointed(points.withColumn("spot", F.sha2(F.col("vector").cast("string"), 256)))
     candidates = first_per_key(points, ["spot"], ["id"], k + 1, "copy")
     pivots = points.sparkSession.sparkContext.broadcast(_draw_pivots(candidates))
-    cells = checkpointed(_assign_cells(candidates, pivots))
-    found = _search_cells(_plan_visits(cells, pivots, k + 1), cells, k + 1)
+    cells = _in_tiles(_assign_cells(candidates, pivots), tile_rows)
+    visits = _in_tiles(_plan_visits(cells, pivots, k + 1), tile_rows)
+    found = _search_cells(visits, cells, k + 1)
 
     by_distance = ["distance", "neighbour"]
     nearest = first_per_key(found, ["spot"], by_distance, k + 1, "position")
@@ -69,6 +71,14 @@ def _assign_cells(candidates: DataFrame, pivots: Broadcast) -> DataFrame:
     return candidates.mapInPandas(assign, schema)
 
 
+def _in_tiles(rows: DataFrame, tile_rows: int) -> DataFrame:
+    """Deal each cell's rows into as many ``tiles`` as keep a ``tile`` to about ``tile_rows``."""
+    rows = checkpointed(rows)
+    needed = rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    tiled = join_lookup(rows, needed, ["cell"])
+    return tiled.withColumn("tile", F.pmod(F.xxhash64("spot"), F.col("tiles")))
+
+
 def _plan_visits(cells: DataFrame, pivots: Broadcast, n: int) -> DataFrame:
     """One row for each spot and each cell that may hold one of its ``n`` nearest points."""
 
@@ -87,7 +97,8 @@ def _plan_visits(cells: DataFrame, pivots: Broadcast, n: int) -> DataFrame:
         return spots[["spot", "vector"]].assign(radius=radius, cell=visits)
 
     schema = "spot string, vector array<double>, radius double, cell array<long>"
-    return cells.groupBy("cell").applyInPandas(plan, schema).withColumn("cell", F.explode("cell"))
+    planned = cells.groupBy("cell", "tile").applyInPandas(plan, schema)
+    return planned.withColumn("cell", F.explode("cell"))
 
 
 def _search_cells(visits: DataFrame, cells: DataFrame, n: int) -> DataFrame:
@@ -106,8 +117,16 @@ def _search_cells(visits: DataFrame, cells: DataFrame, n: int) -> DataFrame:
             }
         )
 
-    members = cells.select(*(F.col(name).alias(name) for name in ("cell", "id", "vector")))
-    both = visits.groupBy("cell").cogroup(members.groupBy("cell"))
+    def meeting(rows: DataFrame, others: DataFrame, key: Column) -> DataFrame:
+        """A copy of each row for every tile that the other side has in its cell."""
+        counts = others.select("cell", F.col("tiles").alias("met")).distinct()
+        each = F.explode(F.sequence(F.lit(0), F.col("met") - 1))
+        copies = join_lookup(rows, counts, ["cell"]).withColumn("met", each)
+        return copies.select(key.alias("key"), *(F.col(name).alias(name) for name in rows.columns))
+
+    visitors = meeting(visits, cells, F.array("cell", "met", "tile"))
+    members = meeting(cells, visits, F.array("cell", "tile", "met"))
+    both = visitors.groupBy("key").cogroup(members.groupBy("key"))
     return both.applyInPandas(search, "spot string, neighbour string, distance double")
 
 

@@ -133,20 +133,21 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert bag(roots) == Counter(expected.items())
 
 
-def _neighbours(spark, vectors, k):
+def _neighbours(spark, vectors, k, **options):
     numbered = ((str(n), vector) for n, vector in enumerate(vectors))
     points = frame(spark, "id string, vector array<double>", numbered)
     found = defaultdict(list)
-    for row in nearest_neighbours(points, k).sort("neighbour_rank").collect():
+    for row in nearest_neighbours(points, k, **options).sort("neighbour_rank").collect():
         found[int(row.id)].append((row.neighbour_rank, int(row.neighbour), row.distance))
     return found
 
 
-def test_neighbours_match_brute_force_with_copies_and_outliers(spark):
+@pytest.mark.parametrize("options", [{}, {"tile_rows": 25}])
+def test_neighbours_match_brute_force_with_copies_and_outliers(spark, options):
     rng = np.random.default_rng(4)
     cloud = rng.normal(size=(600, 6)).cumsum(axis=1)
     vectors = np.vstack([cloud, np.repeat(cloud[:1], 300, axis=0), cloud[1:3], cloud[3:5] + 100])
-    found = _neighbours(spark, vectors.tolist(), 5)
+    found = _neighbours(spark, vectors.tolist(), 5, **options)
     for point, vector in enumerate(vectors):
         true = np.linalg.norm(vectors - vector, axis=1)
         ranks, others, distances = zip(*found[point])
