@@ -105,15 +105,9 @@ def publish_charts(inputs: Inputs, charts: PublishedCharts, start: date, end: da
 def _audit(inputs: Inputs, staged: VelocityTables, dates: Sequence[date]) -> list[dict]:
     plays = scan_partitions(getattr(inputs, staged.feed.table), WEEKS.days(dates))
     present = set(partition_values(plays, "partition_date"))
-    # Scores are left out of the checksum, as their last digits depend on the order of a sum.
-    hashed = {
-        stage: rows.select(
-            "report_date", F.xxhash64(*(c for c, kind in rows.dtypes if kind != "double")).alias("h")
-        )
-        for stage, rows in staged.read_stages().items()
-    }
+    hashed = {stage: _row_hashes(rows) for stage, rows in staged.read_stages().items()}
     by_stage = union_labelled(hashed, "stage").groupBy("report_date", "stage")
-    totals = by_stage.agg(F.count("*"), F.sum(F.col("h").cast("decimal(28)"))).collect()
+    totals = by_stage.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(28)"))).collect()
     found = {(day, stage): (count, int(checksum)) for day, stage, count, checksum in totals}
 
     def audit(day: date) -> dict:
@@ -125,6 +119,12 @@ def _audit(inputs: Inputs, staged: VelocityTables, dates: Sequence[date]) -> lis
     return [audit(day) for day in dates]
 
 
+def _row_hashes(rows: DataFrame) -> DataFrame:
+    """Scores are left out, as their last digits depend on the order of a sum."""
+    exact = [name for name, kind in rows.dtypes if kind != "double"]
+    return rows.select("report_date", F.xxhash64(*exact).alias("hash"))
+
+
 def _latest(audits: DataFrame) -> DataFrame:
     return first_per_key(audits, ["report_date"], [F.desc("run")], 1, "position").drop("position")
 

@@ -137,7 +137,9 @@ def velocity_backfill(
     )
 
 
-def velocity_late_repair(inputs: Inputs, tables: VelocityTables, late_after: datetime) -> list[date]:
+def velocity_late_repair(
+    inputs: Inputs, tables: VelocityTables, late_after: datetime
+) -> list[date]:
     """Recompute the stored dates that plays loaded after ``late_after`` feed, and return them."""
     if tables.feed is not FEED_A:
         raise ValueError(f"Feed {tables.feed.name} has no load times to tell late plays by")

@@ -114,9 +114,9 @@ def _observed_stages(plays: DataFrame, first_dates: DataFrame, last: date) -> Da
     aged = observed.withColumn(AGE, F.explode(F.sequence(F.lit(0), F.lit(FIRST_YEAR[-1]))))
     started = F.date_sub("stream_date", AGE).alias("first_stream_date")
     same_start = Window.partitionBy("first_stream_date")
-    calendar = aged.groupBy(started, stage).agg(F.count("*").alias("days")).withColumns(
-        {"first_stage": F.min("stage").over(same_start), "last_stage": F.max("stage").over(same_start)}
-    )
+    span = {"first_stage": F.min("stage"), "last_stage": F.max("stage")}
+    calendar = aged.groupBy(started, stage).agg(F.count("*").alias("days"))
+    calendar = calendar.withColumns({name: end.over(same_start) for name, end in span.items()})
     stages = join_lookup(tracks, calendar, ["first_stream_date"])
     played = F.zeroifnull(F.try_element_at("by_stage", "stage"))
     return stages.withColumn("streams", played).drop("by_stage")

@@ -44,7 +44,8 @@ def track_weeks(plays: DataFrame, history: DataFrame, report_date: date) -> Data
 
     def streams(*offsets: int) -> Column:
         total = F.zeroifnull(F.sum("streams_tw").over(weeks.rangeBetween(offsets[0], offsets[-1])))
-        return len(offsets) * F.coalesce(F.try_divide(total * days(0), days(*offsets)), "streams_tw")
+        per_week = F.try_divide(total * days(0), days(*offsets))
+        return len(offsets) * F.coalesce(per_week, "streams_tw")
 
     around = {
         "streams_next": streams(-1),
@@ -115,8 +116,8 @@ def _split(weeks: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _weekly_activity(plays: DataFrame, report_date: date) -> DataFrame:
-    known = by_weeks_back(require_values(plays, "isrc"), report_date).withColumn("streams", F.lit(1))
-    days_back = F.col("days_back")
+    known = by_weeks_back(require_values(plays, "isrc"), report_date)
+    known, days_back = known.withColumn("streams", F.lit(1)), F.col("days_back")
     parts = {
         "last_day": days_back % 7 == 0,
         "last_3_days": days_back % 7 < 3,

@@ -28,7 +28,7 @@ _PRIOR_ARRIVALS = 10.0
 
 
 def place_weeks(plays: DataFrame, report_date: date) -> DataFrame:
-    """All plays up to ``report_date`` per track, place and week, with the sum of their ages in days.
+    """All plays up to ``report_date`` per track, place and week, with their summed ages in days.
 
     Garbled codes would pass for small markets. A play with such a country has no place, and one
     with such a region counts only for its country.
@@ -75,7 +75,8 @@ def leading_markets(
     week, this_week = F.col("weeks_back"), F.col("streams_tw")
     last_two = streams_where({"streams_tw": week == 0, "streams_lw": week == 1})
     tracks = weekly.where(week < 2).groupBy("isrc").agg(*last_two)
-    rising = tracks.where(this_week >= F.greatest(F.lit(min_streams), min_growth * tracks.streams_lw))
+    grown = this_week >= min_growth * F.col("streams_lw")
+    rising = tracks.where((this_week >= min_streams) & grown)
     current = checkpointed(weeks.where(week == 0).join(rising, "isrc"))
 
     options = _likely_places(current, reached, records, top_n)
@@ -134,7 +135,7 @@ def _lead_times(reached: DataFrame) -> DataFrame:
 
 
 def _strongholds(placed: DataFrame, leads: DataFrame) -> DataFrame:
-    """Per track, level and week: its plays, its ``stronghold`` and the ``situations`` that means."""
+    """Per track, level and week: its plays, its ``stronghold`` and its ``situations``."""
     strongest = F.min(F.struct(-F.col("streams"), *_PLACE[1:])).alias("strongest")
     by_week = placed.groupBy("isrc", "place_level", "weeks_back")
     weeks = by_week.agg(F.sum("streams").alias("streams"), strongest).select("*", "strongest.*")
@@ -197,8 +198,9 @@ def _with_rates(options: DataFrame, records: DataFrame) -> DataFrame:
     evidence = F.sort_array(F.collect_list(F.struct("depth", "arrivals", "plays")))
 
     def narrow(rate: Column, record: Column) -> Column:
-        leaning = (record["arrivals"] + _PRIOR_ARRIVALS) / (record["plays"] + _PRIOR_ARRIVALS / rate)
-        return F.coalesce(leaning, (record["arrivals"] + 0.5) / (record["plays"] + _PRIOR_PLAYS))
+        arrivals, plays = record["arrivals"], record["plays"]
+        leaning = (arrivals + _PRIOR_ARRIVALS) / (plays + _PRIOR_ARRIVALS / rate)
+        return F.coalesce(leaning, (arrivals + 0.5) / (plays + _PRIOR_PLAYS))
 
     rate = F.aggregate(evidence, F.lit(None).cast("double"), narrow)
     return known.groupBy(*options.columns).agg(rate.alias("rate"))

@@ -147,7 +147,7 @@ def country_chart_from_counts(
 def country_tiers(
     feed: Feed, inputs: Inputs, report_date: date, size: ChartSize = FULL_CHART
 ) -> DataFrame:
-    """The ranks and score that ``country_chart`` gives each pair of weekly counts, before its cut."""
+    """The ranks and score that ``country_chart`` gives each pair of weekly counts, uncut."""
     located = without_regions(feed.located_plays(inputs, periods.WEEKS.days([report_date])))
     entries = _country_entries(feed, inputs, weekly_counts(located, report_date))
     return velocity_score(period_ranks(entries, COUNTRY_MARKET), COUNTRY_MARKET, size.rank_cap)

@@ -92,7 +92,9 @@ def market_lead_times(spark: SparkSession, folder: str, *, day: date = REPORT_DA
     return spread.market_lead_times(spread.place_weeks(Inputs(spark, folder).plays, day))
 
 
-def panel_leading_markets(spark: SparkSession, folder: str, *, day: date = REPORT_DATE) -> DataFrame:
+def panel_leading_markets(
+    spark: SparkSession, folder: str, *, day: date = REPORT_DATE
+) -> DataFrame:
     """``leading_markets`` for the listener panel, which follows every track from its release."""
     return spread.leading_markets(spread.place_weeks(_panel(Inputs(spark, folder)), day))
 

@@ -176,8 +176,8 @@ def test_range_holds_over_a_whole_year(spark, sample):
         WHERE stream_date - first_stream_date BETWEEN 0 AND 364 GROUP BY ALL
     """
     rows = projected.toPandas().merge(run_plain_sql(sample("sf0.1"), outcomes).to_pandas())
-    line = rows.streams_to_date * 365 / rows.days_observed
-    errors = [np.abs(np.log(guess / rows.actual)).mean() for guess in (rows.projected_streams, line)]
+    guesses = (rows.projected_streams, rows.streams_to_date * 365 / rows.days_observed)
+    errors = [np.abs(np.log(guess / rows.actual)).mean() for guess in guesses]
     assert len(rows) > 500 and errors[0] < 0.6 * errors[1]
     assert 0.7 <= rows.actual.between(rows.projected_low, rows.projected_high).mean() <= 0.95
     width, young = rows.projected_high / rows.projected_low, rows.days_observed < 14
@@ -230,16 +230,17 @@ def test_small_early_market_leads_a_large_late_one(spark):
 def planted_spread(spark):
     """Tracks that pass through one of two chains of small places before the large ones."""
     chains = [["IS", "NO", "SE", "GB", "US"], ["NZ", "AU", "IE", "GB", "US"]]
-    rows, coming = [], {}
+
+    def played(isrc, on, country):
+        region = {} if country == "US" else dict(user_dma_number="", user_region_code=f"{country}1")
+        return play(isrc, on=on, user_country_code=country, **region)
+
+    rows, coming = [played("T0", -140, "NO")], {}
     for number in range(120):
         isrc, chain, start = f"T{number}", chains[number % 2], -(number // 2 % 12)
         for week, country in enumerate(chain[: 1 - start]):
-            place = {"user_country_code": country}
-            if country != "US":
-                place |= {"user_dma_number": "", "user_region_code": f"{country}-1"}
-            rows += [play(isrc, on=7 * (start + week), **place)] * (6 << week)
+            rows += [played(isrc, 7 * (start + week), country)] * (6 << week)
         coming[isrc] = chain[min(1 - start, 4)]
-    rows += [play("T0", on=-140, user_country_code="NO", user_dma_number="", user_region_code="NO-1")]
     weekly = spread.place_weeks(inputs(spark, plays=rows).plays, DAY)
     return spread.leading_markets(weekly, top_n=1).toPandas(), coming
 
@@ -248,7 +249,6 @@ def planted_spread(spark):
 def test_planted_leaders_beat_the_largest_market_not_yet_reached(planted_spread, level):
     rows, coming = planted_spread
     rows = rows[(rows.place_level == level) & (rows.isrc != "T0")]
-    rows = rows[rows.stronghold.str[:2].isin(["IS", "NO", "SE", "NZ", "AU", "IE", "GB"])]
     actual = rows.isrc.map(coming)
     assert len(rows) == 39
     assert (rows.country_code == actual).mean() == 1 > 0.3 > (actual == "US").mean()

@@ -44,7 +44,8 @@ def test_archive_scans_plays_once_for_all_four_grains(spark, sample):
 
 
 @pytest.mark.parametrize(
-    "query", [archive.archive_listeners, estimates.approx_archive_listeners, lifecycle.listener_retention]
+    "query",
+    [archive.archive_listeners, estimates.approx_archive_listeners, lifecycle.listener_retention],
 )
 def test_large_first_dates_cost_no_further_scan_and_change_no_row(spark, sample, setting, query):
     expected = query(spark, sample("sf0.001")).toArrow()
@@ -57,7 +58,8 @@ def test_large_first_dates_cost_no_further_scan_and_change_no_row(spark, sample,
 
 def test_daily_refresh_opens_only_the_partitions_of_its_days(spark, tmp_path, monkeypatch):
     plays = [play(on=0), play(on=5), play(on=5, partition_date=day(900))]
-    frame(spark, PLAYS, plays).write.partitionBy("partition_date").parquet(f"{tmp_path}/plays.parquet")
+    stored = frame(spark, PLAYS, plays).write.partitionBy("partition_date")
+    stored.parquet(str(tmp_path / "plays.parquet"))
     given = inputs(spark, track_history=[("T1", day(0))])
     given = given.replace(plays=Inputs(spark, str(tmp_path)).plays)
     tables = archive_jobs.ArchiveTables.under(spark, str(tmp_path))
