@@ -10,7 +10,7 @@ import base64
 import functools
 import heapq
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from playtrends.llm.arrays import bounded_runs, bounded_slices, offsets_of, packed, unpacked
 from playtrends.llm.frames import ids_and_texts
 from playtrends.llm.words import WordCache
+from playtrends.tasks import Batches, map_batches
 
 # The split pattern of the GPT-2 family of vocabularies. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -194,7 +195,7 @@ def _with_codec(
     """Replace the column after ``doc_id`` by the binary columns that ``apply`` makes of it."""
     rank_file = rows.sparkSession.sparkContext.broadcast(Path(rank_path).read_bytes())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             sizes = pc.binary_length(batch.column(1)).fill_null(0).to_numpy()
             for part in bounded_runs(sizes, WordCache.SLICE_BYTES):
@@ -202,7 +203,8 @@ def _with_codec(
                 results = apply(_codec(rank_file.value), values)
                 yield pa.record_batch([doc_ids, *results], names=["doc_id", *names])
 
-    return rows.mapInArrow(run, ", ".join(["doc_id long", *(f"{name} binary" for name in names)]))
+    schema = ", ".join(["doc_id long", *(f"{name} binary" for name in names)])
+    return map_batches(rows, run, schema)
 
 
 def _contract_with_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:

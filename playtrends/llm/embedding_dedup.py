@@ -28,6 +28,7 @@ from playtrends.llm.arrays import packed, unpacked
 from playtrends.llm.groups import Forest, with_group_minimum
 from playtrends.operators.joins import join_lookup, join_spread
 from playtrends.session import checkpointed, shuffle_partitions
+from playtrends.tasks import Batches, map_batches
 
 MIN_COSINE = 0.9
 BLOCK_WIDTH = 8
@@ -95,7 +96,7 @@ def _coordinates(points: pa.RecordBatch) -> np.ndarray:
     return unpacked(points["coordinates"], np.int16)[0].reshape(len(points), -1).astype(np.float32)
 
 
-def _by_width(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _by_width(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         for width in batch["width"].unique():
             yield width.as_py(), batch.filter(pc.equal(batch["width"], width))
@@ -114,7 +115,7 @@ def _blocks(width: int, min_cosine: float) -> list[tuple[slice, int]]:
 
 
 def _with_coordinates(nodes: DataFrame) -> DataFrame:
-    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rotate(batches: Batches) -> Batches:
         for width, batch in _by_width(batches):
             matrix = _matrix(batch["vector"])
             rotated = matrix / np.linalg.norm(matrix, axis=1, keepdims=True) @ _rotation(width)
@@ -124,7 +125,7 @@ def _with_coordinates(nodes: DataFrame) -> DataFrame:
 
     sized = nodes.withColumn("width", F.size("vector"))
     schema = StructType([*sized.schema, StructField("coordinates", BinaryType())])
-    return sized.mapInArrow(rotate, schema.toNullable())
+    return map_batches(sized, rotate, schema.toNullable())
 
 
 def _cells_in_range(
@@ -154,7 +155,7 @@ def _placed(points: DataFrame, min_cosine: float, splits: int) -> DataFrame:
     """A copy of each point for every block and every cell in which it lives or which it visits."""
     at_once = max(16, _PLACED_AT_ONCE >> splits)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Batches) -> Batches:
         for width, batch in _by_width(batches):
             names, spread = [*batch.schema.names, "block", "cell", "home"], _SCALE / width**0.5
             for start in range(0, len(batch), at_once):
@@ -166,7 +167,7 @@ def _placed(points: DataFrame, min_cosine: float, splits: int) -> DataFrame:
                     yield pa.record_batch(columns, names=names)
 
     added = "block long, cell long, home boolean"
-    return points.mapInArrow(place, f"{points.schema.toNullable().toDDL()}, {added}")
+    return map_batches(points, place, f"{points.schema.toNullable().toDDL()}, {added}")
 
 
 def _join_blocks(points: DataFrame, min_cosine: float, cell_values: int) -> DataFrame:

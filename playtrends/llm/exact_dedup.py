@@ -29,7 +29,6 @@ from playtrends.sources.folders import Folder
 
 # Space, and tab to carriage return.
 WHITE_SPACE = " \t\n\v\f\r"
-BATCH_BYTES = 1 << 40
 
 _DOCUMENTS = StructType().add("doc_id", LongType()).add("text", StringType())
 _LOCATOR = "struct<file: string, row: long>"
@@ -70,11 +69,14 @@ class CopyIndex:
     folder: str
     digest: Callable[[Column], Column] = sha256
 
-    def ingest(self, path: str, batch_bytes: int = BATCH_BYTES) -> CopyIndex:
+    def ingest(self, path: str, batch_bytes: int | None = None) -> CopyIndex:
         """Take in the Parquet files at ``path``, with ``doc_id`` and ``text``, that are new.
 
         Call this again with the same path when more files have arrived, or after a failure. Files
         that were taken in must stay as they are, since locators point into them.
+
+        ``batch_bytes`` limits a batch, and so the work that a restart repeats. But every batch
+        rereads the earlier files that its hits point to, so by default all new files form one.
         """
         Folder(self.spark, f"{self.folder}/ledger").create()
         parent, _, name = literal_path(Folder(self.spark, path).uri()).rpartition("/")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import dataclasses
 import itertools
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playtrends.llm.arrays import bounded_slices, offsets_of
 from playtrends.llm.scripts import FEATURE_BITS, NGRAM_LENGTHS, SCRIPTS, Words
+from playtrends.tasks import Batches, map_batches, ship_library
 
 UNDETERMINED = "und"
 SWITCH_PENALTY = 12.0
@@ -71,7 +72,7 @@ def train(docs: DataFrame) -> LanguageModel:
     labelled = labelled.where(F.col("lang") != UNDETERMINED)
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages")
-    partial = labelled.mapInArrow(_count_features, "lang string, cell long, n long")
+    partial = map_batches(labelled, _count_features, "lang string, cell long, n long")
     totals = partial.groupBy("lang", "cell").agg(F.sum("n").alias("n")).toArrow()
 
     languages = sorted(totals["lang"].unique().to_pylist())
@@ -102,6 +103,7 @@ def language_of(
     wholly in an unknown script has a learned language with a score of 0. A text that is null or has
     no letter is ``und`` with 0 and no spans, and a model without languages calls all texts ``und``.
     """
+    ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
     slice_bytes = min(_SLICE_BYTES, _SCORE_BYTES // (len(model.languages) + 1))
 
@@ -146,7 +148,7 @@ def viterbi_spans(
     Word ``i`` scores ``scores[state, kinds[i]]``. All texts advance together, a word at a time.
     """
     counts = np.diff(text_offsets)
-    # Words are laid out by their place in their text, longest text first, so that a step is a slice.
+    # Words are laid out by their place in their text, longest text first, so a step is a slice.
     place = np.arange(len(kinds)) - np.repeat(text_offsets[:-1], counts)
     steps = offsets_of(np.bincount(place))
     slots = steps[place] + np.repeat(np.argsort(np.argsort(-counts)), counts)
@@ -169,7 +171,7 @@ def viterbi_spans(
     return tuple(np.array(sorted(spans), np.int64).reshape(-1, 2).T)
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(batches: Batches) -> Batches:
     """A task's counts for each language: of n-grams, and in the cells after them of scripts."""
     counts = defaultdict(lambda: np.zeros(_FEATURES + SCRIPTS))
     for batch in batches:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from playtrends.llm.arrays import offsets_of, packed
 from playtrends.llm.frames import ids_and_texts, preceding_sums
 from playtrends.llm.tokenizer import Tokenizer
 from playtrends.session import new_run_folder, shuffle_partitions
+from playtrends.tasks import Batches, map_batches
 
 MAX_LENGTH = 4096
 BUCKETS = 16
@@ -61,7 +62,7 @@ def token_sequences(
     ``tokenizer.dtype``.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         for batch in batches:
             ids, lengths = tokenizer.encode(batch["text"])
             pieces = -(-lengths // max_length)
@@ -72,7 +73,7 @@ def token_sequences(
             yield pa.record_batch(columns, names=["doc_id", "piece", "n_tokens", "token_ids"])
 
     schema = "doc_id long, piece long, n_tokens long, token_ids binary"
-    return ids_and_texts(docs).mapInArrow(cut, schema)
+    return map_batches(ids_and_texts(docs), cut, schema)
 
 
 def pack(

@@ -60,7 +60,7 @@ def maximal_chats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's number of byte-level tokens, and digests of the ids and of what they spell."""
+    """Each document's number of byte-level tokens, with digests of the ids and the decoded text."""
     ranks = vocabulary_file("byte_bpe_multi_50k.tiktoken")
     return bpe.round_trip(read_table(spark, folder, "documents"), ranks).select(
         "doc_id",

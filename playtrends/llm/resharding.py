@@ -13,6 +13,7 @@ import itertools
 from collections import Counter
 from collections.abc import Hashable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -127,8 +128,7 @@ def reshard(
     transfers = plan_transfers(old.sizes(), capacities, zones)
     transfers.sort(key=lambda transfer: (transfer.old, transfer.new != transfer.old))
     blocks = _whole_rows(transfers, _rows_at_cuts(old, transfers))
-    # A path of the flow fills an arc, so there are at most a few blocks for each shard.
-    blocks = F.broadcast(old.spark.createDataFrame(blocks, "shard int, new int, lo long, hi long"))
+    blocks = _small_table(old.spark, blocks, "shard", "new", "lo", "hi")
 
     leaving = blocks.where("new != shard").groupBy("shard").agg(F.min("lo").alias("leaves"))
     files = checkpointed(old.manifest().join(F.broadcast(leaving), "shard", "left"))
@@ -138,6 +138,13 @@ def reshard(
     return dataclasses.replace(old, folder=folder)._store(moved, files.where(~affected))
 
 
+def _small_table(spark: SparkSession, rows: Sequence[tuple[int, ...]], *names: str) -> DataFrame:
+    """Broadcast a row for each transfer. A path of the flow fills an arc, so a shard has few."""
+    schema = pa.schema(dict.fromkeys(names, pa.int64()))
+    table = pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema)
+    return F.broadcast(spark.createDataFrame(table))
+
+
 def _rows_at_cuts(old: Layout, transfers: Sequence[Transfer]) -> dict[int, Row]:
     """For each transfer that follows another in its shard, the row that holds its first byte."""
     handed, cuts = Counter(), []
@@ -145,7 +152,7 @@ def _rows_at_cuts(old: Layout, transfers: Sequence[Transfer]) -> dict[int, Row]:
         if handed[transfer.old]:
             cuts.append((number, transfer.old, handed[transfer.old]))
         handed[transfer.old] += transfer.size
-    cuts = F.broadcast(old.spark.createDataFrame(cuts, "number int, shard int, cut long"))
+    cuts = _small_table(old.spark, cuts, "number", "shard", "cut")
     cuts = old.manifest().join(cuts, "shard").withColumn("cut", F.expr("cut - first_byte"))
     cuts = checkpointed(cuts.where("cut >= 0 AND cut < n_bytes"))
 

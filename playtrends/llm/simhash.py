@@ -9,13 +9,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrends.llm.frames import identity, keep_documents
 from playtrends.llm.groups import Forest, with_group_minimum
 from playtrends.operators.joins import join_lookup, join_spread
 from playtrends.session import checkpointed, shuffle_partitions
+from playtrends.tasks import ship_library
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -35,6 +36,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     Words end at ASCII white space, and A to Z count as lower case. A text shorter than a shingle
     is one shingle. One that is null or has no word has the fingerprint 0.
     """
+    ship_library(SparkSession.active())
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
@@ -80,7 +82,7 @@ def trie_links(prints: DataFrame, max_distance: int, subtree_size: int = SUBTREE
     by joins until both nodes hold at most ``subtree_size`` fingerprints, however crowded a prefix
     is. A task then takes the pair down to its leaves, and returns one link per fingerprint at most.
     """
-    spark = prints.sparkSession
+    ship_library(spark := prints.sparkSession)
     prints = prints.toDF("print")
     pairs = spark.sql("SELECT 0L AS one, 0L AS other, 0 AS errors")
     handed_over = []

@@ -8,10 +8,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrends.sources.folders import Folder
+from playtrends.sources.listing import file_system
 
 _BUFFER_BYTES = 1 << 20
 
@@ -33,20 +33,15 @@ def dealt_out(files: DataFrame, files_per_task: int) -> DataFrame:
 
 def open_file(uri: str) -> pa.NativeFile:
     """A stream of the file's bytes as they are stored."""
-    files, path = _resolve(uri)
+    files, path = file_system(uri)
     return files.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES)
 
 
 @contextmanager
 def create_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears only once it is whole, so that a task can be lost or run twice."""
-    files, path = _resolve(uri)
+    files, path = file_system(uri)
     hidden = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
     with files.open_output_stream(hidden, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         yield stream
     files.move(hidden, path)
-
-
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")

@@ -28,6 +28,7 @@ from playtrends.llm.storage import create_file, dealt_out, new_folder, open_file
 from playtrends.llm.tokenizer import Tokenizer
 from playtrends.llm.wavelet import WaveletMatrix
 from playtrends.session import checkpointed, shuffle_partitions
+from playtrends.tasks import Batches, map_batches
 
 SHARD_TOKENS = 1 << 22
 
@@ -137,7 +138,7 @@ def write_token_shards(
     spark = docs.sparkSession
     root = new_folder(spark, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         part = TaskContext.get().partitionId()
         for number, shard in enumerate(_fill_shards(batches, tokenizer, shard_tokens)):
             file = f"{root}/tokens-{part:06}-{number:05}.wm.zst"
@@ -148,14 +149,14 @@ def write_token_shards(
 
     order = [F.col("doc_id"), F.xxhash64("text")]
     ranges = ids_and_texts(docs).repartitionByRange(shuffle_partitions(spark), *order)
-    written = checkpointed(ranges.sortWithinPartitions(*order).mapInArrow(write, _WRITTEN))
+    written = checkpointed(map_batches(ranges.sortWithinPartitions(*order), write, _WRITTEN))
     placed = preceding_sums(written, [], "part", ["number"], {"start": F.col("n_tokens")})
     placed.select("file", "start", "n_docs", "n_tokens").write.parquet(f"{folder}/manifest")
     return TokenShards(spark, folder)
 
 
 def _fill_shards(
-    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, shard_tokens: int
+    batches: Batches, tokenizer: Tokenizer, shard_tokens: int
 ) -> Iterator[Shard]:
     """Fill shards in turn. The documents of the last, open one wait for the next batch."""
     doc_ids, lengths = pa.array([], pa.int64()), np.zeros(0, np.int64)
@@ -178,11 +179,11 @@ def _ask_shards(
 ) -> DataFrame:
     """The rows that ``answer`` gives for each listed shard and its start."""
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Batches) -> Batches:
         for batch in batches:
             for entry in batch.to_pylist():
                 found = answer(Shard.read(entry["file"]), entry["start"])
                 yield pa.record_batch(found, names=list(columns))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return dealt_out(manifest.select("file", "start"), _SHARDS_PER_TASK).mapInArrow(ask, schema)
+    return map_batches(dealt_out(manifest.select("file", "start"), _SHARDS_PER_TASK), ask, schema)

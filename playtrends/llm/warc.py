@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrends.llm.storage import create_file, dealt_out, new_folder, open_file
+from playtrends.tasks import Batches, map_batches
 
 Headers = list[tuple[str, str]]
 
@@ -100,7 +101,7 @@ def list_archives(spark: SparkSession, path: str) -> DataFrame:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archives at ``path``, each with its ``file``."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         for file in itertools.chain.from_iterable(batch["file"].to_pylist() for batch in batches):
             records, size = [], 0
             for record in read_file(file):
@@ -112,7 +113,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             if records:
                 yield _record_batch(file, records)
 
-    return list_archives(spark, path).mapInArrow(read, _RECORDS)
+    return map_batches(list_archives(spark, path), read, _RECORDS)
 
 
 def write_records(records: DataFrame, folder: str) -> int:
@@ -122,7 +123,7 @@ def write_records(records: DataFrame, folder: str) -> int:
     """
     root = new_folder(records.sparkSession, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         if (first := next(batches, None)) is None:
             return
         count = 0
@@ -136,7 +137,7 @@ def write_records(records: DataFrame, folder: str) -> int:
         yield pa.record_batch({"records": [count]})
 
     named = F.filter("headers", lambda one: one["name"].isNotNull()).alias("headers")
-    counts = records.select(named, "block").mapInArrow(write, "records long")
+    counts = map_batches(records.select(named, "block"), write, "records long")
     return counts.agg(F.sum("records")).first()[0] or 0
 
 

@@ -6,7 +6,6 @@ import hashlib
 import json
 import posixpath
 import uuid
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtrends.llm.storage import create_file, new_folder
 from playtrends.llm.warc import Headers, Record, by_name, list_archives, read_file, sha1_digest
 from playtrends.llm.web_pages import Response
+from playtrends.tasks import Batches, map_batches
 
 # Headers that describe one record rather than the capture. A derivative inherits all others.
 OWN_HEADERS = frozenset(
@@ -87,12 +87,12 @@ def build_derivatives(spark: SparkSession, source: str, folder: str) -> DataFram
     """
     archives, root = list_archives(spark, source), new_folder(spark, folder)
 
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def convert(batches: Batches) -> Batches:
         for batch in batches:
             for file in batch["file"].to_pylist():
                 yield pa.RecordBatch.from_pylist([_derive_file(file, root)])
 
-    archives.mapInArrow(convert, _MANIFEST).write.parquet(f"{folder}/_manifest/files")
+    map_batches(archives, convert, _MANIFEST).write.parquet(f"{folder}/_manifest/files")
     return spark.read.parquet(f"{folder}/_manifest/files")
 
 

@@ -109,7 +109,7 @@ def parse_html(markup: str) -> Page:
 
 def _unescaped(text: str) -> str:
     # Python refuses to convert very long numbers, which name no character anyway.
-    return html.unescape(_LONG_NUMBER.sub("�", text)) if "&" in text else text
+    return html.unescape(_LONG_NUMBER.sub("\ufffd", text)) if "&" in text else text
 
 
 def _plain(pieces: list[str]) -> str:

@@ -9,14 +9,17 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.builders import frame
+
 ODD_TEXTS = [
     None,
     "",
     " \t\n\v\f\r",
     "One",
     "two Words",
-    "It's 12,345.6 -- isn't it?!  We'll  see...\n\n  Indented,\r\nthen a tab\tand trailing blanks  ",
-    "Ünïcödé façade. ×, é́ ́x ΟΔΟΣ. no break  wide　 \u0085 next \x1c \x1f sep \x00 nul",
+    "It's 12,345.6 -- isn't it?!  We'll  see...\n\n  Indented,\r\nthen a tab\tand blanks  ",
+    "Ünïcödé façade. ×, é\u0301 \u0301x ΟΔΟΣ. "
+    "no\u00a0break\u2003 wide\u3000 \u0085 next \x1c \x1f sep \x00 nul",
     "日本語のテキスト、そして 😀😀 emoji 🇩🇪. Привет, мир!",
     "a special <|endoftext|> marker",
     "x" * 3000 + " " + "=" * 700 + "ab" * 100,
@@ -29,7 +32,7 @@ CLASHING = (
 ).split()
 
 tricky_texts = st.lists(
-    st.sampled_from([*"aZs1 .,!'\n\r\t-é×ß́  　\x1c中😀", "  ", "'ll", " the"]),
+    st.sampled_from([*"aZs1 .,!'\n\r\t-é×ß\u0301\u00a0\u2028\u3000\x1c中😀", "  ", "'ll", " the"]),
     max_size=30,
 ).map("".join)
 
@@ -54,7 +57,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
     """A table of ``doc_id`` and ``text``, with the clashing columns."""
-    table = spark.createDataFrame(list(rows), "doc_id long, text string")
+    table = frame(spark, "doc_id long, text string", rows)
     return with_clashing_columns(table.coalesce(partitions))
 
 

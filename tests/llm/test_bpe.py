@@ -50,7 +50,8 @@ def test_any_text_matches_the_library(codec, expected_ids, texts):
 
 def test_ties_and_words_on_both_sides_of_the_length_limit(codec, expected_ids):
     chance, lengths = random.Random(2), (3, 5, 17, 255, 256, 257, 20_000)
-    texts = ["".join(chance.choices(kind, k=n)) for kind in ("a", "ab", "-=", "eéth") for n in lengths]
+    alphabets = ("a", "ab", "-=", "eéth")
+    texts = ["".join(chance.choices(alphabet, k=n)) for alphabet in alphabets for n in lengths]
     assert codec.encode(pa.array(texts)).to_pylist() == [expected_ids(text) for text in texts]
 
 

@@ -8,11 +8,12 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from playtrends.llm import chats, queries
+from tests.builders import frame
 from tests.llm.corpus import with_clashing_columns
 
 
 def turns_table(spark, rows):
-    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    table = frame(spark, "conv_id long, turn long, role string, text string", rows)
     clashing = {name: F.lit(0) for name in ("chat", "step", "position", "copies", "n", "part")}
     return with_clashing_columns(table).withColumns(clashing)
 
@@ -47,7 +48,8 @@ def test_rendering_of_odd_turns(spark):
         (2, 2, None, None),
         (None, 0, "user", "long " * 100_000),
     ]
-    found = {r.conv_id: r for r in chats.render(chats.collapse_snapshots(turns_table(spark, rows))).collect()}
+    rendered = chats.render(chats.collapse_snapshots(turns_table(spark, rows)))
+    found = {row.conv_id: row for row in rendered.collect()}
     assert found.keys() == {2, None}
     assert found[2].text == (
         "<|im_start|>user\nHi 😀<|im_end|>\n"

@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 
 from playtrends.llm import embedding_dedup, queries
+from tests.builders import frame
 from tests.llm.corpus import components, with_clashing_columns
 
 
 def vectors_table(spark, rows, kind="float"):
-    table = spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>")
+    table = frame(spark, f"vec_id long, embedding array<{kind}>", rows)
     return with_clashing_columns(table)
 
 
@@ -50,7 +51,8 @@ def test_odd_vectors_link_with_nothing(spark):
     usable += [(None, [1.0, 1.1]), (30, [1.0, 1.0, 0.0]), (40, [5.0]), (40, [5.0])]
     table = vectors_table(spark, [*enumerate(unusable), *usable], "double")
     expected = [(n, 0, n, True) for n in range(12)] + [(20, 3, 20, True), (None, 3, 20, False)]
-    expected += [(21, 3, 20, False)] * 2 + [(30, 0, 30, True), (40, 1, 40, True), (40, 1, 40, False)]
+    expected += [(21, 3, 20, False)] * 2 + [(30, 0, 30, True)]
+    expected += [(40, 1, 40, True), (40, 1, 40, False)]
     found = map(tuple, embedding_dedup.near_copies(table).collect())
     assert sorted(found, key=str) == sorted(expected, key=str)
 

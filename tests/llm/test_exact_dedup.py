@@ -16,7 +16,7 @@ from playtrends.llm.exact_dedup import CopyIndex, drop_copies
 from playtrends.llm.queries_sql import EXACT_COPIES
 from tests.llm.corpus import documents, odd_rows, sample_rows
 
-EARLY = [(5, "a b"), (6, "ab"), (7, "cd"), (8, "😀 e"), (9, "a b"), *odd_rows()]
+EARLY = [(5, "a b"), (6, "ab"), (7, "cd"), (8, "😀 e"), (9, "a\u00a0b"), *odd_rows()]
 LATE = [(4, "a\tb"), (3, "ab"), (20, " c d "), (21, "😀e"), (22, "Ab"), (None, "a\nb"), (23, None)]
 
 
@@ -59,7 +59,8 @@ def test_colliding_digests_are_told_apart_by_their_bytes(spark, inbox, tmp_path)
     index = CopyIndex(spark, str(tmp_path / "index"), lambda content: F.length(content) % 2)
     found = index.ingest(str(inbox), batch_bytes=1).decisions().collect()
     assert len(list((tmp_path / "index/ledger").glob("batch=*"))) == 2
-    assert Counter(row[:4] for row in found) == Counter(r[:4] for r in plain_decisions(EARLY + LATE))
+    expected = plain_decisions(EARLY + LATE)
+    assert Counter(row[:4] for row in found) == Counter(row[:4] for row in expected)
 
 
 def test_dropping_keeps_one_row_with_all_its_columns(spark):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtrends.llm import language, queries
+from tests.builders import frame
 from tests.llm.corpus import documents, odd_rows
 
 PHRASES = {
@@ -21,7 +22,7 @@ PHRASES = {
 
 
 def labelled(spark, rows):
-    return spark.createDataFrame(rows, "lang string, text string").coalesce(2)
+    return frame(spark, "lang string, text string", rows).coalesce(2)
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +58,7 @@ def test_spans_of_mixed_text(spark, model):
 
 
 def test_odd_rows_have_defined_results(spark, model):
-    rows = [*odd_rows(), (1, "12 + 3 = 15 ́"), (2, "μόνο ελληνικά"), (3, "Город")]
+    rows = [*odd_rows(), (1, "12 + 3 = 15 \u0301"), (2, "μόνο ελληνικά"), (3, "Город")]
     docs = documents(spark, rows, partitions=8)
     found = language.identify(docs, model).collect()
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]

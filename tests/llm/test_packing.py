@@ -53,7 +53,8 @@ def test_batches_hold_every_token_once(spark, sample):
     limits = packing.optimal_boundaries(Counter(row.n_tokens for row in found), 5)
     batches = defaultdict(list)
     for row in sorted(found, key=lambda row: row.batch_slot):
-        assert row.padded_length == limits[row.bucket] == min(n for n in limits if n >= row.n_tokens)
+        tightest = min(limit for limit in limits if limit >= row.n_tokens)
+        assert row.padded_length == limits[row.bucket] == tightest
         batches[row.batch_id].append(row)
     assert sorted(batches) == list(range(len(batches)))
     short = Counter()

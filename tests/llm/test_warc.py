@@ -17,7 +17,8 @@ from playtrends.llm.warc_derivatives import build_derivatives, derive
 from playtrends.llm.web_pages import BLOCK_ELEMENTS, parse_html
 from tests.llm.corpus import with_clashing_columns
 
-PAGE = """<!DOCTYPE html><html><head><TITLE>Caf&eacute;  menu</TITLE><meta name=robots content="all">
+PAGE = """<!DOCTYPE html><html><head><TITLE>Caf&eacute;  menu</TITLE>
+<meta name=robots content="all">
 <script>var p = "</p>";</script><style>p {}</style></head><body><!-- <p>hidden</p> -->
 <p title="a > b">One <b>bo</b>ld
 line, 1 < 2<br>and <a class=x href='/a?b=1&amp;c'>a <i>link</i></a>.<p>&lt;p&gt; left open"""
@@ -75,7 +76,7 @@ def test_endless_broken_markup_is_read(piece):
         (http("é".encode("latin-1"), "Content-Type: text/html; charset=ISO-8859-1"), "é"),
         (http("<meta charset='koi8-r'>я".encode("koi8-r")), "я"),
         (http("é".encode("utf-16")), "é"),
-        (http(b"a\xff", "content-type: text/html;charset=unheard-of"), "a�"),
+        (http(b"a\xff", "content-type: text/html;charset=unheard-of"), "a\ufffd"),
         (http(b"<b> kept", "Content-Type: text/plain"), "<b> kept"),
         (http(b"2\r\n<p\r\n4;x\r\n>one\r\n0\r\n\r\n", "Transfer-Encoding: chunked"), "one"),
         (http(b"bad\nstart", "Transfer-Encoding: chunked"), "bad start"),
@@ -123,7 +124,8 @@ def test_archives_get_linked_derivatives(spark, tmp_path):
     facts = json.loads(about.block)
     assert facts["http_headers"] == [["Set-Cookie", "a"], ["Set-Cookie", "b"]]
     assert ["Content-Length", str(len(block))] in facts["warc_headers"]
-    assert facts["title"] == "Café menu" and facts["metas"] == [{"name": "robots", "content": "all"}]
+    assert facts["title"] == "Café menu"
+    assert facts["metas"] == [{"name": "robots", "content": "all"}]
     assert facts["links"] == [{"url": "/a?b=1&c", "text": "a link"}]
 
 
@@ -144,6 +146,7 @@ def test_written_records_are_read_back_whatever_they_hold(spark, tmp_path):
 @pytest.mark.parametrize("zipped", [False, True])
 def test_archive_that_is_cut_short_is_refused(tmp_path, zipped):
     content = stored("response", http(PAGE.encode()))
-    (file := tmp_path / "cut.warc").write_bytes((gzip.compress(content) if zipped else content)[:-30])
+    file = tmp_path / "cut.warc"
+    file.write_bytes((gzip.compress(content) if zipped else content)[:-30])
     with pytest.raises(ValueError, match="damaged"):
         list(warc.read_file(file.as_uri()))
