@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from playtrends.llm.arrays import bounded_runs, bounded_slices, offsets_of, packed, unpacked
+from playtrends.llm.arrays import bounded_runs, offsets_of, packed, unpacked
 from playtrends.llm.frames import ids_and_texts
 from playtrends.llm.words import WordCache
 from playtrends.tasks import Batches, map_batches
@@ -63,10 +63,11 @@ JOIN_TOKENS = """
 SELECT doc, unhex(string_agg(digits, '' ORDER BY place)) AS content
 FROM doc_tokens JOIN vocabulary USING (token)
 GROUP BY doc
+ORDER BY doc
 """
 
 _ID = np.dtype("<u4")
-_DECODED_BYTES = 1 << 20
+_DECODED_AT_ONCE = 1 << 18
 # The recursion copies a word once for every merge, which is quadratic in its length.
 _LONGEST_SQL_WORD = 256
 
@@ -101,17 +102,19 @@ class Codec:
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The bytes that each value's packed ids spell."""
-        decoded = []
-        for part in bounded_slices(token_ids, _DECODED_BYTES):
-            ids, offsets = unpacked(part, _ID)
-            if not (known := self._known.take(ids, mode="clip")).all():
-                raise ValueError(f"Token id {ids[known.argmin()]} is not in the vocabulary")
-            docs, places = np.arange(len(part), dtype=np.int32), np.arange(len(ids), dtype=np.int32)
-            rows = {"doc": np.repeat(docs, np.diff(offsets)), "place": places, "token": ids}
-            found = self._query(JOIN_TOKENS, "doc_tokens", rows)
-            in_order = found["content"].take(pc.index_in(docs, found["doc"]))
-            decoded += in_order.cast(pa.binary()).fill_null(b"").chunks
-        return pa.chunked_array(decoded, pa.binary()).combine_chunks()
+        ids, offsets = unpacked(token_ids, _ID)
+        contents, sizes = [np.zeros(0, np.uint8)], np.zeros(len(token_ids), np.int64)
+        for start in range(0, len(ids), _DECODED_AT_ONCE):
+            tokens = ids[start : start + _DECODED_AT_ONCE]
+            if not (known := self._known.take(tokens, mode="clip")).all():
+                raise ValueError(f"Token id {tokens[known.argmin()]} is not in the vocabulary")
+            places = np.arange(start, start + len(tokens), dtype=np.int32)
+            rows = {"doc": offsets.searchsorted(places, "right") - 1, "place": places}
+            found = self._query(JOIN_TOKENS, "doc_tokens", rows | {"token": tokens})
+            content, ends = unpacked(found["content"].combine_chunks())
+            sizes[found["doc"].to_numpy()] += np.diff(ends)
+            contents.append(content)
+        return packed(np.concatenate(contents), offsets_of(sizes))
 
     def _query(self, sql: str, name: str, columns: dict[str, np.ndarray]) -> pa.Table:
         self._db.register(name, pa.table(columns))

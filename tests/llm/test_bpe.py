@@ -55,6 +55,12 @@ def test_ties_and_words_on_both_sides_of_the_length_limit(codec, expected_ids):
     assert codec.encode(pa.array(texts)).to_pylist() == [expected_ids(text) for text in texts]
 
 
+def test_texts_may_span_several_decoding_queries(codec, monkeypatch):
+    monkeypatch.setattr(bpe, "_DECODED_AT_ONCE", 5)
+    texts = ["", "😀" * 9, "", "a", "several more words than one query takes", ""]
+    assert codec.decode(codec.encode(pa.array(texts))).to_pylist() == [t.encode() for t in texts]
+
+
 def test_unknown_id_is_refused(codec):
     with pytest.raises(ValueError, match="50256"):
         codec.decode(pa.array([np.array([5, 50256], "<u4").tobytes()]))
