@@ -26,7 +26,6 @@ from playtrends.session import checkpointed
 
 ROW_OVERHEAD = 16
 
-_SHARD_FOLDER = "playtrends_shard"
 _CHUNK_ROWS = 1 << 12
 _CHUNKS_OF_FILES = 64
 
@@ -80,14 +79,18 @@ class Layout:
     def _store(self, rows: DataFrame, kept: DataFrame | None = None) -> Layout:
         """Write each ``document`` to its ``shard``, after the files that are ``kept`` there."""
         new_folder(self.spark, self.folder)
-        rows.select("document.*").limit(0).write.parquet(f"{self.folder}/schema")
-        flat = rows.select("document.*", F.col("shard").alias(_SHARD_FOLDER))
-        flat.write.partitionBy(_SHARD_FOLDER).parquet(f"{self.folder}/data")
+        documents = rows.select("document.*")
+        documents.limit(0).write.parquet(f"{self.folder}/schema")
+        key = "shard"
+        while key in map(str.lower, documents.columns):
+            key += "_"
+        flat = rows.select("document.*", F.col("shard").alias(key))
+        flat.write.partitionBy(key).parquet(f"{self.folder}/data")
 
         reader = self.spark.read.schema(self.schema()).option("recursiveFileLookup", True)
         written = self._located(reader.parquet(f"{self.folder}/data")).groupBy("file")
         files = written.agg(F.count("*").alias("n_rows"), F.sum("size").alias("n_bytes"))
-        shard = F.regexp_extract("file", rf"/{_SHARD_FOLDER}=(-?\d+)/[^/]*$", 1).cast("int")
+        shard = F.regexp_extract("file", r"=(-?\d+)/[^/]*$", 1).cast("int")
         chunk = F.pmod(F.xxhash64("n_bytes"), F.lit(_CHUNKS_OF_FILES))
         files = files.withColumns({"shard": shard, "chunk": chunk, "order": F.lit(0)})
         if kept is not None:
