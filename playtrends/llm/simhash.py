@@ -84,7 +84,7 @@ def trie_links(prints: DataFrame, max_distance: int, subtree_size: int = SUBTREE
     """
     ship_library(spark := prints.sparkSession)
     prints = prints.toDF("print")
-    pairs = spark.sql("SELECT 0L AS one, 0L AS other, 0 AS errors")
+    pairs = spark.range(1, numPartitions=1).selectExpr("id AS one", "id AS other", "0 AS errors")
     handed_over = []
     for depth in range(_STRIDE, _BITS + 1, _STRIDE):
         placed = prints.withColumn("node", F.shiftrightunsigned("print", _BITS - depth))
