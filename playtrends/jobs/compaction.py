@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 from collections.abc import Mapping
 from itertools import accumulate, batched
@@ -68,4 +69,4 @@ def _rewrite(table: Table, files: Mapping[PartitionValue, int]) -> None:
         dealt = staged.withColumn("_task", (F.lit(firsts)[index] + within).cast("int"))
         return dealt.repartitionById(tasks, "_task").drop("_task")
 
-    table.rewrite(lambda rows: rows, files, approve=approve)
+    dataclasses.replace(table, regroup=False).rewrite(lambda rows: rows, files, approve=approve)
