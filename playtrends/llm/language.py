@@ -129,15 +129,22 @@ def keep_identified(
     min_score: float = MIN_SCORE,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, that score ``min_score`` for one of ``languages``, by default any.
+    """The rows, unchanged, whose text is in ``languages``, by default in any that were learned.
 
-    Texts without a letter always go. A model without languages can judge no other, so they stay.
+    The spans in those languages, each weighted by its probability, must make up ``min_score`` of
+    all spans, so a text may mix them freely. Texts without a letter always go. A model without
+    languages can judge no other, so they stay.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_of(docs.sparkSession, F.col("text"), model)
+    spans = language_of(docs.sparkSession, F.col("text"), model)["spans"]
     wanted = list(model.languages if languages is None else languages)
-    return docs.where(found["lang"].isin(wanted) & (found["score"] >= min_score))
+
+    def add_surplus(total: Column, span: Column) -> Column:
+        score = F.when(span["lang"].isin(wanted), span["score"]).otherwise(0)
+        return F.zeroifnull(total) + (span["end"] - span["start"]) * (score - min_score)
+
+    return docs.where(F.aggregate(spans, F.lit(None).cast("double"), add_surplus) >= 0)
 
 
 def viterbi_spans(

@@ -52,9 +52,12 @@ def test_spans_of_mixed_text(spark, model):
     assert model.languages == ("de", "en", "hi", "ja", "ru")
     parts = [*PHRASES.items(), ("und", "γράμματα"), ("en", f"{PHRASES['en']} und {PHRASES['en']}")]
     text = "😀 " + ". ".join(phrase for _, phrase in parts)
-    (found,) = language.identify(documents(spark, [(1, text)]), model).collect()
+    docs = documents(spark, [(1, text)])
+    (found,) = language.identify(docs, model).collect()
     assert [(span.lang, text[span.start : span.end]) for span in found.spans] == parts
     assert found.lang == "en" and 0.4 < found.score < 0.6
+    for wanted, kept in ((None, 1), (["en", "de"], 1), (["en"], 0)):
+        assert language.keep_identified(docs, model, 0.6, wanted).count() == kept
 
 
 def test_odd_rows_have_defined_results(spark, model):
