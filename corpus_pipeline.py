@@ -15,7 +15,7 @@ from playtrends.session import new_run_folder, scratch_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that are mostly in one of the languages that their labels teach.
+    """Keep documents that are mostly in the languages that their labels teach.
 
     A document needs no label of its own. Null texts and texts without a letter go.
     """
