@@ -108,6 +108,7 @@ class CopyIndex:
         Of equal texts, the row with the most code points before normalising stays, and then the
         one with the smallest id, null last. Null, empty and blank texts are all equal. Repeated
         rows each get a result, and only one of them is kept. ``identity`` leads back to the row.
+        Long texts are compared whole, other columns are ignored, and empty files give no rows.
         """
         ledger = self.spark.read.schema(_LEDGER).parquet(f"{self.folder}/ledger")
         members = ledger.withColumn("group", F.struct("first_at", "variant"))

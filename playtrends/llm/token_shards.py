@@ -6,7 +6,8 @@ A shard file is one Zstandard frame, in which all numbers are little-endian:
     documents x (doc_id, whether that id is null, number of tokens) (int64 each)
     planes x the bits of the wavelet matrix, padded to the next multiple of 512
 
-The Parquet table ``manifest`` beside the shards tells where each starts in the whole sequence.
+The Parquet table ``manifest`` beside the shards tells where each starts in the whole sequence. It
+names them relative to the folder, which can therefore be copied elsewhere.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from playtrends.llm.storage import create_file, dealt_out, new_folder, open_file
 from playtrends.llm.tokenizer import Tokenizer
 from playtrends.llm.wavelet import WaveletMatrix
 from playtrends.session import checkpointed, shuffle_partitions
+from playtrends.sources.folders import Folder
 from playtrends.tasks import Batches, map_batches
 
 SHARD_TOKENS = 1 << 22
@@ -78,7 +80,9 @@ class TokenShards:
 
     def manifest(self) -> DataFrame:
         """One row per shard: ``file``, ``start``, ``n_docs`` and ``n_tokens``."""
-        return self.spark.read.parquet(f"{self.folder}/manifest")
+        root = F.lit(f"{Folder(self.spark, self.folder).encoded_uri()}/")
+        stored = self.spark.read.parquet(f"{self.folder}/manifest")
+        return stored.withColumn("file", F.concat(root, "file"))
 
     def documents(self) -> DataFrame:
         """Each ``doc_id``, its ``start``, ``n_tokens`` and ``token_ids`` (little-endian uint32)."""
@@ -141,8 +145,8 @@ def write_token_shards(
     def write(batches: Batches) -> Batches:
         part = TaskContext.get().partitionId()
         for number, shard in enumerate(_fill_shards(batches, tokenizer, shard_tokens)):
-            file = f"{root}/tokens-{part:06}-{number:05}.wm.zst"
-            shard.write(file)
+            file = f"tokens-{part:06}-{number:05}.wm.zst"
+            shard.write(f"{root}/{file}")
             entry = {"file": file, "part": part, "number": number}
             sizes = {"n_docs": len(shard.lengths), "n_tokens": shard.matrix.length}
             yield pa.RecordBatch.from_pylist([entry | sizes])
