@@ -1,4 +1,4 @@
-"""A live listing of every file below a folder, made by tasks rather than by the driver.
+"""A live listing of every file below a folder, made by many tasks at once.
 
 Spark's own listings pass over empty files, hidden files and markers, which deliveries count.
 """

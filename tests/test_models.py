@@ -240,7 +240,8 @@ def planted_spread(spark):
         isrc, chain, start = f"T{number}", chains[number % 2], -(number // 2 % 12)
         for week, country in enumerate(chain[: 1 - start]):
             rows += [played(isrc, 7 * (start + week), country)] * (6 << week)
-        coming[isrc] = chain[min(1 - start, 4)]
+        if number and 1 - start < len(chain):
+            coming[isrc] = chain[1 - start]
     weekly = spread.place_weeks(inputs(spark, plays=rows).plays, DAY)
     return spread.leading_markets(weekly, top_n=1).toPandas(), coming
 
@@ -248,7 +249,7 @@ def planted_spread(spark):
 @pytest.mark.parametrize("level", ["country", "region"])
 def test_planted_leaders_beat_the_largest_market_not_yet_reached(planted_spread, level):
     rows, coming = planted_spread
-    rows = rows[(rows.place_level == level) & (rows.isrc != "T0")]
+    rows = rows[(rows.place_level == level) & rows.isrc.isin(coming)]
     actual = rows.isrc.map(coming)
     assert len(rows) == 39
     assert (rows.country_code == actual).mean() == 1 > 0.3 > (actual == "US").mean()
@@ -282,3 +283,27 @@ def test_predicted_markets_are_new_and_often_reached(spark, sample):
     by_chance = new / (25 * rows.isrc.nunique() - (len(of_rising) - new))
     assert reached.mean() > 1.5 * by_chance
     assert reached.mean() == pytest.approx(rows.arrival_probability.mean(), abs=0.08)
+
+
+def test_panel_regions_are_reached_more_often_than_the_largest_new_ones(spark, sample):
+    arrivals = """
+        SELECT isrc, user_dma_number || user_region_code AS region_dma_code,
+               min(stream_date) AS arrived, count(*) AS streams
+        FROM release_plays WHERE stream_date <= DATE '2017-12-21' AND region_dma_code <> ''
+        GROUP BY ALL
+    """
+    seen = run_plain_sql(sample("sf0.1"), arrivals).to_pandas()
+    arrived = dict(zip(zip(seen.isrc, seen.region_dma_code), seen.arrived))
+    by_size = seen.groupby("region_dma_code").streams.sum().sort_values(ascending=False).index
+    predicted = models.panel_leading_markets(spark, sample("sf0.1")).where("place_level = 'region'")
+    guesses = list(bag(predicted, "isrc", "region_dma_code"))
+    largest = [
+        (isrc, region)
+        for isrc in dict(guesses)
+        for region in [r for r in by_size if arrived.get((isrc, r), date.max) > REPORT_DATE][:3]
+    ]
+
+    def hit_rate(pairs):
+        return np.mean([arrived.get(pair, date.min) > REPORT_DATE for pair in pairs])
+
+    assert hit_rate(guesses) > 1.5 * hit_rate(largest)
