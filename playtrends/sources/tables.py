@@ -7,6 +7,7 @@ import json
 import secrets
 from collections.abc import Callable, Collection
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -24,23 +25,12 @@ _STREAM_LOG = "_spark_metadata"
 _PENDING = "_PENDING"
 
 
-@dataclasses.dataclass(frozen=True)
-class _Switch:
-    """Staged rows are to replace these partitions, or with ``None`` the whole table."""
+class _Switch(NamedTuple):
+    """The staged rows of a table are to replace these partitions, or with ``None`` all of it."""
 
+    table: Table
     values: Collection[PartitionValue] | None
 
-    def note(self) -> str:
-        return json.dumps(None if self.values is None else list(self.values), default=str) + "\n"
-
-    @classmethod
-    def from_note(cls, note: str) -> _Switch | None:
-        """A note that is empty or cut short means that the table has not been touched."""
-        if not note.endswith("\n"):
-            return None
-        values = json.loads(note)
-        return cls(values and [date.fromisoformat(v) if isinstance(v, str) else v for v in values])
-
 
 @dataclasses.dataclass(frozen=True)
 class Table:
@@ -69,26 +59,24 @@ class Table:
     @classmethod
     def stored(cls, spark: SparkSession, path: str) -> Table | None:
         """The table that the files at ``path`` form, or None if there are no files to tell by."""
-        unknown = cls(spark, path, StructType())
-        source = unknown._staged.path if unknown._pending() else path
-        for candidate in dict.fromkeys([source, path]):
-            if not (folder := Folder(spark, candidate)).holds(""):
-                continue
-            try:
-                schema = spark.read.parquet(candidate).schema
-            except AnalysisException as error:
-                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                    raise
-            else:
-                keys = (name.partition("=")[0] for name in folder.names() if "=" in name)
-                return cls(spark, path, schema, next(keys, None))
-        return None
+        if switch := cls(spark, path, StructType())._pending():
+            return switch.table
+        if not (folder := Folder(spark, path)).holds(""):
+            return None
+        try:
+            schema = spark.read.parquet(path).schema
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return None
+            raise
+        keys = (name.partition("=")[0] for name in folder.names() if "=" in name)
+        return cls(spark, path, schema, next(keys, None))
 
     def ensure(self) -> Table:
         """Create the table if it is absent, and finish a replacement that was interrupted."""
         Folder(self.spark, self.path).create()
         if switch := self._pending():
-            self._switch(self._staged._scan(), switch)
+            switch.table._switch(switch.table._staged._scan(), switch.values)
         return self
 
     def read(self) -> DataFrame:
@@ -142,7 +130,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. If computing ``rows`` fails, it stays as it was, or absent."""
         if Folder(self.spark, self.path).holds("") or self._pending():
-            self.ensure()._stage_and_switch(rows, _Switch(None))
+            self.ensure()._stage_and_switch(rows, None)
             return
         first = dataclasses.replace(self, path=f"{self.path.rstrip('/')}.{secrets.token_hex(8)}")
         with (folder := Folder(self.spark, first.path)).temporary():
@@ -172,10 +160,10 @@ class Table:
         """
         self.ensure()
         if values is None:
-            self._stage_and_switch(change(self.read()), _Switch(None), approve)
+            self._stage_and_switch(change(self.read()), None, approve)
         elif values:
             changed = change(self.read_partitions(values)).where(one_of(self.partition_by, values))
-            self._stage_and_switch(changed, _Switch(values), approve)
+            self._stage_and_switch(changed, values, approve)
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """``rows`` as they are written: checked against the schema, in its order, and regrouped."""
@@ -197,10 +185,19 @@ class Table:
             raise SchemaError(f"{self.path} has columns {self.schema.names}, not {names}")
 
     def _pending(self) -> _Switch | None:
-        return _Switch.from_note(Folder(self.spark, self._staged.path).note(_PENDING))
+        """A note that is empty or cut short means that the table has not been touched."""
+        if not (note := Folder(self.spark, self._staged.path).note(_PENDING)).endswith("\n"):
+            return None
+        schema, partition_by, values = json.loads(note)
+        values = values and [date.fromisoformat(v) if isinstance(v, str) else v for v in values]
+        table = Table(self.spark, self.path, StructType.fromJson(schema), partition_by)
+        return _Switch(table, values)
 
     def _stage_and_switch(
-        self, rows: DataFrame, switch: _Switch, approve: Change | None = None
+        self,
+        rows: DataFrame,
+        values: Collection[PartitionValue] | None,
+        approve: Change | None = None,
     ) -> None:
         """Store ``rows`` beside the table, and note what they replace, before touching the table.
 
@@ -209,20 +206,22 @@ class Table:
         root = Folder(self.spark, self.path)
         if root.holds(_STREAM_LOG):
             raise FileExistsError(f"Not replacing rows of {self.path}: a stream owns its files")
-        if switch.values is None:
+        if values is None:
             root.require_only_output()
         self._staged._overwrite(rows, "static")
         copy = approve(self._staged._scan()) if approve else self._staged._scan()
-        Folder(self.spark, self._staged.path).write_note(_PENDING, switch.note())
-        self._switch(copy, switch)
+        note = [self.schema.jsonValue(), self.partition_by, values and list(values)]
+        staging = Folder(self.spark, self._staged.path)
+        staging.write_note(_PENDING, json.dumps(note, default=str) + "\n")
+        self._switch(copy, values)
 
-    def _switch(self, copy: DataFrame, switch: _Switch) -> None:
+    def _switch(self, copy: DataFrame, values: Collection[PartitionValue] | None) -> None:
         # The staged files are grouped by partition already.
         target = dataclasses.replace(self, regroup=False)
-        if switch.values is None:
+        if values is None:
             target._overwrite(copy, "static")
         else:
-            target._overwrite_listed(copy, switch.values)
+            target._overwrite_listed(copy, values)
         Folder(self.spark, self._staged.path).write_note(_PENDING, "")
         target._staged._overwrite(copy.limit(0), "static")
 

@@ -9,7 +9,7 @@ import pytest
 from playtrends.jobs.sql import backfill_sql, load_sql
 from playtrends.sources.schemas import DATE, LONG, SchemaError, columns
 from playtrends.sources.tables import Table
-from tests.builders import DAY, data_files, day, frame, inputs, play
+from tests.builders import DAY, Stop, data_files, day, frame, inputs, play, stop_at
 from tests.compare import bag
 
 FILED = "SELECT isrc, stream_date FROM IDENTIFIER(:plays) WHERE partition_date = :day"
@@ -45,6 +45,16 @@ def test_mistyped_or_failing_load_keeps_the_stored_rows(given, tmp_path, stored_
     assert bag(table.read(), "n") == {(1,): 1}
 
 
+def test_stopped_load_is_finished_with_its_own_columns(given, tmp_path, monkeypatch):
+    table = load_sql(given, "SELECT 1 AS first", f"{tmp_path}/result")
+    stop_at(monkeypatch, "_overwrite", table)
+    with pytest.raises(Stop):
+        load_sql(given, "SELECT 'two' AS second", table.path)
+    with pytest.raises(Exception, match="lost"):
+        load_sql(given, "SELECT int(raise_error('lost')) AS third", table.path)
+    assert bag(Table.stored(given.spark, table.path).read(), "second") == {("two",): 1}
+
+
 def test_backfill_over_a_stored_table_by_range_and_by_list(spark, given, tmp_path):
     counts = Table(spark, f"{tmp_path}/counts", columns(day=DATE, n=LONG), "day")
     totals = Table(spark, f"{tmp_path}/totals", columns(total=LONG, stored_day=DATE), "stored_day")
