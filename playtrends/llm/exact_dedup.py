@@ -82,8 +82,10 @@ class CopyIndex:
         parent, _, name = literal_path(Folder(self.spark, path).uri()).rpartition("/")
         # A file stream takes a single file only if it is named by a pattern.
         pattern = f"{parent}/{name}{{}}"
-        reader = self.spark.readStream.schema(_DOCUMENTS).option("maxBytesPerTrigger", batch_bytes)
-        docs = reader.option("recursiveFileLookup", True).parquet(pattern)
+        reader = self.spark.readStream.schema(_DOCUMENTS).option("recursiveFileLookup", True)
+        if batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        docs = reader.parquet(pattern)
         entry = F.struct(
             F.current_timestamp().alias("arrived"),
             identity().alias("identity"),
