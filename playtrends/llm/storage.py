@@ -26,9 +26,9 @@ def new_folder(spark: SparkSession, path: str) -> str:
 
 
 def dealt_out(files: DataFrame, files_per_task: int) -> DataFrame:
-    """Spread a table of files, which is tiny beside the files themselves, over enough tasks."""
+    """Spread rows that each stand for a whole ``file`` evenly over enough tasks."""
     count, cores = files.count(), files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(1, min(count, cores), count // files_per_task))
+    return files.repartitionByRange(max(1, min(count, cores), count // files_per_task), "file")
 
 
 def open_file(uri: str) -> pa.NativeFile:
