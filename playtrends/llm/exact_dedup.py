@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from playtrends.llm.frames import (
+    IDENTITY,
     identity,
     ids_and_texts,
     keep_documents,
@@ -33,7 +34,7 @@ WHITE_SPACE = " \t\n\v\f\r"
 _DOCUMENTS = StructType().add("doc_id", LongType()).add("text", StringType())
 _LOCATOR = "struct<file: string, row: long>"
 _LEDGER = (
-    "identity struct<unnamed: boolean, doc_id: long, mark: long>, chars int, digest string, "
+    f"identity {IDENTITY}, chars int, digest string, "
     f"at {_LOCATOR}, first_at {_LOCATOR}, variant binary"
 )
 _STATE_STORE = "spark.sql.streaming.stateStore"

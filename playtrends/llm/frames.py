@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Computed and stored identities share this very type, or a join of the two would shuffle again.
+IDENTITY = "struct<unnamed: boolean, doc_id: long, mark: long>"
+
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with a result."""
@@ -19,9 +22,7 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 def identity() -> Column:
     """What tells documents apart even if ids are null or repeat. It sorts by id, nulls last."""
     doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
-    return F.struct(
-        doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64(text).alias("mark")
-    )
+    return F.struct(doc_id.isNull(), doc_id, F.xxhash64(text)).cast(IDENTITY)
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:

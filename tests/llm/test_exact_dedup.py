@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import duckdb
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from playtrends.llm import queries
 from playtrends.llm.exact_dedup import CopyIndex, drop_copies
 from playtrends.llm.queries_sql import EXACT_COPIES
+from tests.compare import physical_plan
 from tests.llm.corpus import documents, odd_rows, sample_rows
 
 EARLY = [(5, "a b"), (6, "ab"), (7, "cd"), (8, "😀 e"), (9, "a\u00a0b"), *odd_rows()]
@@ -63,9 +65,12 @@ def test_colliding_digests_are_told_apart_by_their_bytes(spark, inbox, tmp_path)
     assert Counter(row[:4] for row in found) == Counter(row[:4] for row in expected)
 
 
-def test_dropping_keeps_one_row_with_all_its_columns(spark):
+def test_dropping_keeps_one_row_with_all_its_columns_and_shuffles_it_once(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     docs = documents(spark, EARLY + LATE)
-    kept = drop_copies(docs).collect()
+    distinct = drop_copies(docs)
+    assert len(re.findall(r"\) Exchange\nInput .*document#", physical_plan(distinct))) == 1
+    kept = distinct.collect()
     expected = [doc_id for doc_id, _, _, stays, _ in plain_decisions(EARLY + LATE) if stays]
     assert Counter(row.doc_id for row in kept) == Counter(expected)
     assert set(kept) <= set(docs.collect())
@@ -75,4 +80,4 @@ def test_dropping_keeps_one_row_with_all_its_columns(spark):
 def test_query_matches_plain_sql_without_python_in_its_plan(spark, sample):
     found = queries.exact_copies(spark, sample("sf0.01"))
     assert sorted(found.collect()) == sorted(plain_decisions(sample_rows(sample("sf0.01"))))
-    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in physical_plan(found)
