@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from playtrends.tasks import Batches
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each item starts when items of these sizes are laid end to end, and then the end."""
@@ -29,6 +31,21 @@ def bounded_slices(values: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     return (values[run] for run in bounded_runs(pc.binary_length(values).to_numpy(), max_bytes))
 
 
+def bounded_batches(batches: Batches, column: str | int, max_bytes: int) -> Batches:
+    """The same rows in batches with at most ``max_bytes`` in ``column``, or one larger row."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(column))
+        for run in bounded_runs(sizes.fill_null(0).to_numpy(), max_bytes):
+            yield batch[run]
+            release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back, or Arrow and NumPy each keep their peak for the worker's life."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def unpacked(values: pa.Array, dtype: np.dtype = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """A string or binary column as one array of ``dtype``, and the offsets of its values there."""
     values = values.cast(pa.binary()).fill_null(b"")

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from playtrends.llm.arrays import bounded_runs, offsets_of, packed, unpacked
+from playtrends.llm.arrays import bounded_batches, offsets_of, packed, unpacked
 from playtrends.llm.frames import ids_and_texts
 from playtrends.llm.words import WordCache
 from playtrends.tasks import Batches, map_batches
@@ -199,12 +199,10 @@ def _with_codec(
     rank_file = rows.sparkSession.sparkContext.broadcast(Path(rank_path).read_bytes())
 
     def run(batches: Batches) -> Batches:
-        for batch in batches:
-            sizes = pc.binary_length(batch.column(1)).fill_null(0).to_numpy()
-            for part in bounded_runs(sizes, WordCache.SLICE_BYTES):
-                doc_ids, values = batch[part].columns
-                results = apply(_codec(rank_file.value), values)
-                yield pa.record_batch([doc_ids, *results], names=["doc_id", *names])
+        for batch in bounded_batches(batches, 1, WordCache.SLICE_BYTES):
+            doc_ids, values = batch.columns
+            results = apply(_codec(rank_file.value), values)
+            yield pa.record_batch([doc_ids, *results], names=["doc_id", *names])
 
     schema = ", ".join(["doc_id long", *(f"{name} binary" for name in names)])
     return map_batches(rows, run, schema)

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrends.llm.arrays import bounded_slices, offsets_of
+from playtrends.llm.arrays import bounded_slices, offsets_of, release_memory
 from playtrends.llm.scripts import FEATURE_BITS, NGRAM_LENGTHS, SCRIPTS, Words
 from playtrends.tasks import Batches, map_batches, ship_library
 
@@ -30,8 +30,8 @@ _SCRIPT_SHARE = 0.01
 # The most that one word can count against a candidate, so that a stray name starts no span.
 _WORD_EVIDENCE = 6.0
 _RULED_OUT = -1e6
-_SLICE_BYTES = 6 << 20
-_SCORE_BYTES = 32 << 20
+_SLICE_BYTES = 3 << 20
+_SCORE_BYTES = 16 << 20
 _SPAN = "start: int, end: int, lang: string, score: double"
 _RESULT = f"lang string, score double, spans array<struct<{_SPAN}>>"
 
@@ -110,7 +110,9 @@ def language_of(
     @F.arrow_udf(_RESULT)
     def label(texts: pa.Array) -> pa.Array:
         parts = bounded_slices(texts, slice_bytes)
-        return pa.concat_arrays([_label(Words(p), shared.value, switch_penalty) for p in parts])
+        labels = [_label(Words(part), shared.value, switch_penalty) for part in parts]
+        release_memory()
+        return pa.concat_arrays(labels)
 
     return label(text.cast("string"))
 
@@ -191,6 +193,7 @@ def _count_features(batches: Batches) -> Batches:
                 uses = np.repeat(uses, words.widths)
                 for features in words.features():
                     own[1:_FEATURES] += np.bincount(features, uses, _FEATURES)[1:]
+        release_memory()
     for lang, own in counts.items():
         cells = np.flatnonzero(own)
         columns = [pa.repeat(lang, len(cells)), cells, own[cells].astype(np.int64)]

@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrends.llm.arrays import offsets_of, packed
+from playtrends.llm.arrays import bounded_batches, offsets_of, packed
 from playtrends.llm.frames import ids_and_texts, preceding_sums
 from playtrends.llm.tokenizer import Tokenizer
+from playtrends.llm.words import WordCache
 from playtrends.session import new_run_folder, shuffle_partitions
 from playtrends.tasks import Batches, map_batches
 
@@ -63,7 +64,7 @@ def token_sequences(
     """
 
     def cut(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in bounded_batches(batches, "text", WordCache.SLICE_BYTES):
             ids, lengths = tokenizer.encode(batch["text"])
             pieces = -(-lengths // max_length)
             owner = np.repeat(np.arange(len(pieces)), pieces)

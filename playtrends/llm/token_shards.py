@@ -23,11 +23,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrends.llm.arrays import bounded_runs, offsets_of, packed
+from playtrends.llm.arrays import bounded_batches, bounded_runs, offsets_of, packed
 from playtrends.llm.frames import ids_and_texts, preceding_sums
 from playtrends.llm.storage import create_file, dealt_out, new_folder, open_file
 from playtrends.llm.tokenizer import Tokenizer
 from playtrends.llm.wavelet import WaveletMatrix
+from playtrends.llm.words import WordCache
 from playtrends.session import checkpointed, shuffle_partitions
 from playtrends.sources.folders import Folder
 from playtrends.tasks import Batches, map_batches
@@ -165,7 +166,7 @@ def _fill_shards(
     """Fill shards in turn. The documents of the last, open one wait for the next batch."""
     doc_ids, lengths = pa.array([], pa.int64()), np.zeros(0, np.int64)
     ids = np.zeros(0, tokenizer.dtype)
-    for batch in batches:
+    for batch in bounded_batches(batches, "text", WordCache.SLICE_BYTES):
         new_ids, new_lengths = tokenizer.encode(batch["text"])
         doc_ids = pa.concat_arrays([doc_ids, batch["doc_id"]])
         ids, lengths = np.concatenate([ids, new_ids]), np.concatenate([lengths, new_lengths])

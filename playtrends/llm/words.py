@@ -9,8 +9,8 @@ import pyarrow as pa
 
 from playtrends.llm.arrays import bounded_slices, decoded, packed, unpacked
 
-_NEW_WORD_BYTES = 256 << 10
-_CACHE_BYTES = 40 << 20
+_NEW_WORD_BYTES = 192 << 10
+_CACHE_BYTES = 24 << 20
 
 
 def word_starts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -41,7 +41,7 @@ class WordCache:
     The cache is bounded, and what it holds affects only speed.
     """
 
-    SLICE_BYTES = 12 << 20
+    SLICE_BYTES = 8 << 20
 
     def __init__(self, encode: Callable[[list[str]], pa.Array]):
         self._encode = encode
