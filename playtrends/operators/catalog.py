@@ -11,13 +11,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrends.operators.joins import join_spread
 from playtrends.operators.rows import one_per_key, require_values
 
 CATALOG_IDS = ("artist_id", "resource_rollup_id")
 IDENTITY_KEY = ("isrc", *CATALOG_IDS, "track_artist")
 IDENTITY = (*IDENTITY_KEY, "track_title")
 
+# One artist, such as "Various Artists", may be credited on much of the catalogue.
+_ARTIST_SALTS = 8
+
 
 def track_identities(track_resource: DataFrame, artist_name: DataFrame) -> DataFrame:
     """Every way to credit a track: one title per artist and song, under each of the artist's names.
@@ -26,9 +28,9 @@ def track_identities(track_resource: DataFrame, artist_name: DataFrame) -> DataF
     """
     titles = one_per_key(track_resource, ["isrc", *CATALOG_IDS], "formatted_title")
     names = require_values(artist_name, "default_name").select("artist_id", "default_name")
-    # One artist, such as "Various Artists", may be credited on much of the catalogue.
-    named = join_spread(titles, names.distinct(), "artist_id", by="isrc")
-    credits = require_values(named, "default_name")
+    dealt = titles.withColumn("salt", F.pmod(F.hash("isrc"), F.lit(_ARTIST_SALTS)))
+    copied = names.distinct().withColumn("salt", F.explode(F.lit(list(range(_ARTIST_SALTS)))))
+    credits = dealt.join(copied, ["artist_id", "salt"])
     return credits.select("isrc", *CATALOG_IDS, "default_name", "formatted_title").toDF(*IDENTITY)
 
 
