@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playtrends.llm.frames import preceding_sums
-from playtrends.operators.joins import join_spread
+from playtrends.operators.joins import Lookup, join_lookup
+from playtrends.operators.rows import sum_by
 from playtrends.session import checkpointed
 
 TURNS_PER_PART = 1024
 
-_LANES = ("high", "low")
+_PART = ["chat", "part"]
+# A hash is a number of turns and two sums over those turns.
+_HASH = ["turns", "high", "low"]
 _LANE_DIGITS = 15
 
 
@@ -39,6 +42,13 @@ class ChatTemplate:
         return text
 
 
+def transcripts(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """``render`` of ``collapse_snapshots``, with one shuffle of the texts for both steps."""
+    return _written(_maximal_turns(turns, turns_per_part), template)
+
+
 def collapse_snapshots(turns: DataFrame) -> DataFrame:
     """The turns of each conversation that is not the beginning of a longer one.
 
@@ -55,23 +65,8 @@ def collapse_snapshots(turns: DataFrame) -> DataFrame:
     in an order that their content fixes. Rows without an id form one conversation. An empty table
     gives no rows, and other columns are ignored.
     """
-    parts = (F.coalesce(F.sha2(F.col(c).cast("string"), 256), F.lit("")) for c in ("role", "text"))
-    content = F.unhex(F.sha2(F.concat_ws(":", *parts), 256))
-    chat = F.struct(F.col("conv_id").isNull().alias("unnamed"), "conv_id")
-    step = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", content.alias("content"))
-    keyed = turns.select(chat.alias("chat"), step.alias("step"), "role", "text")
-
-    prefixes = checkpointed(_prefix_hashes(keyed.select("chat", "step").distinct()))
-    # Every prefix that some conversation goes on from. The distinct absorbs common openings.
-    continued = prefixes.select(F.col("before").alias("hash")).distinct()
-    wholes = prefixes.groupBy("chat").agg(F.max("through").alias("hash"))
-    unique = wholes.groupBy("hash").agg(F.min("chat").alias("chat"), F.count("*").alias("copies"))
-    maximal = unique.join(continued, "hash", "left_anti").drop("hash")
-
-    steps = prefixes.select("chat", "step", F.col("before.turns").alias("position"))
-    kept = join_spread(steps, maximal, "chat", by="position").where(F.col("copies").isNotNull())
-    texts = keyed.dropDuplicates(["chat", "step"]).join(kept, ["chat", "step"])
-    return texts.select("chat.conv_id", "position", "role", "text", "copies")
+    kept = _maximal_turns(turns, TURNS_PER_PART)
+    return kept.select("chat.conv_id", "position", "role", "text", "copies")
 
 
 def render(
@@ -83,38 +78,103 @@ def render(
     has the half-open ranges of code points that hold the trained role's texts and closing markers.
     A null role is written as the template's unknown role, and a null text as an empty one.
     """
+    part = F.floor(F.col("position") / turns_per_part)
+    return _written(turns.withColumns({"chat": _chat(), "part": part}), template)
+
+
+def _chat() -> Column:
+    """The key of a conversation, in which a null id matches itself and sorts last."""
+    return F.struct(F.col("conv_id").isNull().alias("unnamed"), "conv_id").alias("chat")
+
+
+def _step() -> Column:
+    """What orders the turns of a conversation and tells them apart."""
+    parts = (F.coalesce(F.sha2(F.col(c).cast("string"), 256), F.lit("")) for c in ("role", "text"))
+    content = F.unhex(F.sha2(F.concat_ws(":", *parts), 256).substr(1, 32)).alias("content")
+    return F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", content).alias("step")
+
+
+def _maximal_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The turns that stay, partitioned by conversation and part."""
+    rows = _in_parts(turns.select("conv_id", "turn", "role", "text"), turns_per_part)
+    maximal = _maximal_chats(_numbered(rows.select(*_PART, _step()), F.col("step"), turns_per_part))
+    parts = F.explode(F.sequence(F.lit(0), F.floor((F.col("turns") - 1) / turns_per_part)))
+    measured = Lookup.of(maximal.select("chat.conv_id", parts.alias("part"), "copies"))
+    kept = measured.rows.select(_chat(), "part", "copies")
+    # A broadcast drops snapshots before the shuffle. Any other join brings that shuffle about.
+    texts = rows.join(F.broadcast(kept) if measured.small else kept, _PART)
+    return _numbered(texts.repartition(*_PART), _step(), turns_per_part)
+
+
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Give each turn its ``part``. Only conversations that are too long for one are shuffled."""
+    long_chats = turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
+    marked = join_lookup(turns, long_chats, ["conv_id"], "left", null_safe=True)
+    columns, is_short = [_chat(), "turn", "role", "text"], F.col("count").isNull()
+    short = marked.where(is_short).select(*columns, F.lit(0).alias("part"))
+    long = marked.where(~is_short).select(*columns, _step()).dropDuplicates(["chat", "step"])
+
+    ranges = long.select("chat", "step").repartitionByRange("chat", "step")
+    ranges = checkpointed(ranges.withColumn("range", F.spark_partition_id()))
+    counted = preceding_sums(ranges, ["chat"], "range", ["step"], {"n": F.lit(1)})
+    parts = counted.select("chat", "step", F.floor(F.col("n") / turns_per_part).alias("part"))
+    return short.unionByName(long.join(parts, ["chat", "step"]).drop("step"))
+
+
+def _numbered(rows: DataFrame, step: Column, turns_per_part: int) -> DataFrame:
+    """One row for each ``step``, with its ``position`` in the conversation."""
+    in_order = Window.partitionBy(*_PART).orderBy("step")
+    position = F.col("part") * turns_per_part + F.dense_rank().over(in_order) - 1
+    repeated = F.row_number().over(in_order) > F.rank().over(in_order)
+    ranked = rows.withColumn("step", step).withColumns({"position": position, "repeated": repeated})
+    return ranked.where(~F.col("repeated"))
+
+
+def _maximal_chats(steps: DataFrame) -> DataFrame:
+    """Each ``chat`` that stays, with its numbers of ``turns`` and ``copies``."""
+    digest = F.sha2(F.concat_ws(":", "position", F.hex("step.content")), 256)
+    high, low = (
+        F.conv(digest.substr(start, _LANE_DIGITS), 16, 10).cast("decimal(20)")
+        for start in (1, 1 + _LANE_DIGITS)
+    )
+    terms = steps.withColumns(dict(zip(_HASH, (F.lit(1), high, low))))
+    totals = sum_by(terms, _PART, _HASH)
+
+    def before(window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.struct(*(F.sum(lane).over(earlier).alias(lane) for lane in _HASH))
+
+    across = before(Window.partitionBy("chat").orderBy("part")).alias("across")
+    within = before(Window.partitionBy(*_PART).orderBy("step")).alias("within")
+    carried = totals.select(*_PART, across).where("part > 0")
+    prefixes = terms.select(*_PART, within).join(carried, _PART, "left")
+    rolled = (F.zeroifnull(f"across.{lane}") + F.zeroifnull(f"within.{lane}") for lane in _HASH)
+    # Every prefix that some conversation goes on from. The distinct absorbs common openings.
+    continued = prefixes.select(*rolled).toDF(*_HASH).distinct()
+
+    wholes = sum_by(totals, ["chat"], _HASH)
+    unique = wholes.groupBy(*_HASH).agg(F.min("chat").alias("chat"), F.count("*").alias("copies"))
+    return unique.join(continued, _HASH, "left_anti")
+
+
+def _written(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     role = template.defused(F.coalesce("role", F.lit(template.unknown_role)))
     head = F.concat(F.lit(template.opening), role, F.lit(template.after_role))
     body = F.concat(template.defused(F.coalesce("text", F.lit(""))), F.lit(template.closing))
-    part = F.floor(F.col("position") / turns_per_part)
-    written = turns.withColumns({"part": part, "head": head, "body": body})
+    written = turns.withColumns({"head": head, "body": body})
 
-    so_far = Window.partitionBy("conv_id", "part").orderBy("position")
+    so_far = Window.partitionBy(*_PART).orderBy("position")
     gap = len(template.after_turn)
     end = F.sum(F.length("head") + F.length("body") + gap).over(so_far) - gap
     span = F.struct((end - F.length("body")).alias("start"), end.alias("end"))
     marked = written.withColumn("span", F.when(F.col("role") == template.trained_role, span))
 
     turn = F.struct("position", F.concat("head", "body", F.lit(template.after_turn)).alias("text"))
-    return marked.groupBy("conv_id", "part").agg(
-        F.count("*").alias("n_turns"),
-        F.max("copies").alias("copies"),
-        F.array_join(F.sort_array(F.collect_list(turn))["text"], "").alias("text"),
-        F.sort_array(F.collect_list("span")).alias("loss_spans"),
-    )
-
-
-def _prefix_hashes(steps: DataFrame) -> DataFrame:
-    """Add the hashes of the turns ``before`` and ``through`` each step, led by their number."""
-    ranges = steps.repartitionByRange("chat", "step").withColumn("range", F.spark_partition_id())
-    numbered = preceding_sums(checkpointed(ranges), ["chat"], "range", ["step"], {"n": F.lit(1)})
-    digest = F.sha2(F.concat_ws(":", "n", F.hex("step.content")), 256)
-    lanes = {
-        lane: F.conv(digest.substr(1 + k * _LANE_DIGITS, _LANE_DIGITS), 16, 10).cast("decimal(20)")
-        for k, lane in enumerate(_LANES)
+    results = {
+        "n_turns": F.count("*"),
+        "copies": F.max("copies"),
+        "text": F.array_join(F.sort_array(F.collect_list(turn))["text"], ""),
+        "loss_spans": F.sort_array(F.collect_list("span")),
     }
-    rolled = preceding_sums(checkpointed(numbered), ["chat"], "range", ["step"], lanes)
-    before = F.struct(F.col("n").alias("turns"), *_LANES)
-    onward = ((F.col(lane) + own).alias(lane) for lane, own in lanes.items())
-    through = F.struct((F.col("n") + 1).alias("turns"), *onward)
-    return rolled.select("chat", "step", before.alias("before"), through.alias("through"))
+    parts = marked.groupBy(*_PART).agg(*(value.alias(name) for name, value in results.items()))
+    return parts.select("chat.conv_id", "part", *results)

@@ -56,7 +56,7 @@ def length_bucket_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def maximal_chats(spark: SparkSession, folder: str) -> DataFrame:
     """The transcript of each conversation that no other one repeats or continues."""
-    return chats.render(chats.collapse_snapshots(read_table(spark, folder, "conversations")))
+    return chats.transcripts(read_table(spark, folder, "conversations"))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

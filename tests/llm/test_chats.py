@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from playtrends.llm import chats, queries
+from playtrends.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.builders import frame
+from tests.compare import physical_plan
 from tests.llm.corpus import with_clashing_columns
 
 
@@ -80,6 +84,34 @@ def test_huge_conversation_is_hashed_across_tasks_and_rendered_in_parts(spark, s
     assert "".join(row.text for row in parts) == expected
 
 
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_prefixes_are_found_on_and_across_the_borders_of_parts(spark, setting, broadcast_limit):
+    setting(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    chance = random.Random(2)
+    logs = ["".join(chance.choices("ab", k=chance.randint(1, 7))) for _ in range(60)]
+    ids = [*range(len(logs) - 1), None]
+    rows = [(c, n, "user", text) for c, log in zip(ids, logs) for n, text in enumerate(log)]
+    expected = {
+        (ids[logs.index(log)], start // 2, log[start : start + 2], logs.count(log))
+        for log in logs
+        if not any(other != log and other.startswith(log) for other in logs)
+        for start in range(0, len(log), 2)
+    }
+    bare = chats.ChatTemplate(opening="", after_role="", closing="", after_turn="")
+    found = chats.transcripts(turns_table(spark, rows + rows[::3]), bare, turns_per_part=2)
+    found = found.select("conv_id", "part", F.replace("text", F.lit("user")), "copies").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_texts_are_shuffled_once_for_collapsing_and_rendering(spark, setting, broadcast_limit):
+    setting(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    setting("spark.sql.autoBroadcastJoinThreshold", "0")
+    plan = physical_plan(chats.transcripts(turns_table(spark, [(1, 0, "user", "a")])))
+    shuffles = re.findall(r"\) Exchange\nInput .*\n.*", plan)
+    assert sum("part#" in shuffle and "role#" in shuffle for shuffle in shuffles) == 1
+
+
 def test_empty_table_and_sample_table(spark, sample):
     assert chats.render(chats.collapse_snapshots(turns_table(spark, []))).isEmpty()
     turns = queries.read_table(spark, sample("sf0.001"), "conversations").collect()
