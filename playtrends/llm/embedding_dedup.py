@@ -62,16 +62,17 @@ def near_copies(
         raise ValueError("A cosine lies between -1 and 1")
     vec_id, vector = F.col("vec_id").cast("long"), _if_comparable(F.col("embedding"))
     rows = vectors.select(vec_id, vector, F.monotonically_increasing_id())
-    rows = checkpointed(rows.toDF("vec_id", "vector", "row"))
+    rows = checkpointed(rows.toDF("vec_id", "vector", "row").withColumn("digest", _digest()))
     first = F.min(F.struct(F.col("vec_id").isNull(), "vec_id", "row")).alias("first")
-    distinct = rows.where(F.col("vector").isNotNull()).groupBy("vector")
-    nodes = checkpointed(distinct.agg(F.min("row").alias("node"), F.count("*").alias("n"), first))
+    summary = [F.min("row").alias("node"), F.count("*").alias("n"), first]
+    distinct = rows.where(F.col("vector").isNotNull()).groupBy("vector").agg(*summary)
+    points = checkpointed(_with_coordinates(distinct))
 
-    points = checkpointed(_with_coordinates(nodes.drop("first")))
-    found = checkpointed(_join_blocks(points, min_cosine, cell_values))
+    found = checkpointed(_join_blocks(points.drop("first"), min_cosine, cell_values))
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
+    nodes = points.select(_digest().alias("digest"), "node", "n", "first")
     groups = with_group_minimum(nodes, found.select("node", "root"), "first")
-    results = join_spread(rows, groups.join(partners, "node", "left"), "vector", by="row")
+    results = join_spread(rows, groups.join(partners, "node", "left"), "digest", by="row")
     return results.select(
         "vec_id",
         (F.zeroifnull(F.col("n") - 1) + F.zeroifnull("partners")).alias("n_links"),
@@ -85,6 +86,11 @@ def _if_comparable(vector: Column) -> Column:
     return F.when(finite & F.exists(vector, lambda value: value != 0), vector)
 
 
+def _digest() -> Column:
+    """128 bits that stand in for a ``vector`` in the shuffles that lead results back to rows."""
+    return F.struct(*(F.xxhash64(F.lit(seed), "vector") for seed in range(2)))
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as doubles, scaled by powers of two so that no square overflows."""
     matrix = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)

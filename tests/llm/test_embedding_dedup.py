@@ -57,6 +57,13 @@ def test_odd_vectors_link_with_nothing(spark):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_sign_of_a_zero_does_not_part_equal_vectors(spark, kind):
+    table = vectors_table(spark, [(1, [-0.0, 1.0]), (2, [0.0, 1.0]), (3, [1.0, -0.0])], kind)
+    found = embedding_dedup.near_copies(table).collect()
+    assert sorted(found) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
 def test_empty_table_and_sample_table(spark, sample):
     assert embedding_dedup.near_copies(vectors_table(spark, [])).isEmpty()
     rows = sorted(queries.read_table(spark, sample("sf0.001"), "embeddings").collect())
