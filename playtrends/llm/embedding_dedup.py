@@ -176,28 +176,40 @@ def _placed(points: DataFrame, min_cosine: float, splits: int) -> DataFrame:
     return map_batches(points, place, f"{points.schema.toNullable().toDDL()}, {added}")
 
 
-def _join_blocks(points: DataFrame, min_cosine: float, cell_values: int) -> DataFrame:
-    """From each task and for each linked ``node``: its ``partners`` there, and a ``root``.
+def _tiled(points: DataFrame, min_cosine: float, cell_values: int) -> DataFrame:
+    """The placed points, each with its ``tile``, and the ``low`` and ``high`` tile of its task.
 
-    A crowded cell is dealt into tiles, and each pair of tiles gets a task of its own.
+    A crowded cell deals its homes and its visitors into separate tiles. Visitors need not meet each
+    other, so however many they are, they are copied only once for each tile of homes.
     """
     values = points.agg(F.sum("width")).first()[0] or 1
     splits = max(_MIN_SPLITS, math.ceil(math.log2(values / cell_values)))
-    sizes = _placed(points.select("width", "coordinates"), min_cosine, splits).groupBy(*_CELL)
-    needed = F.ceil(F.sum("width") / (_CELLS_PER_TILE * cell_values))
-    crowded = sizes.agg(needed.alias("tiles")).where("tiles > 1")
+    home, tile_values = F.col("home"), _CELLS_PER_TILE * cell_values
+    cells = _placed(points.select("width", "coordinates"), min_cosine, splits).groupBy(*_CELL)
+    loads = cells.agg(F.count_if(home).alias("homes"), F.count_if(~home).alias("visitors"))
+    crowded = loads.where(F.expr("(homes + visitors) * width") > tile_values).withColumns(
+        {kind: F.ceil(F.col(kind) * F.col("width") / tile_values) for kind in ("homes", "visitors")}
+    )
 
     placed = join_lookup(_placed(points, min_cosine, splits), crowded, _CELL, "left")
-    tiles = F.coalesce("tiles", F.lit(1))
-    dealt = placed.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
-    dealt = dealt.withColumn("met", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    homes, visitors = F.coalesce("homes", F.lit(1)), F.zeroifnull("visitors")
+    draw, among_homes = F.xxhash64("node"), home | (visitors == 0)
+    tile = F.when(among_homes, F.pmod(draw, homes)).otherwise(homes + F.pmod(draw, visitors))
+    last = homes + F.when(home, visitors).otherwise(0) - 1
+    dealt = placed.where(homes > 0).withColumn("tile", tile)
+    dealt = dealt.withColumn("met", F.explode(F.sequence(F.lit(0), last)))
     dealt = dealt.withColumns({"low": F.least("tile", "met"), "high": F.greatest("tile", "met")})
+    return dealt.drop("homes", "visitors", "met")
+
+
+def _join_blocks(points: DataFrame, min_cosine: float, cell_values: int) -> DataFrame:
+    """From each task and for each linked ``node``: its ``partners`` there, and a ``root``."""
 
     def join(table: pa.Table) -> pa.Table:
         return _join_tiles(table.combine_chunks().to_batches()[0], min_cosine)
 
-    key = [*_CELL, "low", "high"]
-    spread = dealt.drop("tiles", "met").repartition(shuffle_partitions(points.sparkSession), *key)
+    key, tasks = [*_CELL, "low", "high"], shuffle_partitions(points.sparkSession)
+    spread = _tiled(points, min_cosine, cell_values).repartition(tasks, *key)
     return spread.groupBy(*key).applyInArrow(join, "node long, root long, partners long")
 
 

@@ -45,6 +45,16 @@ def test_links_and_components_match_all_pairs(spark, width, cell_values):
     assert sorted(found.collect()) == expected
 
 
+def test_tasks_are_bounded_although_visitors_are_copied_once_for_each_cell(spark):
+    matrix = np.random.default_rng(0).standard_normal((2048, 64))
+    nodes = frame(spark, "node long, vector array<double>", list(enumerate(matrix.tolist())))
+    tiled = embedding_dedup._tiled(embedding_dedup._with_coordinates(nodes), 0.9, 32 * 64)
+    rows = tiled.select("block", "cell", "low", "high", "node", "home").toPandas()
+    assert rows.groupby(["block", "cell"]).size().min() > 10 * 32
+    assert rows.groupby(["block", "cell", "low", "high"]).size().max() <= 8 * 32
+    assert not rows[~rows.home].duplicated(["block", "cell", "node"]).any()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300])]
