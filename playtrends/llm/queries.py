@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def training_tokenizer(spark: SparkSession) -> Tokenizer:
     """The byte-level vocabulary that batches are made with, and its end-of-text id."""
-    return Tokenizer(spark, vocabulary_file("byte_bpe_50k.json"), end_id=50256)
+    return Tokenizer(spark, vocabulary_file("byte_bpe_50k.json"), end_id=50256, parse_special=False)
 
 
 def wavelet_token_shards(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

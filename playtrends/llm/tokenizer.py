@@ -29,30 +29,38 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 class Tokenizer:
     """Encodes whole documents inside tasks, adding no special token but ``end_id`` after each.
 
+    The spelling of a special token in a text becomes that token, as in the library. Without
+    ``parse_special`` it is ordinary text, so that no document can forge the end of one.
+
     The vocabulary is broadcast, so executors do not need the file.
     """
 
-    def __init__(self, spark: SparkSession, path: str, end_id: int):
+    def __init__(self, spark: SparkSession, path: str, end_id: int, *, parse_special: bool = True):
         definition = Path(path).read_text(encoding="utf-8")
         largest = max(end_id, *tokenizers.Tokenizer.from_str(definition).get_vocab().values())
         self.dtype = np.dtype("<u2" if largest < 1 << 16 else "<u4")
         self.end_id = end_id
+        self._parse_special = parse_special
         self._definition = spark.sparkContext.broadcast(definition)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has. Null counts as empty."""
-        ids, offsets = unpacked(_encoder(self._definition.value, self.dtype)(texts), self.dtype)
+        encode = _encoder(self._definition.value, self.dtype, self._parse_special)
+        ids, offsets = unpacked(encode(texts), self.dtype)
         return np.insert(ids, offsets[1:], self.end_id), np.diff(offsets).astype(np.int64) + 1
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(definition: str, dtype: np.dtype) -> Callable[[pa.Array], pa.Array]:
+def _encoder(
+    definition: str, dtype: np.dtype, parse_special: bool
+) -> Callable[[pa.Array], pa.Array]:
     """Encode word by word if the vocabulary has no tokens across words, and else text by text."""
     # A task has one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = tokenizers.Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.encode_special_tokens = not parse_special
 
     def encode(strings: list[str]) -> pa.Array:
         ids = [one.ids for one in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]

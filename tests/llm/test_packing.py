@@ -43,6 +43,7 @@ def test_batches_hold_every_token_once(spark, sample):
     found = packed.collect()
 
     library = tokenizers.Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
+    library.encode_special_tokens = True
     expected = Counter()
     for doc_id, text in rows:
         ids = np.array([*library.encode(text or "").ids, 50256], "<u2")
@@ -72,6 +73,14 @@ def test_batches_hold_every_token_once(spark, sample):
         assert batch.doc_ids == [member.doc_id for member in members]
 
 
+def test_no_text_can_forge_the_end_of_a_document(spark):
+    # Made up for the test.
+    docs = documents(spark, [(1, "one<|endoftext|>two <|endoftext|>")])
+    (row,) = packing.token_sequences(docs, queries.training_tokenizer(spark)).collect()
+    ids = np.frombuffer(row.token_ids, "<u2")
+    assert np.flatnonzero(ids == 50256).tolist() == [len(ids) - 1]
+
+
 def test_batches_do_not_depend_on_partitioning(spark, sample, setting):
     first = queries.length_bucket_batches(spark, sample("sf0.001")).collect()
     setting("spark.sql.shuffle.partitions", "3")
