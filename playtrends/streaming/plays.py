@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from playtrends.operators.joins import Lookup
 from playtrends.operators.partitions import partition_values
 from playtrends.operators.rows import union_labelled
+from playtrends.session import checkpointed, tasks_for
 from playtrends.sources.tables import Table
 
 
@@ -28,22 +31,34 @@ def stream_drop_redeliveries(plays: DataFrame, target: Table) -> DataStreamWrite
     A copy can come years later, so a state store would have to hold every play a second time. But
     a copy is filed under the same day as its original, so each batch is checked against just those
     days of ``target``. That also makes a replayed batch add only what its first attempt did not.
+
+    Hashes only pick the stored rows worth comparing; plays are told apart by all their columns.
     """
     play = [name for name in target.schema.names if name != "load_datetime"]
-    target.ensure()
+    day, digest = target.partition_by, F.xxhash64(*play)
+    # The shuffle that brings copies together also groups the rows by day.
+    grouped = dataclasses.replace(target.ensure(), regroup=False)
 
     def store_unseen(batch: DataFrame, batch_id: int) -> None:
-        stored = target.read_partitions(partition_values(batch, target.partition_by))
-        # Only stored rows that hash like one of the batch are shuffled, if the hashes are few.
-        hashes = Lookup.of(batch.select(F.xxhash64(*play).alias("hash")).distinct())
-        if hashes.small:
-            alike = F.xxhash64(*play) == F.col("hash")
-            stored = stored.join(F.broadcast(hashes.rows), alike, "left_semi")
-        copies = union_labelled({"batch": batch, "stored": stored}, "side").groupBy(*play)
+        stored = target.read_partitions(partition_values(batch, day)).withColumn("_hash", digest)
+        batch = batch.withColumn("_hash", digest)
+        both = union_labelled({"batch": batch, "stored": _possible_copies(stored, batch)}, "side")
+        ranges = both.repartitionByRange(tasks_for(target.spark, both.count()), day, "_hash")
+        copies = ranges.groupBy(*play, "_hash")
         distinct = copies.agg(
             F.min("load_datetime").alias("load_datetime"),
             F.bool_and(F.col("side") == "batch").alias("unseen"),
         )
-        target.append(distinct.where("unseen").drop("unseen"))
+        grouped.append(distinct.where("unseen").drop("unseen", "_hash"))
 
     return plays.writeStream.foreachBatch(store_unseen)
+
+
+def _possible_copies(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows whose ``_hash`` is in the batch too, or all if those are very many."""
+    if stored.isEmpty():
+        return stored
+    shared = Lookup.of(stored.select("_hash").join(batch.select("_hash"), "_hash", "left_semi"))
+    if not shared.small:
+        return stored
+    return checkpointed(stored.join(F.broadcast(shared.rows), "_hash", "left_semi"))
