@@ -7,11 +7,14 @@ from pathlib import Path
 
 import pytest
 
+from playtrends import session
+from playtrends.jobs import velocity as velocity_jobs
 from playtrends.operators.joins import BROADCAST_LIMIT_SETTING
+from playtrends.plans import feeds
 from playtrends.sources.schemas import PLAYS
 from playtrends.sources.tables import Table
 from playtrends.streaming.plays import stream_drop_redeliveries
-from tests.builders import day, frame, noon, play
+from tests.builders import day, frame, inputs, noon, play
 from tests.compare import assert_same_rows, bag, physical_plan
 from tests.test_streaming import Inbox
 
@@ -46,3 +49,21 @@ def test_redeliveries_are_dropped_in_one_shuffle(spark, tmp_path, setting, write
     assert_same_rows(target.read(), frame(spark, PLAYS, [first, twin]))
     assert bag(target.read(), "partition_date") == {(day(0),): 2}
     assert [shuffles(plan) for plan in writes["plays"]] == [1, 1]
+
+
+@pytest.fixture
+def tasks(spark, monkeypatch):
+    """A number of rows that needs as many tasks, which is more than there are cores."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1, raising=False)
+    return spark.sparkContext.defaultParallelism + 9
+
+
+def tasks_by_track(plan):
+    return [int(n) for n in re.findall(r"\(isrc#\d+, (\d+)\), REPARTITION_BY_NUM", plan)]
+
+
+def test_backfill_takes_more_tasks_for_more_plays(spark, tmp_path, writes, tasks):
+    given = inputs(spark, plays=[play()] * tasks + [play(on=-14)])
+    tables = velocity_jobs.VelocityTables.under(spark, str(tmp_path), feeds.FEED_A)
+    velocity_jobs.velocity_backfill(given, tables, day(0), day(2))
+    assert tasks_by_track(writes["feed_a_base"][0]) == [tasks]
