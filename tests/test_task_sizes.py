@@ -9,6 +9,7 @@ import pytest
 
 from playtrends import session
 from playtrends.jobs import velocity as velocity_jobs
+from playtrends.models import spread
 from playtrends.operators.joins import BROADCAST_LIMIT_SETTING
 from playtrends.plans import feeds
 from playtrends.sources.schemas import PLAYS
@@ -67,3 +68,8 @@ def test_backfill_takes_more_tasks_for_more_plays(spark, tmp_path, writes, tasks
     tables = velocity_jobs.VelocityTables.under(spark, str(tmp_path), feeds.FEED_A)
     velocity_jobs.velocity_backfill(given, tables, day(0), day(2))
     assert tasks_by_track(writes["feed_a_base"][0]) == [tasks]
+
+
+def test_lead_times_take_more_tasks_for_more_tracks(spark, tasks):
+    weekly = spread.place_weeks(frame(spark, PLAYS, [play(f"T{n}") for n in range(tasks)]), day(0))
+    assert tasks_by_track(physical_plan(spread.market_lead_times(weekly))) == [tasks]
