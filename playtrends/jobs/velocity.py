@@ -21,6 +21,7 @@ from playtrends.plans.feeds import FEED_A, Feed
 from playtrends.session import side_by_side
 from playtrends.sources.folders import Folder
 from playtrends.sources.inputs import Inputs
+from playtrends.sources.splits import bounded_splits
 from playtrends.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -91,11 +92,13 @@ def refresh_report_dates(
     def store(chart: Callable[[Feed, DataFrame, ChartSize], DataFrame], table: Table) -> None:
         table.replace_partitions(chart(feed, base, tables.size), report_dates)
 
-    side_by_side(
-        inputs.spark,
-        lambda: store(velocity.trending_countries, tables.countries),
-        lambda: store(velocity.trending_regions, tables.regions),
-    )
+    # Setting two weeks side by side hardly shrinks the base, so a task holds most of what it reads.
+    with bounded_splits(tables.base.spark):
+        side_by_side(
+            inputs.spark,
+            lambda: store(velocity.trending_countries, tables.countries),
+            lambda: store(velocity.trending_regions, tables.regions),
+        )
     for day in report_dates:
         tables.dates.write_note(day.isoformat(), "")
     return empty

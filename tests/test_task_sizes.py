@@ -70,6 +70,29 @@ def test_backfill_takes_more_tasks_for_more_plays(spark, tmp_path, writes, tasks
     assert tasks_by_track(writes["feed_a_base"][0]) == [tasks]
 
 
+@pytest.fixture
+def small_splits(monkeypatch, setting):
+    """The session would read a whole file in one task, but the library's bound is far lower."""
+    setting("spark.sql.files.maxPartitionBytes", "1g")
+    monkeypatch.setattr("playtrends.sources.splits.MAX_SPLIT_BYTES", 4096)
+
+
+def test_late_repair_charts_bounded_splits_of_the_base(spark, tmp_path, monkeypatch, small_splits):
+    tables = velocity_jobs.VelocityTables.under(spark, str(tmp_path), feeds.FEED_A)
+    tables.countries.ensure()
+    tables.dates.write_note(str(day(0)), "")
+    sizes = []
+
+    def watched(rows):
+        sizes.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        return session.checkpointed(rows)
+
+    monkeypatch.setattr("playtrends.operators.ranking.checkpointed", watched)
+    assert velocity_jobs.velocity_late_repair(inputs(spark, plays=[play()]), tables, noon(0))
+    assert sizes == ["4096", "4096"]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
 def test_lead_times_take_more_tasks_for_more_tracks(spark, tasks):
     weekly = spread.place_weeks(frame(spark, PLAYS, [play(f"T{n}") for n in range(tasks)]), day(0))
     assert tasks_by_track(physical_plan(spread.market_lead_times(weekly))) == [tasks]
