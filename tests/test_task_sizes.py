@@ -9,6 +9,7 @@ import pytest
 
 from playtrends import session
 from playtrends.jobs import velocity as velocity_jobs
+from playtrends.jobs.publish import PublishedCharts, publish_charts
 from playtrends.models import spread
 from playtrends.operators.joins import BROADCAST_LIMIT_SETTING
 from playtrends.plans import feeds
@@ -93,6 +94,12 @@ def test_late_repair_charts_bounded_splits_of_the_base(spark, tmp_path, monkeypa
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
 
 
+def test_publishing_takes_more_tasks_for_more_plays(spark, tmp_path, writes, tasks):
+    given = inputs(spark, plays=[play()] * tasks)
+    publish_charts(given, PublishedCharts(spark, str(tmp_path)), day(0), day(1))
+    assert tasks_by_track(writes["feed_a_base"][0]) == [tasks]
+
+
 def test_lead_times_take_more_tasks_for_more_tracks(spark, tasks):
     weekly = spread.place_weeks(frame(spark, PLAYS, [play(f"T{n}") for n in range(tasks)]), day(0))
     assert tasks_by_track(physical_plan(spread.market_lead_times(weekly))) == [tasks]
