@@ -13,6 +13,7 @@ from playtrends.jobs.publish import PublishedCharts, publish_charts
 from playtrends.models import spread
 from playtrends.operators.joins import BROADCAST_LIMIT_SETTING
 from playtrends.plans import feeds
+from playtrends.plans.velocity import velocity_base
 from playtrends.sources.schemas import PLAYS
 from playtrends.sources.tables import Table
 from playtrends.streaming.plays import stream_drop_redeliveries
@@ -100,6 +101,13 @@ def test_publishing_takes_more_tasks_for_more_plays(spark, tmp_path, writes, tas
     assert tasks_by_track(writes["feed_a_base"][0]) == [tasks]
 
 
+def test_postal_base_takes_more_tasks_for_more_plays(spark, tasks):
+    plays = [(day(0), "T1", "US", "", "z", "radio")] * tasks
+    given = inputs(spark, plays_postal=plays, country_subdivision=[], zip_to_dma=[])
+    base = velocity_base(feeds.FEED_B, given, [day(0), day(1)])
+    assert tasks_by_track(physical_plan(base)) == [tasks]
+
+
 def test_lead_times_take_more_tasks_for_more_tracks(spark, tasks):
     weekly = spread.place_weeks(frame(spark, PLAYS, [play(f"T{n}") for n in range(tasks)]), day(0))
     assert tasks_by_track(physical_plan(spread.market_lead_times(weekly))) == [tasks]
