@@ -110,11 +110,16 @@ def export_file_manifest(
     *,
     modified_after: datetime | None = None,
     target: str | None = None,
+    compression: str = "gzip",
 ) -> DataFrame:
-    """Export plays by day, store a manifest of the files, and total files, bytes and lines."""
+    """Export plays by day, store a manifest of the files, and total files, bytes and lines.
+
+    JSON repeats every field name in every line, so the files are compressed unless ``compression``
+    is ``"none"``. Their bytes are counted as stored.
+    """
     target = target or new_run_folder(spark, "export")
-    export = f"{target}/plays_export"
-    exports.export_ndjson(Inputs(spark, folder).plays, export, partition_by="partition_date")
+    plays, export = Inputs(spark, folder).plays, f"{target}/plays_export"
+    exports.export_ndjson(plays, export, partition_by="partition_date", compression=compression)
     manifest = Table(spark, f"{target}/plays_export_manifest", exports.MANIFEST)
     manifest.replace(exports.file_manifest(spark, export, modified_after))
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from playtrends.functions.dates import instant
 from playtrends.sources.folders import Folder
 from playtrends.sources.schemas import LONG, STRING, TIMESTAMP, columns
+from playtrends.sources.splits import bounded_splits
 
 MANIFEST = columns(path=STRING, size_bytes=LONG, modified_at=TIMESTAMP)
 
@@ -29,7 +30,8 @@ def export_ndjson(
     writer = rows.write.options(partitionOverwriteMode="static", **_JSON_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.json(folder, mode="overwrite", compression=compression)
+    with bounded_splits(rows.sparkSession):
+        writer.json(folder, mode="overwrite", compression=compression)
 
 
 def read_ndjson(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

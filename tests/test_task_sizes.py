@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import re
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from playtrends.models import spread
 from playtrends.operators.joins import BROADCAST_LIMIT_SETTING
 from playtrends.plans import feeds
 from playtrends.plans.velocity import velocity_base
+from playtrends.queries.upkeep import export_file_manifest
 from playtrends.sources.schemas import PLAYS
 from playtrends.sources.tables import Table
 from playtrends.streaming.plays import stream_drop_redeliveries
@@ -111,3 +113,12 @@ def test_postal_base_takes_more_tasks_for_more_plays(spark, tasks):
 def test_lead_times_take_more_tasks_for_more_tracks(spark, tasks):
     weekly = spread.place_weeks(frame(spark, PLAYS, [play(f"T{n}") for n in range(tasks)]), day(0))
     assert tasks_by_track(physical_plan(spread.market_lead_times(weekly))) == [tasks]
+
+
+def test_manifest_counts_the_lines_and_bytes_of_compressed_files(spark, tmp_path):
+    frame(spark, PLAYS, [play()] * 100).coalesce(1).write.parquet(f"{tmp_path}/plays.parquet")
+    (row,) = export_file_manifest(spark, str(tmp_path), target=f"{tmp_path}/out").collect()
+    (file,) = tmp_path.glob("out/plays_export/*/part-*")
+    text = gzip.decompress(file.read_bytes())
+    assert row.line_count == len(text.splitlines()) == 100
+    assert row.total_bytes == file.stat().st_size < len(text) / 10
