@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from playtrends.operators.joins import fits_broadcast
 from playtrends.operators.partitions import partition_values, scan_partitions
 from playtrends.operators.rows import require_values
 from playtrends.plans import archive
-from playtrends.session import checkpointed, side_by_side
+from playtrends.session import ROWS_PER_TASK, checkpointed, side_by_side
 from playtrends.sources.inputs import Inputs
 from playtrends.sources.tables import Table
 
@@ -64,8 +65,9 @@ def refresh_days(
     age_at_start = F.datediff(day_literal(min(days)), "first_stream_date")
     young = first_dates.where(age_at_start <= MAX_ARCHIVED_AGE)
     played = scan_partitions(plays, days, "stream_date")
-    rows = archive.archive_listeners(played, young, run_time, reduced=reduced)
-    by_date.replace_partitions(rows, days)
+    tasks = _tasks_per_day(played)
+    rows = archive.archive_listeners(played, young, run_time, reduced=reduced, tasks_per_day=tasks)
+    replace(by_date, regroup=False).replace_partitions(rows, days)
 
 
 def plays_filed_for(plays: DataFrame, calendar: DataFrame, days: Collection[date]) -> DataFrame:
@@ -187,6 +189,12 @@ def archive_age_repair(inputs: Inputs, tables: ArchiveTables, run_time: datetime
     return moved
 
 
+def _tasks_per_day(plays: DataFrame) -> int:
+    """Enough tasks, and so files, for the busiest day. Nothing but the days is read for this."""
+    busiest = plays.groupBy("stream_date").count().agg(F.max("count")).first()[0]
+    return math.ceil((busiest or 1) / ROWS_PER_TASK)
+
+
 def _stale_days(calendar: DataFrame, built: DataFrame) -> list[date]:
     """All missing or stale days, newest first."""
     stale = archive.stale_partitions(calendar, built, limit=None)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playtrends.functions.listening import is_lean_back, is_lean_forward
@@ -14,6 +14,9 @@ TRACK_DAY = ("isrc", "stream_date")
 CELL = (*TRACK_DAY, "stream_source", "user_country_code")
 LISTENER_COUNTS = ("users", "users_isrc_day_sos", "users_isrc_day_lf", "users_isrc_day")
 
+# The audience of one track on one day is cut into so many slices, each counted on its own.
+_SLICES = 64
+
 
 def engagement_counts(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Plays by a known listener, passive plays and chosen plays. The parts need not add up."""
@@ -24,7 +27,9 @@ def engagement_counts(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def listener_reach(plays: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def listener_reach(
+    plays: DataFrame, carry: Sequence[str] = (), *, tasks_per_day: int | None = None
+) -> DataFrame:
     """Per track, day, source and country: plays, and exact distinct listeners at four grains.
 
     ``users`` counts within the row, ``users_isrc_day_sos`` over its track, day and source,
@@ -32,24 +37,34 @@ def listener_reach(plays: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     plays. ``carry`` names further columns that are the same throughout a track's day.
 
     For each grain a listener is credited to just one of the rows they appear in, which turns
-    distinct counts into sums. Crediting is partitioned by listener, so a hit's audience is spread
-    over all tasks, and only finished rows are ever grouped by track and day.
+    distinct counts into sums. Plays are shuffled once, into slices of each day's audience, so a hit
+    is spread over many tasks, and only the slices' sums are ever grouped by track and day.
+
+    With ``tasks_per_day``, a day's rows end up in that many tasks at most, ready to be stored.
     """
     counts = ("stream_count", "lean_forward_stream_count", *LISTENER_COUNTS)
     sums = [F.sum(name).alias(name) for name in counts]
     # The name stays a key until few rows are left: min() of text would force a sort aggregate.
     named_cell = (*CELL, *carry, "user_country_name")
-    listeners = plays.groupBy(*named_cell, "user_id").agg(
-        F.count("*").alias("stream_count"),
-        F.count_if(is_lean_forward()).alias("lean_forward_stream_count"),
+    # Few listeners repeat a track within a day, so summing before the shuffle would save nothing.
+    listeners = plays.select(
+        *named_cell,
+        "user_id",
+        _audience_slice().alias("_slice"),
+        is_lean_forward().eqNullSafe(True).cast("int").alias("lean_forward_stream_count"),
     )
-    credited = _credit_listeners(listeners).groupBy(*named_cell).agg(*sums)
+    sliced = listeners.repartition(*TRACK_DAY, "_slice").withColumn("stream_count", F.lit(1))
+    credited = _credit_listeners(sliced).groupBy(*named_cell, "_slice").agg(*sums)
+    part = F.pmod(F.xxhash64("isrc"), F.lit(tasks_per_day)) if tasks_per_day else F.col("isrc")
+    track_day = (*TRACK_DAY, "_part")
     cells = (
-        credited.repartition(*TRACK_DAY)
-        .groupBy(*CELL, *carry)
+        credited.withColumn("_part", part)
+        .repartition("stream_date", "_part")
+        .groupBy(*track_day, "stream_source", "user_country_code", *carry)
         .agg(F.min("user_country_name").alias("user_country_name"), *sums)
     )
-    return cells.withColumns({name: F.sum(name).over(w) for name, w in _wider_grains().items()})
+    totals = {name: F.sum(name).over(grain) for name, grain in _wider_grains(track_day).items()}
+    return cells.withColumns(totals).select(*named_cell, *counts)
 
 
 def estimated_listener_reach(plays: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -66,9 +81,9 @@ def estimated_listener_reach(plays: DataFrame, carry: Sequence[str] = ()) -> Dat
     return cells.withColumns(estimates).drop("everyone", "choosers")
 
 
-def _wider_grains() -> dict[str, WindowSpec]:
+def _wider_grains(track_day: Sequence[str] = TRACK_DAY) -> dict[str, WindowSpec]:
     """Frames of one and the same window, so that Spark computes them all in a single pass."""
-    by_source = Window.partitionBy(*TRACK_DAY).orderBy("stream_source")
+    by_source = Window.partitionBy(*track_day).orderBy("stream_source")
     whole_day = by_source.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return {
         "users_isrc_day_sos": by_source.rangeBetween(Window.currentRow, Window.currentRow),
@@ -77,11 +92,21 @@ def _wider_grains() -> dict[str, WindowSpec]:
     }
 
 
+def _audience_slice() -> Column:
+    """The same number for all plays of a listener. Those without one are dealt out by cell."""
+    cell = F.concat_ws(" ", "stream_source", "user_country_code")
+    return F.pmod(F.xxhash64(F.coalesce("user_id", cell)), F.lit(_SLICES))
+
+
 def _credit_listeners(listeners: DataFrame) -> DataFrame:
     """Add the four listener counts as 1 on a listener's first row of that grain, else 0."""
     cell = ("stream_source", "user_country_code")
-    # The name leaves no ties, so a task that is lost and run again credits the very same rows.
-    own_rows = Window.partitionBy(*TRACK_DAY, "user_id").orderBy(*cell, "user_country_name")
+    # Sorting by this number first is quick, and keeps the listeners of a track's day together.
+    track_day, user = F.xxhash64(*TRACK_DAY), F.xxhash64("user_id")
+    number = F.shiftleft(track_day, 32).bitwiseOR(F.shiftrightunsigned(user, 32))
+    listener = Window.partitionBy(number, *TRACK_DAY, "_slice", "user_id")
+    # Rows that tie are summed together, so a task that is lost and run again gives the same sums.
+    own_rows = listener.orderBy(*cell, "user_country_name")
     all_own_rows = own_rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first = F.row_number().over(own_rows) == 1
     new_source, new_country = (~F.lag(name).over(own_rows).eqNullSafe(F.col(name)) for name in cell)

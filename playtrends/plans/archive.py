@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,15 +96,21 @@ def merge_first_dates(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def archive_listeners(
-    plays: DataFrame, first_dates: DataFrame, run_time: datetime, *, reduced: bool = False
+    plays: DataFrame,
+    first_dates: DataFrame,
+    run_time: datetime,
+    *,
+    reduced: bool = False,
+    tasks_per_day: int | None = None,
 ) -> DataFrame:
     """Plays, engagement and exact listeners per track, day, country and classified source.
 
     The ``reduced`` form does not compute ``users_isrc_day``. It keeps the column, as null, so that
-    both forms fit one table.
+    both forms fit one table. ``tasks_per_day`` is that of ``listener_reach``.
     """
     classified = plays.withColumn("stream_source", classify_source())
-    rows = summarise_first_year(classified, first_dates, listener_reach).withColumn(
+    reach = partial(listener_reach, tasks_per_day=tasks_per_day)
+    rows = summarise_first_year(classified, first_dates, reach).withColumn(
         "lean_back_stream_count", lean_back_remainder("stream_count", "lean_forward_stream_count")
     )
     if reduced:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from playtrends.functions.listening import classify_source
 from playtrends.jobs.archive import refresh_days
 from playtrends.operators.rows import require_values
 from playtrends.sources.schemas import DATE, LONG, STRING, columns
@@ -36,8 +37,12 @@ def stream_archive_refresh(
     Distinct listeners cannot be added across batches, so the plays received are kept by day in
     ``state_folder``. Each batch reads ``first_dates`` anew.
     """
-    needed = require_values(plays, "isrc", "stream_date").select(*_ARCHIVED_COLUMNS)
-    received = Ledger(by_date.spark, state_folder, needed.schema, "stream_date")
+    # An address only serves to classify the source, and without one a source stays what it is.
+    classified = plays.withColumns(
+        {"stream_source": classify_source(), "source_uri": F.lit(None).cast(STRING)}
+    )
+    needed = require_values(classified, "isrc", "stream_date").select(*_ARCHIVED_COLUMNS)
+    received = Ledger(by_date.spark, state_folder, needed.schema, "stream_date", regroup=False)
     by_date.ensure()
 
     def refresh(batch: DataFrame, batch_id: int) -> None:

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import gzip
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from playtrends import session
+from playtrends.jobs import archive as archive_jobs
 from playtrends.jobs import velocity as velocity_jobs
 from playtrends.jobs.publish import PublishedCharts, publish_charts
 from playtrends.models import spread
 from playtrends.operators.joins import BROADCAST_LIMIT_SETTING
 from playtrends.plans import feeds
+from playtrends.plans.archive import FIRST_DATES
 from playtrends.plans.velocity import velocity_base
 from playtrends.queries.upkeep import export_file_manifest
 from playtrends.sources.schemas import PLAYS
 from playtrends.sources.tables import Table
+from playtrends.streaming.archive import stream_archive_refresh
 from playtrends.streaming.plays import stream_drop_redeliveries
 from tests.builders import day, frame, inputs, noon, play
 from tests.compare import assert_same_rows, bag, physical_plan
@@ -122,3 +126,17 @@ def test_manifest_counts_the_lines_and_bytes_of_compressed_files(spark, tmp_path
     text = gzip.decompress(file.read_bytes())
     assert row.line_count == len(text.splitlines()) == 100
     assert row.total_bytes == file.stat().st_size < len(text) / 10
+
+
+def test_archive_stream_shuffles_only_to_count_listeners(spark, tmp_path, writes):
+    tables = archive_jobs.ArchiveTables.under(spark, str(tmp_path))
+    tables.first_dates.replace(frame(spark, FIRST_DATES, [("T1", day(0))]))
+
+    def job(rows):
+        return stream_archive_refresh(rows, tables.first_dates, tables.by_date, f"{tmp_path}/state")
+
+    plays = [play(stream_source="others_playlist", source_uri=uri) for uri in ("a", "", None)]
+    Inbox(spark, tmp_path, PLAYS, job).deliver(plays)
+    sources = [("playlist",), ("undeveloped_playlist",), ("others_playlist",)]
+    assert bag(tables.by_date.read(), "stream_source") == Counter(sources)
+    assert [shuffles(writes[name][0]) for name in ("state", "archive_by_date")] == [0, 2]
