@@ -70,6 +70,15 @@ def refresh_days(
     replace(by_date, regroup=False).replace_partitions(rows, days)
 
 
+def replace_all_days(
+    plays: DataFrame, first_dates: DataFrame, by_date: Table, run_time: datetime
+) -> None:
+    """Replace the whole by-date archive, with whatever days the plays name."""
+    tasks = _tasks_per_day(plays)
+    rows = archive.archive_listeners(plays, first_dates, run_time, tasks_per_day=tasks)
+    replace(by_date, regroup=False).replace(rows)
+
+
 def plays_filed_for(plays: DataFrame, calendar: DataFrame, days: Collection[date]) -> DataFrame:
     """Only those partitions of ``plays`` in which their ``play_calendar`` has plays of ``days``."""
     filing_days = partition_values(scan_partitions(calendar, days, "stream_date"), "partition_date")

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from playtrends import session
@@ -140,3 +141,14 @@ def test_archive_stream_shuffles_only_to_count_listeners(spark, tmp_path, writes
     sources = [("playlist",), ("undeveloped_playlist",), ("others_playlist",)]
     assert bag(tables.by_date.read(), "stream_source") == Counter(sources)
     assert [shuffles(writes[name][0]) for name in ("state", "archive_by_date")] == [0, 2]
+
+
+def test_whole_archive_is_stored_without_regrouping(spark, tmp_path, setting, writes):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    by_date = archive_jobs.ArchiveTables.under(spark, str(tmp_path)).by_date
+    plays = frame(spark, PLAYS, [play(f"T{n}", on) for n in range(30) for on in (0, 1)])
+    first_dates = frame(spark, FIRST_DATES, [(f"T{n}", day(0)) for n in range(30)])
+    archive_jobs.replace_all_days(plays, first_dates, by_date, noon(2))
+    assert shuffles(writes["archive_by_date"][0]) == 2
+    files = Path(by_date.path).glob("*/*.parquet")
+    assert [pq.read_metadata(file).num_rows for file in files] == [30, 30]
