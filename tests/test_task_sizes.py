@@ -23,6 +23,7 @@ from playtrends.queries.upkeep import export_file_manifest
 from playtrends.sources.schemas import PLAYS
 from playtrends.sources.tables import Table
 from playtrends.streaming.archive import stream_archive_refresh
+from playtrends.streaming.counts import WEEKLY_COUNTS, stream_weekly_counts
 from playtrends.streaming.plays import stream_drop_redeliveries
 from tests.builders import day, frame, inputs, noon, play
 from tests.compare import assert_same_rows, bag, physical_plan
@@ -152,3 +153,16 @@ def test_whole_archive_is_stored_without_regrouping(spark, tmp_path, setting, wr
     assert shuffles(writes["archive_by_date"][0]) == 2
     files = Path(by_date.path).glob("*/*.parquet")
     assert [pq.read_metadata(file).num_rows for file in files] == [30, 30]
+
+
+def test_weekly_sums_take_one_shuffle_whatever_days_a_week_spans(spark, tmp_path, writes):
+    target = Table(spark, f"{tmp_path}/weekly", WEEKLY_COUNTS, "report_date")
+
+    def job(rows):
+        return stream_weekly_counts(rows, target, f"{tmp_path}/state")
+
+    days = [-20_000, *range(16)]
+    Inbox(spark, tmp_path, PLAYS, job).deliver([play(on=on) for on in days])
+    expected = Counter(day(on + later) for on in days for later in range(7))
+    assert bag(target.read(), "report_date", "streams") == Counter(expected.items())
+    assert shuffles(writes["weekly"][0]) == 1
