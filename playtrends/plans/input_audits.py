@@ -11,12 +11,20 @@ from pyspark.sql import functions as F
 from playtrends.functions.dates import utc_date
 from playtrends.functions.places import has_region, has_trusted_region, region_key
 from playtrends.functions.scores import ratio
-from playtrends.operators.joins import join_spread
+from playtrends.operators.joins import Lookup, join_lookup, join_null_safe, join_spread
 from playtrends.operators.partitions import calendar
 from playtrends.operators.postcodes import POSTCODE, postcode_places
-from playtrends.operators.rows import count_plays, require_values, streams_where, union_labelled
+from playtrends.operators.rows import (
+    count_plays,
+    repeated_groups,
+    require_values,
+    streams_where,
+    union_labelled,
+)
 from playtrends.plans.feeds import FEED_A, FEED_B
+from playtrends.session import tasks_for
 from playtrends.sources.inputs import Inputs
+from playtrends.sources.splits import bounded_splits
 
 # Each lookup's join key, mapped to the names under which conflicts are reported.
 LOOKUP_KEYS = {
@@ -54,9 +62,22 @@ def partition_load_profile(plays: DataFrame) -> DataFrame:
         *streams_where({"late_rows": F.datediff(utc_date("load_datetime"), day) > 1}),
         F.sum("other_day_rows").alias("other_day_rows"),
     )
-    distinct = plays.drop("load_datetime").distinct().groupBy(day).count()
-    repeated = F.col("row_count") - F.col("count")
-    return profile.join(distinct, day).withColumn("repeated_rows", repeated).drop("count")
+    repeated = _repeated_rows(plays.drop("load_datetime"), day)
+    return join_null_safe(profile, repeated, [day], "left").fillna(0, ["repeated_rows"])
+
+
+def _repeated_rows(rows: DataFrame, day: str) -> DataFrame:
+    """Per day, the rows that equal an earlier one. Days without any may be absent.
+
+    A row with a hash of its own has no copy, so only the few others are compared column by column.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    # Nearly all hashes differ, so counting them before the shuffle would only fill the memory.
+    dealt = hashed.select("_hash").repartition(tasks_for(rows.sparkSession, rows.count()), "_hash")
+    with bounded_splits(rows.sparkSession):
+        shared = Lookup.of(repeated_groups(dealt, ["_hash"], "copies").select("_hash"))
+    copies = repeated_groups(join_lookup(hashed, shared, ["_hash"]), rows.columns, "copies")
+    return copies.groupBy(day).agg(F.sum(F.col("copies") - 1).alias("repeated_rows"))
 
 
 def catalog_coverage_gaps(inputs: Inputs) -> DataFrame:

@@ -18,6 +18,7 @@ from playtrends.models import spread
 from playtrends.operators.joins import BROADCAST_LIMIT_SETTING
 from playtrends.plans import feeds
 from playtrends.plans.archive import FIRST_DATES
+from playtrends.plans.input_audits import partition_load_profile
 from playtrends.plans.velocity import velocity_base
 from playtrends.queries.upkeep import export_file_manifest
 from playtrends.sources.schemas import PLAYS
@@ -166,3 +167,13 @@ def test_weekly_sums_take_one_shuffle_whatever_days_a_week_spans(spark, tmp_path
     expected = Counter(day(on + later) for on in days for later in range(7))
     assert bag(target.read(), "report_date", "streams") == Counter(expected.items())
     assert shuffles(writes["weekly"][0]) == 1
+
+
+def test_load_profile_compares_only_rows_that_share_a_hash(spark):
+    # A hash passes over nulls, so these two different plays have the same one.
+    first = play(user_dma_number=None, user_dma_name="803")
+    twin = play(user_dma_number="803", user_dma_name=None)
+    plays = [first, first, first | {"load_datetime": None}, twin, play(on=1)]
+    profile = partition_load_profile(frame(spark, PLAYS, plays))
+    assert re.search(r"Left keys \[1\]: \[_hash", physical_plan(profile))
+    assert bag(profile, "row_count", "repeated_rows") == Counter([(4, 2), (1, 0)])
