@@ -108,8 +108,7 @@ def archive_full_build(
 def rebuild_archive(inputs: Inputs, tables: ArchiveTables, run_time: datetime) -> None:
     """Replace all three tables outright, for every track and whatever days the plays name."""
     tables.first_dates.replace(archive.first_dates(inputs))
-    first_dates = tables.first_dates.read()
-    tables.by_date.replace(archive.archive_listeners(inputs.plays, first_dates, run_time))
+    replace_all_days(inputs.plays, tables.first_dates.read(), tables.by_date, run_time)
     repartition_by_age(tables)
 
 

@@ -177,3 +177,10 @@ def test_load_profile_compares_only_rows_that_share_a_hash(spark):
     profile = partition_load_profile(frame(spark, PLAYS, plays))
     assert re.search(r"Left keys \[1\]: \[_hash", physical_plan(profile))
     assert bag(profile, "row_count", "repeated_rows") == Counter([(4, 2), (1, 0)])
+
+
+def test_rebuilt_archive_is_shuffled_once_more_for_its_ages(spark, tmp_path, writes):
+    given = inputs(spark, plays=[play(), play(on=1)], track_history=[("T1", day(0))])
+    tables = archive_jobs.ArchiveTables.under(spark, str(tmp_path))
+    archive_jobs.rebuild_archive(given, tables, noon(2))
+    assert [shuffles(writes[f"archive_by_{key}"][0]) for key in ("date", "age")] == [2, 1]
