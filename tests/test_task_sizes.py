@@ -16,6 +16,7 @@ from playtrends.jobs import velocity as velocity_jobs
 from playtrends.jobs.publish import PublishedCharts, publish_charts
 from playtrends.models import spread
 from playtrends.operators.joins import BROADCAST_LIMIT_SETTING
+from playtrends.operators.listeners import LISTENER_COUNTS, listener_reach
 from playtrends.plans import feeds
 from playtrends.plans.archive import FIRST_DATES
 from playtrends.plans.input_audits import partition_load_profile
@@ -131,6 +132,18 @@ def test_manifest_counts_the_lines_and_bytes_of_compressed_files(spark, tmp_path
     assert row.total_bytes == file.stat().st_size < len(text) / 10
 
 
+def test_listeners_of_all_slices_are_counted_in_two_shuffles(spark):
+    users = [None, "", *(f"u{n}" for n in range(200))]
+    plays = [play(user_id=user, engagement_style=None) for user in users] * 2
+    plays += [play(user_id=user, user_country_code="GB") for user in users[:50]]
+    plays += [play(user_id=user, stream_source=None) for user in users[40:70]]
+    reach = listener_reach(frame(spark, PLAYS, plays))
+    assert shuffles(physical_plan(reach)) == 2
+    assert bag(reach, "stream_count", "lean_forward_stream_count", *LISTENER_COUNTS) == Counter(
+        [(404, 0, 201, 201, 69, 201), (50, 50, 49, 201, 69, 201), (30, 30, 30, 30, 69, 201)]
+    )
+
+
 def test_archive_stream_shuffles_only_to_count_listeners(spark, tmp_path, writes):
     tables = archive_jobs.ArchiveTables.under(spark, str(tmp_path))
     tables.first_dates.replace(frame(spark, FIRST_DATES, [("T1", day(0))]))
