@@ -186,12 +186,12 @@ def archive_age_repair(inputs: Inputs, tables: ArchiveTables, run_time: datetime
     merged = checkpointed(archive.merge_first_dates(in_use, archive.corrected_first_dates(inputs)))
     moved = merged.where(F.col("merge_action") != "unchanged").select(*archive.FIRST_DATES.names)
     fresh = checkpointed(archive.archive_listeners(inputs.plays, moved, run_time))
-    if fits_broadcast(moved):
+    if small := fits_broadcast(moved):
         moved = F.broadcast(moved)
     side_by_side(
         inputs.spark,
-        lambda: _swap_tracks(tables.by_date, moved, fresh),
-        lambda: _swap_tracks(tables.by_age, moved, keep_ages(fresh, FIRST_YEAR)),
+        lambda: _swap_tracks(tables.by_date, moved, fresh, small),
+        lambda: _swap_tracks(tables.by_age, moved, keep_ages(fresh, FIRST_YEAR), small),
     )
     tables.first_dates.rewrite(lambda stored: merged.select(*stored.columns))
     return moved
@@ -209,8 +209,14 @@ def _stale_days(calendar: DataFrame, built: DataFrame) -> list[date]:
     return partition_values(stale, "partner_load_date")[::-1]
 
 
-def _swap_tracks(table: Table, tracks: DataFrame, fresh: DataFrame) -> None:
-    """Exchange all stored rows of ``tracks`` for ``fresh``."""
+def _swap_tracks(table: Table, tracks: DataFrame, fresh: DataFrame, broadcast: bool) -> None:
+    """Exchange all stored rows of ``tracks`` for ``fresh``.
+
+    If the tracks are ``broadcast``, the rows that stay remain grouped by partition, and only the
+    fresh ones need a shuffle.
+    """
     outdated = table.ensure().read().join(tracks, "isrc", "left_semi")
     touched = partition_values(outdated.unionByName(fresh), table.partition_by)
+    if broadcast:
+        fresh, table = table.arranged(fresh), replace(table, regroup=False)
     table.rewrite(lambda rows: rows.join(tracks, "isrc", "left_anti").unionByName(fresh), touched)

@@ -197,3 +197,16 @@ def test_rebuilt_archive_is_shuffled_once_more_for_its_ages(spark, tmp_path, wri
     tables = archive_jobs.ArchiveTables.under(spark, str(tmp_path))
     archive_jobs.rebuild_archive(given, tables, noon(2))
     assert [shuffles(writes[f"archive_by_{key}"][0]) for key in ("date", "age")] == [2, 1]
+
+
+def test_age_repair_regroups_only_the_repaired_rows(spark, tmp_path, writes):
+    history = [("T1", day(0)), ("T2", day(1))]
+    given = inputs(spark, plays=[play("T1"), play("T2")], track_history=history)
+    tables = archive_jobs.ArchiveTables.under(spark, str(tmp_path))
+    archive_jobs.rebuild_archive(given, tables, noon(2))
+    writes.clear()
+    archive_jobs.archive_age_repair(given, tables, noon(3))
+    for name in ("archive_by_date", "archive_by_age"):
+        steps = re.findall(r"^\(\d+\) (Exchange|Union)", writes[name][0], re.MULTILINE)
+        assert steps == ["Exchange", "Union"]
+    assert bag(tables.by_age.read(), "isrc") == Counter([("T1",), ("T2",)])
