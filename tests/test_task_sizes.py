@@ -210,3 +210,10 @@ def test_age_repair_regroups_only_the_repaired_rows(spark, tmp_path, writes):
         steps = re.findall(r"^\(\d+\) (Exchange|Union)", writes[name][0], re.MULTILINE)
         assert steps == ["Exchange", "Union"]
     assert bag(tables.by_age.read(), "isrc") == Counter([("T1",), ("T2",)])
+
+
+def test_daily_refresh_stores_its_days_after_two_shuffles(spark, tmp_path, writes):
+    given = inputs(spark, plays=[play(), play(on=1)], track_history=[("T1", day(0))])
+    tables = archive_jobs.ArchiveTables.under(spark, str(tmp_path))
+    archive_jobs.archive_daily_refresh(given, tables, noon(3))
+    assert shuffles(writes["archive_by_date"][0]) == 2
