@@ -217,3 +217,12 @@ def test_daily_refresh_stores_its_days_after_two_shuffles(spark, tmp_path, write
     tables = archive_jobs.ArchiveTables.under(spark, str(tmp_path))
     archive_jobs.archive_daily_refresh(given, tables, noon(3))
     assert shuffles(writes["archive_by_date"][0]) == 2
+
+
+def test_reduced_days_are_stored_after_two_shuffles(spark, tmp_path, writes):
+    by_date = archive_jobs.ArchiveTables.under(spark, str(tmp_path)).by_date
+    plays = frame(spark, PLAYS, [play(), play(on=1)])
+    first_dates = frame(spark, FIRST_DATES, [("T1", day(0))])
+    archive_jobs.refresh_days(plays, first_dates, by_date, [day(0)], noon(2), reduced=True)
+    assert shuffles(writes["archive_by_date"][0]) == 2
+    assert bag(by_date.read(), "users", "users_isrc_day") == {(1, None): 1}
