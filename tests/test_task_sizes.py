@@ -123,6 +123,19 @@ def test_lead_times_take_more_tasks_for_more_tracks(spark, tasks):
     assert tasks_by_track(physical_plan(spread.market_lead_times(weekly))) == [tasks]
 
 
+def test_leading_markets_take_more_tasks_for_more_tracks(spark, monkeypatch, tasks):
+    weekly = spread.place_weeks(frame(spark, PLAYS, [play(f"T{n}") for n in range(tasks)]), day(0))
+    found = []
+
+    def watched(rows):
+        found.extend(tasks_by_track(physical_plan(rows)))
+        return session.checkpointed(rows)
+
+    monkeypatch.setattr(spread, "checkpointed", watched)
+    spread.leading_markets(weekly)
+    assert found == [tasks]
+
+
 def test_manifest_counts_the_lines_and_bytes_of_compressed_files(spark, tmp_path):
     frame(spark, PLAYS, [play()] * 100).coalesce(1).write.parquet(f"{tmp_path}/plays.parquet")
     (row,) = export_file_manifest(spark, str(tmp_path), target=f"{tmp_path}/out").collect()
