@@ -12,6 +12,7 @@ import pytest
 
 from playtrends import session
 from playtrends.jobs import archive as archive_jobs
+from playtrends.jobs import incremental
 from playtrends.jobs import velocity as velocity_jobs
 from playtrends.jobs.publish import PublishedCharts, publish_charts
 from playtrends.models import spread
@@ -239,3 +240,22 @@ def test_reduced_days_are_stored_after_two_shuffles(spark, tmp_path, writes):
     archive_jobs.refresh_days(plays, first_dates, by_date, [day(0)], noon(2), reduced=True)
     assert shuffles(writes["archive_by_date"][0]) == 2
     assert bag(by_date.read(), "users", "users_isrc_day") == {(1, None): 1}
+
+
+@pytest.fixture
+def large_file(spark, tmp_path, small_splits):
+    """One file with 400 plays of a day, in row groups of 100."""
+    plays = frame(spark, PLAYS, [play("XEAAA2000001", user_id=f"u{n}") for n in range(400)])
+    path = f"{tmp_path}/incoming.parquet"
+    pq.write_table(plays.toArrow(), path, 100, use_dictionary=False, compression="none")
+    return path
+
+
+def rows_per_task(table):
+    return [pq.read_metadata(file).num_rows for file in Path(table.path).glob("*/*.parquet")]
+
+
+def test_append_sorts_a_large_file_in_parts(spark, tmp_path, large_file):
+    target = Table(spark, f"{tmp_path}/plays", PLAYS, "stream_date", regroup=False)
+    incremental.incremental_append(spark.read.parquet(large_file), target)
+    assert rows_per_task(target) == [100] * 4
