@@ -259,3 +259,10 @@ def test_append_sorts_a_large_file_in_parts(spark, tmp_path, large_file):
     target = Table(spark, f"{tmp_path}/plays", PLAYS, "stream_date", regroup=False)
     incremental.incremental_append(spark.read.parquet(large_file), target)
     assert rows_per_task(target) == [100] * 4
+
+
+def test_recovery_sorts_a_large_file_in_parts(spark, tmp_path, large_file):
+    target = Table(spark, f"{tmp_path}/plays", PLAYS, "stream_date", regroup=False)
+    target.append(frame(spark, PLAYS, [play()]))
+    incremental.recover_interrupted_load(spark.read.parquet(large_file), target, noon(0))
+    assert [rows for rows in rows_per_task(target) if rows] == [100] * 4
