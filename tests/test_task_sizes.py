@@ -14,6 +14,7 @@ from playtrends import session
 from playtrends.jobs import archive as archive_jobs
 from playtrends.jobs import incremental
 from playtrends.jobs import velocity as velocity_jobs
+from playtrends.jobs.ingest import IngestTables, validate_plays
 from playtrends.jobs.publish import PublishedCharts, publish_charts
 from playtrends.models import spread
 from playtrends.operators.joins import BROADCAST_LIMIT_SETTING
@@ -266,3 +267,10 @@ def test_recovery_sorts_a_large_file_in_parts(spark, tmp_path, large_file):
     target.append(frame(spark, PLAYS, [play()]))
     incremental.recover_interrupted_load(spark.read.parquet(large_file), target, noon(0))
     assert [rows for rows in rows_per_task(target) if rows] == [100] * 4
+
+
+def test_validation_sorts_a_large_file_in_parts(spark, tmp_path, large_file):
+    tables = IngestTables.for_plays(spark, str(tmp_path))
+    validate_plays(spark, large_file, tables)
+    assert rows_per_task(tables.accepted) == [100] * 4
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
