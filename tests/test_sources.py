@@ -95,7 +95,7 @@ def test_exported_days_have_a_line_for_every_play(spark, awkward_folder, tmp_pat
     per_day = "SELECT partition_date, count(*) AS line_count FROM plays GROUP BY ALL"
     expected = run_plain_sql(awkward_folder, per_day)
     assert_same_rows(summary.select(*expected.column_names), expected)
-    sizes = [path.stat().st_size for path in target.glob("plays_export/*/*.json")]
+    sizes = [path.stat().st_size for path in target.glob("plays_export/*/*.json.gz")]
     assert summary.groupBy().sum("files", "total_bytes").first() == (len(sizes), sum(sizes))
 
 
