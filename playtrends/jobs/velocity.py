@@ -89,10 +89,12 @@ def refresh_report_dates(
     else:
         logger.info("Feed %s has base rows for all %d dates", feed.name, len(report_dates))
 
+    dealt = velocity.dealt_for_charts(base)
+
     def store(chart: Callable[[Feed, DataFrame, ChartSize], DataFrame], table: Table) -> None:
-        table.replace_partitions(chart(feed, base, tables.size), report_dates)
+        table.replace_partitions(chart(feed, dealt, tables.size), report_dates)
 
-    # Setting two weeks side by side hardly shrinks the base, so a task holds most of what it reads.
+    # A task that deals rows out to many others sorts all that it reads.
     with bounded_splits(tables.base.spark):
         side_by_side(
             inputs.spark,

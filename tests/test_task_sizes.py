@@ -274,3 +274,30 @@ def test_validation_sorts_a_large_file_in_parts(spark, tmp_path, large_file):
     validate_plays(spark, large_file, tables)
     assert rows_per_task(tables.accepted) == [100] * 4
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
+def shuffle_sizes(plan):
+    return [int(n) for n in re.findall(r"Arguments: hashpartitioning\(.*, (\d+)\), [A-Z]", plan)]
+
+
+@pytest.fixture
+def checkpoints(monkeypatch):
+    """All that charts and the model of markets store on their way."""
+    frames = []
+
+    def watched(rows):
+        frames.append(rows)
+        return session.checkpointed(rows)
+
+    monkeypatch.setattr("playtrends.operators.ranking.checkpointed", watched)
+    monkeypatch.setattr(spread, "checkpointed", watched)
+    return frames
+
+
+def test_published_charts_take_more_tasks_for_a_larger_base(spark, tmp_path, checkpoints, tasks):
+    given = inputs(spark, plays=[play(user_dma_number=f"{500 + n}") for n in range(tasks)])
+    charts = PublishedCharts(spark, str(tmp_path))
+    publish_charts(given, charts, day(0), day(1))
+    assert [shuffle_sizes(physical_plan(rows)) for rows in checkpoints] == [[tasks + 1]] * 2
+    counts = bag(charts.audits(), "base_rows", "country_rows", "region_rows")
+    assert counts == {(tasks + 1, 2, tasks): 1}
