@@ -301,3 +301,13 @@ def test_published_charts_take_more_tasks_for_a_larger_base(spark, tmp_path, che
     assert [shuffle_sizes(physical_plan(rows)) for rows in checkpoints] == [[tasks + 1]] * 2
     counts = bag(charts.audits(), "base_rows", "country_rows", "region_rows")
     assert counts == {(tasks + 1, 2, tasks): 1}
+
+
+@pytest.mark.parametrize("feed", feeds.FEEDS)
+def test_base_does_not_broadcast_the_copied_artist_names(spark, feed):
+    postal = dict(country_subdivision=[], zip_to_dma=[])
+    postal["plays_postal"] = [(day(0), "T1", "US", "", "z", "radio")]
+    base = velocity_base(feeds.FEEDS[feed], inputs(spark, plays=[play()], **postal), [day(0)])
+    joins = re.findall(r"(\w+Join).*\nLeft keys \[2\]: \[artist_id", physical_plan(base))
+    assert joins == ["SortMergeJoin"]
+    assert set(bag(base, "track_artist", "track_title")) == {("Artist", "Title 1")}
