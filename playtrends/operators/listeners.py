@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playtrends.functions.listening import is_lean_back, is_lean_forward
 from playtrends.functions.sketches import listener_sketch
+from playtrends.session import tasks_for
 
 TRACK_DAY = ("isrc", "stream_date")
 CELL = (*TRACK_DAY, "stream_source", "user_country_code")
@@ -28,7 +29,11 @@ def engagement_counts(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def listener_reach(
-    plays: DataFrame, carry: Sequence[str] = (), *, tasks_per_day: int | None = None
+    plays: DataFrame,
+    carry: Sequence[str] = (),
+    *,
+    tasks: int | None = None,
+    tasks_per_day: int | None = None,
 ) -> DataFrame:
     """Per track, day, source and country: plays, and exact distinct listeners at four grains.
 
@@ -40,8 +45,10 @@ def listener_reach(
     distinct counts into sums. Plays are shuffled once, into slices of each day's audience, so a hit
     is spread over many tasks, and only the slices' sums are ever grouped by track and day.
 
+    A task sorts all of its plays, so they are counted unless the number of ``tasks`` is given.
     With ``tasks_per_day``, a day's rows end up in that many tasks at most, ready to be stored.
     """
+    tasks = tasks or tasks_for(plays.sparkSession, plays.count())
     counts = ("stream_count", "lean_forward_stream_count", *LISTENER_COUNTS)
     sums = [F.sum(name).alias(name) for name in counts]
     # The name stays a key until few rows are left: min() of text would force a sort aggregate.
@@ -53,13 +60,13 @@ def listener_reach(
         _audience_slice().alias("_slice"),
         is_lean_forward().eqNullSafe(True).cast("int").alias("lean_forward_stream_count"),
     )
-    sliced = listeners.repartition(*TRACK_DAY, "_slice").withColumn("stream_count", F.lit(1))
-    credited = _credit_listeners(sliced).groupBy(*named_cell, "_slice").agg(*sums)
+    sliced = _credit_listeners(listeners.repartition(tasks, *TRACK_DAY, "_slice"))
+    credited = sliced.withColumn("stream_count", F.lit(1)).groupBy(*named_cell, "_slice").agg(*sums)
     part = F.pmod(F.xxhash64("isrc"), F.lit(tasks_per_day)) if tasks_per_day else F.col("isrc")
     track_day = (*TRACK_DAY, "_part")
     cells = (
         credited.withColumn("_part", part)
-        .repartition("stream_date", "_part")
+        .repartition(tasks, "stream_date", "_part")
         .groupBy(*track_day, "stream_source", "user_country_code", *carry)
         .agg(F.min("user_country_name").alias("user_country_name"), *sums)
     )

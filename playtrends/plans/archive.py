@@ -16,6 +16,7 @@ from playtrends.operators.ages import AGE, first_stream_dates, join_first_year,
 from playtrends.operators.catalog import CATALOG_IDS, join_catalog_ids, join_recent_releases
 from playtrends.operators.listeners import CELL, LISTENER_COUNTS, engagement_counts, listener_reach
 from playtrends.operators.rows import require_values
+from playtrends.session import tasks_for
 from playtrends.sources.inputs import Inputs
 from playtrends.sources.schemas import DATE, LONG, STRING, TIMESTAMP, columns
 
@@ -109,7 +110,8 @@ def archive_listeners(
     both forms fit one table. ``tasks_per_day`` is that of ``listener_reach``.
     """
     classified = plays.withColumn("stream_source", classify_source())
-    reach = partial(listener_reach, tasks_per_day=tasks_per_day)
+    tasks = tasks_for(plays.sparkSession, plays.count())
+    reach = partial(listener_reach, tasks=tasks, tasks_per_day=tasks_per_day)
     rows = summarise_first_year(classified, first_dates, reach).withColumn(
         "lean_back_stream_count", lean_back_remainder("stream_count", "lean_forward_stream_count")
     )

@@ -20,7 +20,7 @@ from playtrends.models import spread
 from playtrends.operators.joins import BROADCAST_LIMIT_SETTING
 from playtrends.operators.listeners import LISTENER_COUNTS, listener_reach
 from playtrends.plans import feeds
-from playtrends.plans.archive import FIRST_DATES
+from playtrends.plans.archive import FIRST_DATES, archive_listeners
 from playtrends.plans.input_audits import partition_load_profile
 from playtrends.plans.velocity import velocity_base
 from playtrends.queries.upkeep import export_file_manifest
@@ -311,3 +311,11 @@ def test_base_does_not_broadcast_the_copied_artist_names(spark, feed):
     joins = re.findall(r"(\w+Join).*\nLeft keys \[2\]: \[artist_id", physical_plan(base))
     assert joins == ["SortMergeJoin"]
     assert set(bag(base, "track_artist", "track_title")) == {("Artist", "Title 1")}
+
+
+def test_listeners_take_more_tasks_for_more_plays(spark, tasks):
+    plays = frame(spark, PLAYS, [play(user_id=f"u{n}") for n in range(tasks)])
+    first_dates = frame(spark, FIRST_DATES, [("T1", day(0))])
+    for rows in (listener_reach(plays), archive_listeners(plays, first_dates, noon(1))):
+        assert shuffle_sizes(physical_plan(rows)) == [tasks, tasks]
+        assert bag(rows, "stream_count", *LISTENER_COUNTS) == {(tasks,) * 5: 1}
