@@ -18,7 +18,7 @@ from playtrends.operators.joins import fits_broadcast
 from playtrends.operators.partitions import partition_values, scan_partitions
 from playtrends.operators.rows import require_values
 from playtrends.plans import archive
-from playtrends.session import ROWS_PER_TASK, checkpointed, side_by_side
+from playtrends.session import ROWS_PER_TASK, checkpointed, side_by_side, tasks_for
 from playtrends.sources.inputs import Inputs
 from playtrends.sources.tables import Table
 
@@ -65,8 +65,7 @@ def refresh_days(
     age_at_start = F.datediff(day_literal(min(days)), "first_stream_date")
     young = first_dates.where(age_at_start <= MAX_ARCHIVED_AGE)
     played = scan_partitions(plays, days, "stream_date")
-    tasks = _tasks_per_day(played)
-    rows = archive.archive_listeners(played, young, run_time, reduced=reduced, tasks_per_day=tasks)
+    rows = _grouped_by_day(played, young, run_time, reduced=reduced)
     replace(by_date, regroup=False).replace_partitions(rows, days)
 
 
@@ -74,9 +73,7 @@ def replace_all_days(
     plays: DataFrame, first_dates: DataFrame, by_date: Table, run_time: datetime
 ) -> None:
     """Replace the whole by-date archive, with whatever days the plays name."""
-    tasks = _tasks_per_day(plays)
-    rows = archive.archive_listeners(plays, first_dates, run_time, tasks_per_day=tasks)
-    replace(by_date, regroup=False).replace(rows)
+    replace(by_date, regroup=False).replace(_grouped_by_day(plays, first_dates, run_time))
 
 
 def plays_filed_for(plays: DataFrame, calendar: DataFrame, days: Collection[date]) -> DataFrame:
@@ -197,10 +194,23 @@ def archive_age_repair(inputs: Inputs, tables: ArchiveTables, run_time: datetime
     return moved
 
 
-def _tasks_per_day(plays: DataFrame) -> int:
-    """Enough tasks, and so files, for the busiest day. Nothing but the days is read for this."""
-    busiest = plays.groupBy("stream_date").count().agg(F.max("count")).first()[0]
-    return math.ceil((busiest or 1) / ROWS_PER_TASK)
+def _grouped_by_day(
+    plays: DataFrame, first_dates: DataFrame, run_time: datetime, *, reduced: bool = False
+) -> DataFrame:
+    """Archive rows in enough tasks for all plays, and enough files for the busiest day.
+
+    Both numbers come from one pass, which reads nothing but the days.
+    """
+    per_day = plays.groupBy("stream_date").count()
+    total, busiest = per_day.agg(F.sum("count"), F.max("count")).first()
+    return archive.archive_listeners(
+        plays,
+        first_dates,
+        run_time,
+        reduced=reduced,
+        tasks=tasks_for(plays.sparkSession, total or 0),
+        tasks_per_day=math.ceil((busiest or 1) / ROWS_PER_TASK),
+    )
 
 
 def _stale_days(calendar: DataFrame, built: DataFrame) -> list[date]:

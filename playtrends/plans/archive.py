@@ -102,15 +102,16 @@ def archive_listeners(
     run_time: datetime,
     *,
     reduced: bool = False,
+    tasks: int | None = None,
     tasks_per_day: int | None = None,
 ) -> DataFrame:
     """Plays, engagement and exact listeners per track, day, country and classified source.
 
     The ``reduced`` form does not compute ``users_isrc_day``. It keeps the column, as null, so that
-    both forms fit one table. ``tasks_per_day`` is that of ``listener_reach``.
+    both forms fit one table. ``tasks`` and ``tasks_per_day`` are those of ``listener_reach``.
     """
     classified = plays.withColumn("stream_source", classify_source())
-    tasks = tasks_for(plays.sparkSession, plays.count())
+    tasks = tasks or tasks_for(plays.sparkSession, plays.count())
     reach = partial(listener_reach, tasks=tasks, tasks_per_day=tasks_per_day)
     rows = summarise_first_year(classified, first_dates, reach).withColumn(
         "lean_back_stream_count", lean_back_remainder("stream_count", "lean_forward_stream_count")

@@ -319,3 +319,12 @@ def test_listeners_take_more_tasks_for_more_plays(spark, tasks):
     for rows in (listener_reach(plays), archive_listeners(plays, first_dates, noon(1))):
         assert shuffle_sizes(physical_plan(rows)) == [tasks, tasks]
         assert bag(rows, "stream_count", *LISTENER_COUNTS) == {(tasks,) * 5: 1}
+
+
+def test_daily_refresh_takes_tasks_for_the_plays_of_its_days(spark, tmp_path, writes, tasks):
+    plays = [play()] * 3 + [play(on=1)] * tasks
+    given = inputs(spark, plays=plays, track_history=[("T1", day(0))])
+    tables = archive_jobs.ArchiveTables.under(spark, str(tmp_path))
+    archive_jobs.archive_daily_refresh(given, tables, noon(3), max_days=1)
+    assert shuffle_sizes(writes["archive_by_date"][0]) == [tasks, tasks]
+    assert bag(tables.by_age.read(), "stream_date", "stream_count") == {(day(1), tasks): 1}
