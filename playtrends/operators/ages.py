@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtrends.operators.joins import Lookup, join_spread
 from playtrends.operators.rows import require_values
-from playtrends.session import checkpointed
+from playtrends.session import checkpointed, shuffle_partitions
 
 AGE = "day_since_first_stream"
 
@@ -18,6 +18,9 @@ MAX_ARCHIVED_AGE = 365
 # The ages by which releases are lined up and compared.
 FIRST_YEAR = range(365)
 
+# A join holds a row less often than a summary does, and fewer tasks write fewer files.
+_SUMMARY_TASKS_PER_JOIN_TASK = 4
+
 
 def first_stream_dates(history: DataFrame) -> DataFrame:
     """The earliest ``stream_date`` of each ``isrc``, as ``first_stream_date``."""
@@ -47,18 +50,24 @@ def summarise_first_year(
     plays: DataFrame,
     first_dates: DataFrame,
     summarise: Callable[[DataFrame, Sequence[str]], DataFrame],
+    tasks: int = 1,
 ) -> DataFrame:
     """``join_first_year`` of a summary by track and day, in whichever order is cheaper.
 
     First dates that can be broadcast drop the plays of older tracks ahead of any shuffle, and
     ``summarise`` is told to carry their column. Larger ones are joined to the finished summary, in
     which no track is hot. Either way plays are scanned once.
+
+    If the summary takes many ``tasks``, that join gets more than the session's shuffle partitions.
     """
     lookup, dated = Lookup.of(first_dates), require_values(plays, "isrc", "stream_date")
     if lookup.small:
         young = join_first_year(dated, F.broadcast(lookup.rows))
         return track_age(summarise(young, ["first_stream_date"]))
-    return join_first_year(summarise(dated, []), lookup.rows.hint("merge"))
+    summary, join_tasks = summarise(dated, []), tasks // _SUMMARY_TASKS_PER_JOIN_TASK
+    if join_tasks > shuffle_partitions(plays.sparkSession):
+        summary = summary.repartition(join_tasks, "isrc")
+    return join_first_year(summary, lookup.rows.hint("merge"))
 
 
 def first_year_listening(plays: DataFrame, first_dates: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ def archive_listeners(
     classified = plays.withColumn("stream_source", classify_source())
     tasks = tasks or tasks_for(plays.sparkSession, plays.count())
     reach = partial(listener_reach, tasks=tasks, tasks_per_day=tasks_per_day)
-    rows = summarise_first_year(classified, first_dates, reach).withColumn(
+    rows = summarise_first_year(classified, first_dates, reach, tasks).withColumn(
         "lean_back_stream_count", lean_back_remainder("stream_count", "lean_forward_stream_count")
     )
     if reduced:

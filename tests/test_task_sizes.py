@@ -328,3 +328,17 @@ def test_daily_refresh_takes_tasks_for_the_plays_of_its_days(spark, tmp_path, wr
     archive_jobs.archive_daily_refresh(given, tables, noon(3), max_days=1)
     assert shuffle_sizes(writes["archive_by_date"][0]) == [tasks, tasks]
     assert bag(tables.by_age.read(), "stream_date", "stream_count") == {(day(1), tasks): 1}
+
+
+def test_large_first_dates_are_joined_in_more_tasks(spark, tmp_path, monkeypatch, setting, writes):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
+    setting(BROADCAST_LIMIT_SETTING, "0")
+    joins = spark.sparkContext.defaultParallelism + 9
+    tracks = [f"T{n}" for n in range(4 * joins)]
+    plays = frame(spark, PLAYS, map(play, tracks))
+    first_dates = frame(spark, FIRST_DATES, [(track, day(0)) for track in tracks[1:]])
+    by_date = archive_jobs.ArchiveTables.under(spark, str(tmp_path)).by_date
+    archive_jobs.refresh_days(plays, first_dates, by_date, [day(0)], noon(2), reduced=True)
+    assert shuffle_sizes(writes["archive_by_date"][0]) == [4 * joins, 4 * joins, joins, joins]
+    stored = bag(by_date.read(), "isrc", "users", "users_isrc_day")
+    assert stored == Counter((track, 1, None) for track in tracks[1:])
