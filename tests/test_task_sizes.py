@@ -342,3 +342,10 @@ def test_large_first_dates_are_joined_in_more_tasks(spark, tmp_path, monkeypatch
     assert shuffle_sizes(writes["archive_by_date"][0]) == [4 * joins, 4 * joins, joins, joins]
     stored = bag(by_date.read(), "isrc", "users", "users_isrc_day")
     assert stored == Counter((track, 1, None) for track in tracks[1:])
+
+
+def test_every_shuffle_by_track_and_place_takes_more_tasks(spark, checkpoints, tasks):
+    weekly = spread.place_weeks(frame(spark, PLAYS, [play(f"T{n}") for n in range(tasks)]), day(0))
+    plans = physical_plan(spread.leading_markets(weekly)) + "".join(map(physical_plan, checkpoints))
+    by_place = r"Arguments: hashpartitioning\(isrc#\d+, place_level#.*"
+    assert set(shuffle_sizes("\n".join(re.findall(by_place, plans)))) == {tasks}
