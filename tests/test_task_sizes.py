@@ -286,7 +286,8 @@ def checkpoints(monkeypatch):
     frames = []
 
     def watched(rows):
-        frames.append(rows)
+        # A frame that has run would list both its first and its final plan.
+        frames.append(rows.select("*"))
         return session.checkpointed(rows)
 
     monkeypatch.setattr("playtrends.operators.ranking.checkpointed", watched)
